@@ -56,14 +56,20 @@ def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> list:
     return [value for value, count in heaviest.items() if count > max(total / lanes, lanes)]
 
 
-def one_lane(is_hot: Column, salt: Column, lanes: int) -> Column:
-    """The lane of a row on the side of a join that is being cut up."""
-    return F.when(is_hot, F.pmod(salt, F.lit(lanes)).cast("int")).otherwise(0)
+def deal_into_lanes(
+    heavy: DataFrame, other: DataFrame, is_hot: Column, lane: str, lanes: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a further key, `lane`, which is 0 unless a row `is_hot`.
 
-
-def every_lane(is_hot: Column, lanes: int) -> Column:
-    """A generator that repeats a row of the other side in each lane of its key."""
-    return F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0)))
+    Each hot row of `heavy` goes to one lane, and each hot row of `other` to all of them.
+    """
+    # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
+    salt = F.pmod(F.hash(*heavy.columns), F.lit(lanes)) + F.spark_partition_id()
+    every_lane = F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))
+    return (
+        heavy.withColumn(lane, F.when(is_hot, salt % lanes).otherwise(0)),
+        other.withColumn(lane, F.explode(every_lane)),
+    )
 
 
 def spread_join(
@@ -75,12 +81,9 @@ def spread_join(
     """
     if not hot:
         return parents.join(children, key, how)
-    lanes = lane_count(children)
     is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
-    # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.xxhash64(F.spark_partition_id(), *children.columns)
-    dealt = children.withColumns({"_lane": one_lane(is_hot, salt, lanes), "_child": F.lit(True)})
-    joined = parents.withColumn("_lane", every_lane(is_hot, lanes)).join(dealt, [key, "_lane"], how)
+    children, parents = deal_into_lanes(children, parents, is_hot, "_lane", lane_count(children))
+    joined = parents.join(children.withColumn("_child", F.lit(True)), [key, "_lane"], how)
     if how == "left":
         joined = joined.where(F.col("_child").isNotNull() | ~is_hot)
     return joined.drop("_lane", "_child")

@@ -19,9 +19,9 @@ _FROM_REVIEWS = {"review_score", "copies"}
 _FROM_ITEMS = {"seller_id", "amount", CATEGORY}
 
 
-def sales_from_serving(serving: DataFrame, places: Places = EVERYWHERE) -> DataFrame:
+def sales_from_serving(serving: DataFrame) -> DataFrame:
     """Sales rows of a stored serving table, or of one micro-batch of it."""
-    return places.keep(serving).withColumns(
+    return serving.withColumns(
         {
             "amount": F.col("total_price").cast("double"),
             "delivery_days": delivery_days("order_date"),

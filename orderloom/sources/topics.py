@@ -154,7 +154,8 @@ class LogTopic:
 
     def _sort_into_segments(self, messages: DataFrame, parent: str) -> list[str]:
         size = files.stored_bytes(self._spark, self._path)
-        batches = max(MIN_REPLAY_BATCHES, math.ceil(size / self._settings.batch_bytes))
+        batch_bytes = max(self._settings.batch_bytes, REPLAY_FILE_BYTES)
+        batches = max(MIN_REPLAY_BATCHES, math.ceil(size / batch_bytes))
         files_per_batch = math.ceil(size / batches / REPLAY_FILE_BYTES)
         segment = F.format_string("%08d", F.floor(F.spark_partition_id() / files_per_batch))
         folder = files.NewFolder(self._spark, parent).path

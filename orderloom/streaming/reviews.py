@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.files import Journal
-from orderloom.operators.joins import every_lane, hot_keys, lane_count, narrow_to, one_lane
+from orderloom.operators.joins import deal_into_lanes, hot_keys, lane_count, narrow_to
 from orderloom.operators.ranking import range_number, running_totals_by_range
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
@@ -31,10 +31,12 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     layout = _join_layout(job)
     keys = ["order_id"]
     if layout["busy_orders"]:
-        events, reviews = _deal(events, reviews, "event_lane", layout["busy_orders"], layout["lanes"])
+        is_hot = F.col("order_id").isin(layout["busy_orders"])
+        events, reviews = deal_into_lanes(events, reviews, is_hot, "event_lane", layout["lanes"])
         keys.append("event_lane")
     if layout["much_reviewed"]:
-        reviews, events = _deal(reviews, events, "review_lane", layout["much_reviewed"], layout["lanes"])
+        is_hot = F.col("order_id").isin(layout["much_reviewed"])
+        reviews, events = deal_into_lanes(reviews, events, is_hot, "review_lane", layout["lanes"])
         keys.append("review_lane")
 
     in_time = F.col("review_answer_timestamp").between(
@@ -64,17 +66,6 @@ def _join_layout(job: StreamJob) -> dict:
     return layout
 
 
-def _deal(
-    heavy: DataFrame, other: DataFrame, lane: str, hot: list[str], lanes: int
-) -> tuple[DataFrame, DataFrame]:
-    is_hot = F.col("order_id").isin(hot)
-    salt = F.xxhash64(F.spark_partition_id(), *heavy.columns)
-    return (
-        heavy.withColumn(lane, one_lane(is_hot, salt, lanes)),
-        other.withColumn(lane, every_lane(is_hot, lanes)),
-    )
-
-
 def stream_reviews_as_of_arrival(spark: SparkSession, source: Source) -> DataFrame:
     """For each message, the number and mean score of the reviews that were known when it arrived.
 
