@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from orderloom.session import shuffle_partitions
 
+# A key is hot if it has this share of an average partition's rows, and this many in the sample.
+HOT_PARTITION_SHARE = 0.25
+MIN_HOT_ROWS = 32
+
+# Lanes are hashed to partitions, so it takes many of them per partition to get an even load.
+LANES_PER_PARTITION = 16
+
 # Hot keys are looked for in a sample of about this much data, but no thinner than this fraction.
 SAMPLE_BYTES = 1 << 30
 MIN_SAMPLE = 1e-4
@@ -33,13 +40,17 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def _partitions(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), 4)
+
+
 def lane_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is cut: enough to load all shuffle partitions evenly."""
-    return 4 * max(shuffle_partitions(rows.sparkSession), 4)
+    """Into how many parts a hot key is cut."""
+    return LANES_PER_PARTITION * _partitions(rows)
 
 
 def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> list:
-    """The keys with more than a lane's share of the rows, so at most `lane_count` of them.
+    """The keys that would overload their shuffle partition: a few per partition at most.
 
     The answer only steers where rows go, never what a join returns, so a sample will do. A key
     that is costly to `derive` from the `key` column is worked out for the sample alone.
@@ -47,13 +58,13 @@ def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> list:
     column = rows.select(key)
     if is_small(column):
         return []
-    lanes = lane_count(rows)
+    most = round(_partitions(rows) / HOT_PARTITION_SHARE)
     fraction = min(1.0, max(MIN_SAMPLE, SAMPLE_BYTES / max(estimated_bytes(column), 1)))
     sample = column.sample(fraction, seed=0).select(key if derive is None else derive).toDF("key")
     counts = sample.dropna().rollup("key").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(lanes + 1))
+    heaviest = dict(counts.orderBy(F.desc("count")).take(most + 1))
     total = heaviest.pop(None, 0)
-    return [value for value, count in heaviest.items() if count > max(total / lanes, lanes)]
+    return [value for value, count in heaviest.items() if count > max(total / most, MIN_HOT_ROWS)]
 
 
 def deal_into_lanes(
