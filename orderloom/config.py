@@ -30,7 +30,8 @@ class Inputs:
 class Topic:
     """The order topic: on Kafka, in a folder, or by default the `order_events` input.
 
-    `batch_messages` (Kafka) and `batch_bytes` (folder) bound the size of a micro-batch.
+    `batch_messages` (Kafka) and `batch_bytes` (folder) bound the size of a micro-batch. By default
+    they grow with the cluster: every batch scans the lookups, so a backlog is best taken in few.
     """
 
     name: str = "order-events"
@@ -38,14 +39,20 @@ class Topic:
     kafka_options: Mapping[str, str] = field(default_factory=dict)
     folder: str | None = None
     start_from: str = "earliest"
-    batch_messages: int = 200_000_000
-    batch_bytes: int = 16 << 30
+    batch_messages: int | None = None
+    batch_bytes: int | None = None
 
     def __post_init__(self) -> None:
         _require_one_of("topic.start_from", self.start_from, "earliest", "latest")
         if self.kafka_servers and self.folder:
             raise ValueError("set either topic.kafka_servers or topic.folder, not both")
 
+    def messages_per_batch(self, cores: int) -> int:
+        return self.batch_messages or cores * 2_000_000
+
+    def bytes_per_batch(self, cores: int) -> int:
+        return self.batch_bytes or cores * (128 << 20)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -94,7 +101,8 @@ class Config:
     @classmethod
     def for_folder(cls, folder: str) -> "Config":
         """A trial run on a folder of Parquet inputs, whose message log is read to its end."""
-        return cls(Inputs(folder), catalog_database="orderloom_trial", schedule=Schedule(drain=True))
+        drain = Schedule(drain=True)
+        return cls(Inputs(folder), catalog_database="orderloom_trial", schedule=drain)
 
     @classmethod
     def load(cls, path: str) -> "Config":

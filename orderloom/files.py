@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -73,30 +75,41 @@ class Journal:
     """Numbered JSON notes in a folder. A note appears whole or not at all, and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
+        self._system, self._folder = _resolve(spark, folder)
+        self._known: int | None = None
 
     def latest(self) -> tuple[int, dict | None]:
-        """The newest note and its number, or (0, None) if there is none."""
-        system, pattern = _resolve(self._spark, f"{self._folder}/*.json")
-        notes = system.globStatus(pattern)
-        if not notes:
+        """The newest note and its number, or (0, None) if there is none.
+
+        The folder is listed only once, so that a stream does not slow down as notes pile up.
+        """
+        number = self._last_listed() if self._known is None else self._known
+        while self._system.exists(self._note(number + 1)):
+            number += 1
+        self._known = number
+        if not number:
             return 0, None
-        newest = notes[len(notes) - 1].getPath()
-        stream = system.open(newest)
-        try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        with closing(self._system.open(self._note(number))) as stream:
+            return number, json.loads(stream.readAllBytes())
 
     def add(self, number: int, note: dict) -> None:
         """Write note `number`; fail if another writer got there first."""
-        system, draft = _resolve(self._spark, f"{self._folder}/{unique_name()}.draft")
-        _, final = _resolve(self._spark, f"{self._folder}/{number:012d}.json")
-        stream = system.create(draft, False)
-        try:
+        draft, final = self._folder.suffix(f"/{unique_name()}.draft"), self._note(number)
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(json.dumps(note).encode())
-        finally:
-            stream.close()
-        if system.exists(final) or not system.rename(draft, final):
-            raise FileExistsError(f"another job has written note {number} of {self._folder}")
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            raise FileExistsError(f"another job has written {final}")
+
+    def decide_once(self, decide: Callable[[], dict]) -> dict:
+        """The saved decision; only the very first call, across restarts, makes it."""
+        _, note = self.latest()
+        if note is None:
+            self.add(1, note := decide())
+        return note
+
+    def _note(self, number: int) -> JavaObject:
+        return self._folder.suffix(f"/{number:012d}.json")
+
+    def _last_listed(self) -> int:
+        notes = self._system.globStatus(self._folder.suffix("/*.json"))
+        return int(notes[len(notes) - 1].getPath().getName().removesuffix(".json")) if notes else 0

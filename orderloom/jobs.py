@@ -11,7 +11,7 @@ from orderloom.plans.baskets import products as product_baskets
 from orderloom.plans.dashboard import filters, refresh, views
 from orderloom.plans.etl import feed, lookups, quality, reviews, serving
 from orderloom.plans.reports import categories, cities, delivery, estimates, sellers, trends
-from orderloom.streaming import cleaning, ingest, live_dashboard, monitoring, orders
+from orderloom.streaming import cleaning, ingest, live_dashboard, monitoring, orders, windows
 from orderloom.streaming import reviews as review_streams
 from orderloom.streaming import sheets as sheet_streams
 
@@ -20,7 +20,7 @@ _MODULES = (
     *(views, filters, refresh),
     *(categories, cities, delivery, sellers, trends, estimates),
     *(category_baskets, product_baskets),
-    *(ingest, live_dashboard, sheet_streams, cleaning, orders, review_streams, monitoring),
+    *(ingest, live_dashboard, sheet_streams, cleaning, orders, review_streams, windows, monitoring),
     *(delivery_days, low_review, forecast, segments, recommendations),
 )
 

@@ -57,7 +57,10 @@ def order_features(shop: Shop) -> DataFrame:
     features = {
         "log_promised_days": log_size(promised_days),
         "has_promise": indicator(promised_days.isNotNull()),
-        **{f"log_{name}": log_size(F.col(name)) for name in ("items", "price", "freight", "weight")},
+        "log_items": log_size(F.col("items")),
+        "log_price": log_size(F.col("price")),
+        "log_freight": log_size(F.col("freight")),
+        "log_weight": log_size(F.col("weight")),
         "is_local": indicator((F.col("origin") == home) & (F.col("other_origin") == home)),
         "route": F.concat_ws(">", "origin", home),
     }
@@ -75,7 +78,11 @@ def indicator(condition: Column) -> Column:
 
 
 def fit_and_save(
-    workspace: Workspace, name: str, training: DataFrame, features: Sequence[str], learner: Estimator
+    workspace: Workspace,
+    name: str,
+    training: DataFrame,
+    features: Sequence[str],
+    learner: Estimator,
 ) -> tuple[PipelineModel, str]:
     """Fit the learner on hashed features, and save the pipeline under the warehouse's `models`.
 

@@ -52,9 +52,8 @@ def predict_delivery_days(
         later, path = later.withColumn("prediction", F.col("log_promised_days")), None
 
     days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
-    predictions = workspace.tables("delivery_days").store(
-        "predictions", later.select("order_id", "actual_days", F.round(days, 3).alias("predicted_days"))
-    )
+    predicted = later.select("order_id", "actual_days", F.round(days, 3).alias("predicted_days"))
+    predictions = workspace.tables("delivery_days").store("predictions", predicted)
     actual = F.col("actual_days")
     errors = predictions.agg(
         F.count(actual).alias("orders"),

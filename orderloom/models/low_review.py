@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions.scalars import LOW_SCORE, delay_days
 from orderloom.models.common import HOLDOUT_FROM, fit_and_save, indicator, log_size, report
-from orderloom.operators.joins import hot_keys, spread_join
+from orderloom.operators.joins import spread_join
 from orderloom.operators.lineage import materialize
 from orderloom.schemas import DELIVERED, PURCHASED
 from orderloom.sources.shop import Shop
@@ -31,7 +31,8 @@ def predict_low_review(
     """
     workspace = Workspace(spark, source)
     shop = workspace.shop
-    outcomes = shop.scores.groupBy("order_id").agg((F.min("review_score") <= LOW_SCORE).alias("is_low"))
+    is_low = F.min("review_score") <= LOW_SCORE
+    outcomes = shop.scores.groupBy("order_id").agg(is_low.alias("is_low"))
     features = _delivery_features()
     orders = materialize(
         shop.orders.dropna(subset=PURCHASED)
@@ -50,7 +51,8 @@ def predict_low_review(
         orders = materialize(orders.join(risks, "order_id", "left").fillna(0.0, "seller_risk"))
         learner = LogisticRegression(regParam=0.002, maxIter=25, tol=1e-4)
         training = orders.dropna(subset="label")
-        model, path = fit_and_save(workspace, "low_review", training, [*features, "seller_risk"], learner)
+        inputs = [*features, "seller_risk"]
+        model, path = fit_and_save(workspace, "low_review", training, inputs, learner)
         chance = F.round(vector_to_array("probability")[1], 4)
         scored = model.transform(orders).withColumn("low_probability", chance)
 
@@ -78,10 +80,12 @@ def _seller_risk(shop: Shop, orders: DataFrame, base_rate: float) -> DataFrame:
     parts = shop.items.select("order_id", "seller_id").dropna().distinct()
     excess = F.col("label") - base_rate
     parts = materialize(shop.join_items(orders.select("order_id", excess.alias("own")), parts))
-    records = parts.groupBy("seller_id").agg(F.sum("own").alias("all"), F.count("own").alias("seen"))
+    records = parts.groupBy("seller_id").agg(
+        F.sum("own").alias("all"), F.count("own").alias("seen")
+    )
     others = F.col("all") - F.coalesce("own", F.lit(0.0))
     weight = F.col("seen") - indicator(F.col("own").isNotNull()) + SELLER_PRIOR
-    rated = spread_join(records, parts, "seller_id", hot_keys(parts, "seller_id"))
+    rated = spread_join(records, parts, "seller_id")
     return rated.groupBy("order_id").agg(F.max(others / weight).alias("seller_risk"))
 
 

@@ -64,7 +64,7 @@ def _customer_history(shop: Shop, as_of: date) -> DataFrame:
 
 
 def _standardised(rows: DataFrame, axes: dict[str, Column]) -> DataFrame:
-    moments = rows.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes.values())).first()
+    moments = rows.agg(*(F.array(F.avg(a), F.stddev_pop(a)) for a in axes.values())).first()
     scaled = {
         name: (axis - mean) / spread if spread else F.lit(0.0)
         for (name, axis), (mean, spread) in zip(axes.items(), moments)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import purchase_date, total_price
-from orderloom.operators.joins import hot_keys, narrow_to, spread_join
+from orderloom.operators.joins import narrow_to, spread_join
 from orderloom.schemas import CATEGORY, PURCHASED, SERVING
 
 ENGLISH = "product_category_name_english"
@@ -23,7 +23,7 @@ def category_dictionary(translation: DataFrame) -> DataFrame:
 
 
 def translate_categories(rows: DataFrame, translation: DataFrame) -> DataFrame:
-    """Put the category into English, null if unlisted, and keep the original as `source_category`."""
+    """Put the category into English, null if unlisted; the original becomes `source_category`."""
     return rows.join(category_dictionary(translation), CATEGORY, "left").withColumnsRenamed(
         {CATEGORY: "source_category", ENGLISH: CATEGORY}
     )
@@ -60,8 +60,7 @@ class Lookups:
 
     def with_reviews(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per review of its order, or keep it once if there is none."""
-        scores = self._needed(self.scores, "order_id")
-        return spread_join(rows, scores, "order_id", hot_keys(scores, "order_id"), "left")
+        return spread_join(rows, self._needed(self.scores, "order_id"), "order_id", "left")
 
     def with_score_counts(self, rows: DataFrame) -> DataFrame:
         """Like `with_reviews`, but an order's equal scores make one row, counted in `copies`."""

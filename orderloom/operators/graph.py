@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.toDF("component", "merged_later")
-        joined = spread_join(later, merge, "component", hot_keys(merge, "component"), "right")
+        joined = spread_join(later, merge, "component", "right")
         final = F.coalesce("merged_later", "component").alias("component")
         labels = labelling.advance(joined.select("node", final))
     return labels
@@ -49,6 +49,6 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges between merged nodes. Edges run both ways, so both ends have the same hubs."""
     hubs = hot_keys(edges, "node")
     for end in ("node", "neighbour"):
-        joined = spread_join(merge.toDF(end, "merged"), edges, end, hubs)
+        joined = spread_join(merge.toDF(end, "merged"), edges, end, hot=hubs)
         edges = joined.drop(end).withColumnRenamed("merged", end)
     return edges.where(F.col("node") != F.col("neighbour")).distinct()

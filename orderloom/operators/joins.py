@@ -24,6 +24,9 @@ LANES_PER_PARTITION = 16
 SAMPLE_BYTES = 1 << 30
 MIN_SAMPLE = 1e-4
 
+# A table of up to so many broadcast thresholds is cheaper to shuffle than to narrow down.
+NARROW_FROM_THRESHOLDS = 16
+
 # The keys of a micro-batch are broadcast only up to this measured size.
 BATCH_KEYS_BROADCAST_BYTES = 128 << 20
 _HASH_ENTRY_BYTES = 64
@@ -34,10 +37,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's broadcast threshold."""
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether the rows are within the session's broadcast threshold, or so many `times` it."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= times * settings.autoBroadcastJoinThreshold()
 
 
 def _partitions(rows: DataFrame) -> int:
@@ -84,12 +87,18 @@ def deal_into_lanes(
 
 
 def spread_join(
-    parents: DataFrame, children: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    parents: DataFrame,
+    children: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Sequence | None = None,
 ) -> DataFrame:
-    """`parents.join(children, key, how)`, with the children of the `hot` keys dealt over lanes.
+    """`parents.join(children, key, how)`, with the children of hot keys dealt over lanes.
 
-    For a left join every hot key must occur in `children`, as those from `hot_keys` do.
+    Pass `hot` if those keys are already known, or cheaper to find elsewhere than in `children`.
+    For a left join, each of them must have a child.
     """
+    hot = hot_keys(children, key) if hot is None else hot
     if not hot:
         return parents.join(children, key, how)
     is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
@@ -106,7 +115,7 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     The batch's keys are measured and, if few enough, broadcast to filter the table's scan. If
     not, the table comes back whole, so the caller must still join on `key`.
     """
-    if is_small(table):
+    if is_small(table, times=NARROW_FROM_THRESHOLDS):
         return table
     keys = batch.select(key).dropna().distinct()
     size = keys.agg(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)).first()[0] or 0

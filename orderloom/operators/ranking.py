@@ -33,11 +33,16 @@ def running_totals(rows: DataFrame, order_by: Ordering, totals: Mapping[str, Col
     is used.
     """
     ranged = rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
-    return running_totals_by_range(materialize(ranged), (), "_range", order_by, totals).drop("_range")
+    summed = running_totals_by_range(materialize(ranged), (), "_range", order_by, totals)
+    return summed.drop("_range")
 
 
 def running_totals_by_range(
-    rows: DataFrame, per: Sequence[str], ranges: str, order_by: Ordering, totals: Mapping[str, Column]
+    rows: DataFrame,
+    per: Sequence[str],
+    ranges: str,
+    order_by: Ordering,
+    totals: Mapping[str, Column],
 ) -> DataFrame:
     """Add running sums within each non-null `per` group; rows that tie include each other.
 

@@ -53,5 +53,6 @@ def sales_from_exports(
         items = shop.items.withColumn("amount", amount())
         if CATEGORY in wanted:
             items = shop.lookups.with_category(items)
-        rows = shop.join_items(rows, items.select("order_id", *sorted(wanted & _FROM_ITEMS)), "left")
+        items = items.select("order_id", *sorted(wanted & _FROM_ITEMS))
+        rows = shop.join_items(rows, items, "left")
     return rows.select(*columns)

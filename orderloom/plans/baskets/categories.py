@@ -46,8 +46,10 @@ def category_pairs(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     single = F.max(F.when(is_single, F.col("orders").cast("double")))
-    with_a, with_b = (single.over(Window.partitionBy(side)) for side in ("category_a", "category_b"))
-    lift = F.col("orders").cast("double") * F.sum("led").over(Window.partitionBy()) / (with_a * with_b)
+    with_a = single.over(Window.partitionBy("category_a"))
+    with_b = single.over(Window.partitionBy("category_b"))
+    all_baskets = F.sum("led").over(Window.partitionBy())
+    lift = F.col("orders").cast("double") * all_baskets / (with_a * with_b)
     return counts.withColumn("lift", lift).where(~is_single).drop("led")
 
 

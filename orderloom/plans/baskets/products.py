@@ -32,7 +32,7 @@ def copurchase_product_groups(spark: SparkSession, source: Source) -> DataFrame:
     families = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    named = spread_join(families, members, "component", hot_keys(members, "component"))
+    named = spread_join(families, members, "component")
     return named.select(F.col("node").alias("product_id"), "group_id", "group_size")
 
 
@@ -44,36 +44,36 @@ def repeat_purchase_links(contents: DataFrame) -> DataFrame:
     So a huge order is only compared with the other orders of its products, and a best seller only
     with the other products of its orders.
     """
-    contents = _with_count(contents, "product_id", "sales").where(F.col("sales") > 1)
-    contents = materialize(contents.select("order_id", "product_id", "size", "sales"))
+    sales = contents.groupBy("product_id").agg(F.count("*").alias("sales"))
+    contents = materialize(spread_join(sales.where(F.col("sales") > 1), contents, "product_id"))
+    # Ties in busyness go to the order, and between two orders or two products to the higher id.
+    order_is_busier = F.col("size") >= F.col("sales")
 
-    # Ties in busyness go to orders, and among orders or products to the higher id.
-    from_order = F.col("size") >= F.col("sales")
-    via_orders = _two_steps(contents.where(~from_order), contents, "product_id", "sales", "order_id")
-    direct = via_orders.groupBy("start", "end").count().where(F.col("count") > 1)
+    from_products = _two_steps(contents, ~order_is_busier, ("sales", "product_id"), "order_id")
+    direct = from_products.groupBy("start", "end").count().where(F.col("count") > 1)
 
     # The products that two orders share are all linked; a star around the lowest connects them.
-    shared = materialize(
-        _two_steps(contents.where(from_order), contents, "order_id", "size", "product_id").select(
-            F.to_json(F.array("start", "end")).alias("order_pair"), "product_id"
-        )
-    )
+    from_orders = _two_steps(contents, order_is_busier, ("size", "order_id"), "product_id")
+    order_pair = F.to_json(F.array("start", "end")).alias("order_pair")
+    shared = materialize(from_orders.select(order_pair, "product_id"))
     centres = (
         shared.groupBy("order_pair")
         .agg(F.min("product_id").alias("centre"), F.count("*").alias("products"))
         .where(F.col("products") > 1)
     )
-    stars = spread_join(centres, shared, "order_pair", hot_keys(shared, "order_pair"))
-    rays = stars.where(F.col("centre") != F.col("product_id")).select("centre", "product_id")
-    return direct.select("start", "end").union(rays).toDF("node", "neighbour")
+    rays = spread_join(centres, shared, "order_pair").where(F.col("centre") != F.col("product_id"))
+    links = direct.select("start", "end").union(rays.select("centre", "product_id"))
+    return links.toDF("node", "neighbour")
 
 
-def _two_steps(first: DataFrame, contents: DataFrame, corner: str, load: str, via: str) -> DataFrame:
-    """Paths `start` - `via` - `end` that begin with a `first` step and end at a less busy corner."""
-    starts = first.select(via, F.struct(load, corner).alias("start"))
-    ends = contents.select(via, F.struct(load, corner).alias("end"))
+def _two_steps(
+    contents: DataFrame, is_first_step: Column, corner: tuple[str, str], via: str
+) -> DataFrame:
+    """Paths `start` - `via` - `end` that end at a less busy corner, given as (busyness, id)."""
+    starts = contents.where(is_first_step).select(via, F.struct(*corner).alias("start"))
+    ends = contents.select(via, F.struct(*corner).alias("end"))
     paths = starts.join(ends, via).where(F.col("end") < F.col("start"))
-    return paths.select(F.col("start")[corner].alias("start"), via, F.col("end")[corner].alias("end"))
+    return paths.withColumns({end: F.col(end)[corner[1]] for end in ("start", "end")})
 
 
 def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,7 +93,7 @@ def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
     products = links.where(own).select("product_id", "strength", F.lit(1.0).alias("score"))
     for iteration in range(1, RANK_ITERATIONS + 1):
         sent = products.select("product_id", (F.col("score") / F.col("strength")).alias("sent"))
-        received = spread_join(sent, links, "product_id", popular).select(
+        received = spread_join(sent, links, "product_id", hot=popular).select(
             F.col("neighbour").alias("product_id"),
             (F.col("sent") * F.col("weight")).alias("received"),
             "strength",
@@ -101,7 +101,7 @@ def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
         if has_large:
             pooled = sent.join(in_large, "product_id").groupBy("order_id")
             hubs = pooled.agg(F.sum("sent").alias("received"))
-            handed = spread_join(hubs, in_large, "order_id", bulky).drop("order_id")
+            handed = spread_join(hubs, in_large, "order_id", hot=bulky).drop("order_id")
             received = received.unionByName(handed, allowMissingColumns=True)
         products = received.groupBy("product_id").agg(
             F.sum("strength").alias("strength"),
@@ -175,8 +175,3 @@ def _order_contents(shop: Shop) -> DataFrame:
     contents = shop.items.select("order_id", "product_id").dropna().distinct()
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
     return materialize(shop.join_items(sizes.where(F.col("size") > 1), contents))
-
-
-def _with_count(rows: DataFrame, key: str, name: str) -> DataFrame:
-    counts = rows.groupBy(key).agg(F.count("*").alias(name))
-    return spread_join(counts, rows, key, hot_keys(rows, key))

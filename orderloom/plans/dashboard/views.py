@@ -90,7 +90,8 @@ def orders_by_daypart(
     hours = orders.groupBy("order_hour").agg(F.count("*").alias("orders"))
     hour = F.col("order_hour")
     labelled = hours.select(hour.cast("string"), daypart(hour).alias("daypart"), "orders")
-    return labelled.withColumn("daypart_orders", F.sum("orders").over(Window.partitionBy("daypart")))
+    in_daypart = F.sum("orders").over(Window.partitionBy("daypart"))
+    return labelled.withColumn("daypart_orders", in_daypart)
 
 
 def orders_by_year_month(
@@ -99,13 +100,14 @@ def orders_by_year_month(
     """Orders and revenue per month, and per year in rows without a month, for drilling down."""
     columns = ["order_date", "order_id", "amount", "copies"]
     sales = sales_from_exports(Workspace(spark, source).shop, columns, places)
+    period = ["order_year", "order_month"]
     months = (
         sales.dropna(subset="order_date")
-        .groupBy(F.year("order_date").alias("order_year"), F.month("order_date").alias("order_month"))
+        .withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+        .groupBy(*period)
         .agg(measures.orders(), measures.revenue())
     )
     # An order lies in one month, so a year is the sum of its months.
-    period = ["order_year", "order_month"]
     periods = months.groupingSets([period, ["order_year"]], *period).agg(
         *measures.sums("orders", "revenue")
     )

@@ -39,7 +39,7 @@ def feed_messages(order_lines: DataFrame) -> DataFrame:
 
 
 def with_feed_topic(workspace: Workspace) -> Config:
-    """The configuration with a topic that may be written to: if it names none, a warehouse folder."""
+    """The configuration with a topic to publish to; by default, a folder in the warehouse."""
     topic = workspace.config.topic
     if not (topic.kafka_servers or topic.folder):
         topic = replace(topic, folder=f"{workspace.warehouse}/topics/{topic.name}")

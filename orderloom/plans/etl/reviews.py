@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
-from orderloom.operators.joins import hot_keys, spread_join
+from orderloom.operators.joins import spread_join
 from orderloom.operators.lineage import cached, materialize
-from orderloom.plans.etl.serving import by_month, serving_tables, stored_serving
+from orderloom.plans.etl.serving import SERVING_SET, by_month, stored_serving
 from orderloom.schemas import REVIEWS, SERVING_TABLE
 from orderloom.sinks.tables import Writes
 from orderloom.sinks.upsert import KeyedTable
@@ -60,35 +60,36 @@ def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
     stored = stored_serving(workspace)
     landed = accepted_records(parse_review_files(shop.review_files))
     landed = materialize(landed.select(*REVIEWS.names))
-    affected = landed.select("order_id")
+    affected = materialize(landed.select("order_id").distinct())
 
     def of_affected(rows: DataFrame) -> DataFrame:
-        return rows.join(affected.distinct(), "order_id", "left_semi")
+        return rows.join(affected, "order_id", "left_semi")
 
-    holders = of_affected(stored.read_with_folder(SERVING_TABLE)).select("folder").distinct()
-    folders = {row.folder for row in holders.collect()}
+    stored_lines = of_affected(stored.read_with_folder(SERVING_TABLE)).drop("review_score")
+    lines = materialize(stored_lines.distinct())
+    # No more names than the commit note lists.
+    folders = {row.folder for row in lines.select("folder").distinct().collect()}
     if not folders:
         return stored.read(SERVING_TABLE)
 
-    rows = stored.read(SERVING_TABLE, folders)
     reviews = CURRENT_REVIEWS.newest(_versions(of_affected(shop.reviews).unionByName(landed)))
-    restated = with_current_reviews(of_affected(rows), of_affected(shop.items), reviews)
-    rewritten = rows.join(affected.distinct(), "order_id", "left_anti").unionByName(restated)
-    writes = Writes(append={SERVING_TABLE: rewritten}, retire=folders, split_by=by_month())
-    return serving_tables(workspace).commit(writes, on=stored).read(SERVING_TABLE)
+    restated = _fan_out(lines.drop("folder").distinct(), of_affected(shop.items), reviews)
+    others = stored.read(SERVING_TABLE, folders).join(affected, "order_id", "left_anti")
+    writes = Writes(
+        append={SERVING_TABLE: others.unionByName(restated)}, retire=folders, split_by=by_month()
+    )
+    return workspace.tables(SERVING_SET).commit(writes, on=stored).read(SERVING_TABLE)
 
 
-def with_current_reviews(serving: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Serving rows with their review fan-out undone, and redone for `reviews`.
+def _fan_out(lines: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Repeat distinct serving lines per exported copy of the item and per review.
 
-    Stored rows cannot tell a repeated item from a second review, so the item export says how
-    often each line occurs. Every column but the score keeps its stored value.
+    Stored rows cannot tell a repeated item from a second review, so the export has to say.
     """
-    line_keys = items.select("order_id", F.col("order_item_id").cast("string"))
-    lines = serving.drop("review_score").distinct().join(line_keys, line_keys.columns, "left")
+    line = F.to_json(F.array("order_id", F.col("order_item_id").cast("string"))).alias("line")
+    repeated = spread_join(lines.select("*", line), materialize(items.select(line)), "line", "left")
     scores = materialize(reviews.select("order_id", "review_score"))
-    fanned_out = spread_join(lines, scores, "order_id", hot_keys(scores, "order_id"), "left")
-    return fanned_out.select(*serving.columns)
+    return spread_join(repeated.drop("line"), scores, "order_id", "left")
 
 
 def _versions(reviews: DataFrame) -> DataFrame:

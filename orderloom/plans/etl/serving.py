@@ -7,10 +7,13 @@ from orderloom.config import Source
 from orderloom.operators.enrich import serving_columns
 from orderloom.schemas import SERVING, SERVING_TABLE
 from orderloom.sinks.jdbc import JdbcTable, embedded_database, split_by_fit
-from orderloom.sinks.tables import Snapshot, TableSet, Writes
+from orderloom.sinks.tables import Snapshot, Writes
 from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
 
+# The set of tables that backfill, ingest and repairs share.
+SERVING_SET = "serving"
+
 
 def backfill_order_data(spark: SparkSession, source: Source) -> DataFrame:
     """Build the serving table for the whole order history, replacing whatever it held."""
@@ -47,20 +50,17 @@ def by_month() -> dict[str, Column]:
     return {SERVING_TABLE: F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))}
 
 
-def serving_tables(workspace: Workspace) -> TableSet:
-    return workspace.tables("serving", SERVING_TABLE)
-
-
 def stored_serving(workspace: Workspace) -> Snapshot:
     """The present state of the serving table, which is backfilled first if there is none yet."""
-    stored = workspace.tables("serving").snapshot()
+    stored = workspace.tables(SERVING_SET).snapshot()
     return stored if SERVING_TABLE in stored else _backfill(workspace)
 
 
 def database_table(workspace: Workspace) -> JdbcTable:
-    spark = workspace.spark
-    database = workspace.config.database or embedded_database(spark, f"{workspace.warehouse}/export")
-    return JdbcTable(spark, database, SERVING_TABLE, SERVING)
+    database = workspace.config.database
+    if database is None:
+        database = embedded_database(workspace.spark, f"{workspace.warehouse}/export")
+    return JdbcTable(workspace.spark, database, SERVING_TABLE, SERVING)
 
 
 def read_database_table(table: JdbcTable) -> DataFrame:
@@ -68,5 +68,5 @@ def read_database_table(table: JdbcTable) -> DataFrame:
 
 
 def _backfill(workspace: Workspace) -> Snapshot:
-    rows = serving_rows(workspace.shop)
-    return serving_tables(workspace).commit(Writes({SERVING_TABLE: rows}, split_by=by_month()))
+    writes = Writes(replace={SERVING_TABLE: serving_rows(workspace.shop)}, split_by=by_month())
+    return workspace.tables(SERVING_SET).commit(writes)

@@ -22,7 +22,10 @@ def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
     shop = Workspace(spark, source).shop
     delivered = shop.lookups.with_customer(shop.orders.dropna(subset=[PURCHASED, DELIVERED]))
     orders = delivered.select(
-        "order_id", "customer_state", delivery_days().alias("days"), (delay_days() > 0).alias("late")
+        "order_id",
+        "customer_state",
+        delivery_days().alias("days"),
+        (delay_days() > 0).alias("late"),
     )
     parts = shop.items.select("order_id", "seller_id").dropna().distinct()
     route = ["seller_state", "customer_state"]
@@ -77,34 +80,18 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     shop = Workspace(spark, source).shop
     is_closed = F.coalesce(F.lower("order_status").isin(*CLOSED_STATUSES), F.lit(False))
     orders = shop.lookups.with_customer(shop.orders.dropna(subset=PURCHASED).where(~is_closed))
-
-    ends = F.to_date(DELIVERED)
-    due = F.date_add(ESTIMATED, 1)
-    starts = {"open": purchase_date(), "overdue": F.when(due.isNotNull(), F.greatest(due, purchase_date()))}
-    spells = (
-        orders.select("customer_state", ends.alias("ends"), *(c.alias(n) for n, c in starts.items()))
-        .unpivot(["customer_state", "ends"], list(starts), "kind", "starts")
-        .where(F.col("starts").isNotNull() & (F.col("ends").isNull() | (F.col("starts") < F.col("ends"))))
-    )
-    steps = spells.select(
-        "customer_state",
-        "kind",
-        F.stack(F.lit(2), "starts", F.lit(1), "ends", F.lit(-1)).alias("day", "step"),
-    )
-    changes = steps.groupBy("customer_state", "day").agg(
-        *(F.sum(F.when(F.col("kind") == k, F.col("step")).otherwise(0)).alias(k) for k in starts)
-    )
-
     last_day = shop.orders.agg(F.max(purchase_date())).scalar()
     so_far = Window.partitionBy("customer_state").orderBy("day")
     levels = (
-        changes.withColumn("last_day", last_day)
+        _backlog_changes(orders)
+        .withColumn("last_day", last_day)
         .where(F.col("day") <= F.col("last_day"))
         .select(
             "customer_state",
             "day",
             F.coalesce(F.date_sub(F.lead("day").over(so_far), 1), "last_day").alias("until"),
-            *(F.sum(kind).over(so_far).alias(f"{kind}_orders") for kind in starts),
+            F.sum("open").over(so_far).alias("open_orders"),
+            F.sum("overdue").over(so_far).alias("overdue_orders"),
         )
     )
     return levels.where(F.col("open_orders") > 0).select(
@@ -113,3 +100,25 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
         "open_orders",
         "overdue_orders",
     )
+
+
+def _backlog_changes(orders: DataFrame) -> DataFrame:
+    """By how much the numbers of `open` and of `overdue` orders change, per state and day."""
+    delivered = F.to_date(DELIVERED)
+    due = F.date_add(ESTIMATED, 1)
+    starts = {
+        "open": purchase_date(),
+        "overdue": F.when(due < purchase_date(), purchase_date()).otherwise(due),
+    }
+    steps = []
+    for kind, start in starts.items():
+        happens = start.isNotNull() & (delivered.isNull() | (start < delivered))
+        for day, step in ((start, 1), (delivered, -1)):
+            steps += [F.lit(kind), F.when(happens, day), F.lit(step)]
+    return (
+        orders.select("customer_state", F.stack(F.lit(4), *steps).alias("kind", "day", "step"))
+        .dropna(subset="day")
+        .groupBy("customer_state", "day")
+        .agg(*(F.sum(F.when(F.col("kind") == kind, F.col("step"))).alias(kind) for kind in starts))
+        .fillna(0)
+    )

@@ -1,6 +1,6 @@
 """Sellers' sales, delivery record and ratings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
@@ -42,7 +42,8 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             measures.ratio_of_sums("score_sum", "scores").alias("avg_review_score"),
         )
     )
-    return shop.lookups.with_seller(figures).select("seller_id", "seller_state", *figures.columns[1:])
+    located = shop.lookups.with_seller(figures)
+    return located.select("seller_id", "seller_state", *figures.drop("seller_id").columns)
 
 
 def seller_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:

@@ -34,7 +34,8 @@ def daily_order_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's orders on every day of the shop's history, smoothed, summed and year on year."""
     shop = Workspace(spark, source).shop
     span = shop.orders.agg(F.array(F.min(purchase_date()), F.max(purchase_date()))).scalar()
-    days = fill_days(daily_orders_per_state(shop), ["customer_state"], "order_date", span[0], span[1])
+    daily = daily_orders_per_state(shop)
+    days = fill_days(daily, ["customer_state"], "order_date", first_day=span[0], last_day=span[1])
     series = Window.partitionBy("customer_state").orderBy("order_date")
     return days.withColumns(
         {

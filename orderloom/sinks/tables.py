@@ -12,7 +12,7 @@ a retried batch is recognised.
 
 import time
 from collections import deque
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -116,15 +116,16 @@ class Snapshot:
 class TableSet:
     """The tables of one job. It may have any number of readers, and one writer at a time.
 
-    `views` maps tables to the names under which SQL users find them in the Spark catalog.
+    `view_of` gives the name under which SQL users find a table in the catalog, if they should.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, views: Mapping[str, str] | None = None
+        self, spark: SparkSession, root: str, view_of: Callable[[str], str | None] = lambda _: None
     ) -> None:
         self.spark = spark
         self.root = root
-        self._views = views or {}
+        self._view_of = view_of
+        self._exposed: dict[str, int] = {}
         self._commits = files.Journal(spark, f"{root}/commits")
         self._written: dict[str, files.NewFolder] = {}
         self._superseded: deque[tuple[float, files.NewFolder]] = deque()
@@ -145,7 +146,7 @@ class TableSet:
         number = self.snapshot().number + 1
         tables = {name: _entry(schema, {}, number) for name, schema in schemas.items()}
         fresh = Snapshot(self.spark, self.root, number, files.unique_name(), tables=tables)
-        return self._publish(fresh)
+        return self.refresh_views(self._publish(fresh))
 
     def commit(
         self, writes: Writes, on: Snapshot | None = None, batch_id: int | None = None
@@ -169,8 +170,20 @@ class TableSet:
         with ThreadPoolExecutor(max(len(loads), 1)) as pool:
             jobs = {t: pool.submit(inheritable_thread_target(self.spark)(load), t) for t in loads}
         tables = before.tables | {table: job.result() for table, job in jobs.items()}
-        last = before.batch_id if batch_id is None else batch_id
-        return self._publish(Snapshot(self.spark, self.root, number, before.stream, last, tables))
+        after = replace(before, number=number, tables=tables)
+        if batch_id is None:
+            return self.refresh_views(self._publish(after))
+        return self._publish(replace(after, batch_id=batch_id))
+
+    def refresh_views(self, state: Snapshot) -> Snapshot:
+        """Bring the catalog up to `state`. That lists a table's files, so batches leave it out."""
+        for table in state.tables:
+            view = self._view_of(table)
+            if view and self._exposed.get(table) != state.changed_in(table):
+                parent = f"{self.root}/{table}"
+                expose_view(self.spark, view, state.schema(table), parent, state.folders(table))
+                self._exposed[table] = state.changed_in(table)
+        return state
 
     def _write(self, table: str, rows: DataFrame, split_by: Column | None) -> dict[str, int]:
         parent = f"{self.root}/{table}"
@@ -190,10 +203,6 @@ class TableSet:
     def _publish(self, state: Snapshot) -> Snapshot:
         note = {"stream": state.stream, "batch_id": state.batch_id, "tables": state.tables}
         self._commits.add(state.number, note)
-        for table, view in self._views.items():
-            if state.changed_in(table) == state.number:
-                parent = f"{self.root}/{table}"
-                expose_view(self.spark, view, state.schema(table), parent, state.folders(table))
         self._free_own_folders(state)
         return state
 

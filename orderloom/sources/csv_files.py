@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 # Quotes inside a quoted field are doubled; a backslash is an ordinary character.
@@ -17,16 +18,16 @@ def read_csv(
     Files whose fields never hold line breaks should pass `multi_line=False`, which lets Spark
     split a large file among tasks.
     """
-    options = {**DIALECT, "multiLine": str(multi_line), "timeZone": "UTC"}
-    header = spark.read.options(**options).csv(path).columns
-    missing = [name for name in schema.names if name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    in_file_order = StructType(
-        [schema[n] if n in schema.names else StructField(n, StringType()) for n in header]
-    )
-    reader = spark.read.options(**options, enforceSchema="false", mode="FAILFAST")
-    return reader.schema(in_file_order).csv(path).select(*schema.names)
+    options = _options(multi_line)
+    reader = spark.read.options(**options).schema(_in_file_order(spark, path, schema, options))
+    return reader.csv(path).select(*schema.names)
+
+
+def csv_stream_reader(spark: SparkSession, path: str, schema: StructType) -> DataStreamReader:
+    """A reader for files that are laid out like those already at `path`."""
+    options = _options(multi_line=True)
+    reader = spark.readStream.format("csv").options(**options)
+    return reader.schema(_in_file_order(spark, path, schema, options))
 
 
 def read_numbered_csv(spark: SparkSession, path: str, schema: StructType, number: str) -> DataFrame:
@@ -35,3 +36,17 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: StructType, number
         return read_csv(spark, path, schema)
     records = read_csv(spark, path, StructType([f for f in schema if f.name != number]))
     return records.withColumn(number, F.monotonically_increasing_id() + 1).select(*schema.names)
+
+
+def _options(multi_line: bool) -> dict[str, str]:
+    strict = {"enforceSchema": "false", "mode": "FAILFAST"}
+    return {**DIALECT, **strict, "multiLine": str(multi_line), "timeZone": "UTC"}
+
+
+def _in_file_order(spark: SparkSession, path: str, schema: StructType, options: dict) -> StructType:
+    header = spark.read.options(**options).csv(path).columns
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    declared = {field.name: field.dataType for field in schema}
+    return StructType([StructField(name, declared.get(name, StringType())) for name in header])

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import schemas
-from orderloom.config import Inputs
+from orderloom.config import Inputs, Topic
 from orderloom.functions.scalars import parse_score
 from orderloom.operators.enrich import Lookups
 from orderloom.operators.joins import hot_keys, spread_join
-from orderloom.sources.csv_files import DIALECT, read_csv, read_numbered_csv
+from orderloom.sources.csv_files import csv_stream_reader, read_csv, read_numbered_csv
 from orderloom.sources.review_files import read_landing_folder
-from orderloom.sources.topics import stream_path
+from orderloom.sources.topics import EVERY_FILE, stream_path
 
 
 class Shop:
@@ -94,23 +94,22 @@ class Shop:
 
     def join_items(self, orders: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows about orders to rows made from their items, spreading bulk orders."""
-        return spread_join(orders, items, "order_id", self.bulk_orders, how)
+        return spread_join(orders, items, "order_id", how, hot=self.bulk_orders)
 
     def order_lines(self) -> DataFrame:
         """Every order with each of its item rows, or once with nulls if it has none."""
         return self.join_items(self.orders, self.items, "left")
 
-    def review_stream(self, batch_bytes: int) -> DataFrame:
+    def review_stream(self, topic: Topic) -> DataFrame:
         """`reviews` as a stream that takes in export files as they are added."""
-        reader = self.spark.readStream.format(self._inputs.format).schema(schemas.REVIEWS)
+        path = self._inputs.path("order_reviews")
+        most = topic.bytes_per_batch(self.spark.sparkContext.defaultParallelism)
         if self._is_csv:
-            header = self.spark.read.options(**DIALECT).csv(self._inputs.path("order_reviews"))
-            reader = reader.options(**DIALECT, multiLine="true").schema(header.schema)
-        rows = reader.option("maxBytesPerTrigger", batch_bytes).load(
-            stream_path(self._inputs.path("order_reviews"))
-        )
-        typed = [F.col(field.name).cast(field.dataType) for field in schemas.REVIEWS]
-        return _with_integer_score(rows.select(*typed))
+            reader = csv_stream_reader(self.spark, path, schemas.REVIEWS)
+        else:
+            reader = self.spark.readStream.format("parquet").schema(schemas.REVIEWS)
+        rows = reader.options(**EVERY_FILE, maxBytesPerTrigger=most).load(stream_path(path))
+        return _with_integer_score(rows.select(*schemas.REVIEWS.names))
 
     def _read(self, table: str, schema: StructType, free_text: bool = True) -> DataFrame:
         path = self._inputs.path(table)

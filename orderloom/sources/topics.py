@@ -21,7 +21,10 @@ MAX_KAFKA_PARTITIONS = 1 << 14
 
 # An ordered replay has at least this many batches, so that watermarks advance on a short log too.
 MIN_REPLAY_BATCHES = 3
-REPLAY_FILE_BYTES = 64 << 20
+MIN_REPLAY_FILE_BYTES = 1 << 20
+
+# By default a file stream ignores a file that is a week older than the newest one it has seen.
+EVERY_FILE = {"maxFileAge": "36500d"}
 
 
 def stream_path(path: str) -> str:
@@ -46,6 +49,7 @@ class KafkaTopic:
     def __init__(self, spark: SparkSession, settings: Topic) -> None:
         self._spark = spark
         self._settings = settings
+        self._cores = spark.sparkContext.defaultParallelism
         self._cluster = {
             **settings.kafka_options,
             "kafka.bootstrap.servers": settings.kafka_servers,
@@ -56,8 +60,8 @@ class KafkaTopic:
             **self._cluster,
             "subscribe": self._settings.name,
             "startingOffsets": self._settings.start_from,
-            "maxOffsetsPerTrigger": str(self._settings.batch_messages),
-            "minPartitions": str(self._spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(self._settings.messages_per_batch(self._cores)),
+            "minPartitions": str(self._cores),
         }
 
     def read(self, **options: str) -> DataFrame:
@@ -90,6 +94,7 @@ class LogTopic:
     def __init__(self, spark: SparkSession, settings: Topic, path: str) -> None:
         self._spark = spark
         self._settings = settings
+        self._cores = spark.sparkContext.defaultParallelism
         self._path = path
 
     def read(self) -> DataFrame:
@@ -97,7 +102,8 @@ class LogTopic:
 
     def stream(self, position: str) -> DataFrame:
         """The log's files as they come, in no particular order, without copying anything."""
-        reader = self._reader().option("maxBytesPerTrigger", self._settings.batch_bytes)
+        most = self._settings.bytes_per_batch(self._cores)
+        reader = self._reader().option("maxBytesPerTrigger", most)
         return _after(reader.parquet(stream_path(self._path)), self._start(position))
 
     def streams_in_order(self, position: str) -> Iterator[DataFrame]:
@@ -135,8 +141,7 @@ class LogTopic:
         return _after(self.read(), end)
 
     def _reader(self) -> DataStreamReader:
-        # By default Spark ignores a file that is a week older than the newest one it has seen.
-        return self._spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
+        return self._spark.readStream.schema(MESSAGES).options(**EVERY_FILE)
 
     def _segment(self, folder: str) -> DataFrame:
         # Given a plain folder, Spark would insist that earlier batches came from it too.
@@ -144,19 +149,18 @@ class LogTopic:
 
     def _start(self, position: str) -> int | None:
         """The offset after which a consumer reads, fixed for good at its first start."""
-        starts = files.Journal(self._spark, f"{position}/start")
-        _, start = starts.latest()
-        if start is None:
+
+        def first_start() -> dict:
             skip_backlog = self._settings.start_from == "latest"
-            start = {"after": _last_offset(self.read()) if skip_backlog else None}
-            starts.add(1, start)
-        return start["after"]
+            return {"after": _last_offset(self.read()) if skip_backlog else None}
+
+        return files.Journal(self._spark, f"{position}/start").decide_once(first_start)["after"]
 
     def _sort_into_segments(self, messages: DataFrame, parent: str) -> list[str]:
         size = files.stored_bytes(self._spark, self._path)
-        batch_bytes = max(self._settings.batch_bytes, REPLAY_FILE_BYTES)
+        batch_bytes = max(self._settings.bytes_per_batch(self._cores), MIN_REPLAY_FILE_BYTES)
         batches = max(MIN_REPLAY_BATCHES, math.ceil(size / batch_bytes))
-        files_per_batch = math.ceil(size / batches / REPLAY_FILE_BYTES)
+        files_per_batch = min(self._cores, math.ceil(size / batches / MIN_REPLAY_FILE_BYTES))
         segment = F.format_string("%08d", F.floor(F.spark_partition_id() / files_per_batch))
         folder = files.NewFolder(self._spark, parent).path
         ranged = messages.repartitionByRange(batches * files_per_batch, "event_offset")

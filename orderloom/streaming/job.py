@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from orderloom.config import Schedule
 from orderloom.functions.messages import decode_messages
 from orderloom.operators.lineage import cached
-from orderloom.sinks.tables import Snapshot, TableSet, Writes, empty_frame
+from orderloom.sinks.tables import Snapshot, Writes, empty_frame
 from orderloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Spark remembers only its last hundred progress reports, so they are fetched this often.
-PROGRESS_POLL_SECONDS = 10
+# How often a running stream's progress reports are fetched and its catalog views refreshed.
+POLL_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class MicroBatch:
     rows: DataFrame
     stored: Snapshot
     cleanup: ExitStack
-    when_stored: list[Callable[[], None]]
+    when_stored: list[Callable[[], object]]
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache the rows until this batch is stored."""
@@ -38,42 +39,55 @@ class MicroBatch:
 
 
 Step = Callable[[MicroBatch], Writes]
+ProgressHandler = Callable[[StreamingQueryProgress], None]
 
 
 class StreamJob:
     """Connects the topic to one set of tables, beside which the stream keeps its checkpoint."""
 
-    def __init__(self, workspace: Workspace, tables: TableSet | str) -> None:
+    def __init__(
+        self, workspace: Workspace, name: str, on_progress: ProgressHandler | None = None
+    ) -> None:
         self.workspace = workspace
-        self.tables = workspace.tables(tables) if isinstance(tables, str) else tables
-        self.position = self.tables.snapshot().position
-        self.checkpoint = f"{self.position}/checkpoint"
+        self.tables = workspace.tables(name)
+        self._on_progress = on_progress
+        self._reported = -1
+
+    @property
+    def position(self) -> str:
+        return self.tables.snapshot().position
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.position}/checkpoint"
 
     def events(self) -> DataFrame:
         return decode_messages(self.workspace.topic.stream(self.position))
 
-    def run(
-        self,
-        stream: DataFrame,
-        step: Step,
-        output_mode: str = "append",
-        on_progress: Callable[[StreamingQueryProgress], None] | None = None,
-        finite: bool = False,
-    ) -> Snapshot:
-        """Commit what `step` makes of each batch, until the schedule or a `finite` stream ends."""
-        schedule = self.workspace.config.schedule
-        drain = finite or schedule.drain
+    def run(self, stream: DataFrame, step: Step, output_mode: str = "append") -> Snapshot:
+        """Commit what `step` makes of each batch, for as long as the schedule says."""
+        return self._run(stream, step, output_mode, self.workspace.config.schedule)
+
+    def run_in_order(self, plan: Callable[[DataFrame], DataFrame], step: Step) -> Snapshot:
+        """Like `run`, for a `plan` over the events that depends on the order of their arrival."""
+        topic = self.workspace.topic
+        schedule = Schedule(drain=True) if topic.replays else self.workspace.config.schedule
+        for messages in topic.streams_in_order(self.position):
+            self._run(plan(decode_messages(messages)), step, "append", schedule)
+        return self.tables.snapshot()
+
+    def _run(self, stream: DataFrame, step: Step, output_mode: str, schedule: Schedule) -> Snapshot:
         interval = f"{round(schedule.trigger_seconds * 1000)} milliseconds"
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(lambda rows, batch_id: self._deliver(rows, batch_id, step))
             .option("checkpointLocation", self.checkpoint)
-            .trigger(**({"availableNow": True} if drain else {"processingTime": interval}))
+            .trigger(**({"availableNow": True} if schedule.drain else {"processingTime": interval}))
             .start()
         )
         log.info("stream into %s started: %s", self.tables.root, query.status)
         try:
-            _wait(query, math.inf if drain else schedule.run_seconds, on_progress)
+            self._watch(query, math.inf if schedule.drain else schedule.run_seconds)
         finally:
             query.stop()
             log.info("stream into %s stopped: %s", self.tables.root, query.status)
@@ -82,24 +96,30 @@ class StreamJob:
         if stored.batch_id < 0:
             # No message has come yet. An empty batch gives readers empty tables instead of none.
             nothing = empty_frame(self.workspace.spark, stream.schema)
-            return self._store(nothing, stored.batch_id, stored, step)
-        return stored
-
-    def run_in_order(self, plan: Callable[[DataFrame], DataFrame], step: Step, **options) -> Snapshot:
-        """Like `run`, for a `plan` over the events that depends on the order of their arrival."""
-        topic = self.workspace.topic
-        for messages in topic.streams_in_order(self.position):
-            self.run(plan(decode_messages(messages)), step, finite=topic.replays, **options)
-        return self.tables.snapshot()
+            stored = self._store(nothing, stored.batch_id, stored, step)
+        return self.tables.refresh_views(stored)
+
+    def _watch(self, query: StreamingQuery, seconds: float) -> None:
+        """Wait for the query to end or the time to run out; a failure of the query is raised."""
+        deadline = time.monotonic() + seconds
+        ended = False
+        while not ended and (left := deadline - time.monotonic()) > 0.001:
+            ended = query.awaitTermination(min(left, POLL_SECONDS))
+            self.tables.refresh_views(self.tables.snapshot())
+            for progress in query.recentProgress if self._on_progress else ():
+                if progress.batchId > self._reported and progress.numInputRows:
+                    self._reported = progress.batchId
+                    self._on_progress(progress)
 
     def _deliver(self, rows: DataFrame, batch_id: int, step: Step) -> None:
         stored = self.tables.snapshot()
         if batch_id > stored.batch_id:
             self._store(rows, batch_id, stored, step)
+            log.info("batch %d stored in %s", batch_id, self.tables.root)
         else:
-            log.info("batch %d is already stored in %s", batch_id, self.tables.root)
             # The stream's state only moves on if the batch is computed.
             rows.write.format("noop").mode("append").save()
+            log.info("batch %d was already stored in %s", batch_id, self.tables.root)
 
     def _store(self, rows: DataFrame, batch_id: int, stored: Snapshot, step: Step) -> Snapshot:
         with ExitStack() as cleanup:
@@ -108,15 +128,3 @@ class StreamJob:
             for callback in batch.when_stored:
                 callback()
         return stored
-
-
-def _wait(query: StreamingQuery, seconds: float, on_progress: Callable | None) -> None:
-    """Wait for the query to end or the time to run out; a failure of the query is raised."""
-    deadline = time.monotonic() + seconds
-    reported, ended = -1, False
-    while not ended and (left := deadline - time.monotonic()) > 0.001:
-        ended = query.awaitTermination(min(left, PROGRESS_POLL_SECONDS))
-        for progress in query.recentProgress if on_progress else ():
-            if progress.batchId > reported and progress.numInputRows:
-                reported = progress.batchId
-                on_progress(progress)

@@ -1,102 +1,25 @@
-"""Time windows and health figures over the order topic."""
-
-import logging
+"""What is coming through the order topic, and how healthy it is."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import files
 from orderloom.config import Source
 from orderloom.functions import measures
-from orderloom.functions.scalars import amount
+from orderloom.operators.enrich import Lookups
 from orderloom.operators.joins import mark_unknown, narrow_to
 from orderloom.plans.etl.lookups import current_lookups
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
 from orderloom.streaming.job import MicroBatch, StreamJob
-from orderloom.streaming.totals import keep_totals
 from orderloom.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-GRACE_PERIOD = "72 hours"
-
 # Products are listed from this share of the messages. The sketch miscounts by under 0.04% of them.
 DOMINANT_SHARE = 0.003
 TRACKED_PRODUCTS = 10_000
 
 
-def stream_sliding_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Messages and revenue per seller state, in 24-hour windows of purchase time every six hours."""
-    job = StreamJob(Workspace(spark, source), "sliding_revenue")
-
-    def summarise(events: DataFrame) -> DataFrame:
-        sales = current_lookups(job.workspace).for_batch(events).with_seller(events)
-        windows = sales.groupBy(F.window(PURCHASED, "24 hours", "6 hours"), "seller_state").agg(
-            F.count("*").alias("events"), F.sum("amount").alias("revenue")
-        )
-        bounds = [F.col(f"window.{end}").alias(f"window_{end}") for end in ("start", "end")]
-        return windows.select(*bounds, "seller_state", "events", "revenue")
-
-    events = job.events().select(PURCHASED, "seller_id", amount().alias("amount"))
-    return keep_totals(job, events, ["window_start", "window_end", "seller_state"], summarise)
-
-
-def stream_daily_sales_late_cutoff(spark: SparkSession, source: Source) -> DataFrame:
-    """Messages per purchase date, each date closed three days on, so that state stays bounded.
-
-    A closed day is appended to `closed_days` once and forgotten; later messages for it are dropped,
-    and their number per run goes to `late_events`. The result includes the days still open.
-    """
-    job = StreamJob(Workspace(spark, source), "daily_sales")
-    counted_before = _event_count(_all_days(job)) if "closed_days" in job.tables.snapshot() else 0
-    arrivals = []
-
-    def per_day(events: DataFrame) -> DataFrame:
-        purchases = events.select(PURCHASED).dropna().observe("arrived", F.count("*").alias("events"))
-        days = purchases.withWatermark(PURCHASED, GRACE_PERIOD).groupBy(F.window(PURCHASED, "1 day"))
-        return _day_counts(days.count(), "window.start", "count")
-
-    job.run_in_order(
-        per_day,
-        lambda batch: Writes(append={"closed_days": batch.rows}),
-        on_progress=lambda progress: arrivals.append(progress.observedMetrics["arrived"]["events"]),
-    )
-    days = job.tables.store("all_days", _all_days(job))
-    dropped = sum(arrivals) - (_event_count(days) - counted_before)
-    log.info("%d of %d events came too late and were dropped", dropped, sum(arrivals))
-    report = {"stopped_at": F.now(), "arrived": F.lit(sum(arrivals)), "dropped": F.lit(dropped)}
-    job.tables.commit(Writes(append={"late_events": _report_row(spark, report)}))
-    return days
-
-
-def _report_row(spark: SparkSession, report: dict) -> DataFrame:
-    row = spark.range(1, numPartitions=1).select(*(c.alias(name) for name, c in report.items()))
-    return row.withColumns({name: F.col(name).cast("bigint") for name in ("arrived", "dropped")})
-
-
-def _day_counts(windows: DataFrame, start: str, count: str) -> DataFrame:
-    return windows.select(F.to_date(start).alias("order_date"), F.col(count).alias("events"))
-
-
-def _all_days(job: StreamJob) -> DataFrame:
-    """The closed days, and the open ones as the stream's saved state has them."""
-    spark = job.workspace.spark
-    closed = job.tables.read("closed_days")
-    if not files.matching_names(spark, f"{job.checkpoint}/commits/[0-9]*"):
-        return closed
-    state = spark.read.format("statestore").load(job.checkpoint)
-    # After a crash the saved state can be a batch behind, and still hold a day that is closed.
-    days = closed.union(_day_counts(state, "key.window.start", "value.count"))
-    return days.groupBy("order_date").agg(F.max("events").alias("events"))
-
-
-def _event_count(days: DataFrame) -> int:
-    return days.agg(F.sum("events")).first()[0] or 0
-
-
 def stream_feed_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Per hour of arrival: volume, unreadable messages, ids that the lookups lack, and freshness."""
+    """Per hour of arrival: volume, unreadable messages, ids that the lookups lack, freshness."""
     job = StreamJob(Workspace(spark, source), "feed_health")
     events = job.events().select(
         F.date_trunc("hour", "event_time").alias("arrival_hour"),
@@ -105,33 +28,35 @@ def stream_feed_health(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def step(batch: MicroBatch) -> Writes:
-        rows = arrived = batch.cache(batch.rows)
-        lookups = current_lookups(job.workspace)
-        known = {"customer": lookups.customers, "product": lookups.products, "seller": lookups.sellers}
-        unknown = []
-        for kind, table in known.items():
-            key = f"{kind}_id"
-            rows = mark_unknown(rows, narrow_to(table, arrived, key), key)
-            is_unknown = F.col(f"unknown_{key}") & F.col(key).isNotNull()
-            unknown.append(F.count_if(is_unknown).alias(f"unknown_{kind}s"))
-        hours = rows.groupBy("arrival_hour").agg(
-            F.count("*").alias("messages"),
-            *measures.sums("payload_bytes"),
-            F.count_if(~F.col("readable")).alias("unreadable"),
-            *unknown,
-            F.max(PURCHASED).alias("newest_purchase"),
-        )
-        _, *counts, newest = hours.columns
+        hours = _hourly_health(batch.cache(batch.rows), current_lookups(job.workspace))
+        counts = hours.drop("arrival_hour", "newest_purchase").columns
         merged = (
             hours.union(batch.stored.read_or_empty("hours", hours.schema))
             .groupBy("arrival_hour")
-            .agg(*measures.sums(*counts), F.max(newest).alias(newest))
+            .agg(*measures.sums(*counts), F.max("newest_purchase").alias("newest_purchase"))
         )
         return Writes(replace={"hours": merged})
 
     return job.run(events, step).read("hours")
 
 
+def _hourly_health(events: DataFrame, lookups: Lookups) -> DataFrame:
+    known = {"customer": lookups.customers, "product": lookups.products, "seller": lookups.sellers}
+    marked, unknown_counts = events, []
+    for kind, table in known.items():
+        key = f"{kind}_id"
+        marked = mark_unknown(marked, narrow_to(table, events, key), key)
+        is_unknown = F.col(f"unknown_{key}") & F.col(key).isNotNull()
+        unknown_counts.append(F.count_if(is_unknown).alias(f"unknown_{kind}s"))
+    return marked.groupBy("arrival_hour").agg(
+        F.count("*").alias("messages"),
+        *measures.sums("payload_bytes"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+        *unknown_counts,
+        F.max(PURCHASED).alias("newest_purchase"),
+    )
+
+
 def stream_approx_top_products(spark: SparkSession, source: Source) -> DataFrame:
     """The products that dominate the topic, with their estimated numbers of messages.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions import measures
 from orderloom.functions.scalars import amount, total_price
-from orderloom.operators.joins import narrow_to
+from orderloom.operators.joins import narrow_to, spread_join
 from orderloom.operators.ranking import range_number
 from orderloom.schemas import DELIVERED
 from orderloom.sinks.tables import Writes
@@ -30,7 +30,8 @@ def stream_upsert_order_lines(spark: SparkSession, source: Source) -> DataFrame:
         exported = job.workspace.shop.order_lines().withColumn("event_offset", F.lit(None))
         job.tables.store(ORDER_LINES.name, _line_state(exported).distinct())
     lines = _line_state(job.events().dropna(subset="order_id"))
-    return ORDER_LINES.read(job.run(lines, lambda batch: ORDER_LINES.upsert(batch.stored, batch.rows)))
+    stored = job.run(lines, lambda batch: ORDER_LINES.upsert(batch.stored, batch.rows))
+    return ORDER_LINES.read(stored)
 
 
 def _line_state(lines: DataFrame) -> DataFrame:
@@ -61,18 +62,9 @@ def stream_order_totals(spark: SparkSession, source: Source) -> DataFrame:
         if "line_summaries" in batch.stored:
             earlier = narrow_to(batch.stored.read("line_summaries"), touched, "order_id")
             orders = touched.select("order_id").distinct()
-            lines = _per_line(touched.unionByName(earlier.join(orders, "order_id", "left_semi")))
-        latest = F.max("newest")
-        totals = lines.groupBy("order_id").agg(
-            latest["customer_id"].alias("customer_id"),
-            latest["order_status"].alias("order_status"),
-            F.count("order_item_id").alias("items"),
-            F.sum(F.when(F.col("order_item_id").isNotNull(), F.col("newest.amount"))).alias(
-                "order_value"
-            ),
-            *measures.sums("messages"),
-        )
-        return Writes(append={"line_summaries": touched}) | ORDER_TOTALS.upsert(batch.stored, totals)
+            lines = _per_line(touched.unionByName(spread_join(orders, earlier, "order_id")))
+        totals = ORDER_TOTALS.upsert(batch.stored, _per_order(lines))
+        return totals | Writes(append={"line_summaries": touched})
 
     messages = events.select(*LINE, newest.alias("newest"), F.lit(1).alias("messages"))
     return ORDER_TOTALS.read(job.run(messages, step))
@@ -82,6 +74,18 @@ def _per_line(summaries: DataFrame) -> DataFrame:
     return summaries.groupBy(*LINE).agg(F.max("newest").alias("newest"), *measures.sums("messages"))
 
 
+def _per_order(lines: DataFrame) -> DataFrame:
+    latest = F.max("newest")
+    item_value = F.when(F.col("order_item_id").isNotNull(), F.col("newest.amount"))
+    return lines.groupBy("order_id").agg(
+        latest["customer_id"].alias("customer_id"),
+        latest["order_status"].alias("order_status"),
+        F.count("order_item_id").alias("items"),
+        F.sum(item_value).alias("order_value"),
+        *measures.sums("messages"),
+    )
+
+
 def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """A record for each order's first status and for every change of it, in arrival order.
 

@@ -25,10 +25,12 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     """
     job = StreamJob(Workspace(spark, source), "review_matches")
     events = job.events().select("event_offset", "order_id", PURCHASED).dropna()
-    reviews = job.workspace.shop.review_stream(job.workspace.config.topic.batch_bytes)
+    reviews = job.workspace.shop.review_stream(job.workspace.config.topic)
     reviews = reviews.dropna(subset=["order_id", "review_answer_timestamp"])
 
-    layout = _join_layout(job)
+    # Join state cannot move between lanes, so which orders are spread is decided only once.
+    layouts = Journal(spark, f"{job.position}/layout")
+    layout = layouts.decide_once(lambda: _hot_orders(job.workspace))
     keys = ["order_id"]
     if layout["busy_orders"]:
         is_hot = F.col("order_id").isin(layout["busy_orders"])
@@ -50,20 +52,14 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     return job.run(matches, lambda batch: Writes(append={"matches": batch.rows})).read("matches")
 
 
-def _join_layout(job: StreamJob) -> dict:
-    """The orders whose join state is spread over lanes. State cannot move, so this is set once."""
-    layouts = Journal(job.workspace.spark, f"{job.position}/layout")
-    _, layout = layouts.latest()
-    if layout is None:
-        messages = job.workspace.topic.read()
-        order_id = F.from_json(F.col("value").cast("string"), "order_id string")["order_id"]
-        layout = {
-            "lanes": lane_count(messages),
-            "busy_orders": hot_keys(messages, "value", derive=order_id),
-            "much_reviewed": hot_keys(job.workspace.shop.raw_reviews, "order_id"),
-        }
-        layouts.add(1, layout)
-    return layout
+def _hot_orders(workspace: Workspace) -> dict:
+    messages = workspace.topic.read()
+    order_id = F.from_json(F.col("value").cast("string"), "order_id string")["order_id"]
+    return {
+        "lanes": lane_count(messages),
+        "busy_orders": hot_keys(messages, "value", derive=order_id),
+        "much_reviewed": hot_keys(workspace.shop.raw_reviews, "order_id"),
+    }
 
 
 def stream_reviews_as_of_arrival(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,7 +79,8 @@ def stream_reviews_as_of_arrival(spark: SparkSession, source: Source) -> DataFra
         new = batch.cache(records.groupBy("order_id", "landed_at").agg(*_tallies()))
         landed = new.unionByName(batch.stored.read_or_empty("landed_reviews", new.schema))
         exported = narrow_to(shop.scores, events, "order_id").groupBy("order_id").agg(*_tallies())
-        known = narrow_to(landed, events, "order_id").unionByName(exported, allowMissingColumns=True)
+        landed = narrow_to(landed, events, "order_id")
+        known = landed.unionByName(exported, allowMissingColumns=True)
         outputs = {
             "events": _as_of_arrival(batch, events, known),
             "landed_reviews": new,
@@ -125,4 +122,5 @@ def _as_of_arrival(batch: MicroBatch, events: DataFrame, known: DataFrame) -> Da
         totals={name: F.col(name) for name in _TALLIES},
     )
     mean = F.try_divide("score_sum", "scores").alias("avg_review_score")
-    return summed.dropna(subset="event_offset").select("event_offset", "order_id", "known_reviews", mean)
+    messages = summed.dropna(subset="event_offset")
+    return messages.select("event_offset", "order_id", "known_reviews", mean)

@@ -38,7 +38,8 @@ def stream_orders_per_day(spark: SparkSession, source: Source) -> DataFrame:
     def summarise(new_orders: DataFrame) -> DataFrame:
         return new_orders.groupBy("order_date").agg(F.count("*").alias("orders"))
 
-    return keep_totals(job, first_sightings(orders.dropna(subset="order_id")), ["order_date"], summarise)
+    distinct_orders = first_sightings(orders.dropna(subset="order_id"))
+    return keep_totals(job, distinct_orders, ["order_date"], summarise)
 
 
 def stream_best_selling_categories(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from orderloom import files
 from orderloom.config import Config, Source
+from orderloom.schemas import SERVING_TABLE
 from orderloom.session import configure
 from orderloom.sinks.catalog import create_database
 from orderloom.sinks.tables import TableSet
@@ -34,10 +35,21 @@ class Workspace:
         path = settings.folder or self.config.inputs.path("order_events")
         return LogTopic(self.spark, settings, path)
 
-    def tables(self, name: str, *exposed: str) -> TableSet:
-        """A set of tables in the warehouse. The `exposed` ones also appear in the SQL catalog."""
-        database = self.config.catalog_database
-        if exposed:
-            create_database(self.spark, database, f"{self.warehouse}/catalog")
-        views = {table: f"{database}.{table}" for table in exposed}
-        return TableSet(self.spark, f"{self.warehouse}/{name}", views)
+    def tables(self, name: str) -> TableSet:
+        """A set of tables in the warehouse.
+
+        In the SQL catalog they appear as `<name>_<table>`, and the serving table under its own
+        name. A trial run puts only the serving table there.
+        """
+
+        def view_of(table: str) -> str | None:
+            if table == SERVING_TABLE:
+                return f"{self._catalog_database}.{table}"
+            return f"{self._catalog_database}.{name}_{table}" if self.config.warehouse else None
+
+        return TableSet(self.spark, f"{self.warehouse}/{name}", view_of)
+
+    @cached_property
+    def _catalog_database(self) -> str:
+        create_database(self.spark, self.config.catalog_database, f"{self.warehouse}/catalog")
+        return self.config.catalog_database

@@ -82,7 +82,8 @@ def awkward_tables() -> dict[str, list]:
         return sometimes(sometimes(dice.randrange(-200, 30000) / 100, math.nan))
 
     def score() -> str | None:
-        return sometimes(dice.choice(["1", "2", "3", "4", "5", "5", " 4 ", "4.5", "10", "3,5", "ok"]))
+        given = ["1", "2", "3", "4", "5", "5", " 4 ", "4.5", "10", "3,5", "ok"]
+        return sometimes(dice.choice(given))
 
     def text(time: datetime | None) -> str | float:
         return time.strftime("%Y-%m-%d %H:%M:%S") if time else math.nan
@@ -110,7 +111,7 @@ def awkward_tables() -> dict[str, list]:
     items += dice.sample(items, 20) + [items[-1]] * 60
 
     def review(order: tuple) -> tuple:
-        answered = (order[3] or at("2024-01-01 00:00:00")) + timedelta(hours=dice.randrange(-9, 900))
+        answered = (order[3] or at("2024-01-01")) + timedelta(hours=dice.randrange(-9, 900))
         return f"r{dice.randrange(4)}", sometimes(order[0]), score(), sometimes(answered)
 
     reviews = [review(order) for order in dice.choices(orders, k=300) + [orders[1]] * 150]

@@ -40,7 +40,7 @@ def test_mistakes_in_a_configuration_are_named(tmp_path, text, complaint):
 def test_feed_ingest_and_dashboard_run_as_separate_commands(spark, tmp_path):
     inputs = write_shop(
         tmp_path / "in",
-        shop_orders=[(name, name, "ok", at("2024-05-01")) for name in ("north", "south", "unknown")],
+        shop_orders=[(who, who, "ok", at("2024-05-01")) for who in ("north", "south", "unknown")],
         shop_customers=[("north", "a", "XA"), ("south", "b", "XB")],
     )
     file = tmp_path / "shop.toml"

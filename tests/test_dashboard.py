@@ -43,15 +43,21 @@ def test_filters_apply_before_anything_else(spark, awkward_shop, chosen_orders_o
 def test_a_twice_reviewed_order_by_hand(spark, deploy):
     config = deploy(
         shop_orders=[("a",), ("b",), ("c",)],
-        order_items=[("a", 1, "lamp", "s", 9.0, 1.0), ("a", 2, "lamp", "s", 4.0, 1.0), ("c", 1, "rug")],
+        order_items=[
+            ("a", 1, "lamp", "s", 9.0, 1.0),
+            ("a", 2, "lamp", "s", 4.0, 1.0),
+            ("c", 1, "rug"),
+        ],
         order_reviews=[("r1", "a", "5"), ("r2", "a", "2"), ("r3", "b", "2")],
         shop_products=[("lamp", "luz"), ("rug", "tapete")],
         category_translation=[(1, "luz", "lamps"), (2, "tapete", "rugs")],
     )
-    assert_rows(views.best_selling_categories(spark, config), [("lamps", 4, 30.0, 1), ("rugs", 1, None, 2)])
+    best_selling = views.best_selling_categories(spark, config)
+    assert_rows(best_selling, [("lamps", 4, 30.0, 1), ("rugs", 1, None, 2)])
     assert_rows(views.top_rated_categories(spark, config), [("lamps", 3.5, 1), ("rugs", None, 2)])
     assert_rows(views.bottom_rated_categories(spark, config), [("lamps", 3.5, 1)])
-    assert_rows(views.review_score_distribution(spark, config), [(2, 2, 1.0, 3.2), (5, 1, 0.5, 3.2)])
+    scores = views.review_score_distribution(spark, config)
+    assert_rows(scores, [(2, 2, 1.0, 3.2), (5, 1, 0.5, 3.2)])
 
 
 def test_refresh_publishes_all_sheets_in_one_commit(spark, awkward_shop, deploy):

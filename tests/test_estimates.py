@@ -50,7 +50,8 @@ def test_delivery_percentiles(spark, shop):
     query = """
         SELECT customer_state, list(hours ORDER BY hours)
         FROM (
-            SELECT *, epoch(order_delivered_customer_date - order_purchase_timestamp) / 3600 AS hours
+            SELECT customer_state,
+                epoch(order_delivered_customer_date - order_purchase_timestamp) / 3600 AS hours
             FROM dated_orders
         )
         WHERE hours IS NOT NULL GROUP BY ALL

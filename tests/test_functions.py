@@ -59,13 +59,14 @@ def test_dayparts_at_their_borders(spark):
 
 
 def test_folding_drops_case_and_marks_and_nothing_else(spark):
-    cases = {"TARVENÓ": "tarveno", "tarvenó ": "tarveno ", "Łódź": "łodz", "ﬁß": "ﬁß"}
+    cases = {"TARVENÓ": "tarveno", "tarveno\u0301 ": "tarveno ", "Łódź": "łodz", "ﬁß": "ﬁß"}
     check(spark, scalars.fold_text, cases | {"İ": "i", "": "", None: None})
 
 
 def test_only_a_whole_json_object_is_readable(spark):
-    broken = [None, "", "ping", "42", "null", "NaN", "[]", '[{"order_id": "a"}]', '{"order_id": "a"']
-    broken += ['{"order_id": "a"} x', '{"order_id": "a"}{}', '{"order_id": "a"},{}', "{},{}]", "{}]"]
+    broken = [None, "", "ping", "42", "null", "NaN", "[]", '[{"order_id": "a"}]']
+    broken += ['{"order_id": "a"', '{"order_id": "a"} x', '{"order_id": "a"}{}']
+    broken += ['{"order_id": "a"},{}', "{},{}]", "{}]"]
     broken += ["{'order_id': 'a'}", '{"order_id": "a",}', '{"price": Infinity}', '{"price": -NaN}']
     broken += [b'{"order_id": "\xff"}', '{"order_id": "a", "gift": {"wrap": tru}}']
     for event in decoded(spark, *broken):
@@ -95,7 +96,8 @@ def test_amounts_must_be_json_numbers(spark):
 
 def test_only_exact_top_level_names_count(spark):
     note = "N\\\"" * 100_000
-    (event,) = decoded(spark, f'{{"note": "{note}", "ORDER_ID": "a", "x": {{"price": 1}}, "y": NaN}}')
+    text = f'{{"note": "{note}", "ORDER_ID": "a", "x": {{"price": 1}}, "y": NaN}}'
+    (event,) = decoded(spark, text)
     assert (event["readable"], event["order_id"], event["price"]) == (True, None, None)
 
 
@@ -115,5 +117,5 @@ def test_csv_splitting_undoes_a_csv_writer(spark, line_end):
 
 
 def test_csv_records_skip_byte_order_mark_and_empty_lines(spark):
-    cases = {"﻿\r\nh\n\na\r\n\r\nb": ["h", "a", "b"], '﻿"h\n"': ['"h\n"'], "": []}
+    cases = {"\ufeff\r\nh\n\na\r\n\r\nb": ["h", "a", "b"], '\ufeff"h\n"': ['"h\n"'], "": []}
     check(spark, csv_records, cases | {"a\rb\n": ["a\rb"], '5" nail\nb': ['5" nail', "b"]})

@@ -86,7 +86,7 @@ def test_adjusted_seller_ratings(spark, shop):
 
     def effects(groups: dict, others: dict) -> dict:
         return {
-            key: sum(score - mean - others.get(other, 0) for other, score in seen) / (len(seen) + 10)
+            key: sum(score - mean - others.get(who, 0) for who, score in seen) / (len(seen) + 10)
             for key, seen in groups.items()
         }
 

@@ -56,7 +56,7 @@ def test_csv_inputs_give_what_parquet_inputs_do(spark, awkward_shop, csv_inputs,
 def test_csv_text_survives_unchanged(spark, tmp_path):
     path = tmp_path / "customers.csv"
     path.write_bytes(
-        '﻿customer_id,zip,customer_state,customer_city\n007,1,," São ""A"",\nb\\"\n'.encode()
+        '\ufeffcustomer_id,zip,customer_state,customer_city\n007,1,," São ""A"",\nb\\"\n'.encode()
     )
     assert_rows(read_csv(spark, str(path), CUSTOMERS), [("007", ' São "A",\nb\\', None)])
 
@@ -120,7 +120,8 @@ def test_backfill_can_be_repeated_and_is_visible_to_sql(spark, awkward_shop, dep
 
 def test_broken_review_records_are_set_aside(spark, deploy):
     records = ['r,o,4.5,"a,\n""b""",2025-13-01 00:00:00', "r,o,4,", "r,o,4,,,", 'r,"",4,,', " "]
-    config = deploy(review_files=[review_file(7, "2025-05-01", *records), review_file(8, "2025-05-02")])
+    files = [review_file(7, "2025-05-01", *records), review_file(8, "2025-05-02")]
+    config = deploy(review_files=files)
     assert_rows(reviews.load_review_files(spark, config), [(7, "r", "o", 4, 'a,\n"b"', None)])
     reasons = ["wrong_field_count", "wrong_field_count", "no_order_id", "wrong_field_count"]
     assert_rows(
@@ -154,7 +155,8 @@ def test_restating_rewrites_only_affected_months_and_can_be_repeated(spark, depl
     expected = [("old", None, 1, None)] * 2 + [("new", item, 5, None) for item in "112"]
     for _ in range(2):
         table = reviews.restate_reviewed_orders(spark, config)
-        assert_rows(table.select("order_id", "order_item_id", "review_score", "customer_city"), expected)
+        lines = table.select("order_id", "order_item_id", "review_score", "customer_city")
+        assert_rows(lines, expected)
     untouched = before & tables.snapshot().folders("order_data").keys()
     assert [Path(folder).name for folder in untouched] == ["part=2024-01"]
 

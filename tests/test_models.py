@@ -81,7 +81,8 @@ def test_review_model_ranks_bad_orders_higher(spark, sample_shop, deploy):
 
 def test_review_model_ignores_later_reviews(spark, awkward_shop, tmp_path, nothing_is_small):
     tables = awkward_tables()
-    tables["order_reviews"] += [("x", order[0], "1") for order in filter(is_later, tables["shop_orders"])]
+    later_orders = filter(is_later, tables["shop_orders"])
+    tables["order_reviews"] += [("x", order[0], "1") for order in later_orders]
     before = rows_of(predict_low_review(spark, awkward_shop).drop("is_low"))
     assert all(0 <= chance <= 1 for _, chance in before)
     after = predict_low_review(spark, write_shop(tmp_path, files=2, **tables))
@@ -92,7 +93,8 @@ def test_forecast_beats_the_daily_mean(spark, large_shop, deploy):
     config = deploy(large_shop)
     rows = rows_of(forecast_daily_orders(spark, config))
     daily_means = """
-        SELECT customer_state, count(*) / (SELECT DATE '2024-12-04' - min(order_date) FROM dated_orders)
+        SELECT customer_state,
+            count(*) / (SELECT DATE '2024-12-04' - min(order_date) FROM dated_orders)
         FROM dated_orders WHERE order_date < '2024-12-04' GROUP BY customer_state
     """
     means = dict(query(daily_means, large_shop))
@@ -139,7 +141,8 @@ def test_segment_measures(spark, awkward_shop):
         FROM dated_orders LEFT JOIN (SELECT DISTINCT * FROM priced_items) USING (order_id)
         WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id
     """
-    assert_rows(segment_customers(spark, awkward_shop).drop("segment"), query(measures, awkward_shop))
+    customers = segment_customers(spark, awkward_shop).drop("segment")
+    assert_rows(customers, query(measures, awkward_shop))
 
 
 def purchases(shop: str) -> tuple[dict, dict]:

@@ -33,14 +33,14 @@ def test_hot_keys_are_looked_for_in_large_tables_only(children, settings):
 def test_spread_join_equals_the_plain_join(spark, children, nothing_is_small, how):
     keys = ["1", "1", "2", "7", "childless", None]
     parents = spark.createDataFrame(list(zip(keys, range(6))), "key string, parent int")
-    spread = joins.spread_join(parents, children, "key", ["1", "2"], how)
+    spread = joins.spread_join(parents, children, "key", how, hot=["1", "2"])
     assert_rows(spread, rows_of(parents.join(children, "key", how)))
 
 
 def test_spread_join_shares_out_a_group_of_copies(spark, children, nothing_is_small, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     parents = spark.createDataFrame([("1",)], "key string")
-    joined = joins.spread_join(parents, children, "key", ["1"], "left")
+    joined = joins.spread_join(parents, children, "key", "left")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000
     assert max(sizes) < 800

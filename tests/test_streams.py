@@ -1,6 +1,5 @@
 """Streams across crashes, restarts and changing inputs."""
 
-import itertools
 import logging
 import time
 from dataclasses import replace
@@ -17,7 +16,7 @@ from orderloom.plans.etl.lookups import load_lookup_files
 from orderloom.plans.etl.serving import backfill_order_data
 from orderloom.sinks.tables import TableSet, Writes
 from orderloom.sources.topics import KafkaTopic, from_kafka_records
-from orderloom.streaming import ingest, monitoring
+from orderloom.streaming import ingest, monitoring, windows
 from orderloom.streaming.live_dashboard import live_dashboard_refresh
 from orderloom.streaming.reviews import stream_review_matches, stream_reviews_as_of_arrival
 from orderloom.workspace import Workspace
@@ -93,11 +92,16 @@ def test_a_timed_run_follows_the_topic_and_takes_up_new_lookups(spark, deploy, t
     assert_rows(table.select("order_id", "customer_city"), expected)
 
 
-def test_batch_log_accounts_for_all_rows(spark, awkward_shop, deploy):
-    config = deploy(awkward_shop)
+def test_batch_log_accounts_for_all_rows(spark, deploy):
+    tables = awkward_tables()
+    events = tables.pop("order_events")
+    config = deploy(**tables, order_events=events[:200])
+    for start in (200, 400):
+        add_rows(config.inputs.folder, "order_events", events[start : start + 200])
     entries = ingest.stream_batch_log(spark, config).orderBy("batch_id").collect()
     assert [entry.batch_id for entry in entries] == [0, 1, 2]
-    assert all(a.last_offset < b.first_offset for a, b in itertools.pairwise(entries))
+    spans = sorted((entry.first_offset, entry.last_offset) for entry in entries)
+    assert spans == [(events[start][0], events[start + 199][0]) for start in (0, 200, 400)]
     assert all(entry.duration_ms > 0 for entry in entries)
     assert sum(entry.rows_read for entry in entries) == 600
     stored = Workspace(spark, config).tables("serving").read("order_data")
@@ -129,7 +133,7 @@ def test_reviews_match_at_both_ends_of_the_window_whichever_comes_first(spark, d
         order_events=[bought(1, "a")], order_reviews=[("early bird", "b", "3", at("2024-03-02"))]
     )
     assert stream_review_matches(spark, config).count() == 0
-    times = {"before": "02-29 23:59:59", "first": "03-01", "last": "03-31", "after": "03-31 00:00:01"}
+    times = {"early": "02-29 23:59:59", "first": "03-01", "last": "03-31", "late": "03-31 00:00:01"}
     answers = [(name, "a", "5", at(f"2024-{time}")) for name, time in times.items()]
     add_rows(config.inputs.folder, "order_reviews", answers)
     add_rows(config.inputs.folder, "order_events", [bought(2, "b")])
@@ -144,7 +148,8 @@ def test_a_landed_file_counts_once_and_only_for_later_messages(spark, deploy):
         review_files=[review_file(1, "2025-06-02", "r,a,2,,")],
     )
     stream_reviews_as_of_arrival(spark, config)
-    add_rows(config.inputs.folder, "review_files", [review_file(2, "2025-06-03", "r,a,6,,", "r,a,,,")])
+    landed = review_file(2, "2025-06-03", "r,a,6,,", "r,a,,,")
+    add_rows(config.inputs.folder, "review_files", [landed])
     later = [message(2, "2025-06-02", order_id="a"), message(3, "2025-06-04", order_id="a")]
     add_rows(config.inputs.folder, "order_events", later)
     add_rows(config.inputs.folder, "order_events", [message(4, "2025-06-05", order_id="a")])
@@ -154,11 +159,12 @@ def test_a_landed_file_counts_once_and_only_for_later_messages(spark, deploy):
 
 def test_late_cutoff_counts_every_event_that_is_in_time(spark, sample_shop, deploy):
     config = deploy(sample_shop)
-    counted = dict(rows_of(monitoring.stream_daily_sales_late_cutoff(spark, config)))
+    counted = dict(rows_of(windows.stream_daily_sales_late_cutoff(spark, config)))
     query = """
         SELECT bought::DATE, count(*) FILTER (bought >= newest - INTERVAL 72 HOURS), count(*)
         FROM (
-            SELECT order_purchase_timestamp AS bought, max(bought) OVER (ORDER BY event_offset) newest
+            SELECT order_purchase_timestamp AS bought,
+                max(bought) OVER (ORDER BY event_offset) AS newest
             FROM decoded_events WHERE bought IS NOT NULL
         )
         GROUP BY 1
@@ -174,9 +180,9 @@ def test_a_closed_day_is_written_once_and_stays_closed(spark, deploy):
         return message(offset, order_purchase_timestamp=f"2024-01-{day:02d} 12:00:00")
 
     config = deploy(order_events=[bought(1, 1), bought(2, 1), bought(3, 10)])
-    monitoring.stream_daily_sales_late_cutoff(spark, config)
+    windows.stream_daily_sales_late_cutoff(spark, config)
     add_rows(config.inputs.folder, "order_events", [bought(4, 1), bought(5, 1), bought(6, 7)])
-    days = monitoring.stream_daily_sales_late_cutoff(spark, config)
+    days = windows.stream_daily_sales_late_cutoff(spark, config)
     assert_rows(days, [(date(2024, 1, 1), 2), (date(2024, 1, 7), 1), (date(2024, 1, 10), 1)])
     tables = Workspace(spark, config).tables("daily_sales")
     assert_rows(tables.read("closed_days"), [(date(2024, 1, 1), 2)])

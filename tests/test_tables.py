@@ -76,7 +76,8 @@ def test_upserts_keep_the_newest_version_whenever_they_are_merged(
 ):
     monkeypatch.setattr(upsert, "REWRITE_SHARE", rewrite_share)
     keyed = upsert.KeyedTable("t", keys=["key"], version=["version"])
-    for rows in ([("a", None), ("b", 5), (None, 1)], [("a", 1), ("b", 4)], [(None, 2)], [("c", 0)] * 2):
+    seed = [("a", None), ("b", 5), (None, 1)]
+    for rows in (seed, [("a", 1), ("b", 4)], [(None, 2)], [("c", 0)] * 2):
         changes = spark.createDataFrame(rows, "key string, version int")
         stored = tables.commit(keyed.upsert(tables.snapshot(), changes))
     assert_rows(keyed.read(stored), [("a", 1), ("b", 5), ("c", 0), (None, 2)])
