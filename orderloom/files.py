@@ -33,8 +33,10 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all that a path or glob matches; 0 if it matches nothing."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    matches = system.globStatus(location) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
 class NewFolder:

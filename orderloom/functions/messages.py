@@ -28,6 +28,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The bare word NaN, with everything since the previous one: text outside strings or whole strings.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 _JSON_NUMBER = r"\A-?\d+(\.\d+)?([eE][+-]?\d{1,2})?\z"
+_USUAL_WHOLE_NUMBER = r"\A[1-9]\d*(\.0)?\z"
 _END_MARK = "end of message 5f1c0b7e"
 
 
@@ -64,19 +65,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def _parse_with_end_mark(value: str) -> Column:
     """Parse `[message, end mark]`: on its own, `from_json` overlooks text after the object."""
-    text = F.try_validate_utf8(F.col(value).cast("string"))
+    text = F.col(value).cast("string")
     without_nan = F.regexp_replace(text, _UP_TO_BARE_NAN, "$1null")
     strict = F.when(text.contains("NaN"), without_nan).otherwise(text)
     framed = F.concat(F.lit("["), strict, F.lit(f',{{"order_id":"{_END_MARK}"}}]'))
-    return F.from_json(framed, ArrayType(_RECEIVED), _STRICT_JSON)
+    return F.from_json(F.when(F.is_valid_utf8(text), framed), ArrayType(_RECEIVED), _STRICT_JSON)
 
 
 def _typed(raw: Column, field: StructField) -> Column:
     if field.name == "order_item_id":
-        number = F.when(raw.rlike(_JSON_NUMBER), raw).try_cast("decimal(38,18)")
-        return F.when(number == F.floor(number), F.floor(number).cast("string"))
+        return _whole_number(raw)
     if field.dataType == TimestampType():
         return parse_time(raw)
     if field.dataType == StringType():
         return F.when(raw != "NaN", raw)
     return raw
+
+
+def _whole_number(text: Column) -> Column:
+    """The plain digits of a whole number. Only rare spellings such as `1e2` need arithmetic."""
+    number = F.when(text.rlike(_JSON_NUMBER), text).try_cast("decimal(38,18)")
+    usual = F.when(text.rlike(_USUAL_WHOLE_NUMBER), F.substring_index(text, ".", 1))
+    return usual.when(number == F.floor(number), F.floor(number).cast("string"))

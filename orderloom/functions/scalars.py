@@ -27,7 +27,7 @@ def parse_score(text: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """A valid `yyyy-MM-dd HH:mm:ss` in UTC; null for any other shape or an impossible date."""
-    return F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp"))
 
 
 def nan_to_null(number: Column) -> Column:

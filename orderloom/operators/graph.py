@@ -3,52 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import hot_keys, spread_join
-from orderloom.operators.lineage import LoopState, materialize
-
-
-def both_ways(edges: DataFrame) -> DataFrame:
-    pairs = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node")
-    return edges.select(pairs.alias("node", "neighbour"))
+from orderloom.operators.joins import HotKeys, hot_keys, spread_join
+from orderloom.operators.lineage import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each `node` of the undirected (`node`, `neighbour`) edges with its `component`.
+    """Each `node` of the (`node`, `neighbour`) edges, with the lowest node of its `component`.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node merges into
-    whichever of itself and its neighbours hashes lowest, under a new hash in every pass. The graph
-    shrinks by a constant factor each time, so even a long chain takes few passes. The label is
-    some node of the component.
+    The large-star and small-star steps of Kiveris et al. (SoCC 2014) rewire the graph until every
+    component is a star around its lowest node. They never add edges, and even a long chain takes
+    only a logarithmic number of passes. Direction is ignored, and so are self-loops.
     """
-    graph, labelling = LoopState(), LoopState()
-    edges = graph.advance(both_ways(edges).distinct())
-    merges = []
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
-        edges = graph.advance(_contract(edges, merges[-1]))
-
-    # Going backwards, each join involves only the nodes that were left in that pass.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        later = labels.toDF("component", "merged_later")
-        joined = spread_join(later, merge, "component", "right")
-        final = F.coalesce("merged_later", "component").alias("component")
-        labels = labelling.advance(joined.select("node", final))
-    return labels
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "neighbour")
-    ]
-    return edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("component"))
-
-
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The edges between merged nodes. Edges run both ways, so both ends have the same hubs."""
-    hubs = hot_keys(edges, "node")
-    for end in ("node", "neighbour"):
-        joined = spread_join(merge.toDF(end, "merged"), edges, end, hot=hubs)
-        edges = joined.drop(end).withColumnRenamed("merged", end)
-    return edges.where(F.col("node") != F.col("neighbour")).distinct()
+    loop = LoopState()
+    ends = edges.select(F.greatest("node", "neighbour"), F.least("node", "neighbour"))
+    links = loop.advance(ends.toDF("high", "low").where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(links):
+        # A large-star step leaves the high ends as they are, so their hubs stay the same.
+        links = loop.advance(_small_star(_large_star(links), hubs=hot_keys(links, "high")))
+    centres = links.select("low", "low").distinct()
+    return links.union(centres).toDF("node", "component")
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its higher neighbours on to its lowest one."""
+    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
+    joined = spread_join(onward, links, "low", "right")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Every node keeps the link to its lowest neighbour, and ties its other lower ones to that."""
+    joined = spread_join(_lowest_neighbours(links), links, "high", hot=hubs)
+    tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return joined.select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether each node that links to a lower one has no other link."""
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    is_tangled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("is_tangled")).where("is_tangled").isEmpty()

@@ -6,7 +6,8 @@ split the null-supplying side of an outer join, or a join whose other side comes
 aggregation. `spread_join` covers those cases.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +28,13 @@ MIN_SAMPLE = 1e-4
 # A table of up to so many broadcast thresholds is cheaper to shuffle than to narrow down.
 NARROW_FROM_THRESHOLDS = 16
 
-# The keys of a micro-batch are broadcast only up to this measured size.
-BATCH_KEYS_BROADCAST_BYTES = 128 << 20
+# A set of keys is broadcast only up to this measured size.
+KEYS_BROADCAST_BYTES = 128 << 20
 _HASH_ENTRY_BYTES = 64
 
+# Each hot key, with the number of lanes that its rows are dealt into.
+HotKeys = Mapping[str, int]
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate, from file sizes; it runs no job."""
@@ -48,41 +52,54 @@ def _partitions(rows: DataFrame) -> int:
 
 
 def lane_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is cut."""
+    """Into how many parts a key would be cut if it had all the rows."""
     return LANES_PER_PARTITION * _partitions(rows)
 
 
-def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> list:
+def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> HotKeys:
     """The keys that would overload their shuffle partition: a few per partition at most.
 
-    The answer only steers where rows go, never what a join returns, so a sample will do. A key
-    that is costly to `derive` from the `key` column is worked out for the sample alone.
+    They get lanes in proportion to their rows, rounded up to a power of two, so together they have
+    at most twice `lane_count`. The answer only steers where rows go, never what a join returns, so
+    a sample will do. A key that is costly to `derive` is worked out for the sample alone.
     """
     column = rows.select(key)
     if is_small(column):
-        return []
+        return {}
     most = round(_partitions(rows) / HOT_PARTITION_SHARE)
     fraction = min(1.0, max(MIN_SAMPLE, SAMPLE_BYTES / max(estimated_bytes(column), 1)))
     sample = column.sample(fraction, seed=0).select(key if derive is None else derive).toDF("key")
     counts = sample.dropna().rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(most + 1))
-    total = heaviest.pop(None, 0)
-    return [value for value, count in heaviest.items() if count > max(total / most, MIN_HOT_ROWS)]
+    total, lanes = heaviest.pop(None, 0), lane_count(rows)
+    return {
+        value: 2 ** math.ceil(math.log2(lanes * count / total))
+        for value, count in heaviest.items()
+        if count > max(total / most, MIN_HOT_ROWS)
+    }
+
+
+def lanes_of(key: str, hot: HotKeys) -> Column:
+    """The number of lanes of a row's key, which is 1 unless the key is hot."""
+    choices = [
+        F.when(F.col(key).isin([value for value in hot if hot[value] == lanes]), lanes)
+        for lanes in sorted(set(hot.values()))
+    ]
+    return F.coalesce(*choices, F.lit(1))
 
 
 def deal_into_lanes(
-    heavy: DataFrame, other: DataFrame, is_hot: Column, lane: str, lanes: int
+    heavy: DataFrame, other: DataFrame, lanes: Column, lane: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join a further key, `lane`, which is 0 unless a row `is_hot`.
+    """Give both sides of a join a further key, `lane`.
 
-    Each hot row of `heavy` goes to one lane, and each hot row of `other` to all of them.
+    Each row of `heavy` goes to one of its key's `lanes`, and each row of `other` to all of them.
     """
     # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.pmod(F.hash(*heavy.columns), F.lit(lanes)) + F.spark_partition_id()
-    every_lane = F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))
+    salt = F.hash(*heavy.columns).cast("bigint") + F.spark_partition_id()
     return (
-        heavy.withColumn(lane, F.when(is_hot, salt % lanes).otherwise(0)),
-        other.withColumn(lane, F.explode(every_lane)),
+        heavy.withColumn(lane, F.when(lanes > 1, F.pmod(salt, lanes).cast("int")).otherwise(0)),
+        other.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )
 
 
@@ -91,7 +108,7 @@ def spread_join(
     children: DataFrame,
     key: str,
     how: str = "inner",
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """`parents.join(children, key, how)`, with the children of hot keys dealt over lanes.
 
@@ -101,27 +118,29 @@ def spread_join(
     hot = hot_keys(children, key) if hot is None else hot
     if not hot:
         return parents.join(children, key, how)
-    is_hot = F.coalesce(F.col(key).isin(list(hot)), F.lit(False))
-    children, parents = deal_into_lanes(children, parents, is_hot, "_lane", lane_count(children))
+    lanes = lanes_of(key, hot)
+    children, parents = deal_into_lanes(children, parents, lanes, "_lane")
     joined = parents.join(children.withColumn("_child", F.lit(True)), [key, "_lane"], how)
     if how == "left":
-        joined = joined.where(F.col("_child").isNotNull() | ~is_hot)
+        joined = joined.where(F.col("_child").isNotNull() | (lanes == 1))
     return joined.drop("_lane", "_child")
 
 
+def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
+    """Measure the `key` column. Counting repeats too gives an upper bound without a shuffle."""
+    size = rows.agg(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)).first()[0] or 0
+    return size <= KEYS_BROADCAST_BYTES
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Shrink a large table ahead of its join with a micro-batch, so that it is not shuffled.
 
     The batch's keys are measured and, if few enough, broadcast to filter the table's scan. If
     not, the table comes back whole, so the caller must still join on `key`.
     """
-    if is_small(table, times=NARROW_FROM_THRESHOLDS):
-        return table
-    keys = batch.select(key).dropna().distinct()
-    size = keys.agg(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)).first()[0] or 0
-    if size > BATCH_KEYS_BROADCAST_BYTES:
+    if is_small(table, times=NARROW_FROM_THRESHOLDS) or not keys_fit_broadcast(batch, key):
         return table
-    return table.join(F.broadcast(keys), key, "left_semi")
+    return table.join(F.broadcast(batch.select(key).dropna().distinct()), key, "left_semi")
 
 
 def mark_unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lane_count
 from orderloom.operators.lineage import materialize
+from orderloom.session import shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
+_NUMBERS_PER_BLOCK = 1024
+
 
 def top_n(rows: DataFrame, n: int, order_by: Ordering, per: Sequence[str] = ()) -> DataFrame:
     """The first `n` rows, overall or of each group, with their `rank` from 1.
@@ -70,3 +73,15 @@ def range_number(rows: DataFrame, position: Column) -> Column:
         return F.lit(1)
     width = (high - low) // lane_count(rows) + 1
     return F.floor((F.greatest(position, F.lit(low)) - low) / width) + 1
+
+
+def count_off(rows: DataFrame, up_to: Column, number: str) -> DataFrame:
+    """Each row `up_to` times, which must be positive, with a `number` from 1.
+
+    The numbers are dealt out in blocks, so that many tasks share a row with a huge count.
+    """
+    starts = F.sequence(F.lit(1), "_last", F.lit(_NUMBERS_PER_BLOCK))
+    blocks = rows.withColumn("_last", up_to).withColumn("_first", F.explode(starts))
+    dealt = blocks.repartition(shuffle_partitions(rows.sparkSession), *blocks.columns)
+    numbers = F.sequence("_first", F.least(F.col("_first") + _NUMBERS_PER_BLOCK - 1, "_last"))
+    return dealt.withColumn(number, F.explode(numbers)).drop("_first", "_last")

@@ -79,41 +79,18 @@ def _two_steps(
 def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
     """PageRank of the products, linked with the weight of the orders that they share.
 
-    Small orders are summed into weighted links. A large order acts as a hub instead: it adds up
+    Small orders are summed into weighted links. A large order acts as a pool instead: it adds up
     what its products send and hands the total to each of them, less what that product sent itself.
     """
     contents = _order_contents(Workspace(spark, source).shop)
-    in_large = contents.where(F.col("size") > SMALL_ORDER).select("order_id", "product_id")
-    has_large = not in_large.isEmpty()
     links = materialize(_small_order_links(contents))
-    popular, bulky = hot_keys(links, "product_id"), hot_keys(in_large, "order_id")
-
-    loop = LoopState()
-    own = F.col("product_id") == F.col("neighbour")
-    products = links.where(own).select("product_id", "strength", F.lit(1.0).alias("score"))
-    for iteration in range(1, RANK_ITERATIONS + 1):
-        sent = products.select("product_id", (F.col("score") / F.col("strength")).alias("sent"))
-        received = spread_join(sent, links, "product_id", hot=popular).select(
-            F.col("neighbour").alias("product_id"),
-            (F.col("sent") * F.col("weight")).alias("received"),
-            "strength",
-        )
-        if has_large:
-            pooled = sent.join(in_large, "product_id").groupBy("order_id")
-            hubs = pooled.agg(F.sum("sent").alias("received"))
-            handed = spread_join(hubs, in_large, "order_id", hot=bulky).drop("order_id")
-            received = received.unionByName(handed, allowMissingColumns=True)
-        products = received.groupBy("product_id").agg(
-            F.sum("strength").alias("strength"),
-            (1 - DAMPING + DAMPING * F.sum("received")).alias("score"),
-        )
-        # With hubs each step reads the one before twice, so an uncut plan would keep doubling.
-        if has_large or iteration % ITERATIONS_PER_PLAN == 0:
-            products = loop.advance(products)
-
-    pairs = links.where(~own).select("product_id", "neighbour")
-    counts = _neighbours_with_large(pairs, in_large) if has_large else _count_neighbours(pairs)
-    return counts.join(products, "product_id").select("product_id", "neighbours", "score")
+    pairs = links.where(F.col("product_id") != F.col("neighbour")).select("product_id", "neighbour")
+    in_large = contents.where(F.col("size") > SMALL_ORDER)
+    if in_large.isEmpty():
+        counts, scores = _count_neighbours(pairs), _page_rank(links)
+    else:
+        counts, scores = _neighbours_with_large(pairs, in_large), _page_rank(links, in_large)
+    return counts.join(scores, "product_id").select("product_id", "neighbours", "score")
 
 
 def _small_order_links(contents: DataFrame) -> DataFrame:
@@ -139,6 +116,36 @@ def _small_order_links(contents: DataFrame) -> DataFrame:
     return between.unionByName(to_itself, allowMissingColumns=True)
 
 
+def _page_rank(links: DataFrame, in_large: DataFrame | None = None) -> DataFrame:
+    popular = hot_keys(links, "product_id")
+    if in_large is not None:
+        in_large = materialize(in_large.drop("size"))
+        regulars, bulky = hot_keys(in_large, "product_id"), hot_keys(in_large, "order_id")
+
+    loop = LoopState()
+    products = links.dropna(subset="strength").withColumn("score", F.lit(1.0))
+    for iteration in range(1, RANK_ITERATIONS + 1):
+        sent = products.select("product_id", (F.col("score") / F.col("strength")).alias("sent"))
+        received = spread_join(sent, links, "product_id", hot=popular).select(
+            F.col("neighbour").alias("product_id"),
+            (F.col("sent") * F.col("weight")).alias("received"),
+            "strength",
+        )
+        if in_large is not None:
+            paid_in = spread_join(sent, in_large, "product_id", hot=regulars)
+            pools = paid_in.groupBy("order_id").agg(F.sum("sent").alias("received"))
+            paid_out = spread_join(pools, in_large, "order_id", hot=bulky).drop("order_id")
+            received = received.unionByName(paid_out, allowMissingColumns=True)
+        products = received.groupBy("product_id").agg(
+            F.sum("strength").alias("strength"),
+            (1 - DAMPING + DAMPING * F.sum("received")).alias("score"),
+        )
+        # With pools each step reads the one before twice, so an uncut plan would keep doubling.
+        if in_large is not None or iteration % ITERATIONS_PER_PLAN == 0:
+            products = loop.advance(products)
+    return products
+
+
 def _count_neighbours(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg(F.count("*").alias("neighbours"))
 
@@ -146,28 +153,43 @@ def _count_neighbours(pairs: DataFrame) -> DataFrame:
 def _neighbours_with_large(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
     """Exact neighbour counts, given the pairs from small orders and the contents of large ones.
 
-    Products that are in the very same large orders form a class and have the same neighbours
-    through them, so classes are compared instead of products. A pair from a small order then
-    counts only if its classes do not meet anyway.
+    A product's largest order is its `home`. All of that order are its neighbours, so they are
+    counted without being listed; only products outside it are looked for in its other orders.
+    Products that are in the very same large orders form a `class`, and are looked for together.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1)]
-    classes = materialize(in_large.groupBy("product_id").agg(F.struct(*halves).alias("class")))
-    held = materialize(in_large.join(classes, "product_id").groupBy("order_id", "class").count())
-    meetings = materialize(
-        held.select("order_id", "class")
-        .join(held.toDF("order_id", "other_class", "others"), "order_id")
-        .drop("order_id")
-        .distinct()
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1)))
+    largest = F.max(F.struct("size", "order_id"))
+    homes = materialize(
+        in_large.groupBy("product_id").agg(
+            fingerprint.alias("class"),
+            largest["order_id"].alias("home"),
+            (largest["size"] - 1).alias("neighbours"),
+        )
+    )
+    held = in_large.join(homes, "product_id").groupBy("order_id", "class", "home").count()
+    met = materialize(_classes_met_away(materialize(held)))
+    away = materialize(met.groupBy("class").agg(F.sum("count").alias("neighbours")))
+    at_home = in_large.select("order_id", "product_id").toDF("home", "neighbour")
+    only_in_small = (
+        pairs.join(homes, "product_id", "left")
+        .join(at_home, ["home", "neighbour"], "left_anti")
+        .join(homes.select("product_id", "class").toDF("neighbour", "other"), "neighbour", "left")
+        .join(met, ["class", "other"], "left_anti")
     )
-    reach = materialize(meetings.groupBy("class").agg((F.sum("others") - 1).alias("neighbours")))
-    through_large = classes.join(reach, "class").drop("class")
-    only_small = (
-        pairs.join(classes, "product_id", "left")
-        .join(classes.toDF("neighbour", "other_class"), "neighbour", "left")
-        .join(meetings, ["class", "other_class"], "left_anti")
+    counts = (
+        homes.select("product_id", "neighbours")
+        .unionByName(homes.select("product_id", "class").join(away, "class").drop("class"))
+        .unionByName(_count_neighbours(only_in_small))
     )
-    both = _count_neighbours(only_small).unionByName(through_large)
-    return both.groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
+    return counts.groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def _classes_met_away(held: DataFrame) -> DataFrame:
+    """For each class, the `other` classes that share a large order with it but not its home."""
+    others = held.select("order_id", F.col("class").alias("other"), "count")
+    visits = held.where(F.col("order_id") != F.col("home")).drop("count")
+    met = visits.join(others, "order_id").drop("order_id").distinct()
+    return met.join(others.withColumnRenamed("order_id", "home"), ["home", "other"], "left_anti")
 
 
 def _order_contents(shop: Shop) -> DataFrame:

@@ -92,9 +92,29 @@ def best_selling_categories(sales: DataFrame) -> DataFrame:
 
 
 def review_score_distribution(sales: DataFrame) -> DataFrame:
+    return score_sheet(totals_per_score(sales))
+
+
+def totals_per_score(sales: DataFrame) -> DataFrame:
     scored = sales.dropna(subset="review_score")
-    per_score = scored.rollup("review_score").agg(measures.orders(), measures.avg_review_score())
-    return score_sheet(per_score)
+    return scored.rollup("review_score").agg(measures.orders(), measures.avg_review_score())
+
+
+def from_totals(
+    per_day: DataFrame, per_place: DataFrame, per_category: DataFrame, per_score: DataFrame
+) -> dict[str, DataFrame]:
+    """All eight sheets from the four aggregates behind them. Five share the one per category."""
+    mean_days = measures.ratio_of_sums("days_sum", "delivered_rows").alias("avg_delivery_days")
+    return {
+        "average_delivery_time": per_category.agg(mean_days),
+        "top_rated_categories": rank_top_rated(per_category),
+        "bottom_rated_categories": rank_bottom_rated(per_category),
+        "orders_per_day": per_day.select("order_date", "orders"),
+        "city_distribution": per_place.select(*PLACE, "customers", "sellers"),
+        "category_orders_revenue": per_category.select(CATEGORY, "orders", "revenue"),
+        "best_selling_categories": rank_best_selling(per_category),
+        "review_score_distribution": score_sheet(per_score),
+    }
 
 
 class Sheet(NamedTuple):

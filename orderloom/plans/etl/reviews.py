@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
-from orderloom.operators.joins import spread_join
+from orderloom.operators.joins import keys_fit_broadcast, spread_join
 from orderloom.operators.lineage import cached, materialize
-from orderloom.plans.etl.serving import SERVING_SET, by_month, stored_serving
-from orderloom.schemas import REVIEWS, SERVING_TABLE
+from orderloom.operators.ranking import count_off
+from orderloom.plans.etl.serving import SERVING_SET, by_month, gathered_by_month, stored_serving
+from orderloom.schemas import LINE, REVIEWS, SERVING_TABLE
 from orderloom.sinks.tables import Writes
 from orderloom.sinks.upsert import KeyedTable
 from orderloom.sources.review_files import accepted_records, parse_review_files, rejected_records
@@ -61,35 +62,37 @@ def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
     landed = accepted_records(parse_review_files(shop.review_files))
     landed = materialize(landed.select(*REVIEWS.names))
     affected = materialize(landed.select("order_id").distinct())
+    if keys_fit_broadcast(affected, "order_id"):
+        affected = F.broadcast(affected)
 
     def of_affected(rows: DataFrame) -> DataFrame:
         return rows.join(affected, "order_id", "left_semi")
 
-    stored_lines = of_affected(stored.read_with_folder(SERVING_TABLE)).drop("review_score")
-    lines = materialize(stored_lines.distinct())
     # No more names than the commit note lists.
-    folders = {row.folder for row in lines.select("folder").distinct().collect()}
+    holding = of_affected(stored.read_with_folder(SERVING_TABLE)).select("folder").distinct()
+    folders = {row.folder for row in holding.collect()}
     if not folders:
         return stored.read(SERVING_TABLE)
 
+    rows = stored.read(SERVING_TABLE, folders)
+    lines = _item_rows(of_affected(rows), of_affected(shop.items))
     reviews = CURRENT_REVIEWS.newest(_versions(of_affected(shop.reviews).unionByName(landed)))
-    restated = _fan_out(lines.drop("folder").distinct(), of_affected(shop.items), reviews)
-    others = stored.read(SERVING_TABLE, folders).join(affected, "order_id", "left_anti")
-    writes = Writes(
-        append={SERVING_TABLE: others.unionByName(restated)}, retire=folders, split_by=by_month()
-    )
+    scores = materialize(reviews.select("order_id", "review_score"))
+    restated = gathered_by_month(spread_join(lines, scores, "order_id", "left"))
+    repaired = rows.join(affected, "order_id", "left_anti").unionByName(restated)
+    writes = Writes(append={SERVING_TABLE: repaired}, retire=folders, split_by=by_month())
     return workspace.tables(SERVING_SET).commit(writes, on=stored).read(SERVING_TABLE)
 
 
-def _fan_out(lines: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Repeat distinct serving lines per exported copy of the item and per review.
+def _item_rows(serving: DataFrame, items: DataFrame) -> DataFrame:
+    """Undo the review fan-out: each stored line without its score, once per exported copy.
 
     Stored rows cannot tell a repeated item from a second review, so the export has to say.
     """
-    line = F.to_json(F.array("order_id", F.col("order_item_id").cast("string"))).alias("line")
-    repeated = spread_join(lines.select("*", line), materialize(items.select(line)), "line", "left")
-    scores = materialize(reviews.select("order_id", "review_score"))
-    return spread_join(repeated.drop("line"), scores, "order_id", "left")
+    exported = items.withColumn("order_item_id", F.col("order_item_id").cast("string"))
+    repeated = exported.groupBy(*LINE).count().where(F.col("count") > 1)
+    lines = serving.drop("review_score").distinct().join(repeated, list(LINE), "left")
+    return count_off(lines, F.coalesce("count", F.lit(1)), "copy").drop("count", "copy")
 
 
 def _versions(reviews: DataFrame) -> DataFrame:

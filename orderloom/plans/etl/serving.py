@@ -47,7 +47,12 @@ def serving_rows(shop: Shop) -> DataFrame:
 
 def by_month() -> dict[str, Column]:
     """The layout of batch loads. Late reviews concern recent months, so repairs rewrite few."""
-    return {SERVING_TABLE: F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))}
+    return {SERVING_TABLE: _month()}
+
+
+def gathered_by_month(rows: DataFrame) -> DataFrame:
+    """Rows ready to be written as files of a good size: small months share a task, large split."""
+    return rows.withColumn("_month", _month()).hint("rebalance", "_month").drop("_month")
 
 
 def stored_serving(workspace: Workspace) -> Snapshot:
@@ -68,5 +73,10 @@ def read_database_table(table: JdbcTable) -> DataFrame:
 
 
 def _backfill(workspace: Workspace) -> Snapshot:
-    writes = Writes(replace={SERVING_TABLE: serving_rows(workspace.shop)}, split_by=by_month())
+    rows = gathered_by_month(serving_rows(workspace.shop))
+    writes = Writes(replace={SERVING_TABLE: rows}, split_by=by_month())
     return workspace.tables(SERVING_SET).commit(writes)
+
+
+def _month() -> Column:
+    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))

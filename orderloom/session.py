@@ -1,26 +1,46 @@
 """The Spark settings that the jobs rely on."""
 
 import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
+# These can only be set before a session starts. Results do not depend on them.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Plans are built anew for every micro-batch, and noting the Python line behind each column
+    # takes longer than building them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a copy of the session. Let the copies share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 # Applied only where the session has no value of its own.
 DEFAULTS = {
     # Split a skewed join partition even when that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A small cached aggregate becomes few partitions, and so few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Exact deduplication and stream joins keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# How much stored input goes into one shuffle partition.
+PARTITION_INPUT_BYTES = 512 << 20
+
 
-def build_session(app_name: str) -> SparkSession:
-    """Start a session; the master and resources come from `spark-submit`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session; the master and resources come from `spark-submit` or from `settings`."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP, **(settings or {})})
     return configure(builder.getOrCreate())
 
 
@@ -35,6 +55,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
+    """On a cluster, start shuffles with enough partitions for the input, unless that is set.
+
+    Adaptive execution merges them again where a shuffle turns out small, but never adds any.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if not is_local(spark) and spark.conf.get(key, None) is None:
+        needed = input_bytes() // PARTITION_INPUT_BYTES
+        if needed > shuffle_partitions(spark):
+            spark.conf.set(key, str(needed))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

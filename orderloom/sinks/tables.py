@@ -192,9 +192,7 @@ class TableSet:
             rows.write.parquet(load.path)
             folders = [load.name]
         else:
-            # Rebalancing merges small parts into one task and cuts large ones into several.
-            parts = rows.withColumn("part", split_by).hint("rebalance", "part")
-            parts.write.partitionBy("part").parquet(load.path)
+            rows.withColumn("part", split_by).write.partitionBy("part").parquet(load.path)
             names = files.matching_names(self.spark, f"{load.path}/part=*")
             folders = [f"{load.name}/{name}" for name in names]
         self._written[load.name] = load

@@ -10,7 +10,7 @@ from orderloom import schemas
 from orderloom.config import Inputs, Topic
 from orderloom.functions.scalars import parse_score
 from orderloom.operators.enrich import Lookups
-from orderloom.operators.joins import hot_keys, spread_join
+from orderloom.operators.joins import HotKeys, hot_keys, spread_join
 from orderloom.sources.csv_files import csv_stream_reader, read_csv, read_numbered_csv
 from orderloom.sources.review_files import read_landing_folder
 from orderloom.sources.topics import EVERY_FILE, stream_path
@@ -84,7 +84,7 @@ class Shop:
         return Lookups(self.customers, self.products, self.translation, self.sellers, self.scores)
 
     @cached_property
-    def bulk_orders(self) -> list[str]:
+    def bulk_orders(self) -> HotKeys:
         """The orders with so many items that a join must spread them over tasks."""
         return hot_keys(self.items, "order_id")
 

@@ -4,13 +4,10 @@ Both hand out messages as `event_offset`, `event_time` and `value`. The `positio
 is opened with is a durable folder of its consumer.
 """
 
-import math
 import time
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from orderloom import files
 from orderloom.config import Topic
@@ -19,9 +16,9 @@ from orderloom.schemas import MESSAGES
 # Kafka numbers messages per partition. Interleaving makes the offsets unique across the topic.
 MAX_KAFKA_PARTITIONS = 1 << 14
 
-# An ordered replay has at least this many batches, so that watermarks advance on a short log too.
-MIN_REPLAY_BATCHES = 3
-MIN_REPLAY_FILE_BYTES = 1 << 20
+# A log between these sizes is worth decoding on all cores, but would be read by only a few.
+MIN_SHARED_LOG_BYTES = 1 << 20
+MAX_SHARED_BYTES_PER_CORE = 2 << 20
 
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
@@ -44,8 +41,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """Needs Spark's Kafka connector on the class path."""
 
-    replays = False
-
     def __init__(self, spark: SparkSession, settings: Topic) -> None:
         self._spark = spark
         self._settings = settings
@@ -68,15 +63,11 @@ class KafkaTopic:
         reader = self._spark.read.format("kafka").options(**self._cluster, **options)
         return from_kafka_records(reader.option("subscribe", self._settings.name).load())
 
-    def stream(self, position: str) -> DataFrame:
-        """Spark itself saves where a Kafka stream began, so `position` is not needed here."""
+    def stream(self, position: str, in_order: bool = False) -> DataFrame:
+        """Spark itself saves where the stream began, and each partition always comes in order."""
         reader = self._spark.readStream.format("kafka").options(**self.stream_options())
         return from_kafka_records(reader.load())
 
-    def streams_in_order(self, position: str) -> Iterator[DataFrame]:
-        """Kafka delivers each partition in order; across partitions there is no order to keep."""
-        yield self.stream(position)
-
     def publish(self, messages: DataFrame) -> DataFrame:
         """Send the `value` column without a key, and return the messages sent since then."""
         started_ms = str(int(time.time() * 1000))
@@ -88,9 +79,6 @@ class KafkaTopic:
 class LogTopic:
     """A topic kept as Parquet files, to which later messages are added with higher offsets."""
 
-    # Its ordered streams cover what has arrived so far, and then end.
-    replays = True
-
     def __init__(self, spark: SparkSession, settings: Topic, path: str) -> None:
         self._spark = spark
         self._settings = settings
@@ -98,39 +86,24 @@ class LogTopic:
         self._path = path
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(MESSAGES).parquet(self._path)
-
-    def stream(self, position: str) -> DataFrame:
-        """The log's files as they come, in no particular order, without copying anything."""
-        most = self._settings.bytes_per_batch(self._cores)
-        reader = self._reader().option("maxBytesPerTrigger", most)
-        return _after(reader.parquet(stream_path(self._path)), self._start(position))
+        return self._on_all_cores(self._log())
 
-    def streams_in_order(self, position: str) -> Iterator[DataFrame]:
-        """The unread messages as consecutive offset ranges, one stream of one batch for each.
+    def stream(self, position: str, in_order: bool = False) -> DataFrame:
+        """The log's files as they come, read in place.
 
-        Files say nothing about the order of their messages, so these are first sorted into
-        segments. Drain the streams one after another on the same checkpoint. That checkpoint
-        knows the files it has seen, so going over the last replay again only finishes it.
+        Files that arrived together are in no order among themselves. So if batches must come
+        `in_order`, each takes all that has arrived, instead of a bounded part of it.
         """
-        replays = files.Journal(self._spark, f"{position}/replays")
-        number, replay = replays.latest()
-        replay = replay or {"segments": [], "last_offset": self._start(position)}
-        yield from map(self._segment, replay["segments"])
-
-        unread = _after(self.read(), replay["last_offset"])
-        last_offset = _last_offset(unread)
-        if last_offset is not None:
-            segments = self._sort_into_segments(unread, f"{position}/segments")
-            replays.add(number + 1, {"segments": segments, "last_offset": last_offset})
-            yield from map(self._segment, segments)
-        elif not replay["segments"]:
-            files.make_folder(self._spark, f"{position}/nothing")
-            yield self._segment(f"{position}/nothing")
+        reader = self._spark.readStream.schema(MESSAGES).options(**EVERY_FILE)
+        if not in_order:
+            most = self._settings.bytes_per_batch(self._cores)
+            reader = reader.option("maxBytesPerTrigger", most)
+        messages = reader.parquet(stream_path(self._path))
+        return self._on_all_cores(_after(messages, self._start(position)))
 
     def publish(self, messages: DataFrame) -> DataFrame:
         """Append the `value` column in its present order, and return the appended messages."""
-        end = _last_offset(self.read())
+        end = _last_offset(self._log())
         first = 0 if end is None else end + 1
         stamped = messages.select(
             (F.monotonically_increasing_id() + first).alias("event_offset"),
@@ -138,35 +111,26 @@ class LogTopic:
             "value",
         )
         stamped.write.mode("append").parquet(self._path)
-        return _after(self.read(), end)
+        return _after(self._log(), end)
 
-    def _reader(self) -> DataStreamReader:
-        return self._spark.readStream.schema(MESSAGES).options(**EVERY_FILE)
+    def _log(self) -> DataFrame:
+        return self._spark.read.schema(MESSAGES).parquet(self._path)
 
-    def _segment(self, folder: str) -> DataFrame:
-        # Given a plain folder, Spark would insist that earlier batches came from it too.
-        return self._reader().parquet(stream_path(folder))
+    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
+        size = files.stored_bytes(self._spark, self._path)
+        if MIN_SHARED_LOG_BYTES <= size <= MAX_SHARED_BYTES_PER_CORE * self._cores:
+            return messages.repartition(self._cores, "event_offset")
+        return messages
 
     def _start(self, position: str) -> int | None:
         """The offset after which a consumer reads, fixed for good at its first start."""
 
         def first_start() -> dict:
             skip_backlog = self._settings.start_from == "latest"
-            return {"after": _last_offset(self.read()) if skip_backlog else None}
+            return {"after": _last_offset(self._log()) if skip_backlog else None}
 
         return files.Journal(self._spark, f"{position}/start").decide_once(first_start)["after"]
 
-    def _sort_into_segments(self, messages: DataFrame, parent: str) -> list[str]:
-        size = files.stored_bytes(self._spark, self._path)
-        batch_bytes = max(self._settings.bytes_per_batch(self._cores), MIN_REPLAY_FILE_BYTES)
-        batches = max(MIN_REPLAY_BATCHES, math.ceil(size / batch_bytes))
-        files_per_batch = min(self._cores, math.ceil(size / batches / MIN_REPLAY_FILE_BYTES))
-        segment = F.format_string("%08d", F.floor(F.spark_partition_id() / files_per_batch))
-        folder = files.NewFolder(self._spark, parent).path
-        ranged = messages.repartitionByRange(batches * files_per_batch, "event_offset")
-        ranged.withColumn("segment", segment).write.partitionBy("segment").parquet(folder)
-        return [f"{folder}/{n}" for n in files.matching_names(self._spark, f"{folder}/segment=*")]
-
 
 def _last_offset(messages: DataFrame) -> int | None:
     return messages.agg(F.max("event_offset")).first()[0]

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from orderloom.config import Schedule
 from orderloom.functions.messages import decode_messages
 from orderloom.operators.lineage import cached
 from orderloom.sinks.tables import Snapshot, Writes, empty_frame
@@ -61,22 +60,13 @@ class StreamJob:
     def checkpoint(self) -> str:
         return f"{self.position}/checkpoint"
 
-    def events(self) -> DataFrame:
-        return decode_messages(self.workspace.topic.stream(self.position))
+    def events(self, in_order: bool = False) -> DataFrame:
+        """The decoded messages. With `in_order`, offsets rise from each batch to the next."""
+        return decode_messages(self.workspace.topic.stream(self.position, in_order))
 
     def run(self, stream: DataFrame, step: Step, output_mode: str = "append") -> Snapshot:
         """Commit what `step` makes of each batch, for as long as the schedule says."""
-        return self._run(stream, step, output_mode, self.workspace.config.schedule)
-
-    def run_in_order(self, plan: Callable[[DataFrame], DataFrame], step: Step) -> Snapshot:
-        """Like `run`, for a `plan` over the events that depends on the order of their arrival."""
-        topic = self.workspace.topic
-        schedule = Schedule(drain=True) if topic.replays else self.workspace.config.schedule
-        for messages in topic.streams_in_order(self.position):
-            self._run(plan(decode_messages(messages)), step, "append", schedule)
-        return self.tables.snapshot()
-
-    def _run(self, stream: DataFrame, step: Step, output_mode: str, schedule: Schedule) -> Snapshot:
+        schedule = self.workspace.config.schedule
         interval = f"{round(schedule.trigger_seconds * 1000)} milliseconds"
         query = (
             stream.writeStream.outputMode(output_mode)

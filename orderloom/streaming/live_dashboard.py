@@ -84,14 +84,4 @@ def _sheets(totals: DataFrame) -> dict[str, DataFrame]:
     def per(*grains: str) -> DataFrame:
         return rated.where(F.col("grain").isin(*grains))
 
-    mean_days = measures.ratio_of_sums("days_sum", "delivered_rows").alias("avg_delivery_days")
-    return {
-        "average_delivery_time": per("day").agg(mean_days),
-        "top_rated_categories": sheets.rank_top_rated(per("category")),
-        "bottom_rated_categories": sheets.rank_bottom_rated(per("category")),
-        "orders_per_day": per("day").select("order_date", "orders"),
-        "city_distribution": per("place").select(*PLACE, "customers", "sellers"),
-        "category_orders_revenue": per("category").select(CATEGORY, "orders", "revenue"),
-        "best_selling_categories": sheets.rank_best_selling(per("category")),
-        "review_score_distribution": sheets.score_sheet(per("score", "any_score")),
-    }
+    return sheets.from_totals(per("day"), per("place"), per("category"), per("score", "any_score"))

@@ -8,13 +8,12 @@ from orderloom.functions import measures
 from orderloom.functions.scalars import amount, total_price
 from orderloom.operators.joins import narrow_to, spread_join
 from orderloom.operators.ranking import range_number
-from orderloom.schemas import DELIVERED
+from orderloom.schemas import DELIVERED, LINE
 from orderloom.sinks.tables import Writes
 from orderloom.sinks.upsert import KeyedTable
 from orderloom.streaming.job import MicroBatch, StreamJob
 from orderloom.workspace import Workspace
 
-LINE = ("order_id", "order_item_id")
 ORDER_LINES = KeyedTable("order_lines", keys=LINE, version=("last_offset",))
 ORDER_TOTALS = KeyedTable("order_totals", keys=("order_id",), version=("messages",))
 
@@ -92,9 +91,7 @@ def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     The table of changes is also the job's memory: an order's last record holds its status.
     """
     job = StreamJob(Workspace(spark, source), "status_changes")
-
-    def statuses(events: DataFrame) -> DataFrame:
-        return events.select("event_offset", "order_id", "order_status", "event_time").dropna()
+    columns = ["event_offset", "order_id", "order_status", "event_time"]
 
     def step(batch: MicroBatch) -> Writes:
         events = batch.cache(batch.rows)
@@ -113,7 +110,7 @@ def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
             ranges = ranges.unionByName(before, allowMissingColumns=True)
         return Writes(append={"changes": _join_up(runs, ranges)})
 
-    return job.run_in_order(statuses, step).read("changes")
+    return job.run(job.events(in_order=True).select(columns).dropna(), step).read("changes")
 
 
 def _status_runs(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.files import Journal
-from orderloom.operators.joins import deal_into_lanes, hot_keys, lane_count, narrow_to
+from orderloom.operators.joins import deal_into_lanes, hot_keys, lanes_of, narrow_to
 from orderloom.operators.ranking import range_number, running_totals_by_range
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
@@ -33,12 +33,12 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     layout = layouts.decide_once(lambda: _hot_orders(job.workspace))
     keys = ["order_id"]
     if layout["busy_orders"]:
-        is_hot = F.col("order_id").isin(layout["busy_orders"])
-        events, reviews = deal_into_lanes(events, reviews, is_hot, "event_lane", layout["lanes"])
+        lanes = lanes_of("order_id", layout["busy_orders"])
+        events, reviews = deal_into_lanes(events, reviews, lanes, "event_lane")
         keys.append("event_lane")
     if layout["much_reviewed"]:
-        is_hot = F.col("order_id").isin(layout["much_reviewed"])
-        reviews, events = deal_into_lanes(reviews, events, is_hot, "review_lane", layout["lanes"])
+        lanes = lanes_of("order_id", layout["much_reviewed"])
+        reviews, events = deal_into_lanes(reviews, events, lanes, "review_lane")
         keys.append("review_lane")
 
     in_time = F.col("review_answer_timestamp").between(
@@ -56,7 +56,6 @@ def _hot_orders(workspace: Workspace) -> dict:
     messages = workspace.topic.read()
     order_id = F.from_json(F.col("value").cast("string"), "order_id string")["order_id"]
     return {
-        "lanes": lane_count(messages),
         "busy_orders": hot_keys(messages, "value", derive=order_id),
         "much_reviewed": hot_keys(workspace.shop.raw_reviews, "order_id"),
     }

@@ -45,7 +45,8 @@ def stream_daily_sales_late_cutoff(spark: SparkSession, source: Source) -> DataF
     reports = []
     job = StreamJob(Workspace(spark, source), "daily_sales", on_progress=reports.append)
     counted_before = _event_count(_all_days(job)) if "closed_days" in job.tables.snapshot() else 0
-    job.run_in_order(_closing_days, lambda batch: Writes(append={"closed_days": batch.rows}))
+    closing = _closing_days(job.events(in_order=True))
+    job.run(closing, lambda batch: Writes(append={"closed_days": batch.rows}))
     days = job.tables.store("all_days", _all_days(job))
 
     # Spark's own figure counts dropped partial aggregates, which may each hold many events.

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from orderloom import files
 from orderloom.config import Config, Source
 from orderloom.schemas import SERVING_TABLE
-from orderloom.session import configure
+from orderloom.session import configure, fit_shuffles
 from orderloom.sinks.catalog import create_database
 from orderloom.sinks.tables import TableSet
 from orderloom.sources.shop import Shop
@@ -15,10 +15,13 @@ from orderloom.sources.topics import KafkaTopic, LogTopic
 
 
 class Workspace:
+    """Opening one prepares the session; nothing is read or written until a job asks for it."""
+
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = configure(spark)
         self.config = source if isinstance(source, Config) else Config.for_folder(str(source))
         self.shop = Shop(spark, self.config.inputs)
+        fit_shuffles(spark, self._largest_input_bytes)
 
     @cached_property
     def warehouse(self) -> str:
@@ -53,3 +56,7 @@ class Workspace:
     def _catalog_database(self) -> str:
         create_database(self.spark, self.config.catalog_database, f"{self.warehouse}/catalog")
         return self.config.catalog_database
+
+    def _largest_input_bytes(self) -> int:
+        paths = map(self.config.inputs.path, ("order_items", "order_events"))
+        return max(files.stored_bytes(self.spark, path) for path in paths)
