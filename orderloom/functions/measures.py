@@ -41,7 +41,7 @@ def revenue() -> Column:
 
 
 def avg_review_score() -> Column:
-    return weighted_mean("review_score").alias("avg_review_score")
+    return ratio_of_sums("score_sum", "scored_rows").alias("avg_review_score")
 
 
 def avg_delivery_days() -> Column:
@@ -50,10 +50,7 @@ def avg_delivery_days() -> Column:
 
 def score_parts() -> list[Column]:
     """The two halves of the mean score. Unlike the mean, they can be added up later."""
-    return [
-        weighted_sum("review_score").alias("score_sum"),
-        weighted_count("review_score").alias("scored_rows"),
-    ]
+    return sums("score_sum", "scored_rows")
 
 
 def delivery_parts() -> list[Column]:

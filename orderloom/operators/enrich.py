@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import purchase_date, total_price
-from orderloom.operators.joins import narrow_to, spread_join
+from orderloom.operators.joins import is_worth_narrowing, narrow_to, spread_join
 from orderloom.schemas import CATEGORY, PURCHASED, SERVING
 
 ENGLISH = "product_category_name_english"
 
+_UNREVIEWED = {"copies": 1, "scored_rows": 0}
+
 
 def category_dictionary(translation: DataFrame) -> DataFrame:
     """One English name per source name. The last line wins, even if its English name is null."""
@@ -44,6 +46,11 @@ class Lookups:
     scores: DataFrame
     micro_batch: DataFrame | None = None
 
+    @property
+    def are_large(self) -> bool:
+        growing = (self.customers, self.products, self.sellers, self.scores)
+        return any(map(is_worth_narrowing, growing))
+
     def for_batch(self, events: DataFrame) -> "Lookups":
         """The same lookups, each to be cut down to the ids of a micro-batch before it is joined."""
         return replace(self, micro_batch=events)
@@ -62,11 +69,22 @@ class Lookups:
         """Repeat each row once per review of its order, or keep it once if there is none."""
         return spread_join(rows, self._needed(self.scores, "order_id"), "order_id", "left")
 
-    def with_score_counts(self, rows: DataFrame) -> DataFrame:
-        """Like `with_reviews`, but an order's equal scores make one row, counted in `copies`."""
-        counts = self._needed(self.scores, "order_id").groupBy("order_id", "review_score").count()
-        joined = rows.join(counts, "order_id", "left")
-        return joined.withColumn("copies", F.coalesce("count", F.lit(1))).drop("count")
+    def review_totals(self, *per: str) -> DataFrame:
+        """Each order's number of reviews, as `copies`, and the number and sum of their scores."""
+        reviews = self._needed(self.scores, "order_id").groupBy("order_id", *per)
+        return reviews.agg(
+            F.count("*").alias("copies"),
+            F.count("review_score").alias("scored_rows"),
+            F.sum("review_score").alias("score_sum"),
+        )
+
+    def with_review_totals(self, orders: DataFrame) -> DataFrame:
+        """Like `with_reviews`, but an order stays one row, which has its `review_totals`."""
+        return orders.join(self.review_totals(), "order_id", "left").fillna(_UNREVIEWED)
+
+    def with_score_totals(self, rows: DataFrame) -> DataFrame:
+        """Like `with_review_totals`, per `review_score`. An order may have any number of `rows`."""
+        return rows.join(self.review_totals("review_score"), "order_id", "left").fillna(_UNREVIEWED)
 
     def _needed(self, table: DataFrame, key: str) -> DataFrame:
         return table if self.micro_batch is None else narrow_to(table, self.micro_batch, key)
@@ -85,6 +103,5 @@ def serving_columns(enriched: DataFrame, *extra: str) -> DataFrame:
 
 def enrich_events(events: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """Serving rows for a batch of decoded messages, with the `keep` columns carried along."""
-    lookups = lookups.for_batch(events)
     lines = lookups.with_seller(lookups.with_category(lookups.with_customer(events)))
     return serving_columns(lookups.with_reviews(lines), *keep)

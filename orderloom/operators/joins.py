@@ -21,8 +21,9 @@ MIN_HOT_ROWS = 32
 # Lanes are hashed to partitions, so it takes many of them per partition to get an even load.
 LANES_PER_PARTITION = 16
 
-# Hot keys are looked for in a sample of about this much data, but no thinner than this fraction.
-SAMPLE_BYTES = 1 << 30
+# Hot keys are looked for in a sample of this much data per partition, which holds some hundred rows
+# of each. It is never thinner than the fraction, since size estimates can be far too high.
+SAMPLE_BYTES_PER_PARTITION = 16 << 10
 MIN_SAMPLE = 1e-4
 
 # A table of up to so many broadcast thresholds is cheaper to shuffle than to narrow down.
@@ -67,7 +68,8 @@ def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> HotKeys
     if is_small(column):
         return {}
     most = round(_partitions(rows) / HOT_PARTITION_SHARE)
-    fraction = min(1.0, max(MIN_SAMPLE, SAMPLE_BYTES / max(estimated_bytes(column), 1)))
+    wanted = SAMPLE_BYTES_PER_PARTITION * _partitions(rows)
+    fraction = min(1.0, max(MIN_SAMPLE, wanted / max(estimated_bytes(column), 1)))
     sample = column.sample(fraction, seed=0).select(key if derive is None else derive).toDF("key")
     counts = sample.dropna().rollup("key").count()
     heaviest = dict(counts.orderBy(F.desc("count")).take(most + 1))
@@ -132,13 +134,17 @@ def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
     return size <= KEYS_BROADCAST_BYTES
 
 
+def is_worth_narrowing(table: DataFrame) -> bool:
+    return not is_small(table, times=NARROW_FROM_THRESHOLDS)
+
+
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Shrink a large table ahead of its join with a micro-batch, so that it is not shuffled.
 
     The batch's keys are measured and, if few enough, broadcast to filter the table's scan. If
     not, the table comes back whole, so the caller must still join on `key`.
     """
-    if is_small(table, times=NARROW_FROM_THRESHOLDS) or not keys_fit_broadcast(batch, key):
+    if not is_worth_narrowing(table) or not keys_fit_broadcast(batch, key):
         return table
     return table.join(F.broadcast(batch.select(key).dropna().distinct()), key, "left_semi")
 

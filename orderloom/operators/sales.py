@@ -1,8 +1,9 @@
 """Sales rows: the serving table as the dashboard sees it.
 
 A sales row has columns of the serving table, plus `amount`, `delivery_days` and `copies`, the
-number of equal serving rows that it stands for. Counting an order's reviews instead of repeating
-its items for each of them keeps the work linear, however large the order is.
+number of serving rows that it stands for. Of those, `scored_rows` have a score, and their scores
+add up to `score_sum`. Totalling an order's reviews instead of repeating its items for each of them
+keeps the work linear, however large the order is.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,10 @@ from orderloom.operators.places import EVERYWHERE, Places
 from orderloom.schemas import CATEGORY, PLACE, PURCHASED
 from orderloom.sources.shop import Shop
 
-_FROM_REVIEWS = {"review_score", "copies"}
+# What a mean score is computed from.
+SCORES = ("score_sum", "scored_rows")
+
+_WEIGHTS = {"copies", *SCORES}
 _FROM_ITEMS = {"seller_id", "amount", CATEGORY}
 
 
@@ -26,6 +30,8 @@ def sales_from_serving(serving: DataFrame) -> DataFrame:
             "amount": F.col("total_price").cast("double"),
             "delivery_days": delivery_days("order_date"),
             "copies": F.lit(1).cast("bigint"),
+            "score_sum": F.col("review_score").cast("bigint"),
+            "scored_rows": F.col("review_score").isNotNull().cast("bigint"),
         }
     )
 
@@ -35,7 +41,7 @@ def sales_from_exports(
 ) -> DataFrame:
     """Sales rows straight from the exports, joining only the tables that `columns` need.
 
-    Without `copies`, the rows are only fit for distinct counts.
+    Without `copies` or the `SCORES`, the rows are only fit for distinct counts.
     """
     wanted = set(columns)
     rows = shop.orders.withColumns(
@@ -47,9 +53,11 @@ def sales_from_exports(
     )
     if places.is_set or wanted.intersection(PLACE):
         rows = places.keep(shop.lookups.with_customer(rows))
-    if wanted & _FROM_REVIEWS:
-        rows = shop.lookups.with_score_counts(rows)
-    if wanted & _FROM_ITEMS or "copies" in wanted:
+    if "review_score" in wanted:
+        rows = shop.lookups.with_score_totals(rows)
+    elif wanted & _WEIGHTS:
+        rows = shop.lookups.with_review_totals(rows)
+    if wanted & (_FROM_ITEMS | _WEIGHTS):
         items = shop.items.withColumn("amount", amount())
         if CATEGORY in wanted:
             items = shop.lookups.with_category(items)

@@ -7,7 +7,7 @@ from orderloom.config import Source
 from orderloom.functions import measures
 from orderloom.operators.joins import join_null_safe
 from orderloom.operators.ranking import top_n
-from orderloom.operators.sales import sales_from_exports
+from orderloom.operators.sales import SCORES, sales_from_exports
 from orderloom.plans.dashboard.sheets import (
     TOP,
     best_rated_first,
@@ -44,8 +44,8 @@ def best_sellers_per_city(spark: SparkSession, source: Source) -> DataFrame:
 
 def rating_tooltips_per_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's mean score, with the ten best and ten worst rated categories of its tooltip."""
-    columns = ["customer_state", CATEGORY, "review_score", "copies"]
-    sales = sales_from_exports(Workspace(spark, source).shop, columns).dropna(subset="review_score")
+    columns = ["customer_state", CATEGORY, *SCORES]
+    sales = sales_from_exports(Workspace(spark, source).shop, columns).dropna(subset="score_sum")
     state = Window.partitionBy("customer_state")
     means = {
         "avg_review_score": F.col("score_sum") / F.col("scored_rows"),
@@ -74,16 +74,13 @@ def map_selection_summary(spark: SparkSession, source: Source) -> DataFrame:
     selections does not multiply its rows.
     """
     shop = Workspace(spark, source).shop
-    sales = sales_from_exports(shop, [*PLACE, "amount", "review_score", "copies"])
+    sales = sales_from_exports(shop, [*PLACE, "amount", "copies", *SCORES])
     sold = sales.groupBy(*PLACE).agg(measures.revenue(), *measures.score_parts())
     per_place = _buyers_per_place(shop).unionByName(sold, allowMissingColumns=True)
     return (
         join_null_safe(shop.map_selections.distinct(), per_place, PLACE, "left")
         .groupBy("selection_id")
-        .agg(
-            *measures.sums("orders", "customers", "revenue"),
-            measures.ratio_of_sums("score_sum", "scored_rows").alias("avg_review_score"),
-        )
+        .agg(*measures.sums("orders", "customers", "revenue"), measures.avg_review_score())
         .fillna(0, ["orders", "customers"])
     )
 
@@ -95,7 +92,7 @@ def dashboard_filter_rollup(spark: SparkSession, source: Source) -> DataFrame:
     one row per place and seller rather than over the sales.
     """
     workspace = Workspace(spark, source)
-    columns = [*PLACE, "seller_id", "amount", "delivery_days", "review_score", "copies"]
+    columns = [*PLACE, "seller_id", "amount", "delivery_days", "copies", *SCORES]
     sold = (
         sales_from_exports(workspace.shop, columns)
         .groupBy(*PLACE, "seller_id")
@@ -112,7 +109,7 @@ def dashboard_filter_rollup(spark: SparkSession, source: Source) -> DataFrame:
             measures.sellers(),
             *measures.sums("revenue"),
             measures.ratio_of_sums("days_sum", "delivered_rows").alias("avg_delivery_days"),
-            measures.ratio_of_sums("score_sum", "scored_rows").alias("avg_review_score"),
+            measures.avg_review_score(),
         )
     )
     ordered = figures.select("level", *figures.drop("level").columns)

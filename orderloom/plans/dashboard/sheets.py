@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions import measures
 from orderloom.operators.ranking import Ordering, top_n
+from orderloom.operators.sales import SCORES
 from orderloom.schemas import CATEGORY, PLACE
 
 TOP = 10
@@ -130,10 +131,8 @@ class Sheet(NamedTuple):
 
 SHEETS = {
     "average_delivery_time": Sheet(average_delivery_time, (), ("delivery_days", "copies")),
-    "top_rated_categories": Sheet(top_rated_categories, (CATEGORY,), ("review_score", "copies")),
-    "bottom_rated_categories": Sheet(
-        bottom_rated_categories, (CATEGORY,), ("review_score", "copies")
-    ),
+    "top_rated_categories": Sheet(top_rated_categories, (CATEGORY,), SCORES),
+    "bottom_rated_categories": Sheet(bottom_rated_categories, (CATEGORY,), SCORES),
     "orders_per_day": Sheet(orders_per_day, ("order_date",), ("order_id",)),
     "city_distribution": Sheet(city_distribution, PLACE, ("customer_id", "seller_id")),
     "category_orders_revenue": Sheet(
@@ -143,7 +142,7 @@ SHEETS = {
         best_selling_categories, (CATEGORY,), ("order_id", "amount", "copies")
     ),
     "review_score_distribution": Sheet(
-        review_score_distribution, ("review_score",), ("order_id", "copies")
+        review_score_distribution, ("review_score",), ("order_id", *SCORES)
     ),
 }
 

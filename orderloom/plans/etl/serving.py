@@ -26,12 +26,7 @@ def export_serving_table(spark: SparkSession, source: Source) -> DataFrame:
     Rows with a text too long for their column go to the warehouse table `export/rejected`.
     Without a configured database, a local session uses an embedded one.
     """
-    workspace = Workspace(spark, source)
-    target = database_table(workspace)
-    fitting, rejected = split_by_fit(stored_serving(workspace).read(SERVING_TABLE))
-    workspace.tables("export").store("rejected", rejected)
-    target.replace(fitting)
-    return read_database_table(target)
+    return read_database_table(_export(Workspace(spark, source)))
 
 
 def serving_rows(shop: Shop) -> DataFrame:
@@ -68,6 +63,12 @@ def database_table(workspace: Workspace) -> JdbcTable:
     return JdbcTable(workspace.spark, database, SERVING_TABLE, SERVING)
 
 
+def exported_serving(workspace: Workspace) -> DataFrame:
+    """The serving table in the relational database, which is exported first if it is not there."""
+    table = database_table(workspace)
+    return read_database_table(table if table.exists() else _export(workspace))
+
+
 def read_database_table(table: JdbcTable) -> DataFrame:
     return table.read(split_on="order_hour", low=0, high=24)
 
@@ -78,5 +79,13 @@ def _backfill(workspace: Workspace) -> Snapshot:
     return workspace.tables(SERVING_SET).commit(writes)
 
 
+def _export(workspace: Workspace) -> JdbcTable:
+    target = database_table(workspace)
+    fitting, rejected = split_by_fit(stored_serving(workspace).read(SERVING_TABLE))
+    workspace.tables("export").store("rejected", rejected)
+    target.replace(fitting)
+    return target
+
+
 def _month() -> Column:
     return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))

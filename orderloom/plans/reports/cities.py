@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions import measures
 from orderloom.functions.scalars import fold_text
+from orderloom.operators.joins import join_null_safe
 from orderloom.operators.sales import sales_from_exports
 from orderloom.schemas import PLACE
 from orderloom.workspace import Workspace
@@ -16,16 +17,19 @@ def city_distribution_collated(spark: SparkSession, source: Source) -> DataFrame
 
     `spellings` says how many ways of writing the city and state were merged into a row.
     """
+    shop = Workspace(spark, source).shop
     columns = [*PLACE, "customer_id", "seller_id"]
-    sales = sales_from_exports(Workspace(spark, source).shop, columns)
+    sales = sales_from_exports(shop, columns)
     # One row per spelling with its customers, and one per spelling and seller. A customer has one
     # spelling, so those counts add up; sellers are counted again after folding.
     roles = sales.select(
         *PLACE, F.stack(F.lit(2), "customer_id", F.lit(None), F.lit(None), "seller_id")
     ).toDF(*columns)
     spelled = roles.groupBy(*PLACE, "seller_id").agg(measures.customers())
-    city, state = (fold_text(F.col(column)) for column in PLACE)
-    return spelled.groupBy(city.alias("city_key"), state.alias("state_key")).agg(
+    keys = {key: fold_text(F.col(name)) for key, name in zip(("city_key", "state_key"), PLACE)}
+    folded = shop.customers.select(*PLACE).distinct().withColumns(keys)
+    keyed = join_null_safe(spelled, folded, PLACE, "left")
+    return keyed.groupBy(*keys).agg(
         *measures.sums("customers"),
         measures.sellers(),
         F.count_if(F.col("seller_id").isNull()).alias("spellings"),

@@ -9,7 +9,6 @@ from orderloom.functions.scalars import amount, cents, delay_days, delivery_days
 from orderloom.operators.lineage import materialize
 from orderloom.operators.ranking import running_totals
 from orderloom.schemas import CATEGORY
-from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
 
 RATING_ITERATIONS = 10
@@ -21,9 +20,10 @@ RATING_PRIOR = 10
 def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """Sales, delivery and review figures per seller, counting each item, order and review once."""
     shop = Workspace(spark, source).shop
-    orders = shop.orders.select(
+    deliveries = shop.orders.select(
         "order_id", delivery_days().alias("days"), (delay_days() > 0).alias("late")
-    ).join(_scores_per_order(shop), "order_id", "left")
+    )
+    orders = shop.lookups.with_review_totals(deliveries)
     shipments = (
         shop.distinct_items("seller_id", "price", "freight_value")
         .dropna(subset="seller_id")
@@ -39,7 +39,7 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             *measures.sums("revenue"),
             F.avg("days").alias("avg_delivery_days"),
             F.count_if("late").alias("late_orders"),
-            measures.ratio_of_sums("score_sum", "scores").alias("avg_review_score"),
+            measures.avg_review_score(),
         )
     )
     located = shop.lookups.with_seller(figures)
@@ -79,9 +79,9 @@ def adjusted_seller_ratings(spark: SparkSession, source: Source) -> DataFrame:
     parts = sold.select("order_id", "seller_id", CATEGORY).distinct()
     # The fit needs only these totals. A seller has one of them per dictionary category at most.
     cells = materialize(
-        shop.join_items(_scores_per_order(shop), parts)
+        shop.join_items(shop.lookups.review_totals().dropna(), parts)
         .groupBy("seller_id", F.array(CATEGORY).alias("category"))
-        .agg(*measures.sums("scores", "score_sum"))
+        .agg(F.sum("scored_rows").alias("scores"), *measures.sums("score_sum"))
         .groupBy("seller_id")
         .agg(
             F.collect_list(F.struct("category", "scores", "score_sum")).alias("cells"),
@@ -124,11 +124,3 @@ def _seller_effect(mean: Column) -> Column:
         lambda total, cell: total + cell.scores * F.col("category_effects")[cell.category],
     )
     return (F.col("total") - explained) / (F.col("observations") + RATING_PRIOR)
-
-
-def _scores_per_order(shop: Shop) -> DataFrame:
-    return (
-        shop.scores.dropna()
-        .groupBy("order_id")
-        .agg(F.count("*").alias("scores"), F.sum("review_score").alias("score_sum"))
-    )

@@ -16,9 +16,9 @@ from orderloom.schemas import MESSAGES
 # Kafka numbers messages per partition. Interleaving makes the offsets unique across the topic.
 MAX_KAFKA_PARTITIONS = 1 << 14
 
-# A log between these sizes is worth decoding on all cores, but would be read by only a few.
+# A log between these sizes is worth decoding on all cores, but may have too few row groups for it.
 MIN_SHARED_LOG_BYTES = 1 << 20
-MAX_SHARED_BYTES_PER_CORE = 2 << 20
+MAX_SHARED_BYTES_PER_CORE = 16 << 20
 
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from orderloom.functions.messages import decode_messages
+from orderloom.operators.enrich import Lookups
 from orderloom.operators.lineage import cached
 from orderloom.sinks.tables import Snapshot, Writes, empty_frame
 from orderloom.workspace import Workspace
@@ -29,6 +30,7 @@ class MicroBatch:
     id: int
     rows: DataFrame
     stored: Snapshot
+    workspace: Workspace
     cleanup: ExitStack
     when_stored: list[Callable[[], object]]
 
@@ -36,6 +38,11 @@ class MicroBatch:
         """Cache the rows until this batch is stored."""
         return self.cleanup.enter_context(cached(rows))
 
+    def lookups(self) -> Lookups:
+        """The lookups as they are now. Large ones are cut down to the ids in this batch."""
+        lookups = self.workspace.current_lookups()
+        return lookups.for_batch(self.cache(self.rows)) if lookups.are_large else lookups
+
 
 Step = Callable[[MicroBatch], Writes]
 ProgressHandler = Callable[[StreamingQueryProgress], None]
@@ -113,7 +120,7 @@ class StreamJob:
 
     def _store(self, rows: DataFrame, batch_id: int, stored: Snapshot, step: Step) -> Snapshot:
         with ExitStack() as cleanup:
-            batch = MicroBatch(batch_id, rows, stored, cleanup, when_stored=[])
+            batch = MicroBatch(batch_id, rows, stored, self.workspace, cleanup, when_stored=[])
             stored = self.tables.commit(step(batch), on=stored, batch_id=batch_id)
             for callback in batch.when_stored:
                 callback()

@@ -39,7 +39,7 @@ def live_dashboard_refresh(spark: SparkSession, source: Source, fresh: bool = Fa
 
 
 def _refresh(batch: MicroBatch, rows: DataFrame) -> Writes:
-    outdated = set()
+    rows, outdated = batch.cache(rows), set()
     if batch.stored.changed_in(SERVING_TABLE) != batch.stored.changed_in(TOTALS):
         outdated = {TOTALS, COUNTED_IDS}
         rows = rows.unionByName(batch.stored.read(SERVING_TABLE))
@@ -49,8 +49,7 @@ def _refresh(batch: MicroBatch, rows: DataFrame) -> Writes:
     sums = grouped.groupBy(*_KEYS).agg(
         measures.order_rows(),
         measures.revenue(),
-        measures.weighted_sum("score").alias("score_sum"),
-        measures.weighted_count("score").alias("scored_rows"),
+        *measures.score_parts(),
         *measures.delivery_parts(),
     )
     by_place = F.col("grain") == "place"
@@ -73,9 +72,8 @@ def _once_per_grain(sales: DataFrame) -> DataFrame:
         for name, columns in GRAINS.items()
         for column in columns
     }
-    return repeated.where(
-        F.col("review_score").isNotNull() | ~grain.isin("score", "any_score")
-    ).withColumns({"score": F.col("review_score"), **dimensions})
+    belongs = F.col("review_score").isNotNull() | ~grain.isin("score", "any_score")
+    return repeated.where(belongs).withColumns(dimensions)
 
 
 def _sheets(totals: DataFrame) -> dict[str, DataFrame]:

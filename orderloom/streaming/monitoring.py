@@ -7,7 +7,6 @@ from orderloom.config import Source
 from orderloom.functions import measures
 from orderloom.operators.enrich import Lookups
 from orderloom.operators.joins import mark_unknown, narrow_to
-from orderloom.plans.etl.lookups import current_lookups
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
 from orderloom.streaming.job import MicroBatch, StreamJob
@@ -28,7 +27,7 @@ def stream_feed_health(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def step(batch: MicroBatch) -> Writes:
-        hours = _hourly_health(batch.cache(batch.rows), current_lookups(job.workspace))
+        hours = _hourly_health(batch.rows, batch.lookups())
         counts = hours.drop("arrival_hour", "newest_purchase").columns
         merged = (
             hours.union(batch.stored.read_or_empty("hours", hours.schema))

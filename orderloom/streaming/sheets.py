@@ -16,7 +16,6 @@ from orderloom.plans.dashboard.sheets import (
     score_shares,
     worst_rated_first,
 )
-from orderloom.plans.etl.lookups import current_lookups
 from orderloom.schemas import CATEGORY, PLACE
 from orderloom.sinks.tables import Writes
 from orderloom.streaming.job import MicroBatch, StreamJob
@@ -35,8 +34,8 @@ def stream_orders_per_day(spark: SparkSession, source: Source) -> DataFrame:
     job = StreamJob(Workspace(spark, source), "orders_per_day")
     orders = job.events().select("order_id", purchase_date().alias("order_date"))
 
-    def summarise(new_orders: DataFrame) -> DataFrame:
-        return new_orders.groupBy("order_date").agg(F.count("*").alias("orders"))
+    def summarise(batch: MicroBatch) -> DataFrame:
+        return batch.rows.groupBy("order_date").agg(F.count("*").alias("orders"))
 
     distinct_orders = first_sightings(orders.dropna(subset="order_id"))
     return keep_totals(job, distinct_orders, ["order_date"], summarise)
@@ -46,8 +45,8 @@ def stream_best_selling_categories(spark: SparkSession, source: Source) -> DataF
     """The ten categories with the most serving rows. The stored table ranks all of them."""
     job = StreamJob(Workspace(spark, source), "best_selling_categories")
 
-    def summarise(events: DataFrame) -> DataFrame:
-        sales = _category_sales(job, events)
+    def summarise(batch: MicroBatch) -> DataFrame:
+        sales = _category_sales(batch)
         return sales.groupBy(CATEGORY).agg(measures.order_rows(), measures.revenue())
 
     def ranked(totals: DataFrame) -> DataFrame:
@@ -61,8 +60,8 @@ def stream_category_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Every rated category's mean score, with its place from the top and from the bottom."""
     job = StreamJob(Workspace(spark, source), "category_ratings")
 
-    def summarise(events: DataFrame) -> DataFrame:
-        scored = _category_sales(job, events).dropna(subset="review_score")
+    def summarise(batch: MicroBatch) -> DataFrame:
+        scored = _category_sales(batch).dropna(subset="review_score")
         return scored.groupBy(CATEGORY).agg(*measures.score_parts())
 
     def ranked(totals: DataFrame) -> DataFrame:
@@ -82,8 +81,7 @@ def stream_city_distribution(spark: SparkSession, source: Source) -> DataFrame:
     ids = {"customers": F.col("customer_id"), "sellers": F.col("seller_id")}
 
     def step(batch: MicroBatch) -> Writes:
-        events = batch.cache(batch.rows)
-        placed = batch.cache(current_lookups(job.workspace).for_batch(events).with_customer(events))
+        placed = batch.cache(batch.lookups().with_customer(batch.rows))
         places = placed.select(*PLACE, *(F.lit(0).alias(name) for name in ids))
         counts, remember = count_new_ids(batch, placed, PLACE, ids)
         return remember | Writes(replace={TOTALS: add_to_totals(batch, PLACE, places, counts)})
@@ -95,9 +93,9 @@ def stream_review_distribution(spark: SparkSession, source: Source) -> DataFrame
     """The share of streamed orders with each score. An order is counted when it is first seen."""
     job = StreamJob(Workspace(spark, source), "review_distribution")
 
-    def summarise(new_orders: DataFrame) -> DataFrame:
-        lookups = current_lookups(job.workspace).for_batch(new_orders)
-        scored = lookups.with_score_counts(new_orders).dropna(subset="review_score")
+    def summarise(batch: MicroBatch) -> DataFrame:
+        new_orders = batch.cache(batch.rows)
+        scored = batch.lookups().with_score_totals(new_orders).dropna(subset="review_score")
         return scored.rollup("review_score").agg(measures.orders())
 
     orders = first_sightings(job.events().select("order_id").dropna())
@@ -109,9 +107,9 @@ def stream_delivery_time(spark: SparkSession, source: Source) -> DataFrame:
     """Mean days from purchase to delivery per customer state, weighted as the serving table is."""
     job = StreamJob(Workspace(spark, source), "delivery_time")
 
-    def summarise(events: DataFrame) -> DataFrame:
-        lookups = current_lookups(job.workspace).for_batch(events)
-        sales = lookups.with_score_counts(lookups.with_customer(events))
+    def summarise(batch: MicroBatch) -> DataFrame:
+        lookups = batch.lookups()
+        sales = lookups.with_score_totals(lookups.with_customer(batch.rows))
         return sales.groupBy("customer_state").agg(*measures.delivery_parts())
 
     def with_mean(totals: DataFrame) -> DataFrame:
@@ -122,6 +120,6 @@ def stream_delivery_time(spark: SparkSession, source: Source) -> DataFrame:
     return keep_totals(job, delivered, ["customer_state"], summarise, with_mean).drop("days_sum")
 
 
-def _category_sales(job: StreamJob, events: DataFrame) -> DataFrame:
-    lookups = current_lookups(job.workspace).for_batch(events)
-    return lookups.with_score_counts(lookups.with_category(events).dropna(subset=CATEGORY))
+def _category_sales(batch: MicroBatch) -> DataFrame:
+    lookups = batch.lookups()
+    return lookups.with_score_totals(lookups.with_category(batch.rows).dropna(subset=CATEGORY))

@@ -63,7 +63,7 @@ def keep_totals(
     job: StreamJob,
     stream: DataFrame,
     keys: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
+    summarise: Callable[[MicroBatch], DataFrame],
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> DataFrame:
     """Keep a stored table of additive totals current, and return it once the stream has stopped.
@@ -73,7 +73,6 @@ def keep_totals(
     """
 
     def step(batch: MicroBatch) -> Writes:
-        increment = summarise(batch.cache(batch.rows))
-        return Writes(replace={TOTALS: derive(add_to_totals(batch, keys, increment))})
+        return Writes(replace={TOTALS: derive(add_to_totals(batch, keys, summarise(batch)))})
 
     return job.run(stream, step, output_mode="update").read(TOTALS)

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from orderloom import files
 from orderloom.config import Source
 from orderloom.functions.scalars import amount
-from orderloom.plans.etl.lookups import current_lookups
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
-from orderloom.streaming.job import StreamJob
+from orderloom.streaming.job import MicroBatch, StreamJob
 from orderloom.streaming.totals import keep_totals
 from orderloom.workspace import Workspace
 
@@ -24,8 +23,8 @@ def stream_sliding_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Messages and revenue per seller state, in 24-hour windows that start every six hours."""
     job = StreamJob(Workspace(spark, source), "sliding_revenue")
 
-    def summarise(events: DataFrame) -> DataFrame:
-        sales = current_lookups(job.workspace).for_batch(events).with_seller(events)
+    def summarise(batch: MicroBatch) -> DataFrame:
+        sales = batch.lookups().with_seller(batch.rows)
         windows = sales.groupBy(F.window(PURCHASED, "24 hours", "6 hours"), "seller_state").agg(
             F.count("*").alias("events"), F.sum("amount").alias("revenue")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from orderloom import files
 from orderloom.config import Config, Source
+from orderloom.operators.enrich import Lookups
 from orderloom.schemas import SERVING_TABLE
 from orderloom.session import configure, fit_shuffles
 from orderloom.sinks.catalog import create_database
@@ -13,6 +14,9 @@ from orderloom.sinks.tables import TableSet
 from orderloom.sources.shop import Shop
 from orderloom.sources.topics import KafkaTopic, LogTopic
 
+# The set of tables that delivered lookup files are loaded into.
+LOOKUPS_SET = "lookups"
+
 
 class Workspace:
     """Opening one prepares the session; nothing is read or written until a job asks for it."""
@@ -52,6 +56,20 @@ class Workspace:
 
         return TableSet(self.spark, f"{self.warehouse}/{name}", view_of)
 
+    def current_lookups(self) -> Lookups:
+        """The lookups as of this moment: the newest load or, if there has been none, the inputs."""
+        shop = Shop(self.spark, self.config.inputs)
+        loaded = self.tables(LOOKUPS_SET).snapshot()
+        if not loaded.number:
+            return shop.lookups
+        return Lookups(
+            customers=loaded.read("customer"),
+            products=loaded.read("product"),
+            translation=loaded.read("translation"),
+            sellers=loaded.read("seller"),
+            scores=shop.scores,
+        )
+
     @cached_property
     def _catalog_database(self) -> str:
         create_database(self.spark, self.config.catalog_database, f"{self.warehouse}/catalog")

@@ -6,27 +6,28 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderloom.config import Config, Inputs, Schedule, Topic
-from orderloom.session import configure
+from orderloom.session import build_session
 from tests.shops import awkward_tables, write_shop
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.host", "127.0.0.1")
-        .config("spark.driver.bindAddress", "127.0.0.1")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-        .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        .getOrCreate()
+    session = build_session(
+        "orderloom tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.driver.host": "127.0.0.1",
+            "spark.driver.bindAddress": "127.0.0.1",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
+        },
     )
     session.sparkContext.setLogLevel("OFF")
-    yield configure(session)
+    yield session
     session.stop()
 
 

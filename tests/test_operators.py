@@ -24,16 +24,16 @@ def children(spark):
 
 
 def test_hot_keys_are_looked_for_in_large_tables_only(children, settings):
-    assert joins.hot_keys(children, "key") == []
+    assert joins.hot_keys(children, "key") == {}
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert joins.hot_keys(children, "key") == ["1"]
+    assert joins.hot_keys(children, "key") == {"1": 64}
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_spread_join_equals_the_plain_join(spark, children, nothing_is_small, how):
     keys = ["1", "1", "2", "7", "childless", None]
     parents = spark.createDataFrame(list(zip(keys, range(6))), "key string, parent int")
-    spread = joins.spread_join(parents, children, "key", how, hot=["1", "2"])
+    spread = joins.spread_join(parents, children, "key", how, hot={"1": 64, "2": 2})
     assert_rows(spread, rows_of(parents.join(children, "key", how)))
 
 
@@ -51,7 +51,7 @@ def test_narrowing_broadcasts_keys_only_within_the_bound(
 ):
     batch = spark.createDataFrame([("2",), ("2",), (None,)], "key string")
     assert_rows(joins.narrow_to(children, batch, "key"), rows_of(children.where("key = '2'")))
-    monkeypatch.setattr(joins, "BATCH_KEYS_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(joins, "KEYS_BROADCAST_BYTES", 10)
     assert joins.narrow_to(children, batch, "key") is children
 
 

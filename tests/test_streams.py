@@ -158,8 +158,11 @@ def test_a_landed_file_counts_once_and_only_for_later_messages(spark, deploy):
 
 
 def test_late_cutoff_counts_every_event_that_is_in_time(spark, sample_shop, deploy):
-    config = deploy(sample_shop)
-    counted = dict(rows_of(windows.stream_daily_sales_late_cutoff(spark, config)))
+    log = sorted(sql_rows("SELECT event_offset, event_time, value FROM order_events", sample_shop))
+    config = deploy()
+    for start in range(0, len(log), 1200):
+        add_rows(config.inputs.folder, "order_events", log[start : start + 1200])
+        counted = dict(rows_of(windows.stream_daily_sales_late_cutoff(spark, config)))
     query = """
         SELECT bought::DATE, count(*) FILTER (bought >= newest - INTERVAL 72 HOURS), count(*)
         FROM (
@@ -171,8 +174,9 @@ def test_late_cutoff_counts_every_event_that_is_in_time(spark, sample_shop, depl
     """
     days = sql_rows(sql.with_shared_relations(query), sample_shop)
     assert all(in_time <= counted.get(day, 0) <= arrived for day, in_time, arrived in days)
-    report = Workspace(spark, config).tables("daily_sales").read("late_events").first()
-    assert report.dropped == sum(day[2] for day in days) - sum(counted.values()) > 0
+    reports = Workspace(spark, config).tables("daily_sales").read("late_events").collect()
+    dropped = sum(report.dropped for report in reports)
+    assert dropped == sum(day[2] for day in days) - sum(counted.values()) > 0
 
 
 def test_a_closed_day_is_written_once_and_stays_closed(spark, deploy):
