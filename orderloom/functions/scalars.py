@@ -1,6 +1,7 @@
 """Row-level rules for scores, money, dates and place names. Dates assume a UTC session."""
 
 import unicodedata
+from collections.abc import Collection
 
 import pandas as pd
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ DAYPARTS = {"Dawn": (0, 6), "Morning": (7, 12), "Afternoon": (13, 18), "Night":
 # A review with this score or less is a bad one.
 LOW_SCORE = 2
 
+# Orders with these statuses will never be delivered.
+CLOSED_STATUSES = ("canceled", "unavailable")
+
 _PLAIN_DECIMAL = r"\A *([+-]?\d+)(?:\.\d*)? *\z"
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
@@ -30,6 +34,17 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp"))
 
 
+def is_member(column: str, members: Collection) -> Column:
+    """Like `isin`, except that `None` among the members matches null."""
+    named = F.col(column).isin([member for member in members if member is not None])
+    return named | F.col(column).isNull() if None in members else named
+
+
+def has_status(*statuses: str) -> Column:
+    """Whether the order has one of these lower-case statuses, in any case; false for null."""
+    return F.coalesce(F.lower("order_status").isin(*statuses), F.lit(False))
+
+
 def nan_to_null(number: Column) -> Column:
     """One NaN would turn every sum over it into NaN, whereas aggregates skip nulls."""
     return F.when(~F.isnan(number), number)

@@ -9,14 +9,14 @@ from orderloom.models import delivery_days, forecast, low_review, recommendation
 from orderloom.plans.baskets import categories as category_baskets
 from orderloom.plans.baskets import products as product_baskets
 from orderloom.plans.dashboard import filters, refresh, views
-from orderloom.plans.etl import feed, lookups, quality, reviews, serving
+from orderloom.plans.etl import feed, housekeeping, lookups, message_log, quality, reviews, serving
 from orderloom.plans.reports import categories, cities, delivery, estimates, sellers, trends
 from orderloom.streaming import cleaning, ingest, live_dashboard, monitoring, orders, windows
 from orderloom.streaming import reviews as review_streams
 from orderloom.streaming import sheets as sheet_streams
 
 _MODULES = (
-    *(feed, lookups, serving, reviews, quality),
+    *(feed, lookups, serving, reviews, quality, message_log, housekeeping),
     *(views, filters, refresh),
     *(categories, cities, delivery, sellers, trends, estimates),
     *(category_baskets, product_baskets),

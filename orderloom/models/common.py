@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.files import NewFolder
 from orderloom.functions.scalars import finite_or_null
+from orderloom.operators.joins import look_up
 from orderloom.schemas import ESTIMATED, PURCHASED
 from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
@@ -37,10 +38,10 @@ PURCHASE_FEATURES = (
 
 def order_features(shop: Shop) -> DataFrame:
     """Every dated order with the `PURCHASE_FEATURES`, which are never null or infinite."""
-    items = shop.distinct_items("product_id", "seller_id", "price", "freight_value")
+    items = shop.lookups.with_seller(look_up(shop.items, shop.product_weights, "product_id"))
     contents = (
-        shop.lookups.with_seller(items)
-        .join(shop.product_weights, "product_id", "left")
+        shop.by_order(items.drop("product_id", "seller_id", "seller_city"))
+        .distinct()
         .groupBy("order_id")
         .agg(
             F.count("*").alias("items"),

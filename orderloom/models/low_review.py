@@ -77,7 +77,7 @@ def _seller_risk(shop: Shop, orders: DataFrame, base_rate: float) -> DataFrame:
 
     An order's own label is left out of the record that it is judged by.
     """
-    parts = shop.items.select("order_id", "seller_id").dropna().distinct()
+    parts = shop.by_order(shop.items.select("order_id", "seller_id").dropna()).distinct()
     excess = F.col("label") - base_rate
     parts = materialize(shop.join_items(orders.select("order_id", excess.alias("own")), parts))
     records = parts.groupBy("seller_id").agg(

@@ -1,19 +1,17 @@
 """Enrichment of order lines with customer, product, seller and review data."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import purchase_date, total_price
-from orderloom.operators.joins import is_worth_narrowing, narrow_to, spread_join
+from orderloom.operators.joins import is_small, look_up, narrow_to, spread_join
 from orderloom.schemas import CATEGORY, PURCHASED, SERVING
 
 ENGLISH = "product_category_name_english"
 
-_UNREVIEWED = {"copies": 1, "scored_rows": 0}
-
 
 def category_dictionary(translation: DataFrame) -> DataFrame:
     """One English name per source name. The last line wins, even if its English name is null."""
@@ -36,7 +34,8 @@ class Lookups:
     """The tables that order lines are left-joined to; an unknown or null id gives nulls.
 
     All but the dictionary grow with the shop, so none carries a broadcast hint. `scores` holds
-    an `order_id` and an integer `review_score` for every review row.
+    an `order_id` and an integer `review_score` for every review row. `origins` gives, for each
+    id, the stored rows that it is taken from, where its hot values are cheap to find.
     """
 
     customers: DataFrame
@@ -44,30 +43,30 @@ class Lookups:
     translation: DataFrame
     sellers: DataFrame
     scores: DataFrame
-    micro_batch: DataFrame | None = None
+    origins: Mapping[str, DataFrame] = field(default_factory=dict)
+    narrowed: bool = False
 
     @property
-    def are_large(self) -> bool:
-        growing = (self.customers, self.products, self.sellers, self.scores)
-        return any(map(is_worth_narrowing, growing))
+    def are_small(self) -> bool:
+        return all(map(is_small, (self.customers, self.products, self.sellers, self.scores)))
 
     def for_batch(self, events: DataFrame) -> "Lookups":
-        """The same lookups, each to be cut down to the ids of a micro-batch before it is joined."""
-        return replace(self, micro_batch=events)
+        """The same lookups, each to be cut down to the ids of a cached batch before it is joined."""
+        return replace(self, origins=dict.fromkeys(events.columns, events), narrowed=True)
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._needed(self.customers, "customer_id"), "customer_id", "left")
+        return self._joined(rows, self._needed(self.customers, "customer_id"), "customer_id")
 
     def with_seller(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._needed(self.sellers, "seller_id"), "seller_id", "left")
+        return self._joined(rows, self._needed(self.sellers, "seller_id"), "seller_id")
 
     def with_category(self, rows: DataFrame) -> DataFrame:
-        rows = rows.join(self._needed(self.products, "product_id"), "product_id", "left")
+        rows = self._joined(rows, self._needed(self.products, "product_id"), "product_id")
         return translate_categories(rows, self.translation)
 
     def with_reviews(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per review of its order, or keep it once if there is none."""
-        return spread_join(rows, self._needed(self.scores, "order_id"), "order_id", "left")
+        return self._joined(rows, self._needed(self.scores, "order_id"), "order_id", unique=False)
 
     def review_totals(self, *per: str) -> DataFrame:
         """Each order's number of reviews, as `copies`, and the number and sum of their scores."""
@@ -78,16 +77,21 @@ class Lookups:
             F.sum("review_score").alias("score_sum"),
         )
 
-    def with_review_totals(self, orders: DataFrame) -> DataFrame:
-        """Like `with_reviews`, but an order stays one row, which has its `review_totals`."""
-        return orders.join(self.review_totals(), "order_id", "left").fillna(_UNREVIEWED)
-
-    def with_score_totals(self, rows: DataFrame) -> DataFrame:
-        """Like `with_review_totals`, per `review_score`. An order may have any number of `rows`."""
-        return rows.join(self.review_totals("review_score"), "order_id", "left").fillna(_UNREVIEWED)
+    def with_review_totals(self, rows: DataFrame, *per: str) -> DataFrame:
+        """Like `with_reviews`, but a row gets its order's `review_totals` instead of repeating."""
+        joined = self._joined(rows, self.review_totals(*per), "order_id")
+        return joined.fillna({"copies": 1, "scored_rows": 0})
 
     def _needed(self, table: DataFrame, key: str) -> DataFrame:
-        return table if self.micro_batch is None else narrow_to(table, self.micro_batch, key)
+        return narrow_to(table, self.origins[key], key) if self.narrowed else table
+
+    def _joined(
+        self, rows: DataFrame, table: DataFrame, key: str, unique: bool = True
+    ) -> DataFrame:
+        """An id without an origin must not repeat in `rows`."""
+        if key in self.origins:
+            return look_up(rows, table, key, self.origins[key], unique)
+        return spread_join(rows, table, key, "left", hot={} if unique else None)
 
 
 def serving_columns(enriched: DataFrame, *extra: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A plain lookup (`facts.join(table, key, "left")`) needs nothing from here: Spark broadcasts the
-table if it is small, and otherwise splits skewed partitions of the facts at run time. It cannot
-split the null-supplying side of an outer join, or a join whose other side comes straight from an
-aggregation. `spread_join` covers those cases.
+Spark splits some skewed partitions by itself, but not on the null-supplying side of an outer join,
+not beside an aggregation, and not in a stateful stream. It also goes by compressed size, and the
+rows of one key compress so well that it may overlook them. So large joins look for hot keys in a
+sample, and salt those keys alone: their rows are dealt into lanes, which are joined separately.
 """
 
 import math
@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.scalars import is_member
 from orderloom.session import shuffle_partitions
 
 # A key is hot if it has this share of an average partition's rows, and this many in the sample.
@@ -34,7 +35,7 @@ KEYS_BROADCAST_BYTES = 128 << 20
 _HASH_ENTRY_BYTES = 64
 
 # Each hot key, with the number of lanes that its rows are dealt into.
-HotKeys = Mapping[str, int]
+HotKeys = Mapping[str | int | None, int]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -57,48 +58,56 @@ def lane_count(rows: DataFrame) -> int:
     return LANES_PER_PARTITION * _partitions(rows)
 
 
-def hot_keys(rows: DataFrame, key: str, derive: Column | None = None) -> HotKeys:
+def hot_keys(
+    rows: DataFrame, key: str, derive: Column | None = None, with_null: bool = False
+) -> HotKeys:
     """The keys that would overload their shuffle partition: a few per partition at most.
 
     They get lanes in proportion to their rows, rounded up to a power of two, so together they have
     at most twice `lane_count`. The answer only steers where rows go, never what a join returns, so
     a sample will do. A key that is costly to `derive` is worked out for the sample alone.
     """
-    column = rows.select(key)
-    if is_small(column):
+    if is_small(rows):
         return {}
-    most = round(_partitions(rows) / HOT_PARTITION_SHARE)
+    column = rows.select(key)
     wanted = SAMPLE_BYTES_PER_PARTITION * _partitions(rows)
     fraction = min(1.0, max(MIN_SAMPLE, wanted / max(estimated_bytes(column), 1)))
     sample = column.sample(fraction, seed=0).select(key if derive is None else derive).toDF("key")
-    counts = sample.dropna().rollup("key").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(most + 1))
-    total, lanes = heaviest.pop(None, 0), lane_count(rows)
+    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
+    most = round(_partitions(rows) / HOT_PARTITION_SHARE)
+    heaviest = counts.orderBy(F.desc("all"), F.desc("rows")).take(most + 1)
+    total, lanes = heaviest[0].rows if heaviest else 0, lane_count(rows)
     return {
         value: 2 ** math.ceil(math.log2(lanes * count / total))
-        for value, count in heaviest.items()
-        if count > max(total / most, MIN_HOT_ROWS)
+        for value, count, _ in heaviest[1:]
+        if count > max(total / most, MIN_HOT_ROWS) and (with_null or value is not None)
     }
 
 
 def lanes_of(key: str, hot: HotKeys) -> Column:
     """The number of lanes of a row's key, which is 1 unless the key is hot."""
     choices = [
-        F.when(F.col(key).isin([value for value in hot if hot[value] == lanes]), lanes)
+        F.when(is_member(key, [value for value in hot if hot[value] == lanes]), lanes)
         for lanes in sorted(set(hot.values()))
     ]
     return F.coalesce(*choices, F.lit(1))
 
 
 def deal_into_lanes(
-    heavy: DataFrame, other: DataFrame, lanes: Column, lane: str
+    heavy: DataFrame, other: DataFrame, lanes: Column, lane: str, by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a further key, `lane`.
 
     Each row of `heavy` goes to one of its key's `lanes`, and each row of `other` to all of them.
+    Rows are dealt out in turn, which separates even exact copies. Dealing `by` the hash of some
+    columns is cheaper, and also works on a stream. Either way a retried task deals as it did
+    before; with a random salt, the loss of an executor would lose some rows and double others.
     """
-    # The input partition separates exact copies. Unlike a random salt, it is the same on a retry.
-    salt = F.hash(*heavy.columns).cast("bigint") + F.spark_partition_id()
+    if by:
+        salt = F.hash(*by).cast("bigint")
+    else:
+        heavy, salt = heavy.sortWithinPartitions(*heavy.columns), F.monotonically_increasing_id()
+    salt += F.spark_partition_id()
     return (
         heavy.withColumn(lane, F.when(lanes > 1, F.pmod(salt, lanes).cast("int")).otherwise(0)),
         other.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
@@ -106,26 +115,53 @@ def deal_into_lanes(
 
 
 def spread_join(
-    parents: DataFrame,
-    children: DataFrame,
+    left: DataFrame,
+    right: DataFrame,
     key: str,
     how: str = "inner",
     hot: HotKeys | None = None,
+    hot_left: HotKeys | None = None,
 ) -> DataFrame:
-    """`parents.join(children, key, how)`, with the children of hot keys dealt over lanes.
+    """`left.join(right, key, how)`, with the rows of hot keys dealt over lanes.
 
-    Pass `hot` if those keys are already known, or cheaper to find elsewhere than in `children`.
-    For a left join, each of them must have a child.
+    `hot` are the hot keys of `right`. Pass them if they are known, or cheaper to find elsewhere;
+    for a left join, each of them must occur in `right`. Inner and left joins may also name the hot
+    keys of `left`, whose rows are then dealt out by the first of their other columns.
     """
-    hot = hot_keys(children, key) if hot is None else hot
-    if not hot:
-        return parents.join(children, key, how)
-    lanes = lanes_of(key, hot)
-    children, parents = deal_into_lanes(children, parents, lanes, "_lane")
-    joined = parents.join(children.withColumn("_child", F.lit(True)), [key, "_lane"], how)
-    if how == "left":
-        joined = joined.where(F.col("_child").isNotNull() | (lanes == 1))
-    return joined.drop("_lane", "_child")
+    hot = hot_keys(right, key) if hot is None else hot
+    keys = [key]
+    if hot_left:
+        by = left.drop(key).columns[:1]
+        left, right = deal_into_lanes(left, right, lanes_of(key, hot_left), "_left_lane", by)
+        keys.append("_left_lane")
+    if hot:
+        right, left = deal_into_lanes(right, left, lanes_of(key, hot), "_right_lane")
+        keys.append("_right_lane")
+    joined = left.join(right.withColumn("_matched", F.lit(True)), keys, how)
+    if hot and how == "left":
+        joined = joined.where(F.col("_matched").isNotNull() | (lanes_of(key, hot) == 1))
+    return joined.drop("_matched", *keys[1:])
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    origin: DataFrame | None = None,
+    unique: bool = True,
+) -> DataFrame:
+    """Left-join `rows` to `table`, keeping their column order. Any key may be hot, even null.
+
+    Spark broadcasts a table that it has measured as small. For a larger one, hot keys are looked
+    for in `rows`, or in the stored `origin` that they are computed from. If the key is not
+    `unique` in the table, they are looked for there as well.
+    """
+    if is_small(table):
+        joined = rows.join(table, key, "left")
+    else:
+        busy = hot_keys(rows if origin is None else origin, key, with_null=True)
+        joined = spread_join(rows, table, key, "left", hot={} if unique else None, hot_left=busy)
+    return joined.select(*rows.columns, *(name for name in table.columns if name != key))
 
 
 def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
@@ -134,26 +170,24 @@ def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
     return size <= KEYS_BROADCAST_BYTES
 
 
-def is_worth_narrowing(table: DataFrame) -> bool:
-    return not is_small(table, times=NARROW_FROM_THRESHOLDS)
-
-
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Shrink a large table ahead of its join with a micro-batch, so that it is not shuffled.
 
     The batch's keys are measured and, if few enough, broadcast to filter the table's scan. If
     not, the table comes back whole, so the caller must still join on `key`.
     """
-    if not is_worth_narrowing(table) or not keys_fit_broadcast(batch, key):
+    if is_small(table, times=NARROW_FROM_THRESHOLDS) or not keys_fit_broadcast(batch, key):
         return table
     return table.join(F.broadcast(batch.select(key).dropna().distinct()), key, "left_semi")
 
 
-def mark_unknown(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def mark_unknown(
+    rows: DataFrame, table: DataFrame, key: str, origin: DataFrame | None = None
+) -> DataFrame:
     """Add `unknown_<key>`: whether the key is null or missing from `table`, where it is unique."""
     flag = f"unknown_{key}"
     known = table.select(key, F.lit(False).alias(flag))
-    return rows.join(known, key, "left").fillna({flag: True})
+    return look_up(rows, known, key, origin).fillna({flag: True})
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.scalars import is_member
 from orderloom.schemas import PLACE
 
 Members = Collection[str | None]
@@ -30,7 +31,7 @@ class Places:
     def keep(self, rows: DataFrame) -> DataFrame:
         for column, members in zip(PLACE, (self.cities, self.states)):
             if members is not None:
-                rows = rows.where(_is_member(column, members))
+                rows = rows.where(is_member(column, members))
         if self.points is not None:
             points = [F.lit(list(point)).cast("array<string>") for point in self.points]
             rows = rows.where(F.array(*PLACE).isin(*points))
@@ -38,8 +39,3 @@ class Places:
 
 
 EVERYWHERE = Places()
-
-
-def _is_member(column: str, members: Members) -> Column:
-    named = F.col(column).isin([member for member in members if member is not None])
-    return named | F.col(column).isNull() if None in members else named

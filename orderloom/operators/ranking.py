@@ -66,6 +66,17 @@ def running_totals_by_range(
     return rows.join(carried, part).withColumns(running).drop(*carry.values())
 
 
+def running_maximum(rows: DataFrame, position: str, value: str, result: str) -> DataFrame:
+    """Add the greatest `value` up to each row's numeric `position`, found range by range."""
+    ranged = rows.withColumn("_range", range_number(rows, F.col(position)))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = ranged.groupBy("_range").agg(F.max(value).alias("_before"))
+    carried = peaks.withColumn("_before", F.max("_before").over(earlier))
+    so_far = F.max(value).over(Window.partitionBy("_range").orderBy(position))
+    maximum = F.greatest("_before", so_far).alias(result)
+    return ranged.join(carried, "_range").select(*rows.columns, maximum)
+
+
 def range_number(rows: DataFrame, position: Column) -> Column:
     """Cuts the span that a numeric `position` has in `rows` into equal ranges, numbered from 1."""
     low, high = rows.agg(F.min(position), F.max(position)).first()

@@ -54,7 +54,7 @@ def sales_from_exports(
     if places.is_set or wanted.intersection(PLACE):
         rows = places.keep(shop.lookups.with_customer(rows))
     if "review_score" in wanted:
-        rows = shop.lookups.with_score_totals(rows)
+        rows = shop.lookups.with_review_totals(rows, "review_score")
     elif wanted & _WEIGHTS:
         rows = shop.lookups.with_review_totals(rows)
     if wanted & (_FROM_ITEMS | _WEIGHTS):

@@ -194,6 +194,6 @@ def _classes_met_away(held: DataFrame) -> DataFrame:
 
 def _order_contents(shop: Shop) -> DataFrame:
     """The distinct products of each order that has several, with their number as `size`."""
-    contents = shop.items.select("order_id", "product_id").dropna().distinct()
+    contents = shop.by_order(shop.items.select("order_id", "product_id").dropna()).distinct()
     sizes = contents.groupBy("order_id").agg(F.count("*").alias("size"))
     return materialize(shop.join_items(sizes.where(F.col("size") > 1), contents))

@@ -8,12 +8,12 @@ from pyspark.sql.types import DateType, NumericType, StringType, StructField, Ti
 
 from orderloom.config import Source
 from orderloom.functions.messages import decode_messages
-from orderloom.functions.scalars import nan_to_null, parse_score, purchase_month
-from orderloom.operators.joins import mark_unknown
-from orderloom.operators.lineage import cached
+from orderloom.functions.scalars import finite_or_null, nan_to_null, parse_score, purchase_month
+from orderloom.operators.joins import look_up, mark_unknown
+from orderloom.operators.lineage import cached, materialize
 from orderloom.plans.etl.serving import serving_rows
-from orderloom.schemas import DELIVERED, PURCHASED
-from orderloom.sinks.jdbc import MAX_TEXT_LENGTH, sql_type
+from orderloom.schemas import DELIVERED, LINE, PURCHASED
+from orderloom.sinks.jdbc import is_too_long, sql_type
 from orderloom.sinks.tables import Writes
 from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
@@ -21,6 +21,10 @@ from orderloom.workspace import Workspace
 # A table's rows, and for each check how many failing rows one of them stands for.
 Checks = tuple[DataFrame, dict[str, Column]]
 
+# A price is suspect from this many times the usual one, given so many other lines to go by.
+OUTLIER_FACTOR = 20
+MIN_OTHER_LINES = 2
+
 
 def validate_exports(spark: SparkSession, source: Source) -> DataFrame:
     """Count broken references, repeats and bad values in the exports, one row per check.
@@ -47,10 +51,10 @@ def validate_exports(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _order_checks(orders: DataFrame, shop: Shop) -> Checks:
-    rows = mark_unknown(orders, shop.items.select("order_id").distinct(), "order_id")
-    rows = mark_unknown(rows, shop.customers, "customer_id")
+    rows = orders.join(shop.items.groupBy("order_id").count(), "order_id", "left")
+    rows = mark_unknown(rows, shop.customers, "customer_id", origin=orders)
     return rows, {
-        "order_without_items": F.when(F.col("unknown_order_id"), 1),
+        "order_without_items": F.when(F.col("count").isNull(), 1),
         "order_unknown_customer": F.when(F.col("unknown_customer_id"), 1),
         "order_no_purchase_time": F.when(F.col(PURCHASED).isNull(), 1),
         "order_delivered_before_purchase": F.when(F.col(DELIVERED) < F.col(PURCHASED), 1),
@@ -58,9 +62,10 @@ def _order_checks(orders: DataFrame, shop: Shop) -> Checks:
 
 
 def _item_checks(items: DataFrame, shop: Shop) -> Checks:
-    rows = mark_unknown(items.groupBy(*items.columns).count(), shop.orders, "order_id")
-    rows = mark_unknown(rows, shop.products, "product_id")
-    rows = mark_unknown(rows, shop.sellers, "seller_id")
+    rows = shop.by_order(items).groupBy(*items.columns).count()
+    rows = mark_unknown(rows, shop.orders, "order_id", origin=items)
+    rows = mark_unknown(rows, shop.products, "product_id", origin=items)
+    rows = mark_unknown(rows, shop.sellers, "seller_id", origin=items)
     good_amounts = (nan_to_null(F.col("price")) >= 0) & (nan_to_null(F.col("freight_value")) >= 0)
     copies = F.col("count")
     return rows, {
@@ -90,6 +95,27 @@ def _failures(rows: DataFrame, columns: list[str], checks: dict[str, Column]) ->
     )
 
 
+def price_outliers(spark: SparkSession, source: Source) -> DataFrame:
+    """Order lines priced far above their product's other lines, as when a decimal point is lost.
+
+    A few of them can reorder the dashboard's revenue figures. `usual_price` is the geometric mean
+    of the other lines, which a second outlier moves far less than it would the plain mean.
+    """
+    items = Workspace(spark, source).shop.items
+    priced = items.where(F.col("product_id").isNotNull() & (finite_or_null(F.col("price")) > 0))
+    lines = materialize(priced.select(*LINE, "product_id", "seller_id", "price").distinct())
+    products = lines.groupBy("product_id").agg(
+        (F.count("*") - 1).alias("others"), F.sum(F.log("price")).alias("log_sum")
+    )
+    usual = F.exp(F.try_divide(F.col("log_sum") - F.log("price"), "others"))
+    is_far_above = F.round(F.try_divide("price", usual), 6) >= OUTLIER_FACTOR
+    return (
+        look_up(lines, products, "product_id")
+        .where((F.col("others") >= MIN_OTHER_LINES) & is_far_above)
+        .select(*lines.columns, usual.alias("usual_price"))
+    )
+
+
 def reconcile_events_with_export(spark: SparkSession, source: Source) -> DataFrame:
     """Count, per purchase month, the order lines on which export and message log agree or not.
 
@@ -154,7 +180,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
             F.count_if("present").alias("non_null"),
             F.count_if(~F.col("present")).alias("null_rows"),
             F.count_distinct("text").alias("distinct_values"),
-            F.count_if(F.length("text") > MAX_TEXT_LENGTH).alias("too_long"),
+            F.count_if(is_too_long("text")).alias("too_long"),
             F.sum("number").alias("total"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),

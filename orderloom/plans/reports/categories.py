@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions.scalars import amount, purchase_month
 from orderloom.operators.enrich import ENGLISH, category_dictionary
-from orderloom.schemas import CATEGORY
+from orderloom.operators.joins import look_up
+from orderloom.schemas import CATEGORY, LINE
 from orderloom.workspace import Workspace
 
 
@@ -22,7 +23,7 @@ def untranslated_categories(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("null_translation")
     )
     return (
-        shop.items.join(products, "product_id", "left")
+        look_up(shop.items, products, "product_id")
         .join(dictionary, CATEGORY, "left")
         .where(F.col(ENGLISH).isNull())
         .groupBy(reason.alias("reason"), F.col(CATEGORY).alias("source_category"))
@@ -37,8 +38,7 @@ def untranslated_categories(spark: SparkSession, source: Source) -> DataFrame:
 def review_fanout_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Per category, true item figures beside the dashboard's, which repeat items per review."""
     shop = Workspace(spark, source).shop
-    reviews = shop.raw_reviews.groupBy("order_id").agg(F.count("*").alias("copies"))
-    orders = shop.orders.select("order_id").join(reviews, "order_id", "left").fillna(1, "copies")
+    orders = shop.lookups.with_review_totals(shop.orders.select("order_id"))
     items = shop.lookups.with_category(shop.items).select(
         "order_id", CATEGORY, amount().alias("amount")
     )
@@ -62,10 +62,10 @@ def category_monthly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = Workspace(spark, source).shop
     orders = shop.orders.select("order_id", purchase_month().alias("purchase_month")).dropna()
-    items = shop.lookups.with_category(shop.distinct_items("product_id", "price", "freight_value"))
-    named = items.dropna(subset=CATEGORY).select("order_id", CATEGORY, amount().alias("amount"))
+    named = shop.lookups.with_category(shop.items).dropna(subset=CATEGORY)
+    lines = shop.by_order(named.select(*LINE, CATEGORY, amount().alias("amount"))).distinct()
     months = (
-        shop.join_items(orders, named)
+        shop.join_items(orders, lines)
         .groupBy(CATEGORY, "purchase_month")
         .agg(F.count("*").alias("items"), F.sum("amount").alias("revenue"))
     )

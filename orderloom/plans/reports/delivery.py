@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.functions import measures
-from orderloom.functions.scalars import LOW_SCORE, delay_days, delivery_days, purchase_date
+from orderloom.functions.scalars import (
+    CLOSED_STATUSES,
+    LOW_SCORE,
+    delay_days,
+    delivery_days,
+    has_status,
+    purchase_date,
+)
 from orderloom.schemas import DELIVERED, ESTIMATED, PURCHASED
 from orderloom.workspace import Workspace
 
-# Orders with these statuses will never be delivered.
-CLOSED_STATUSES = ("canceled", "unavailable")
-
 
 def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
     """Mean and exact median days, and the late share, from each seller state to each buyer state.
@@ -27,7 +31,7 @@ def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
         delivery_days().alias("days"),
         (delay_days() > 0).alias("late"),
     )
-    parts = shop.items.select("order_id", "seller_id").dropna().distinct()
+    parts = shop.by_order(shop.items.select("order_id", "seller_id").dropna()).distinct()
     route = ["seller_state", "customer_state"]
     histogram = (
         shop.lookups.with_seller(shop.join_items(orders, parts))
@@ -78,7 +82,7 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     overdue and takes it away on delivery; the backlog is the running sum of those changes.
     """
     shop = Workspace(spark, source).shop
-    is_closed = F.coalesce(F.lower("order_status").isin(*CLOSED_STATUSES), F.lit(False))
+    is_closed = has_status(*CLOSED_STATUSES)
     orders = shop.lookups.with_customer(shop.orders.dropna(subset=PURCHASED).where(~is_closed))
     last_day = shop.orders.agg(F.max(purchase_date())).scalar()
     so_far = Window.partitionBy("customer_state").orderBy("day")

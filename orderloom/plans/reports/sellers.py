@@ -8,7 +8,7 @@ from orderloom.functions import measures
 from orderloom.functions.scalars import amount, cents, delay_days, delivery_days
 from orderloom.operators.lineage import materialize
 from orderloom.operators.ranking import running_totals
-from orderloom.schemas import CATEGORY
+from orderloom.schemas import CATEGORY, LINE
 from orderloom.workspace import Workspace
 
 RATING_ITERATIONS = 10
@@ -42,7 +42,7 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
             measures.avg_review_score(),
         )
     )
-    located = shop.lookups.with_seller(figures)
+    located = figures.join(shop.sellers, "seller_id", "left")
     return located.select("seller_id", "seller_state", *figures.drop("seller_id").columns)
 
 
@@ -53,12 +53,8 @@ def seller_revenue_concentration(spark: SparkSession, source: Source) -> DataFra
     """
     shop = Workspace(spark, source).shop
     line_cents = F.coalesce(cents(F.col("price")) + cents(F.col("freight_value")), F.lit(0))
-    sellers = materialize(
-        shop.distinct_items("seller_id", "price", "freight_value")
-        .dropna(subset="seller_id")
-        .groupBy("seller_id")
-        .agg(F.sum(line_cents).alias("revenue_cents"))
-    )
+    lines = shop.items.select(*LINE, "seller_id", line_cents.alias("cents")).dropna().distinct()
+    sellers = materialize(lines.groupBy("seller_id").agg(F.sum("cents").alias("revenue_cents")))
     ranked = running_totals(
         sellers,
         [F.desc("revenue_cents"), "seller_id"],
@@ -76,7 +72,7 @@ def adjusted_seller_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """
     shop = Workspace(spark, source).shop
     sold = shop.lookups.with_category(shop.items.dropna(subset="seller_id"))
-    parts = sold.select("order_id", "seller_id", CATEGORY).distinct()
+    parts = shop.by_order(sold.select("order_id", "seller_id", CATEGORY)).distinct()
     # The fit needs only these totals. A seller has one of them per dictionary category at most.
     cells = materialize(
         shop.join_items(shop.lookups.review_totals().dropna(), parts)

@@ -12,7 +12,7 @@ a retried batch is recognised.
 
 import time
 from collections import deque
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -87,9 +87,19 @@ class Snapshot:
         """The table's folders with their sizes in bytes."""
         return dict(self.tables[table]["folders"]) if table in self else {}
 
+    def loads(self, table: str) -> set[str]:
+        """The names of the writes that the table's folders come from."""
+        return {folder.split("/")[0] for folder in self.folders(table)}
+
     def size(self, table: str) -> int:
         return sum(self.folders(table).values())
 
+    def unused_folders(self) -> Iterator[str]:
+        """The paths of the loads that lie beside the tables' own without being part of them."""
+        for table in self.tables:
+            present = set(files.matching_names(self.spark, f"{self.root}/{table}/*"))
+            yield from (f"{self.root}/{table}/{name}" for name in present - self.loads(table))
+
     def changed_in(self, table: str) -> int:
         """The number of the commit that last changed the table, 0 if none has."""
         return self.tables[table]["commit"] if table in self else 0
@@ -206,7 +216,7 @@ class TableSet:
 
     def _free_own_folders(self, state: Snapshot) -> None:
         """Keep a long-running stream from piling up results. Other runs' folders are left alone."""
-        in_use = {name.split("/")[0] for table in state.tables for name in state.folders(table)}
+        in_use = {name for table in state.tables for name in state.loads(table)}
         now = time.monotonic()
         for name in self._written.keys() - in_use:
             self._superseded.append((now, self._written.pop(name)))

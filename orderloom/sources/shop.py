@@ -17,32 +17,36 @@ from orderloom.sources.topics import EVERY_FILE, stream_path
 
 
 class Shop:
-    """Lazy readers with declared schemas. Each access sees the files as they are at that moment."""
+    """Lazy readers with declared schemas.
+
+    A table's files are listed once, at its first use, so that all steps of a job see the same
+    rows. Only `review_files`, which keep landing, are listed anew each time.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
         self.spark = spark
         self._inputs = inputs
         self._is_csv = inputs.format == "csv"
 
-    @property
+    @cached_property
     def orders(self) -> DataFrame:
         return self._read("shop_orders", schemas.ORDERS, free_text=False)
 
-    @property
+    @cached_property
     def items(self) -> DataFrame:
         """Order lines. Where export runs overlap, a line is there more than once."""
         return self._read("order_items", schemas.ITEMS, free_text=False)
 
-    @property
+    @cached_property
     def raw_reviews(self) -> DataFrame:
         return self._read("order_reviews", schemas.REVIEWS)
 
-    @property
+    @cached_property
     def reviews(self) -> DataFrame:
         """Reviews with their score as an integer."""
         return _with_integer_score(self.raw_reviews)
 
-    @property
+    @cached_property
     def scores(self) -> DataFrame:
         return self.reviews.select("order_id", "review_score")
 
@@ -52,45 +56,54 @@ class Shop:
             return read_landing_folder(self.spark, self._inputs.path("review_files"))
         return self._read("review_files", schemas.REVIEW_FILES)
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
         return self._read("shop_customers", schemas.CUSTOMERS)
 
-    @property
+    @cached_property
     def sellers(self) -> DataFrame:
         return self._read("shop_sellers", schemas.SELLERS)
 
-    @property
+    @cached_property
     def products(self) -> DataFrame:
         return self._read("shop_products", schemas.PRODUCTS)
 
-    @property
+    @cached_property
     def product_weights(self) -> DataFrame:
         return self._read("shop_products", schemas.PRODUCT_WEIGHTS)
 
-    @property
+    @cached_property
     def translation(self) -> DataFrame:
         if self._is_csv:
             path = self._inputs.path("category_translation")
             return read_numbered_csv(self.spark, path, schemas.TRANSLATION, "line_no")
         return self._read("category_translation", schemas.TRANSLATION)
 
-    @property
+    @cached_property
     def map_selections(self) -> DataFrame:
         return self._read("map_selections", schemas.MAP_SELECTIONS)
 
     @cached_property
     def lookups(self) -> Lookups:
-        return Lookups(self.customers, self.products, self.translation, self.sellers, self.scores)
+        tables = (self.customers, self.products, self.translation, self.sellers, self.scores)
+        origins = {"customer_id": self.orders, "product_id": self.items, "seller_id": self.items}
+        return Lookups(*tables, origins)
 
     @cached_property
     def bulk_orders(self) -> HotKeys:
         """The orders with so many items that a join must spread them over tasks."""
         return hot_keys(self.items, "order_id")
 
+    def by_order(self, items: DataFrame) -> DataFrame:
+        """Partition rows made from items, so that later steps within orders share one shuffle.
+
+        If there are bulk orders, each step is left to shuffle by its own, finer key.
+        """
+        return items if self.bulk_orders else items.repartition("order_id")
+
     def distinct_items(self, *columns: str) -> DataFrame:
         """Each order line once, with its key and the given columns."""
-        return self.items.select("order_id", "order_item_id", *columns).distinct()
+        return self.by_order(self.items.select(*schemas.LINE, *columns)).distinct()
 
     def join_items(self, orders: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows about orders to rows made from their items, spreading bulk orders."""

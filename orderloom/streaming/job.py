@@ -41,7 +41,7 @@ class MicroBatch:
     def lookups(self) -> Lookups:
         """The lookups as they are now. Large ones are cut down to the ids in this batch."""
         lookups = self.workspace.current_lookups()
-        return lookups.for_batch(self.cache(self.rows)) if lookups.are_large else lookups
+        return lookups if lookups.are_small else lookups.for_batch(self.cache(self.rows))
 
 
 Step = Callable[[MicroBatch], Writes]

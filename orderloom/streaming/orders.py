@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.functions import measures
-from orderloom.functions.scalars import amount, total_price
+from orderloom.functions.scalars import CLOSED_STATUSES, amount, has_status, total_price
 from orderloom.operators.joins import narrow_to, spread_join
 from orderloom.operators.ranking import range_number
-from orderloom.schemas import DELIVERED, LINE
+from orderloom.schemas import DELIVERED, ESTIMATED, LINE
 from orderloom.sinks.tables import Writes
 from orderloom.sinks.upsert import KeyedTable
 from orderloom.streaming.job import MicroBatch, StreamJob
@@ -16,6 +16,7 @@ from orderloom.workspace import Workspace
 
 ORDER_LINES = KeyedTable("order_lines", keys=LINE, version=("last_offset",))
 ORDER_TOTALS = KeyedTable("order_totals", keys=("order_id",), version=("messages",))
+PROMISES = KeyedTable("promises", keys=("order_id",), version=("event_offset",))
 
 
 def stream_upsert_order_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -85,6 +86,30 @@ def _per_order(lines: DataFrame) -> DataFrame:
     )
 
 
+def stream_overdue_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders that are still on their way after the promised day, for support to chase.
+
+    An order's newest message says whether it is. Today is the day on which the newest message
+    arrived, so a replay of the topic gives the list that the live run gave.
+    """
+    job = StreamJob(Workspace(spark, source), "overdue_orders")
+    is_awaited = F.col(DELIVERED).isNull() & ~has_status("delivered", *CLOSED_STATUSES)
+    promise = F.when(is_awaited, F.to_date(ESTIMATED)).alias("promised_date")
+    order = ["order_id", "customer_id", "order_status"]
+
+    def step(batch: MicroBatch) -> Writes:
+        events = batch.cache(batch.rows)
+        days = events.select(F.to_date("event_time").alias("today"))
+        clock = days.union(batch.stored.read_or_empty("clock", days.schema))
+        promises = PROMISES.upsert(batch.stored, events.dropna(subset="order_id"))
+        return promises | Writes(replace={"clock": clock.agg(F.max("today").alias("today"))})
+
+    stored = job.run(job.events().select("event_offset", "event_time", *order, promise), step)
+    overdue = F.datediff(stored.read("clock").scalar(), "promised_date").alias("days_overdue")
+    awaited = PROMISES.read(stored).select(*order, "promised_date", overdue)
+    return awaited.where(F.col("days_overdue") > 0)
+
+
 def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
     """A record for each order's first status and for every change of it, in arrival order.
 

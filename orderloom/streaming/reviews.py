@@ -34,11 +34,11 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     keys = ["order_id"]
     if layout["busy_orders"]:
         lanes = lanes_of("order_id", layout["busy_orders"])
-        events, reviews = deal_into_lanes(events, reviews, lanes, "event_lane")
+        events, reviews = deal_into_lanes(events, reviews, lanes, "event_lane", by=events.columns)
         keys.append("event_lane")
     if layout["much_reviewed"]:
         lanes = lanes_of("order_id", layout["much_reviewed"])
-        reviews, events = deal_into_lanes(reviews, events, lanes, "review_lane")
+        reviews, events = deal_into_lanes(reviews, events, lanes, "review_lane", by=reviews.columns)
         keys.append("review_lane")
 
     in_time = F.col("review_answer_timestamp").between(
@@ -77,7 +77,7 @@ def stream_reviews_as_of_arrival(spark: SparkSession, source: Source) -> DataFra
         records = accepted_records(parse_review_files(new_files))
         new = batch.cache(records.groupBy("order_id", "landed_at").agg(*_tallies()))
         landed = new.unionByName(batch.stored.read_or_empty("landed_reviews", new.schema))
-        exported = narrow_to(shop.scores, events, "order_id").groupBy("order_id").agg(*_tallies())
+        exported = batch.lookups().review_totals().toDF("order_id", *_TALLIES)
         landed = narrow_to(landed, events, "order_id")
         known = landed.unionByName(exported, allowMissingColumns=True)
         outputs = {

@@ -61,7 +61,7 @@ def stream_category_ratings(spark: SparkSession, source: Source) -> DataFrame:
     job = StreamJob(Workspace(spark, source), "category_ratings")
 
     def summarise(batch: MicroBatch) -> DataFrame:
-        scored = _category_sales(batch).dropna(subset="review_score")
+        scored = _category_sales(batch).dropna(subset="score_sum")
         return scored.groupBy(CATEGORY).agg(*measures.score_parts())
 
     def ranked(totals: DataFrame) -> DataFrame:
@@ -95,8 +95,8 @@ def stream_review_distribution(spark: SparkSession, source: Source) -> DataFrame
 
     def summarise(batch: MicroBatch) -> DataFrame:
         new_orders = batch.cache(batch.rows)
-        scored = batch.lookups().with_score_totals(new_orders).dropna(subset="review_score")
-        return scored.rollup("review_score").agg(measures.orders())
+        reviewed = batch.lookups().with_review_totals(new_orders, "review_score")
+        return reviewed.dropna(subset="review_score").rollup("review_score").agg(measures.orders())
 
     orders = first_sightings(job.events().select("order_id").dropna())
     totals = keep_totals(job, orders, ["review_score"], summarise, score_shares)
@@ -109,7 +109,7 @@ def stream_delivery_time(spark: SparkSession, source: Source) -> DataFrame:
 
     def summarise(batch: MicroBatch) -> DataFrame:
         lookups = batch.lookups()
-        sales = lookups.with_score_totals(lookups.with_customer(batch.rows))
+        sales = lookups.with_review_totals(lookups.with_customer(batch.rows))
         return sales.groupBy("customer_state").agg(*measures.delivery_parts())
 
     def with_mean(totals: DataFrame) -> DataFrame:
@@ -122,4 +122,4 @@ def stream_delivery_time(spark: SparkSession, source: Source) -> DataFrame:
 
 def _category_sales(batch: MicroBatch) -> DataFrame:
     lookups = batch.lookups()
-    return lookups.with_score_totals(lookups.with_category(batch.rows).dropna(subset=CATEGORY))
+    return lookups.with_review_totals(lookups.with_category(batch.rows).dropna(subset=CATEGORY))

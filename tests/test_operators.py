@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins
 from orderloom.operators.graph import connected_components
 from orderloom.operators.places import Places
-from orderloom.operators.ranking import running_totals
+from orderloom.operators.ranking import count_off, running_maximum, running_totals
 from tests.compare import assert_rows, rows_of
 
 
@@ -46,6 +46,32 @@ def test_spread_join_shares_out_a_group_of_copies(spark, children, nothing_is_sm
     assert max(sizes) < 800
 
 
+@pytest.fixture
+def facts(spark):
+    """A third of the rows have key 1, another third key 2 or none."""
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 1).when(number % 6 == 1, 2).when(number % 3 == 2, number + 1)
+    return spark.range(1200, numPartitions=1).select("id", key.cast("string").alias("key"))
+
+
+def test_look_up_equals_the_left_join_with_hot_keys_on_both_sides(
+    facts, children, nothing_is_small
+):
+    assert joins.hot_keys(facts, "key", with_null=True).keys() == {"1", "2", None}
+    plain = facts.join(children, "key", "left").groupBy("id", "key", "child").count()
+    spread = joins.look_up(facts, children, "key", unique=False)
+    assert_rows(spread.groupBy(*spread.columns).count(), rows_of(plain))
+
+
+def test_look_up_shares_out_hot_and_null_keys(spark, facts, nothing_is_small, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    table = spark.createDataFrame([("1", "one"), (None, "none")], "key string, name string")
+    joined = joins.look_up(facts, table, "key")
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 250
+    assert_rows(joined.groupBy("name").count(), [("one", 400), (None, 800)])
+
+
 def test_narrowing_broadcasts_keys_only_within_the_bound(
     spark, children, nothing_is_small, monkeypatch
 ):
@@ -64,6 +90,22 @@ def test_running_totals_carry_across_ranges(spark, settings):
     assert_rows(summed, list(zip(values, itertools.count(1), itertools.accumulate(values))))
 
 
+def test_running_maximum_carries_across_ranges(spark):
+    dice = random.Random(2)
+    positions = sorted(dice.sample(range(-5000, 5000), 600))
+    values = [position + dice.randrange(2000) for position in positions]
+    rows = spark.createDataFrame(list(zip(positions, values)), "position long, value long")
+    expected = list(zip(positions, values, itertools.accumulate(values, max)))
+    assert_rows(running_maximum(rows, "position", "value", "peak"), expected)
+
+
+def test_counting_off_is_exact_at_the_borders_of_blocks(spark):
+    counts = [1, 1023, 1024, 1025, 2049]
+    rows = spark.createDataFrame([(count,) for count in counts], "count long")
+    expected = [(count, number + 1) for count in counts for number in range(count)]
+    assert_rows(count_off(rows, F.col("count"), "number"), expected)
+
+
 @pytest.mark.parametrize(
     "places, kept",
     [

@@ -7,6 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom import files
+from orderloom.plans.etl.housekeeping import list_unused_folders
+from orderloom.plans.etl.serving import backfill_order_data
 from orderloom.sinks import tables as table_module
 from orderloom.sinks import upsert
 from orderloom.sinks.tables import TableSet, Writes
@@ -70,6 +72,16 @@ def test_only_this_runs_superseded_folders_are_deleted(spark, tables, monkeypatc
     assert left == {*earlier_run, *this_run.snapshot().folders("a")}
 
 
+def test_a_replaced_load_is_listed_as_unused_and_left_in_place(spark, deploy):
+    config = deploy(shop_orders=[("a",)])
+    backfill_order_data(spark, config)
+    assert list_unused_folders(spark, config).count() == 0
+    (first_load,) = Path(config.warehouse, "serving", "order_data").iterdir()
+    backfill_order_data(spark, config)
+    (unused,) = list_unused_folders(spark, config).collect()
+    assert Path(unused.path) == first_load and unused.bytes > 0 and first_load.exists()
+
+
 @pytest.mark.parametrize("rewrite_share", [0.0, 1.5, 100.0])
 def test_upserts_keep_the_newest_version_whenever_they_are_merged(
     spark, tables, monkeypatch, rewrite_share
