@@ -36,6 +36,7 @@ class Topic:
 
     name: str = "order-events"
     kafka_servers: str | None = None
+    kafka_partitions: int | None = None
     kafka_options: Mapping[str, str] = field(default_factory=dict)
     folder: str | None = None
     start_from: str = "earliest"

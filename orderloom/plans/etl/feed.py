@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from orderloom.config import Config, Source
 from orderloom.functions.messages import decode_as_sent, decode_messages, encode_message
 from orderloom.operators.ranking import running_totals
-from orderloom.schemas import EVENT, PURCHASED
+from orderloom.schemas import EVENT, LINE, PURCHASED
 from orderloom.workspace import Workspace
 
+# Orders without a purchase time go last.
+_UNDATED = 2**63 - 1
+
 
 def publish_order_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Publish one message per order item, oldest purchase first, and return what was sent.
@@ -20,8 +23,7 @@ def publish_order_feed(spark: SparkSession, source: Source) -> DataFrame:
     """
     workspace = Workspace(spark, with_feed_topic(Workspace(spark, source)))
     shop = workspace.shop
-    published = workspace.topic.publish(feed_messages(shop.order_lines()))
-    sent = published.select(F.inline(F.array(decode_as_sent(F.col("value")))))
+    sent = publish_feed(workspace).select(F.inline(F.array(decode_as_sent(F.col("value")))))
     positions = running_totals(
         shop.orders.select("order_id", PURCHASED),
         [F.asc_nulls_last(PURCHASED), "order_id"],
@@ -30,12 +32,12 @@ def publish_order_feed(spark: SparkSession, source: Source) -> DataFrame:
     return shop.join_items(positions.drop(PURCHASED), sent).select("order_seq", *EVENT.names)
 
 
-def feed_messages(order_lines: DataFrame) -> DataFrame:
-    """Messages in purchase order, within each partition and from one partition to the next."""
-    # The last sort key lets a flood of equal lines be cut into several ranges.
-    lines = order_lines.withColumn("_origin", F.spark_partition_id())
-    in_order = lines.orderBy(F.asc_nulls_last(PURCHASED), "order_id", "order_item_id", "_origin")
-    return in_order.select(encode_message().alias("value"))
+def publish_feed(workspace: Workspace) -> DataFrame:
+    """Send every order line to the topic in purchase order, and return the topic's new messages."""
+    # The last sort key lets a flood of equal lines be shared among partitions.
+    lines = workspace.shop.order_lines().withColumn("_origin", F.spark_partition_id())
+    purchase_order = [F.coalesce(F.unix_micros(PURCHASED), F.lit(_UNDATED)), *LINE, "_origin"]
+    return workspace.topic.publish(lines, encode_message(), order_by=purchase_order)
 
 
 def with_feed_topic(workspace: Workspace) -> Config:

@@ -5,8 +5,9 @@ is opened with is a durable folder of its consumer.
 """
 
 import time
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import files
@@ -23,6 +24,8 @@ MAX_SHARED_BYTES_PER_CORE = 16 << 20
 # By default a file stream ignores a file that is a week older than the newest one it has seen.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
+SortKeys = Sequence[Column | str]
+
 
 def stream_path(path: str) -> str:
     """A pattern that matches just `path`: Spark streams patterns and folders, but no lone file."""
@@ -38,6 +41,18 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka_records(
+    rows: DataFrame, value: Column, order_by: SortKeys, partitions: int
+) -> DataFrame:
+    """Keyless records, of which each task sends those of one Kafka partition, in order.
+
+    Left to the producer, tasks would share partitions and their messages would interleave. Rows
+    are hashed rather than cut into ranges, so that all partitions move through time together.
+    """
+    in_order = rows.repartition(partitions, *order_by).sortWithinPartitions(*order_by)
+    return in_order.select(value.alias("value"), F.spark_partition_id().alias("partition"))
+
+
 class KafkaTopic:
     """Needs Spark's Kafka connector on the class path."""
 
@@ -68,11 +83,16 @@ class KafkaTopic:
         reader = self._spark.readStream.format("kafka").options(**self.stream_options())
         return from_kafka_records(reader.load())
 
-    def publish(self, messages: DataFrame) -> DataFrame:
-        """Send the `value` column without a key, and return the messages sent since then."""
+    def publish(self, rows: DataFrame, value: Column, order_by: SortKeys) -> DataFrame:
+        """Send each row's `value`, and return the messages that the topic has got since then.
+
+        Kafka cannot take back what a lost task has sent, so its retry appears as resends.
+        """
+        if not self._settings.kafka_partitions:
+            raise ValueError("publishing needs topic.kafka_partitions, the topic's partition count")
+        records = to_kafka_records(rows, value, order_by, self._settings.kafka_partitions)
         started_ms = str(int(time.time() * 1000))
-        writer = messages.select("value").write.format("kafka").options(**self._cluster)
-        writer.option("topic", self._settings.name).save()
+        records.write.format("kafka").options(**self._cluster, topic=self._settings.name).save()
         return self.read(startingTimestamp=started_ms, startingOffsetsByTimestampStrategy="latest")
 
 
@@ -101,14 +121,14 @@ class LogTopic:
         messages = reader.parquet(stream_path(self._path))
         return self._on_all_cores(_after(messages, self._start(position)))
 
-    def publish(self, messages: DataFrame) -> DataFrame:
-        """Append the `value` column in its present order, and return the appended messages."""
+    def publish(self, rows: DataFrame, value: Column, order_by: SortKeys) -> DataFrame:
+        """Append each row's `value` with rising offsets, and return the appended messages."""
         end = _last_offset(self._log())
         first = 0 if end is None else end + 1
-        stamped = messages.select(
+        stamped = rows.orderBy(*order_by).select(
             (F.monotonically_increasing_id() + first).alias("event_offset"),
             F.current_timestamp().alias("event_time"),
-            "value",
+            value.alias("value"),
         )
         stamped.write.mode("append").parquet(self._path)
         return _after(self._log(), end)

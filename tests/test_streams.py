@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom import sql
 from orderloom.config import Inputs, Schedule, Topic
@@ -15,7 +16,7 @@ from orderloom.plans.dashboard.refresh import dashboard_refresh
 from orderloom.plans.etl.lookups import load_lookup_files
 from orderloom.plans.etl.serving import backfill_order_data
 from orderloom.sinks.tables import TableSet, Writes
-from orderloom.sources.topics import KafkaTopic, from_kafka_records
+from orderloom.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
 from orderloom.streaming import ingest, monitoring, windows
 from orderloom.streaming.live_dashboard import live_dashboard_refresh
 from orderloom.streaming.reviews import stream_review_matches, stream_reviews_as_of_arrival
@@ -217,3 +218,13 @@ def test_kafka_settings_and_records_are_mapped(spark):
     )
     offsets = [row.event_offset for row in from_kafka_records(records).collect()]
     assert offsets == sorted(set(offsets))
+
+
+def test_each_kafka_partition_is_sent_by_one_task_in_order(spark):
+    rows = spark.range(999, -1, -1, numPartitions=5)
+    records = to_kafka_records(rows, F.col("id"), ["id"], partitions=3)
+    assert records.columns == ["value", "partition"]
+    sent = [(row.partition, row.value) for row in records.collect()]
+    assert sent == sorted(sent)
+    assert sorted(value for _, value in sent) == list(range(1000))
+    assert {partition for partition, value in sent if value < 30} == {0, 1, 2}
