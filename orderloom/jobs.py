@@ -15,14 +15,15 @@ from orderloom.streaming import cleaning, ingest, live_dashboard, monitoring, or
 from orderloom.streaming import reviews as review_streams
 from orderloom.streaming import sheets as sheet_streams
 
-_MODULES = (
-    *(feed, lookups, serving, reviews, quality, message_log, housekeeping),
-    *(views, filters, refresh),
-    *(categories, cities, delivery, sellers, trends, estimates),
-    *(category_baskets, product_baskets),
-    *(ingest, live_dashboard, sheet_streams, cleaning, orders, review_streams, windows, monitoring),
-    *(delivery_days, low_review, forecast, segments, recommendations),
-)
+_LOADS = (feed, lookups, serving, reviews)
+_DASHBOARD = (views, filters, refresh)
+_CHECKS = (quality, message_log, housekeeping)
+_INGEST = (ingest, live_dashboard)
+_STREAMS = (sheet_streams, cleaning, orders, review_streams, windows, monitoring)
+_REPORTS = (categories, cities, delivery, sellers, trends, estimates)
+_BASKETS = (category_baskets, product_baskets)
+_MODELS = (delivery_days, low_review, forecast, segments, recommendations)
+_MODULES = _LOADS + _DASHBOARD + _CHECKS + _INGEST + _STREAMS + _REPORTS + _BASKETS + _MODELS
 
 
 def _is_job(member: object) -> bool:

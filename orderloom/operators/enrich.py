@@ -1,7 +1,8 @@
 """Enrichment of order lines with customer, product, seller and review data."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from orderloom.functions.scalars import purchase_date, total_price
 from orderloom.operators.joins import is_small, look_up, narrow_to, spread_join
 from orderloom.schemas import CATEGORY, PURCHASED, SERVING
 
+if TYPE_CHECKING:
+    from orderloom.sources.shop import Shop
+
 ENGLISH = "product_category_name_english"
 
 
@@ -31,46 +35,34 @@ def translate_categories(rows: DataFrame, translation: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookups:
-    """The tables that order lines are left-joined to; an unknown or null id gives nulls.
+    """Left joins of order lines to the shop's other tables; an unknown or null id gives nulls.
 
-    All but the dictionary grow with the shop, so none carries a broadcast hint. `scores` holds
-    an `order_id` and an integer `review_score` for every review row. `origins` gives, for each
-    id, the stored rows that it is taken from, where its hot values are cheap to find.
+    All but the dictionary grow with the shop, so none carries a broadcast hint. The lines come
+    from the shop's exports, or else from the cached micro-batch that `batch` returns. That is only
+    asked for when a table is large, and the table is then cut down to the batch's ids.
     """
 
-    customers: DataFrame
-    products: DataFrame
-    translation: DataFrame
-    sellers: DataFrame
-    scores: DataFrame
-    origins: Mapping[str, DataFrame] = field(default_factory=dict)
-    narrowed: bool = False
-
-    @property
-    def are_small(self) -> bool:
-        return all(map(is_small, (self.customers, self.products, self.sellers, self.scores)))
-
-    def for_batch(self, events: DataFrame) -> "Lookups":
-        """The same lookups, each to be cut down to the ids of a cached batch before it is joined."""
-        return replace(self, origins=dict.fromkeys(events.columns, events), narrowed=True)
+    shop: "Shop"
+    batch: Callable[[], DataFrame] | None = None
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
-        return self._joined(rows, self._needed(self.customers, "customer_id"), "customer_id")
+        return self._joined(rows, self._needed(self.shop.customers, "customer_id"), "customer_id")
 
     def with_seller(self, rows: DataFrame) -> DataFrame:
-        return self._joined(rows, self._needed(self.sellers, "seller_id"), "seller_id")
+        return self._joined(rows, self._needed(self.shop.sellers, "seller_id"), "seller_id")
 
     def with_category(self, rows: DataFrame) -> DataFrame:
-        rows = self._joined(rows, self._needed(self.products, "product_id"), "product_id")
-        return translate_categories(rows, self.translation)
+        rows = self._joined(rows, self._needed(self.shop.products, "product_id"), "product_id")
+        return translate_categories(rows, self.shop.translation)
 
     def with_reviews(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per review of its order, or keep it once if there is none."""
-        return self._joined(rows, self._needed(self.scores, "order_id"), "order_id", unique=False)
+        scores = self._needed(self.shop.scores, "order_id")
+        return self._joined(rows, scores, "order_id", unique=False)
 
     def review_totals(self, *per: str) -> DataFrame:
         """Each order's number of reviews, as `copies`, and the number and sum of their scores."""
-        reviews = self._needed(self.scores, "order_id").groupBy("order_id", *per)
+        reviews = self._needed(self.shop.scores, "order_id").groupBy("order_id", *per)
         return reviews.agg(
             F.count("*").alias("copies"),
             F.count("review_score").alias("scored_rows"),
@@ -83,15 +75,23 @@ class Lookups:
         return joined.fillna({"copies": 1, "scored_rows": 0})
 
     def _needed(self, table: DataFrame, key: str) -> DataFrame:
-        return narrow_to(table, self.origins[key], key) if self.narrowed else table
+        return narrow_to(table, self.batch(), key) if self.batch and not is_small(table) else table
 
     def _joined(
         self, rows: DataFrame, table: DataFrame, key: str, unique: bool = True
     ) -> DataFrame:
-        """An id without an origin must not repeat in `rows`."""
-        if key in self.origins:
-            return look_up(rows, table, key, self.origins[key], unique)
-        return spread_join(rows, table, key, "left", hot={} if unique else None)
+        origin = None if is_small(table) else self._origin(key)
+        if origin is None:
+            return spread_join(rows, table, key, "left", hot={} if unique else None)
+        return look_up(rows, table, key, origin, unique)
+
+    def _origin(self, key: str) -> DataFrame | None:
+        """Where the hot values of an id are cheap to find. Exported orders have none."""
+        if self.batch:
+            return self.batch()
+        if key == "order_id":
+            return None
+        return self.shop.orders if key == "customer_id" else self.shop.items
 
 
 def serving_columns(enriched: DataFrame, *extra: str) -> DataFrame:

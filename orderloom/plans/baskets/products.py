@@ -82,7 +82,7 @@ def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
     Small orders are summed into weighted links. A large order acts as a pool instead: it adds up
     what its products send and hands the total to each of them, less what that product sent itself.
     """
-    contents = _order_contents(Workspace(spark, source).shop)
+    contents, names = _with_numbered_products(_order_contents(Workspace(spark, source).shop))
     links = materialize(_small_order_links(contents))
     pairs = links.where(F.col("product_id") != F.col("neighbour")).select("product_id", "neighbour")
     in_large = contents.where(F.col("size") > SMALL_ORDER)
@@ -90,7 +90,19 @@ def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
         counts, scores = _count_neighbours(pairs), _page_rank(links)
     else:
         counts, scores = _neighbours_with_large(pairs, in_large), _page_rank(links, in_large)
-    return counts.join(scores, "product_id").select("product_id", "neighbours", "score")
+    ranked = names.join(counts, "product_id").join(scores, "product_id")
+    return ranked.select(F.col("name").alias("product_id"), "neighbours", "score")
+
+
+def _with_numbered_products(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The contents with integers as product ids, and the `name` that each stands for.
+
+    Every iteration joins and groups by product, which is far cheaper on integers than on text.
+    """
+    named = contents.withColumnRenamed("product_id", "name")
+    names = named.select("name").distinct()
+    names = materialize(names.withColumn("product_id", F.monotonically_increasing_id()))
+    return materialize(spread_join(names, named, "name").drop("name")), names
 
 
 def _small_order_links(contents: DataFrame) -> DataFrame:

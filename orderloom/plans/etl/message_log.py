@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions.messages import decode_messages
 from orderloom.functions.scalars import amount
+from orderloom.operators.enrich import Lookups
 from orderloom.operators.lineage import materialize
 from orderloom.operators.ranking import running_maximum
 from orderloom.schemas import CATEGORY, EVENT, PURCHASED
@@ -53,6 +54,6 @@ def resend_impact(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("product_id")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )
-    categorised = workspace.current_lookups().for_batch(products).with_category(products)
+    categorised = Lookups(workspace.current_shop(), batch=lambda: products).with_category(products)
     totals = categorised.groupBy(CATEGORY).agg(*(F.sum(name).alias(name) for name in figures))
     return totals.withColumn("inflation", F.try_divide("message_revenue", "event_revenue"))

@@ -20,12 +20,14 @@ class Shop:
     """Lazy readers with declared schemas.
 
     A table's files are listed once, at its first use, so that all steps of a job see the same
-    rows. Only `review_files`, which keep landing, are listed anew each time.
+    rows. Only `review_files`, which keep landing, are listed anew each time. Tables that are
+    already `loaded` are used in place of the inputs with the same names.
     """
 
-    def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
+    def __init__(self, spark: SparkSession, inputs: Inputs, **loaded: DataFrame) -> None:
         self.spark = spark
         self._inputs = inputs
+        self._loaded = loaded
         self._is_csv = inputs.format == "csv"
 
     @cached_property
@@ -74,20 +76,15 @@ class Shop:
 
     @cached_property
     def translation(self) -> DataFrame:
-        if self._is_csv:
-            path = self._inputs.path("category_translation")
-            return read_numbered_csv(self.spark, path, schemas.TRANSLATION, "line_no")
         return self._read("category_translation", schemas.TRANSLATION)
 
     @cached_property
     def map_selections(self) -> DataFrame:
         return self._read("map_selections", schemas.MAP_SELECTIONS)
 
-    @cached_property
+    @property
     def lookups(self) -> Lookups:
-        tables = (self.customers, self.products, self.translation, self.sellers, self.scores)
-        origins = {"customer_id": self.orders, "product_id": self.items, "seller_id": self.items}
-        return Lookups(*tables, origins)
+        return Lookups(self)
 
     @cached_property
     def bulk_orders(self) -> HotKeys:
@@ -125,10 +122,14 @@ class Shop:
         return _with_integer_score(rows.select(*schemas.REVIEWS.names))
 
     def _read(self, table: str, schema: StructType, free_text: bool = True) -> DataFrame:
+        if table in self._loaded:
+            return self._loaded[table]
         path = self._inputs.path(table)
-        if self._is_csv:
-            return read_csv(self.spark, path, schema, multi_line=free_text)
-        return self.spark.read.schema(schema).parquet(path)
+        if not self._is_csv:
+            return self.spark.read.schema(schema).parquet(path)
+        if "line_no" in schema.names:
+            return read_numbered_csv(self.spark, path, schema, "line_no")
+        return read_csv(self.spark, path, schema, multi_line=free_text)
 
 
 def _with_integer_score(reviews: DataFrame) -> DataFrame:

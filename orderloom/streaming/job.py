@@ -36,12 +36,11 @@ class MicroBatch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache the rows until this batch is stored."""
-        return self.cleanup.enter_context(cached(rows))
+        return rows if rows.is_cached else self.cleanup.enter_context(cached(rows))
 
     def lookups(self) -> Lookups:
         """The lookups as they are now. Large ones are cut down to the ids in this batch."""
-        lookups = self.workspace.current_lookups()
-        return lookups if lookups.are_small else lookups.for_batch(self.cache(self.rows))
+        return Lookups(self.workspace.current_shop(), batch=lambda: self.cache(self.rows))
 
 
 Step = Callable[[MicroBatch], Writes]

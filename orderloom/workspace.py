@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from orderloom import files
 from orderloom.config import Config, Source
-from orderloom.operators.enrich import Lookups
 from orderloom.schemas import SERVING_TABLE
 from orderloom.session import configure, fit_shuffles
 from orderloom.sinks.catalog import create_database
@@ -14,8 +13,14 @@ from orderloom.sinks.tables import TableSet
 from orderloom.sources.shop import Shop
 from orderloom.sources.topics import KafkaTopic, LogTopic
 
-# The set of tables that delivered lookup files are loaded into.
+# The set of tables that delivered lookup files are loaded into, and the input behind each table.
 LOOKUPS_SET = "lookups"
+LOOKUP_INPUTS = {
+    "customer": "shop_customers",
+    "seller": "shop_sellers",
+    "product": "shop_products",
+    "translation": "category_translation",
+}
 
 
 class Workspace:
@@ -56,19 +61,11 @@ class Workspace:
 
         return TableSet(self.spark, f"{self.warehouse}/{name}", view_of)
 
-    def current_lookups(self) -> Lookups:
-        """The lookups as of this moment: the newest load or, if there has been none, the inputs."""
-        shop = Shop(self.spark, self.config.inputs)
-        loaded = self.tables(LOOKUPS_SET).snapshot()
-        if not loaded.number:
-            return shop.lookups
-        return Lookups(
-            customers=loaded.read("customer"),
-            products=loaded.read("product"),
-            translation=loaded.read("translation"),
-            sellers=loaded.read("seller"),
-            scores=shop.scores,
-        )
+    def current_shop(self) -> Shop:
+        """The shop as of this moment, with the newest load of its lookups if there has been one."""
+        stored = self.tables(LOOKUPS_SET).snapshot()
+        loaded = {LOOKUP_INPUTS[name]: stored.read(name) for name in stored.tables}
+        return Shop(self.spark, self.config.inputs, **loaded)
 
     @cached_property
     def _catalog_database(self) -> str:

@@ -67,6 +67,13 @@ def test_start_from_latest_applies_to_the_first_start_only(spark, deploy):
     assert ingest.stream_ingest_order_data(spark, config, fresh=True).count() == 0
 
 
+def test_the_ingest_needs_no_order_exports(spark, deploy, nothing_is_small):
+    config = deploy(order_events=[message(1, order_id="a")])
+    absent = dict.fromkeys(["shop_orders", "order_items"], f"{config.inputs.folder}/absent")
+    config = replace(config, inputs=replace(config.inputs, paths=absent))
+    assert ingest.stream_ingest_order_data(spark, config).count() == 1
+
+
 def test_a_timed_run_follows_the_topic_and_takes_up_new_lookups(spark, deploy, tmp_path, caplog):
     config = deploy(
         order_events=[message(1, order_id="before", customer_id="c")],
