@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = JOBS[given.job](build_session(f"orderloom {given.job}"), config, **_options(given))
         if given.output:
             result.write.parquet(given.output)
-        else:
+        elif given.show:
             result.show(given.show, truncate=40)
     except Exception:
         log.exception("%s failed", given.job)
@@ -51,7 +51,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     source.add_argument("--config", help="the deployment's TOML file")
     source.add_argument("--data", help="a folder of Parquet inputs, for a trial that keeps nothing")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
-    parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--show", type=int, default=20, help="result rows to print; 0 for none")
     parser.add_argument("--log-file", help="log to this file instead of the terminal")
     if job.__module__.startswith("orderloom.streaming"):
         parser.add_argument("--drain", action="store_true", help="stop at the end of the topic")

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import threading
 import time
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -57,6 +58,7 @@ class StreamJob:
         self.tables = workspace.tables(name)
         self._on_progress = on_progress
         self._reported = -1
+        self._storing = threading.Lock()
 
     @property
     def position(self) -> str:
@@ -88,7 +90,9 @@ class StreamJob:
             query.stop()
             log.info("stream into %s stopped: %s", self.tables.root, query.status)
 
-        stored = self.tables.snapshot()
+        # A batch that was under way at the stop is stored whole or not at all; wait to see which.
+        with self._storing:
+            stored = self.tables.snapshot()
         if stored.batch_id < 0:
             # No message has come yet. An empty batch gives readers empty tables instead of none.
             nothing = empty_frame(self.workspace.spark, stream.schema)
@@ -118,7 +122,7 @@ class StreamJob:
             log.info("batch %d was already stored in %s", batch_id, self.tables.root)
 
     def _store(self, rows: DataFrame, batch_id: int, stored: Snapshot, step: Step) -> Snapshot:
-        with ExitStack() as cleanup:
+        with self._storing, ExitStack() as cleanup:
             batch = MicroBatch(batch_id, rows, stored, self.workspace, cleanup, when_stored=[])
             stored = self.tables.commit(step(batch), on=stored, batch_id=batch_id)
             for callback in batch.when_stored:

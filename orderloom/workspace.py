@@ -1,5 +1,6 @@
 """What a job works with: the inputs, the topic and the tables of one configuration."""
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -44,7 +45,8 @@ class Workspace:
             return KafkaTopic(self.spark, settings)
         if settings.folder:
             files.make_folder(self.spark, settings.folder)
-        path = settings.folder or self.config.inputs.path("order_events")
+        # Messages are bytes, so their log is Parquet even where the exports are CSV.
+        path = settings.folder or replace(self.config.inputs, format="parquet").path("order_events")
         return LogTopic(self.spark, settings, path)
 
     def tables(self, name: str) -> TableSet:

@@ -83,6 +83,13 @@ def test_a_sheet_reads_only_what_it_needs(spark, sample_shop, settings):
     assert "EqualTo(customer_state,XB)" in filtered
 
 
+@pytest.mark.parametrize("job", ["best_selling_categories", "seller_scorecard"])
+def test_orders_items_and_reviews_are_each_shuffled_by_order_once(
+    spark, sample_shop, nothing_is_small, job
+):
+    assert plan_of(JOBS[job](spark, sample_shop)).count("Exchange hashpartitioning(order_id") == 3
+
+
 def test_messages_are_parsed_once_whatever_is_asked_of_them(spark, sample_shop):
     events = JOBS["parse_order_events"](spark, sample_shop)
     assert plan_of(events.where("order_id IS NOT NULL AND price > 0")).count("from_json") == 1

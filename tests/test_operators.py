@@ -72,6 +72,15 @@ def test_look_up_shares_out_hot_and_null_keys(spark, facts, nothing_is_small, se
     assert_rows(joined.groupBy("name").count(), [("one", 400), (None, 800)])
 
 
+@pytest.mark.parametrize("by", [(), ("id",)])
+def test_a_retry_that_reads_rows_in_another_order_deals_them_alike(facts, by):
+    def dealt(order) -> list[tuple]:
+        shuffled = facts.sortWithinPartitions(order)
+        return rows_of(joins.deal_into_lanes(shuffled, facts, F.lit(7), "lane", by)[0])
+
+    assert dealt(F.asc("id")) == dealt(F.desc("id")) == dealt(F.hash("id"))
+
+
 def test_narrowing_broadcasts_keys_only_within_the_bound(
     spark, children, nothing_is_small, monkeypatch
 ):

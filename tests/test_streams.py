@@ -100,6 +100,22 @@ def test_a_timed_run_follows_the_topic_and_takes_up_new_lookups(spark, deploy, t
     assert_rows(table.select("order_id", "customer_city"), expected)
 
 
+def test_a_run_that_times_out_in_the_middle_of_a_batch_can_be_resumed(spark, deploy):
+    config = deploy(order_events=[message(1, order_id="a")], order_reviews=[("r", "a", "5")] * 2)
+    begun = []
+
+    def dawdle(batch, rows) -> Writes:
+        begun.append(batch.id)
+        time.sleep(5 if batch.id == 0 else 0)
+        return Writes()
+
+    timed = replace(config, schedule=Schedule(run_seconds=4))
+    at_stop = ingest.ingest(Workspace(spark, timed), keep=["event_offset"], companion=dawdle)
+    assert 0 in begun
+    assert at_stop.number == Workspace(spark, config).tables("serving").snapshot().number
+    assert_rows(ingest.stream_ingest_resume(spark, config), [(1, "a", 2)])
+
+
 def test_batch_log_accounts_for_all_rows(spark, deploy):
     tables = awkward_tables()
     events = tables.pop("order_events")
