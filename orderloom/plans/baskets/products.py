@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
+from orderloom.functions import measures
 from orderloom.operators.graph import connected_components
 from orderloom.operators.joins import hot_keys, spread_join
 from orderloom.operators.lineage import LoopState, materialize
@@ -82,27 +83,28 @@ def copurchase_product_rank(spark: SparkSession, source: Source) -> DataFrame:
     Small orders are summed into weighted links. A large order acts as a pool instead: it adds up
     what its products send and hands the total to each of them, less what that product sent itself.
     """
-    contents, names = _with_numbered_products(_order_contents(Workspace(spark, source).shop))
+    contents, numbers = _numbered(_order_contents(Workspace(spark, source).shop), "product_id")
     links = materialize(_small_order_links(contents))
     pairs = links.where(F.col("product_id") != F.col("neighbour")).select("product_id", "neighbour")
     in_large = contents.where(F.col("size") > SMALL_ORDER)
     if in_large.isEmpty():
         counts, scores = _count_neighbours(pairs), _page_rank(links)
     else:
+        in_large, _ = _numbered(in_large, "order_id")
         counts, scores = _neighbours_with_large(pairs, in_large), _page_rank(links, in_large)
-    ranked = names.join(counts, "product_id").join(scores, "product_id")
-    return ranked.select(F.col("name").alias("product_id"), "neighbours", "score")
+    ranked = numbers.join(counts, "product_id").join(scores, "product_id")
+    return ranked.select(F.col("text").alias("product_id"), "neighbours", "score")
 
 
-def _with_numbered_products(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The contents with integers as product ids, and the `name` that each stands for.
+def _numbered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ids in `column` as natural numbers, and the `text` behind each number.
 
-    Every iteration joins and groups by product, which is far cheaper on integers than on text.
+    The iterations join and group by these ids, which is far cheaper on integers than on text.
     """
-    named = contents.withColumnRenamed("product_id", "name")
-    names = named.select("name").distinct()
-    names = materialize(names.withColumn("product_id", F.monotonically_increasing_id()))
-    return materialize(spread_join(names, named, "name").drop("name")), names
+    rows = rows.withColumnRenamed(column, "text")
+    ids = rows.select("text").distinct()
+    numbers = materialize(ids.withColumn(column, F.monotonically_increasing_id()))
+    return materialize(spread_join(numbers, rows, "text").drop("text")), numbers
 
 
 def _small_order_links(contents: DataFrame) -> DataFrame:
@@ -129,35 +131,34 @@ def _small_order_links(contents: DataFrame) -> DataFrame:
 
 
 def _page_rank(links: DataFrame, in_large: DataFrame | None = None) -> DataFrame:
-    popular = hot_keys(links, "product_id")
+    """Each product's `score`. Pools are linked to like products, under negative numbers."""
     if in_large is not None:
-        in_large = materialize(in_large.drop("size"))
-        regulars, bulky = hot_keys(in_large, "product_id"), hot_keys(in_large, "order_id")
+        members = in_large.select(-1 - F.col("order_id"), "product_id").toDF("product_id", "member")
+        paying_in = members.toDF("neighbour", "product_id").withColumn("weight", F.lit(1))
+        links = links.unionByName(paying_in, allowMissingColumns=True)
+        bulky = hot_keys(members, "product_id")
+    popular = hot_keys(links, "product_id")
 
     loop = LoopState()
     products = links.dropna(subset="strength").withColumn("score", F.lit(1.0))
     for iteration in range(1, RANK_ITERATIONS + 1):
         sent = products.select("product_id", (F.col("score") / F.col("strength")).alias("sent"))
-        received = spread_join(sent, links, "product_id", hot=popular).select(
-            F.col("neighbour").alias("product_id"),
-            (F.col("sent") * F.col("weight")).alias("received"),
-            "strength",
-        )
+        flows = spread_join(sent, links, "product_id", hot=popular)
+        weighted = flows.withColumn("received", F.col("sent") * F.col("weight"))
+        received = _received_by(weighted, F.col("neighbour"))
         if in_large is not None:
-            paid_in = spread_join(sent, in_large, "product_id", hot=regulars)
-            pools = paid_in.groupBy("order_id").agg(F.sum("sent").alias("received"))
-            paid_out = spread_join(pools, in_large, "order_id", hot=bulky).drop("order_id")
-            received = received.unionByName(paid_out, allowMissingColumns=True)
-        products = received.groupBy("product_id").agg(
-            F.sum("strength").alias("strength"),
-            (1 - DAMPING + DAMPING * F.sum("received")).alias("score"),
-        )
-        # With pools each step reads the one before twice, so an uncut plan would keep doubling.
-        if in_large is not None or iteration % ITERATIONS_PER_PLAN == 0:
+            paid_out = spread_join(received, members, "product_id", "left", hot=bulky)
+            received = _received_by(paid_out, F.coalesce("member", "product_id"))
+        products = received.withColumn("score", 1 - DAMPING + DAMPING * F.col("received"))
+        if iteration % ITERATIONS_PER_PLAN == 0:
             products = loop.advance(products)
     return products
 
 
+def _received_by(flows: DataFrame, receiver: Column) -> DataFrame:
+    return flows.groupBy(receiver.alias("product_id")).agg(*measures.sums("received", "strength"))
+
+
 def _count_neighbours(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg(F.count("*").alias("neighbours"))
 
@@ -181,17 +182,19 @@ def _neighbours_with_large(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
     held = in_large.join(homes, "product_id").groupBy("order_id", "class", "home").count()
     met = materialize(_classes_met_away(materialize(held)))
     away = materialize(met.groupBy("class").agg(F.sum("count").alias("neighbours")))
+
+    # A pair from a small order may also share a large one, and must not count twice.
+    classes = homes.select("product_id", "class")
     at_home = in_large.select("order_id", "product_id").toDF("home", "neighbour")
-    only_in_small = (
-        pairs.join(homes, "product_id", "left")
-        .join(at_home, ["home", "neighbour"], "left_anti")
-        .join(homes.select("product_id", "class").toDF("neighbour", "other"), "neighbour", "left")
-        .join(met, ["class", "other"], "left_anti")
+    suspects = pairs.join(homes, "product_id").join(classes.toDF("neighbour", "other"), "neighbour")
+    twice = suspects.join(at_home, ["home", "neighbour"], "left_semi").unionByName(
+        suspects.where(F.col("class") != F.col("other")).join(met, ["class", "other"], "left_semi")
     )
     counts = (
         homes.select("product_id", "neighbours")
-        .unionByName(homes.select("product_id", "class").join(away, "class").drop("class"))
-        .unionByName(_count_neighbours(only_in_small))
+        .unionByName(classes.join(away, "class").drop("class"))
+        .unionByName(_count_neighbours(pairs))
+        .unionByName(twice.select("product_id", F.lit(-1).alias("neighbours")))
     )
     return counts.groupBy("product_id").agg(F.sum("neighbours").alias("neighbours"))
 

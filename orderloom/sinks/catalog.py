@@ -21,7 +21,9 @@ def expose_view(
     """Point the view `database.name` at Parquet folders under `parent`, in one step."""
     if folders:
         columns = ", ".join(map(_quoted, schema.names))
-        query = f"SELECT {columns} FROM parquet.{_quoted(parent + '/{' + ','.join(folders) + '}')}"
+        listed = ",".join(folders)
+        pattern = f"{parent}/{listed}" if len(folders) == 1 else f"{parent}/{{{listed}}}"
+        query = f"SELECT {columns} FROM parquet.{_quoted(pattern)}"
     else:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema]
         query = f"SELECT {', '.join(nulls)} LIMIT 0"
