@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
-from orderloom.operators.joins import keys_fit_broadcast, spread_join
+from orderloom.operators.joins import keys_fit_broadcast, mark_unknown, spread_join
 from orderloom.operators.lineage import cached, materialize
 from orderloom.operators.ranking import count_off
 from orderloom.plans.etl.serving import SERVING_SET, by_month, gathered_by_month, stored_serving
@@ -65,8 +65,9 @@ def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
     if keys_fit_broadcast(affected, "order_id"):
         affected = F.broadcast(affected)
 
-    def of_affected(rows: DataFrame) -> DataFrame:
-        return rows.join(affected, "order_id", "left_semi")
+    def of_affected(rows: DataFrame, invert: bool = False) -> DataFrame:
+        marked = mark_unknown(rows, affected, "order_id")
+        return marked.where(F.col("unknown_order_id") == invert).drop("unknown_order_id")
 
     # No more names than the commit note lists.
     holding = of_affected(stored.read_with_folder(SERVING_TABLE)).select("folder").distinct()
@@ -79,7 +80,7 @@ def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
     reviews = CURRENT_REVIEWS.newest(_versions(of_affected(shop.reviews).unionByName(landed)))
     scores = materialize(reviews.select("order_id", "review_score"))
     restated = gathered_by_month(spread_join(lines, scores, "order_id", "left"))
-    repaired = rows.join(affected, "order_id", "left_anti").unionByName(restated)
+    repaired = of_affected(rows, invert=True).unionByName(restated)
     writes = Writes(append={SERVING_TABLE: repaired}, retire=folders, split_by=by_month())
     return workspace.tables(SERVING_SET).commit(writes, on=stored).read(SERVING_TABLE)
 

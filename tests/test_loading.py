@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from orderloom import sql
 from orderloom.config import Inputs, Topic
 from orderloom.jobs import JOBS
+from orderloom.operators import joins
 from orderloom.plans.etl import feed, lookups, quality, reviews, serving
 from orderloom.schemas import CUSTOMERS
 from orderloom.sources.csv_files import DIALECT, read_csv
@@ -161,6 +162,14 @@ def test_restating_rewrites_only_affected_months_and_can_be_repeated(spark, depl
     assert [Path(folder).name for folder in untouched] == ["part=2024-01"]
 
 
+def test_restating_more_orders_than_can_be_broadcast(
+    spark, awkward_shop, nothing_is_small, monkeypatch
+):
+    monkeypatch.setattr(joins, "KEYS_BROADCAST_BYTES", 0)
+    table = reviews.restate_reviewed_orders(spark, awkward_shop)
+    assert_matches_sql(table, sql.statement("restate_reviewed_orders"), awkward_shop)
+
+
 def test_validation_lists_the_failing_rows(spark, deploy):
     config = deploy(
         shop_orders=[("o", "c", "ok", at("2024-01-01"))],

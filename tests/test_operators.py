@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,21 @@ def test_a_retry_that_reads_rows_in_another_order_deals_them_alike(facts, by):
     assert dealt(F.asc("id")) == dealt(F.desc("id")) == dealt(F.hash("id"))
 
 
+def test_a_salted_join_survives_the_loss_of_its_shuffle_files(
+    spark, facts, children, nothing_is_small, settings
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    few = facts.where("id < 120")
+    joined = joins.look_up(few.repartition(3, "id"), children, "key", unique=False).rdd
+    context, partitions = spark.sparkContext, list(range(joined.getNumPartitions()))
+    before = context.runJob(joined, list, partitions[::2])
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    after = context.runJob(joined, list, partitions[1::2])
+    plain = few.join(children, "key", "left").select("id", "key", "child")
+    assert before and after and Counter(before + after) == Counter(plain.collect())
+
+
 def test_narrowing_broadcasts_keys_only_within_the_bound(
     spark, children, nothing_is_small, monkeypatch
 ):
