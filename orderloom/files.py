@@ -26,6 +26,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def write_new_file(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute address that names its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted last components of the paths that match a glob."""
     system, location = _resolve(spark, pattern)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from orderloom.files import NewFolder, scratch_folder
 
 
-def materialize(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: NewFolder | None = None, **options: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 
     The copy survives the loss of executors. Unlike with `checkpoint()`, Spark also learns its
-    true size and can prune its columns.
+    true size and can prune its columns. `options` go to the Parquet writer.
     """
     path = f"{(folder or scratch_folder(rows.sparkSession)).path}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,7 +1,8 @@
 """The Spark settings that the jobs rely on."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,8 @@ DEFAULTS = {
 # How much stored input goes into one shuffle partition.
 PARTITION_INPUT_BYTES = 512 << 20
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session; the master and resources come from `spark-submit` or from `settings`."""
@@ -60,11 +63,26 @@ def fit_shuffles(spark: SparkSession, input_bytes: Callable[[], int]) -> None:
 
     Adaptive execution merges them again where a shuffle turns out small, but never adds any.
     """
-    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-    if not is_local(spark) and spark.conf.get(key, None) is None:
+    if not is_local(spark) and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
         needed = input_bytes() // PARTITION_INPUT_BYTES
         if needed > shuffle_partitions(spark):
-            spark.conf.set(key, str(needed))
+            spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -73,4 +91,6 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
