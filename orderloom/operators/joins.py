@@ -30,6 +30,9 @@ MIN_SAMPLE = 1e-4
 # A table of up to so many broadcast thresholds is cheaper to shuffle than to narrow down.
 NARROW_FROM_THRESHOLDS = 16
 
+# Up to so many keys are put into a table's scan, which then skips what cannot hold them.
+MAX_PUSHED_KEYS = 2000
+
 # A set of keys is broadcast only up to this measured size.
 KEYS_BROADCAST_BYTES = 128 << 20
 _HASH_ENTRY_BYTES = 64
@@ -99,19 +102,23 @@ def deal_into_lanes(
     """Give both sides of a join a further key, `lane`.
 
     Each row of `heavy` goes to one of its key's `lanes`, and each row of `other` to all of them.
-    Rows are dealt out in turn, which separates even exact copies. Dealing `by` the hash of some
-    columns is cheaper, and also works on a stream. Either way a retried task deals as it did
-    before; with a random salt, the loss of an executor would lose some rows and double others.
+    The rows of hot keys are sorted and dealt out in turn, which separates even exact copies.
+    Dealing `by` the hash of some columns is cheaper, and also works on a stream. Either way a
+    retried task deals as it did before; with a random salt, the loss of an executor would lose some
+    rows and double others.
     """
+
+    def dealt(rows: DataFrame, salt: Column) -> DataFrame:
+        chosen = F.pmod(salt + F.spark_partition_id(), lanes).cast("int")
+        return rows.withColumn(lane, F.when(lanes > 1, chosen).otherwise(0))
+
     if by:
-        salt = F.hash(*by).cast("bigint")
+        heavy = dealt(heavy, F.hash(*by).cast("bigint"))
     else:
-        heavy, salt = heavy.sortWithinPartitions(*heavy.columns), F.monotonically_increasing_id()
-    salt += F.spark_partition_id()
-    return (
-        heavy.withColumn(lane, F.when(lanes > 1, F.pmod(salt, lanes).cast("int")).otherwise(0)),
-        other.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
-    )
+        hot = heavy.where(lanes > 1).sortWithinPartitions(*heavy.columns)
+        others = heavy.where(lanes == 1).withColumn(lane, F.lit(0))
+        heavy = others.union(dealt(hot, F.monotonically_increasing_id()))
+    return heavy, other.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
 
 
 def spread_join(
@@ -124,11 +131,16 @@ def spread_join(
 ) -> DataFrame:
     """`left.join(right, key, how)`, with the rows of hot keys dealt over lanes.
 
-    `hot` are the hot keys of `right`. Pass them if they are known, or cheaper to find elsewhere;
-    for a left join, each of them must occur in `right`. Inner and left joins may also name the hot
-    keys of `left`, whose rows are then dealt out by the first of their other columns.
+    `hot` are the hot keys of `right`. Pass them if they are known, or cheaper to find elsewhere.
+    Inner and left joins may also name the hot keys of `left`, whose rows are then dealt out by the
+    first of their other columns.
     """
-    hot = hot_keys(right, key) if hot is None else hot
+    if hot is None:
+        hot = hot_keys(right, key)
+    elif hot and how == "left":
+        # Unmatched lanes are dropped below, so a key that `right` lacks must not get any.
+        present = right.select(key).where(is_member(key, hot)).dropna().distinct().collect()
+        hot = {value: hot[value] for (value,) in present}
     keys = [key]
     if hot_left:
         by = left.drop(key).columns[:1]
@@ -149,36 +161,52 @@ def look_up(
     key: str,
     origin: DataFrame | None = None,
     unique: bool = True,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join `rows` to `table`, keeping their column order. Any key may be hot, even null.
 
     Spark broadcasts a table that it has measured as small. For a larger one, hot keys are looked
     for in `rows`, or in the stored `origin` that they are computed from. If the key is not
-    `unique` in the table, they are looked for there as well.
+    `unique` in the table, they are looked for there as well, unless they are given as `hot`.
     """
     if is_small(table):
         joined = rows.join(table, key, "left")
     else:
         busy = hot_keys(rows if origin is None else origin, key, with_null=True)
-        joined = spread_join(rows, table, key, "left", hot={} if unique else None, hot_left=busy)
+        joined = spread_join(rows, table, key, "left", hot={} if unique else hot, hot_left=busy)
     return joined.select(*rows.columns, *(name for name in table.columns if name != key))
 
 
+def _measure_keys(rows: DataFrame, key: str) -> tuple[bool, int]:
+    """Whether the `key` column fits a broadcast, and about how many values it has.
+
+    Counting repeats into its size gives an upper bound without a shuffle.
+    """
+    size = F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)
+    total, values = rows.agg(size, F.approx_count_distinct(key)).first()
+    return (total or 0) <= KEYS_BROADCAST_BYTES, values
+
+
 def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
-    """Measure the `key` column. Counting repeats too gives an upper bound without a shuffle."""
-    size = rows.agg(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)).first()[0] or 0
-    return size <= KEYS_BROADCAST_BYTES
+    return _measure_keys(rows, key)[0]
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Shrink a large table ahead of its join with a micro-batch, so that it is not shuffled.
 
-    The batch's keys are measured and, if few enough, broadcast to filter the table's scan. If
-    not, the table comes back whole, so the caller must still join on `key`.
+    The batch's keys are measured. A few are pushed into the table's scan, and more are broadcast
+    to filter it. If they are too many for that, the table comes back whole, so the caller must
+    still join on `key`.
     """
-    if is_small(table, times=NARROW_FROM_THRESHOLDS) or not keys_fit_broadcast(batch, key):
+    if is_small(table, times=NARROW_FROM_THRESHOLDS):
+        return table
+    fits, values = _measure_keys(batch, key)
+    if not fits:
         return table
-    return table.join(F.broadcast(batch.select(key).dropna().distinct()), key, "left_semi")
+    keys = batch.select(key).dropna().distinct()
+    if values <= MAX_PUSHED_KEYS:
+        return table.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    return table.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
 
 
 def mark_unknown(

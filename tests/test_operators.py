@@ -34,7 +34,7 @@ def test_hot_keys_are_looked_for_in_large_tables_only(children, settings):
 def test_spread_join_equals_the_plain_join(spark, children, nothing_is_small, how):
     keys = ["1", "1", "2", "7", "childless", None]
     parents = spark.createDataFrame(list(zip(keys, range(6))), "key string, parent int")
-    spread = joins.spread_join(parents, children, "key", how, hot={"1": 64, "2": 2})
+    spread = joins.spread_join(parents, children, "key", how, hot={"1": 64, "2": 2, "childless": 4})
     assert_rows(spread, rows_of(parents.join(children, "key", how)))
 
 
