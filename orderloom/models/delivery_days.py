@@ -22,7 +22,6 @@ from orderloom.workspace import Workspace
 
 # A route's effect is shrunk as if it had this many more orders with an average delivery.
 ROUTE_PRIOR = 5.0
-LONGEST_PREDICTION_DAYS = 365.0
 
 
 def predict_delivery_days(
@@ -51,7 +50,7 @@ def predict_delivery_days(
         # With nothing to learn from, the promise is the best guess.
         later, path = later.withColumn("prediction", F.col("log_promised_days")), None
 
-    days = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(LONGEST_PREDICTION_DAYS))
+    days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     predicted = later.select("order_id", "actual_days", F.round(days, 3).alias("predicted_days"))
     predictions = workspace.tables("delivery_days").store("predictions", predicted)
     actual = F.col("actual_days")

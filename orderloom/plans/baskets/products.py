@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions import measures
 from orderloom.operators.graph import connected_components
-from orderloom.operators.joins import hot_keys, spread_join
+from orderloom.operators.joins import hot_keys, mark_unknown, spread_join
 from orderloom.operators.lineage import LoopState, materialize
 from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
@@ -73,7 +73,7 @@ def _two_steps(
     """Paths `start` - `via` - `end` that end at a less busy corner, given as (busyness, id)."""
     starts = contents.where(is_first_step).select(via, F.struct(*corner).alias("start"))
     ends = contents.select(via, F.struct(*corner).alias("end"))
-    paths = starts.join(ends, via).where(F.col("end") < F.col("start"))
+    paths = spread_join(starts, ends, via).where(F.col("end") < F.col("start"))
     return paths.withColumns({end: F.col(end)[corner[1]] for end in ("start", "end")})
 
 
@@ -170,29 +170,30 @@ def _neighbours_with_large(pairs: DataFrame, in_large: DataFrame) -> DataFrame:
     counted without being listed; only products outside it are looked for in its other orders.
     Products that are in the very same large orders form a `class`, and are looked for together.
     """
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1)))
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in (0, 1)]
     largest = F.max(F.struct("size", "order_id"))
     homes = materialize(
         in_large.groupBy("product_id").agg(
-            fingerprint.alias("class"),
+            F.concat_ws(" ", *halves).alias("class"),
             largest["order_id"].alias("home"),
             (largest["size"] - 1).alias("neighbours"),
         )
     )
-    held = in_large.join(homes, "product_id").groupBy("order_id", "class", "home").count()
+    held = spread_join(homes, in_large, "product_id").groupBy("order_id", "class", "home").count()
     met = materialize(_classes_met_away(materialize(held)))
     away = materialize(met.groupBy("class").agg(F.sum("count").alias("neighbours")))
 
     # A pair from a small order may also share a large one, and must not count twice.
     classes = homes.select("product_id", "class")
     at_home = in_large.select("order_id", "product_id").toDF("home", "neighbour")
-    suspects = pairs.join(homes, "product_id").join(classes.toDF("neighbour", "other"), "neighbour")
-    twice = suspects.join(at_home, ["home", "neighbour"], "left_semi").unionByName(
-        suspects.where(F.col("class") != F.col("other")).join(met, ["class", "other"], "left_semi")
+    suspects = materialize(spread_join(homes, pairs, "product_id"))
+    suspects = materialize(spread_join(classes.toDF("neighbour", "other"), suspects, "neighbour"))
+    twice = _matching(suspects, at_home).unionByName(
+        _matching(suspects.where(F.col("class") != F.col("other")), met.select("class", "other"))
     )
     counts = (
         homes.select("product_id", "neighbours")
-        .unionByName(classes.join(away, "class").drop("class"))
+        .unionByName(spread_join(away, classes, "class").drop("class"))
         .unionByName(_count_neighbours(pairs))
         .unionByName(twice.select("product_id", F.lit(-1).alias("neighbours")))
     )
@@ -203,8 +204,15 @@ def _classes_met_away(held: DataFrame) -> DataFrame:
     """For each class, the `other` classes that share a large order with it but not its home."""
     others = held.select("order_id", F.col("class").alias("other"), "count")
     visits = held.where(F.col("order_id") != F.col("home")).drop("count")
-    met = visits.join(others, "order_id").drop("order_id").distinct()
-    return met.join(others.withColumnRenamed("order_id", "home"), ["home", "other"], "left_anti")
+    met = materialize(spread_join(visits, others, "order_id").drop("order_id").distinct())
+    return _matching(met, others.select(F.col("order_id").alias("home"), "other"), invert=True)
+
+
+def _matching(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
+    """A semi join, or an anti join, with distinct `keys` of several columns, which may be hot."""
+    key = F.concat_ws(" ", *keys.columns).alias("key")
+    marked = mark_unknown(rows.select("*", key), keys.select(key), "key")
+    return marked.where(F.col("unknown_key") == invert).select(*rows.columns)
 
 
 def _order_contents(shop: Shop) -> DataFrame:
