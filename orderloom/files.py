@@ -51,6 +51,13 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return sum(system.getContentSummary(status.getPath()).getLength() for status in matches)
 
 
+def listing(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """The size and the time of the last change of everything at or directly under the path."""
+    system, location = _resolve(spark, path)
+    matches = (system.globStatus(pattern) or [] for pattern in (location, location.suffix("/*")))
+    return [(found.getLen(), found.getModificationTime()) for some in matches for found in some]
+
+
 class NewFolder:
     """A folder under `parent` with a name that nothing else has.
 

@@ -1,6 +1,6 @@
 """Enrichment of order lines with customer, product, seller and review data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import purchase_date, total_price
-from orderloom.operators.joins import is_small, look_up, narrow_to, spread_join
-from orderloom.schemas import CATEGORY, PURCHASED, SERVING
+from orderloom.operators.joins import HotKeys, is_small, look_up, narrow_to, spread_join
+from orderloom.schemas import CATEGORY, PURCHASED, STORED_SERVING
 
 if TYPE_CHECKING:
     from orderloom.sources.shop import Shop
@@ -39,30 +39,32 @@ class Lookups:
 
     All but the dictionary grow with the shop, so none carries a broadcast hint. The lines come
     from the shop's exports, or else from the cached micro-batch that `batch` returns. That is only
-    asked for when a table is large, and the table is then cut down to the batch's ids.
+    asked for when a table is large, and the table is then cut down to the batch's ids. A stream
+    may `hold` the tables that it uses from one batch to the next.
     """
 
     shop: "Shop"
     batch: Callable[[], DataFrame] | None = None
+    hold: Callable[[DataFrame], DataFrame] = lambda table: table
 
     def with_customer(self, rows: DataFrame) -> DataFrame:
-        return self._joined(rows, self._needed(self.shop.customers, "customer_id"), "customer_id")
+        return self._joined(rows, self.needed(self.shop.customers, "customer_id"), "customer_id")
 
     def with_seller(self, rows: DataFrame) -> DataFrame:
-        return self._joined(rows, self._needed(self.shop.sellers, "seller_id"), "seller_id")
+        return self._joined(rows, self.needed(self.shop.sellers, "seller_id"), "seller_id")
 
     def with_category(self, rows: DataFrame) -> DataFrame:
-        rows = self._joined(rows, self._needed(self.shop.products, "product_id"), "product_id")
-        return translate_categories(rows, self.shop.translation)
+        rows = self._joined(rows, self.needed(self.shop.products, "product_id"), "product_id")
+        return translate_categories(rows, self.hold(self.shop.translation))
 
     def with_reviews(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per review of its order, or keep it once if there is none."""
-        scores = self._needed(self.shop.scores, "order_id")
-        return self._joined(rows, scores, "order_id", unique=False)
+        scores = self.needed(self.shop.scores, "order_id")
+        return self._joined(rows, scores, "order_id", hot=self.shop.much_reviewed_orders)
 
     def review_totals(self, *per: str) -> DataFrame:
         """Each order's number of reviews, as `copies`, and the number and sum of their scores."""
-        reviews = self._needed(self.shop.scores, "order_id").groupBy("order_id", *per)
+        reviews = self.needed(self.shop.scores, "order_id").groupBy("order_id", *per)
         return reviews.agg(
             F.count("*").alias("copies"),
             F.count("review_score").alias("scored_rows"),
@@ -74,16 +76,18 @@ class Lookups:
         joined = self._joined(rows, self.review_totals(*per), "order_id")
         return joined.fillna({"copies": 1, "scored_rows": 0})
 
-    def _needed(self, table: DataFrame, key: str) -> DataFrame:
+    def needed(self, table: DataFrame, key: str) -> DataFrame:
+        """One of the shop's tables, or as much of it as the batch can match."""
+        table = self.hold(table)
         return narrow_to(table, self.batch(), key) if self.batch and not is_small(table) else table
 
     def _joined(
-        self, rows: DataFrame, table: DataFrame, key: str, unique: bool = True
+        self, rows: DataFrame, table: DataFrame, key: str, hot: HotKeys | None = None
     ) -> DataFrame:
         origin = None if is_small(table) else self._origin(key)
         if origin is None:
-            return spread_join(rows, table, key, "left", hot={} if unique else None)
-        return look_up(rows, table, key, origin, unique)
+            return spread_join(rows, table, key, "left", hot or {})
+        return look_up(rows, table, key, origin, unique=hot is None, hot=hot)
 
     def _origin(self, key: str) -> DataFrame | None:
         """Where the hot values of an id are cheap to find. Exported orders have none."""
@@ -94,7 +98,7 @@ class Lookups:
         return self.shop.orders if key == "customer_id" else self.shop.items
 
 
-def serving_columns(enriched: DataFrame, *extra: str) -> DataFrame:
+def serving_columns(enriched: DataFrame) -> DataFrame:
     """Derive the hour, date and total price, and lay the row out as the serving table does."""
     derived = {
         "order_item_id": F.col("order_item_id").cast("string"),
@@ -102,10 +106,10 @@ def serving_columns(enriched: DataFrame, *extra: str) -> DataFrame:
         "order_date": purchase_date(),
         "total_price": total_price(),
     }
-    return enriched.withColumns(derived).select(*SERVING.names, *extra)
+    return enriched.withColumns(derived).select(*STORED_SERVING.names)
 
 
-def enrich_events(events: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
-    """Serving rows for a batch of decoded messages, with the `keep` columns carried along."""
+def enrich_events(events: DataFrame, lookups: Lookups) -> DataFrame:
+    """Serving rows for a batch of decoded messages."""
     lines = lookups.with_seller(lookups.with_category(lookups.with_customer(events)))
-    return serving_columns(lookups.with_reviews(lines), *keep)
+    return serving_columns(lookups.with_reviews(lines))

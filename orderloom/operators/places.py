@@ -1,9 +1,12 @@
 """The dashboard's place filters. They apply to rows, ahead of any aggregate or top ten."""
 
-from collections.abc import Collection
-from dataclasses import dataclass
+import json
+import operator
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import is_member
@@ -28,14 +31,60 @@ class Places:
     def is_set(self) -> bool:
         return self != EVERYWHERE
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        for column, members in zip(PLACE, (self.cities, self.states)):
-            if members is not None:
-                rows = rows.where(is_member(column, members))
+    def holds_row(self) -> Column:
+        lists = zip(PLACE, (self.cities, self.states))
+        tests = [is_member(column, members) for column, members in lists if members is not None]
         if self.points is not None:
             points = [F.lit(list(point)).cast("array<string>") for point in self.points]
-            rows = rows.where(F.array(*PLACE).isin(*points))
-        return rows
+            tests.append(F.array(*PLACE).isin(*points))
+        return reduce(operator.and_, tests, F.lit(True))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.holds_row()) if self.is_set else rows
+
+
+@dataclass(frozen=True)
+class Views:
+    """Several choices of places that are served side by side.
+
+    The key of each choice holds its values for the `labels`, which are column names with types.
+    """
+
+    choices: Mapping[tuple, Places]
+    labels: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def only(cls, places: Places) -> "Views":
+        return cls({(): places})
+
+    def describe(self) -> str:
+        """A text that is the same whenever the choices are."""
+        lists = {repr(key): vars(places) for key, places in self.choices.items()}
+        return json.dumps(lists, sort_keys=True, default=lambda members: sorted(members, key=repr))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every view that holds it, with that view's labels."""
+        if not self.labels:
+            return self.choices[()].keep(rows)
+        holding = [F.when(p.holds_row(), number) for number, p in enumerate(self.choices.values())]
+        numbers = F.array_compact(F.array(*holding).cast("array<int>"))
+        return self._labelled(rows.withColumn("_view", F.explode(numbers)))
+
+    def listed(self, spark: SparkSession) -> DataFrame:
+        """The labels of each view."""
+        return self._labelled(spark.range(len(self.choices), numPartitions=1).toDF("_view"))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        for at, (name, kind) in enumerate(self.labels.items()):
+            values = F.lit([key[at] for key in self.choices]).cast(f"array<{kind}>")
+            rows = rows.withColumn(name, F.get(values, F.col("_view").cast("int")))
+        return rows.drop("_view")
 
 
 EVERYWHERE = Places()
+
+# The filter settings that the dashboard offers ready-made.
+PRESETS = {
+    "states": Places(states=("XA", None)),
+    "cities": Places(states=("XB", "XC"), cities=("ombrelis", "quelvaça", "sevrumbe", None)),
+}

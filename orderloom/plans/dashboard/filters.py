@@ -1,13 +1,15 @@
 """What the dashboard's filters offer, and answers precomputed for each of their settings."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.functions import measures
-from orderloom.operators.joins import join_null_safe
+from orderloom.operators.joins import join_null_safe, look_up
 from orderloom.operators.ranking import top_n
-from orderloom.operators.sales import SCORES, sales_from_exports
+from orderloom.operators.sales import SCORES, sales_from_exports, sales_from_serving
 from orderloom.plans.dashboard.sheets import (
     TOP,
     best_rated_first,
@@ -15,23 +17,34 @@ from orderloom.plans.dashboard.sheets import (
     worst_rated_first,
 )
 from orderloom.schemas import CATEGORY, PLACE
+from orderloom.sinks.tables import Writes
 from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
 
 FILTER_FIELDS = (*PLACE, "review_score")
 
+_CONTROL_KEYS = ("control", "field", "member", "customer_state", "side", CATEGORY, "selection_id")
+_CONTROL_FIGURES = ("rank", "avg_review_score", "state_avg_score", "orders", "customers", "revenue")
+
 
 def filter_members(spark: SparkSession, source: Source) -> DataFrame:
     """The values that the city, state and score filters list: all that occur, null included."""
-    sales = sales_from_exports(Workspace(spark, source).shop, FILTER_FIELDS)
+    return _members(sales_from_exports(Workspace(spark, source).shop, FILTER_FIELDS))
+
+
+def _members(sales: DataFrame) -> DataFrame:
     as_text = sales.select([F.col(field).cast("string") for field in FILTER_FIELDS])
     return as_text.unpivot([], list(FILTER_FIELDS), "field", "member").distinct()
 
 
 def relevant_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The categories that can still be picked once a state is chosen: those with a sale there."""
-    sales = sales_from_exports(Workspace(spark, source).shop, ["customer_state", CATEGORY])
-    return sales.dropna(subset=CATEGORY).distinct()
+    columns = ["customer_state", CATEGORY]
+    return _categories_per_state(sales_from_exports(Workspace(spark, source).shop, columns))
+
+
+def _categories_per_state(sales: DataFrame) -> DataFrame:
+    return sales.select("customer_state", CATEGORY).dropna(subset=CATEGORY).distinct()
 
 
 def best_sellers_per_city(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,7 +58,10 @@ def best_sellers_per_city(spark: SparkSession, source: Source) -> DataFrame:
 def rating_tooltips_per_state(spark: SparkSession, source: Source) -> DataFrame:
     """Each state's mean score, with the ten best and ten worst rated categories of its tooltip."""
     columns = ["customer_state", CATEGORY, *SCORES]
-    sales = sales_from_exports(Workspace(spark, source).shop, columns).dropna(subset="score_sum")
+    return _tooltips(sales_from_exports(Workspace(spark, source).shop, columns))
+
+
+def _tooltips(sales: DataFrame) -> DataFrame:
     state = Window.partitionBy("customer_state")
     means = {
         "avg_review_score": F.col("score_sum") / F.col("scored_rows"),
@@ -56,7 +72,8 @@ def rating_tooltips_per_state(spark: SparkSession, source: Source) -> DataFrame:
         "bottom": F.row_number().over(state.orderBy(*worst_rated_first())),
     }
     return (
-        sales.groupBy("customer_state", CATEGORY)
+        sales.dropna(subset="score_sum")
+        .groupBy("customer_state", CATEGORY)
         .agg(*measures.score_parts())
         .withColumns(means)
         .dropna(subset=CATEGORY)
@@ -116,6 +133,39 @@ def dashboard_filter_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return workspace.tables("filter_rollup").store("figures", ordered)
 
 
+def publish_controls(workspace: Workspace, serving: DataFrame) -> DataFrame:
+    """Store what the controls show for one state of the serving table, and return it as one."""
+    sales = sales_from_serving(serving)
+    controls = {
+        "filter_members": _members(sales),
+        "relevant_categories": _categories_per_state(sales),
+        "rating_tooltips_per_state": _tooltips(sales),
+        "map_selection_summary": _selection_figures(sales, workspace.shop.map_selections),
+    }
+    stored = workspace.tables("controls").commit(Writes(replace=controls))
+    named = [stored.read(name).withColumn("control", F.lit(name)) for name in controls]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    return together.select(*_CONTROL_KEYS, *_CONTROL_FIGURES)
+
+
+def _selection_figures(sales: DataFrame, selections: DataFrame) -> DataFrame:
+    """In the serving table an order or customer can be in several places, so each is counted
+    within the selection.
+    """
+    place = F.to_json(F.array(*PLACE)).alias("place")
+    picks = selections.groupBy(place).agg(F.collect_set("selection_id").alias("selections"))
+    picked = look_up(sales.select("*", place), picks, "place")
+    figures = (
+        picked.withColumn("selection_id", F.explode("selections"))
+        .groupBy("selection_id")
+        .agg(
+            measures.orders(), measures.customers(), measures.revenue(), measures.avg_review_score()
+        )
+    )
+    listed = selections.select("selection_id").distinct()
+    return listed.join(figures, "selection_id", "left").fillna(0, ["orders", "customers"])
+
+
 def _buyers_per_place(shop: Shop) -> DataFrame:
     """An exported order has one customer, who has one place, so these add up across places."""
     orders = sales_from_exports(shop, [*PLACE, "customer_id"])

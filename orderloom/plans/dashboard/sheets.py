@@ -2,9 +2,10 @@
 
 The same function serves the exports, the stored serving table and its relational copy. The steps
 that turn totals into a ranking are separate, because streams keep those totals incrementally.
+Where rows belong to several views, `per` names the columns that tell the views apart.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,9 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions import measures
+from orderloom.operators.places import Views
 from orderloom.operators.ranking import Ordering, top_n
 from orderloom.operators.sales import SCORES
 from orderloom.schemas import CATEGORY, PLACE
+from orderloom.sinks.tables import Snapshot
 
 TOP = 10
 
@@ -31,37 +34,38 @@ def worst_rated_first() -> Ordering:
     return [F.asc_nulls_last("avg_review_score"), CATEGORY]
 
 
-def rank_best_selling(totals: DataFrame) -> DataFrame:
-    named = totals.dropna(subset=CATEGORY).select(CATEGORY, "order_rows", "revenue")
-    return top_n(named, TOP, most_sold_first())
+def rank_best_selling(totals: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    named = totals.dropna(subset=CATEGORY).select(*per, CATEGORY, "order_rows", "revenue")
+    return top_n(named, TOP, most_sold_first(), per)
 
 
-def rank_top_rated(ratings: DataFrame) -> DataFrame:
-    named = ratings.dropna(subset=CATEGORY).select(CATEGORY, "avg_review_score")
-    return top_n(named, TOP, best_rated_first())
+def rank_top_rated(ratings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    named = ratings.dropna(subset=CATEGORY).select(*per, CATEGORY, "avg_review_score")
+    return top_n(named, TOP, best_rated_first(), per)
 
 
-def rank_bottom_rated(ratings: DataFrame) -> DataFrame:
+def rank_bottom_rated(ratings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """A category that nobody has rated is not a badly rated one, so it is left out."""
-    return top_n(ratings.select(CATEGORY, "avg_review_score").dropna(), TOP, worst_rated_first())
+    rated = ratings.dropna(subset=[CATEGORY, "avg_review_score"])
+    return top_n(rated.select(*per, CATEGORY, "avg_review_score"), TOP, worst_rated_first(), per)
 
 
-def score_shares(per_score: DataFrame) -> DataFrame:
+def score_shares(per_score: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add each score's `share` of the orders in the total row, which is the one without a score.
 
     An order with two scores counts under both but once in the total, so shares may exceed 1 in sum.
     """
-    return per_score.withColumn("share", F.col("orders") / _of_total_row("orders"))
+    return per_score.withColumn("share", F.col("orders") / _of_total_row("orders", per))
 
 
-def score_sheet(per_score: DataFrame) -> DataFrame:
-    overall = _of_total_row("avg_review_score").alias("avg_review_score")
-    shares = score_shares(per_score).select("review_score", "orders", "share", overall)
+def score_sheet(per_score: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    overall = _of_total_row("avg_review_score", per).alias("avg_review_score")
+    shares = score_shares(per_score, per).select(*per, "review_score", "orders", "share", overall)
     return shares.dropna(subset="review_score")
 
 
-def _of_total_row(column: str) -> Column:
-    return F.max(F.when(F.col("review_score").isNull(), F.col(column))).over(Window.partitionBy())
+def _of_total_row(column: str, per: Sequence[str]) -> Column:
+    return F.max(F.when(F.isnull("review_score"), F.col(column))).over(Window.partitionBy(*per))
 
 
 def average_delivery_time(sales: DataFrame) -> DataFrame:
@@ -76,12 +80,12 @@ def bottom_rated_categories(sales: DataFrame) -> DataFrame:
     return rank_bottom_rated(sales.groupBy(CATEGORY).agg(measures.avg_review_score()))
 
 
-def orders_per_day(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("order_date").agg(measures.orders())
+def orders_per_day(sales: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return sales.groupBy(*per, "order_date").agg(measures.orders())
 
 
-def city_distribution(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(*PLACE).agg(measures.customers(), measures.sellers())
+def city_distribution(sales: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    return sales.groupBy(*per, *PLACE).agg(measures.customers(), measures.sellers())
 
 
 def category_orders_revenue(sales: DataFrame) -> DataFrame:
@@ -96,26 +100,47 @@ def review_score_distribution(sales: DataFrame) -> DataFrame:
     return score_sheet(totals_per_score(sales))
 
 
-def totals_per_score(sales: DataFrame) -> DataFrame:
-    scored = sales.dropna(subset="review_score")
-    return scored.rollup("review_score").agg(measures.orders(), measures.avg_review_score())
+def totals_per_score(sales: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    keys = [*per, "review_score"]
+    groups = sales.dropna(subset="review_score").groupingSets([keys, list(per)], *keys)
+    return groups.agg(measures.orders(), measures.avg_review_score())
+
+
+def table_name(name: str, views: Views) -> str:
+    return f"view_{name}" if views.labels else name
+
+
+def table_names(views: Views) -> list[str]:
+    return [table_name(sheet, views) for sheet in SHEETS]
 
 
 def from_totals(
-    per_day: DataFrame, per_place: DataFrame, per_category: DataFrame, per_score: DataFrame
+    views: Views,
+    per_day: DataFrame,
+    per_place: DataFrame,
+    per_category: DataFrame,
+    per_score: DataFrame,
 ) -> dict[str, DataFrame]:
-    """All eight sheets from the four aggregates behind them. Five share the one per category."""
+    """The tables of all eight sheets, from the four aggregates behind them.
+
+    A view without rows still has its row for the delivery time, with a null.
+    """
+    per = list(views.labels)
+    days = per_category
+    if per:
+        days = days.unionByName(views.listed(days.sparkSession), allowMissingColumns=True)
     mean_days = measures.ratio_of_sums("days_sum", "delivered_rows").alias("avg_delivery_days")
-    return {
-        "average_delivery_time": per_category.agg(mean_days),
-        "top_rated_categories": rank_top_rated(per_category),
-        "bottom_rated_categories": rank_bottom_rated(per_category),
-        "orders_per_day": per_day.select("order_date", "orders"),
-        "city_distribution": per_place.select(*PLACE, "customers", "sellers"),
-        "category_orders_revenue": per_category.select(CATEGORY, "orders", "revenue"),
-        "best_selling_categories": rank_best_selling(per_category),
-        "review_score_distribution": score_sheet(per_score),
+    results = {
+        "average_delivery_time": days.groupBy(*per).agg(mean_days),
+        "top_rated_categories": rank_top_rated(per_category, per),
+        "bottom_rated_categories": rank_bottom_rated(per_category, per),
+        "orders_per_day": per_day.select(*per, "order_date", "orders"),
+        "city_distribution": per_place.select(*per, *PLACE, "customers", "sellers"),
+        "category_orders_revenue": per_category.select(*per, CATEGORY, "orders", "revenue"),
+        "best_selling_categories": rank_best_selling(per_category, per),
+        "review_score_distribution": score_sheet(per_score, per),
     }
+    return {table_name(sheet, views): rows for sheet, rows in results.items()}
 
 
 class Sheet(NamedTuple):
@@ -147,19 +172,21 @@ SHEETS = {
 }
 
 
-def as_figures(results: Mapping[str, DataFrame]) -> DataFrame:
-    """Sheets as one long table with a row per figure, the shape that BI tools bind to."""
-    return reduce(DataFrame.union, [_figures(name, rows) for name, rows in results.items()])
+def stored_figures(stored: Snapshot, views: Views) -> DataFrame:
+    """The stored sheets as one long table with a row per figure, which BI tools bind to."""
+    results = zip(SHEETS, map(stored.read, table_names(views)))
+    return reduce(DataFrame.union, [_figures(*result, list(views.labels)) for result in results])
 
 
-def _figures(name: str, result: DataFrame) -> DataFrame:
+def _figures(name: str, result: DataFrame, per: Sequence[str]) -> DataFrame:
     keys = SHEETS[name].keys
     member, member_state, *_ = [*map(F.col, keys), F.lit(None), F.lit(None)]
-    figures = [column for column in result.columns if column not in keys]
+    figures = [column for column in result.columns if column not in (*per, *keys)]
     labelled = result.select(
+        *per,
         F.lit(name).alias("sheet"),
         member.cast("string").alias("member"),
         member_state.cast("string").alias("member_state"),
         *(F.col(figure).cast("double") for figure in figures),
     )
-    return labelled.unpivot(["sheet", "member", "member_state"], figures, "measure", "value")
+    return labelled.unpivot([*per, "sheet", "member", "member_state"], figures, "measure", "value")

@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.config import Source
 from orderloom.functions import measures
 from orderloom.functions.scalars import daypart
-from orderloom.operators.places import EVERYWHERE, Places
+from orderloom.operators.places import EVERYWHERE, PRESETS, Places
 from orderloom.operators.sales import sales_from_exports
 from orderloom.plans.dashboard.sheets import SHEETS
 from orderloom.workspace import Workspace
 
-# The choice that the filtered best-seller view opens with.
-OPENING_CHOICE = Places(states=("XB", "XC"), cities=("ombrelis", "quelvaça", "sevrumbe", None))
-
 
 def _sheet(name: str, spark: SparkSession, source: Source, places: Places) -> DataFrame:
     sheet = SHEETS[name]
@@ -69,7 +66,7 @@ def best_selling_categories(
 
 
 def filtered_best_sellers(
-    spark: SparkSession, source: Source, places: Places = OPENING_CHOICE
+    spark: SparkSession, source: Source, places: Places = PRESETS["cities"]
 ) -> DataFrame:
     """The best sellers of several states and cities: the ten are picked within the choice."""
     return best_selling_categories(spark, source, places)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.functions.messages import decode_messages
-from orderloom.functions.scalars import amount
+from orderloom.functions.scalars import total_price
 from orderloom.operators.enrich import Lookups
 from orderloom.operators.lineage import materialize
 from orderloom.operators.ranking import running_maximum
@@ -35,25 +35,23 @@ def feed_lateness_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def resend_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """Per category, by how much resent messages inflate the revenue that the ingest stores.
+    """Per category, by how much resends inflate the rows and revenue that the ingest stores.
 
-    Messages are copies of one event if they agree in all eleven fields. The figures say whether
-    the state of a deduplicating stream would be worth its cost.
+    Messages are copies of one event if they name an order and agree in all eleven fields. As in
+    the serving table, each counts once per review of its order. The `event_` figures are what
+    would be left without copies, and so say whether deduplication would be worth its state.
     """
     workspace = Workspace(spark, source)
-    messages = decode_messages(workspace.topic.read()).dropna(subset="order_id")
-    figures = {
-        "events": F.count("*"),
-        "messages": F.sum("count"),
-        "event_revenue": F.sum(amount()),
-        "message_revenue": F.sum(amount() * F.col("count")),
-    }
-    products = materialize(
-        messages.groupBy(*EVENT.names)
-        .count()
-        .groupBy("product_id")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    events = materialize(decode_messages(workspace.topic.read()).groupBy(*EVENT.names).count())
+    lookups = Lookups(workspace.current_shop(), batch=lambda: events)
+    sales = lookups.with_review_totals(lookups.with_category(events))
+    stored = F.col("count") * F.col("copies")
+    needed = F.when(F.isnull("order_id"), stored).otherwise(F.col("copies"))
+    paid = total_price().cast("double")
+    totals = sales.groupBy(CATEGORY).agg(
+        F.sum(needed).alias("event_rows"),
+        F.sum(stored).alias("stored_rows"),
+        F.sum(needed * paid).alias("event_revenue"),
+        F.sum(stored * paid).alias("stored_revenue"),
     )
-    categorised = Lookups(workspace.current_shop(), batch=lambda: products).with_category(products)
-    totals = categorised.groupBy(CATEGORY).agg(*(F.sum(name).alias(name) for name in figures))
-    return totals.withColumn("inflation", F.try_divide("message_revenue", "event_revenue"))
+    return totals.withColumn("inflation", F.try_divide("stored_revenue", "event_revenue"))

@@ -1,21 +1,18 @@
-SELECT
-    product_category_name,
-    count(*) FILTER (is_first) AS events,
-    count(*) AS messages,
-    sum(amount) FILTER (is_first) AS event_revenue,
-    sum(amount) AS message_revenue,
-    message_revenue / nullif(event_revenue, 0) AS inflation
-FROM (
-    SELECT
-        product_id,
-        price::DOUBLE + freight_value::DOUBLE AS amount,
-        1 = row_number() OVER (
-            PARTITION BY order_id, customer_id, order_status, order_item_id, product_id, seller_id,
-                price, freight_value, order_purchase_timestamp, order_delivered_customer_date,
-                order_estimated_delivery_date
-        ) AS is_first
+WITH needed AS (
+    SELECT event_offset
     FROM decoded_events
-    WHERE order_id IS NOT NULL
+    QUALIFY order_id IS NULL OR 1 = row_number() OVER (
+        PARTITION BY order_id, customer_id, order_status, order_item_id, product_id, seller_id,
+            price, freight_value, order_purchase_timestamp, order_delivered_customer_date,
+            order_estimated_delivery_date
+    )
 )
-LEFT JOIN english_products USING (product_id)
+SELECT
+    product_category_name,
+    count(needed.event_offset) AS event_rows,
+    count(*) AS stored_rows,
+    sum(amount) FILTER (needed.event_offset IS NOT NULL) AS event_revenue,
+    sum(amount) AS stored_revenue,
+    stored_revenue / nullif(event_revenue, 0) AS inflation
+FROM streamed_rows LEFT JOIN needed USING (event_offset)
 GROUP BY product_category_name

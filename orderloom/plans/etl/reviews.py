@@ -7,9 +7,16 @@ from orderloom.config import Source
 from orderloom.operators.joins import keys_fit_broadcast, mark_unknown, spread_join
 from orderloom.operators.lineage import cached, materialize
 from orderloom.operators.ranking import count_off
-from orderloom.plans.etl.serving import SERVING_SET, by_month, gathered_by_month, stored_serving
+from orderloom.plans.etl.serving import (
+    REPEATED_LINES,
+    SERVING_SET,
+    by_month,
+    gathered_by_month,
+    serving_table,
+    stored_serving,
+)
 from orderloom.schemas import LINE, REVIEWS, SERVING_TABLE
-from orderloom.sinks.tables import Writes
+from orderloom.sinks.tables import Snapshot, Writes
 from orderloom.sinks.upsert import KeyedTable
 from orderloom.sources.review_files import accepted_records, parse_review_files, rejected_records
 from orderloom.workspace import Workspace
@@ -48,7 +55,8 @@ def merge_review_files(spark: SparkSession, source: Source) -> DataFrame:
         exported = _versions(workspace.shop.reviews)
         stored = tables.commit(CURRENT_REVIEWS.upsert(stored, exported), on=stored)
     landed = _versions(accepted_records(parse_review_files(workspace.shop.review_files)))
-    return CURRENT_REVIEWS.read(tables.commit(CURRENT_REVIEWS.upsert(stored, landed), on=stored))
+    stored = tables.commit(CURRENT_REVIEWS.upsert(stored, materialize(landed)), on=stored)
+    return stored.read(CURRENT_REVIEWS.name)
 
 
 def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,7 +64,10 @@ def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
 
     Only the folders that hold such an order are rewritten, and running it again changes nothing.
     """
-    workspace = Workspace(spark, source)
+    return serving_table(restate(Workspace(spark, source)))
+
+
+def restate(workspace: Workspace) -> Snapshot:
     shop = workspace.shop
     stored = stored_serving(workspace)
     landed = accepted_records(parse_review_files(shop.review_files))
@@ -73,27 +84,29 @@ def restate_reviewed_orders(spark: SparkSession, source: Source) -> DataFrame:
     holding = of_affected(stored.read_with_folder(SERVING_TABLE)).select("folder").distinct()
     folders = {row.folder for row in holding.collect()}
     if not folders:
-        return stored.read(SERVING_TABLE)
+        return stored
 
     rows = stored.read(SERVING_TABLE, folders)
-    lines = _item_rows(of_affected(rows), of_affected(shop.items))
+    lines = _item_rows(of_affected(rows), stored)
     reviews = CURRENT_REVIEWS.newest(_versions(of_affected(shop.reviews).unionByName(landed)))
     scores = materialize(reviews.select("order_id", "review_score"))
     restated = gathered_by_month(spread_join(lines, scores, "order_id", "left"))
     repaired = of_affected(rows, invert=True).unionByName(restated)
     writes = Writes(append={SERVING_TABLE: repaired}, retire=folders, split_by=by_month())
-    return workspace.tables(SERVING_SET).commit(writes, on=stored).read(SERVING_TABLE)
+    return workspace.tables(SERVING_SET).commit(writes, on=stored)
 
 
-def _item_rows(serving: DataFrame, items: DataFrame) -> DataFrame:
-    """Undo the review fan-out: each stored line without its score, once per exported copy.
+def _item_rows(serving: DataFrame, stored: Snapshot) -> DataFrame:
+    """Undo the review fan-out: each message, and each copy of a backfilled line, without a score.
 
-    Stored rows cannot tell a repeated item from a second review, so the export has to say.
+    Offsets tell a resent message from a second review. For copies, the backfill has left a count.
     """
-    exported = items.withColumn("order_item_id", F.col("order_item_id").cast("string"))
-    repeated = exported.groupBy(*LINE).count().where(F.col("count") > 1)
-    lines = serving.drop("review_score").distinct().join(repeated, list(LINE), "left")
-    return count_off(lines, F.coalesce("count", F.lit(1)), "copy").drop("count", "copy")
+    lines = serving.drop("review_score").distinct()
+    if REPEATED_LINES not in stored:
+        return lines
+    counted = lines.join(stored.read(REPEATED_LINES), list(LINE), "left")
+    copies = F.coalesce(F.when(F.isnull("event_offset"), F.col("count")), F.lit(1))
+    return count_off(counted, copies, "copy").drop("count", "copy")
 
 
 def _versions(reviews: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Building the wide serving table from the exports, and copying it to a relational database."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.operators.enrich import serving_columns
-from orderloom.schemas import SERVING, SERVING_TABLE
+from orderloom.operators.joins import join_null_safe, narrow_to
+from orderloom.schemas import LINE, SERVING, SERVING_TABLE
 from orderloom.sinks.jdbc import JdbcTable, embedded_database, split_by_fit
 from orderloom.sinks.tables import Snapshot, Writes
 from orderloom.sources.shop import Shop
@@ -14,16 +17,23 @@ from orderloom.workspace import Workspace
 # The set of tables that backfill, ingest and repairs share.
 SERVING_SET = "serving"
 
+# The order lines that a backfill stored more than once, with their `count`.
+REPEATED_LINES = "repeated_lines"
+
 
 def backfill_order_data(spark: SparkSession, source: Source) -> DataFrame:
-    """Build the serving table for the whole order history, replacing whatever it held."""
-    return _backfill(Workspace(spark, source)).read(SERVING_TABLE)
+    """Build the serving table for the whole order history, replacing any earlier backfill.
+
+    Streamed rows and the stream's position stay. A message is newer than the export, so an
+    exported line that has also been streamed is left out.
+    """
+    return serving_table(backfill(Workspace(spark, source)))
 
 
 def export_serving_table(spark: SparkSession, source: Source) -> DataFrame:
     """Copy the serving table to a freshly created relational table, and return that table.
 
-    Rows with a text too long for their column go to the warehouse table `export/rejected`.
+    Rows with too long a text or an infinite price go to the warehouse table `export/rejected`.
     Without a configured database, a local session uses an embedded one.
     """
     return read_database_table(_export(Workspace(spark, source)))
@@ -37,7 +47,33 @@ def serving_rows(shop: Shop) -> DataFrame:
     lookups = shop.lookups
     orders = lookups.with_reviews(lookups.with_customer(shop.orders))
     items = lookups.with_seller(lookups.with_category(shop.items)).drop("source_category")
-    return serving_columns(shop.join_items(orders, items, "left"))
+    lines = shop.join_items(orders, items, "left")
+    return serving_columns(lines.withColumn("event_offset", F.lit(None).cast("bigint")))
+
+
+def serving_table(stored: Snapshot) -> DataFrame:
+    """The stored rows without the offsets of their messages."""
+    return stored.read(SERVING_TABLE).select(*SERVING.names)
+
+
+def append_streamed(stored: Snapshot, rows: DataFrame) -> Writes:
+    """What to commit so that streamed rows are added, in place of any backfilled for their lines.
+
+    Only the folders that hold such a line are rewritten.
+    """
+    folders = set()
+    if REPEATED_LINES in stored:
+        backfilled = stored.read_with_folder(SERVING_TABLE).where(F.isnull("event_offset"))
+        suspects = narrow_to(backfilled, rows, "order_id")
+        outdated = join_null_safe(suspects, rows.select(*LINE).distinct(), LINE, "left_semi")
+        # No more names than the commit note lists.
+        folders = {row.folder for row in outdated.select("folder").distinct().collect()}
+    if not folders:
+        return Writes(append={SERVING_TABLE: rows})
+    earlier = stored.read(SERVING_TABLE, folders)
+    remaining = _superseding(rows, earlier.where(F.isnull("event_offset")))
+    merged = gathered_by_month(remaining.union(earlier.dropna(subset="event_offset")))
+    return Writes(append={SERVING_TABLE: merged}, retire=folders, split_by=by_month())
 
 
 def by_month() -> dict[str, Column]:
@@ -53,13 +89,20 @@ def gathered_by_month(rows: DataFrame) -> DataFrame:
 def stored_serving(workspace: Workspace) -> Snapshot:
     """The present state of the serving table, which is backfilled first if there is none yet."""
     stored = workspace.tables(SERVING_SET).snapshot()
-    return stored if SERVING_TABLE in stored else _backfill(workspace)
+    return stored if SERVING_TABLE in stored else backfill(workspace)
+
+
+def with_database(workspace: Workspace) -> Workspace:
+    """The workspace with a database; by default, one embedded in its warehouse."""
+    if workspace.config.database:
+        return workspace
+    database = embedded_database(workspace.spark, f"{workspace.warehouse}/export")
+    config = replace(workspace.config, warehouse=workspace.warehouse, database=database)
+    return Workspace(workspace.spark, config)
 
 
 def database_table(workspace: Workspace) -> JdbcTable:
-    database = workspace.config.database
-    if database is None:
-        database = embedded_database(workspace.spark, f"{workspace.warehouse}/export")
+    database = with_database(workspace).config.database
     return JdbcTable(workspace.spark, database, SERVING_TABLE, SERVING)
 
 
@@ -73,15 +116,25 @@ def read_database_table(table: JdbcTable) -> DataFrame:
     return table.read(split_on="order_hour", low=0, high=24)
 
 
-def _backfill(workspace: Workspace) -> Snapshot:
-    rows = gathered_by_month(serving_rows(workspace.shop))
-    writes = Writes(replace={SERVING_TABLE: rows}, split_by=by_month())
-    return workspace.tables(SERVING_SET).commit(writes)
+def backfill(workspace: Workspace) -> Snapshot:
+    tables, shop = workspace.tables(SERVING_SET), workspace.shop
+    stored, rows = tables.snapshot(), serving_rows(shop)
+    if stored.batch_id >= 0:
+        rows = _superseding(stored.read(SERVING_TABLE).dropna(subset="event_offset"), rows)
+    lines = shop.items.groupBy("order_id", F.col("order_item_id").cast("string")).count()
+    loads = {SERVING_TABLE: gathered_by_month(rows), REPEATED_LINES: lines.where("count > 1")}
+    return tables.commit(Writes(replace=loads, split_by=by_month()), on=stored)
+
+
+def _superseding(streamed: DataFrame, backfilled: DataFrame) -> DataFrame:
+    """The streamed rows, and the backfilled rows of all other lines."""
+    lines = streamed.select(*LINE).distinct()
+    return streamed.union(join_null_safe(backfilled, lines, LINE, "left_anti"))
 
 
 def _export(workspace: Workspace) -> JdbcTable:
     target = database_table(workspace)
-    fitting, rejected = split_by_fit(stored_serving(workspace).read(SERVING_TABLE))
+    fitting, rejected = split_by_fit(serving_table(stored_serving(workspace)))
     workspace.tables("export").store("rejected", rejected)
     target.replace(fitting)
     return target

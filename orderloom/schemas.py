@@ -19,6 +19,11 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def with_landing_time(lookup: StructType) -> StructType:
+    """The schema of a table that holds the later deliveries of a lookup."""
+    return StructType([*lookup, StructField("landed_at", TimestampType())])
+
+
 ORDERS = _schema(
     order_id=StringType(),
     customer_id=StringType(),
@@ -128,6 +133,31 @@ SERVING = _schema(
     total_price=FloatType(),
 )
 
+# As stored, a row also names the message that it came from. Backfilled rows have no offset.
+STORED_SERVING = StructType([MESSAGES["event_offset"], *SERVING])
+
+BATCH_LOG = _schema(
+    batch_id=LongType(),
+    started_at=TimestampType(),
+    first_offset=LongType(),
+    last_offset=LongType(),
+    rows_read=LongType(),
+    rows_written=LongType(),
+    duration_ms=LongType(),
+)
+
+# The dashboard's result tables, which are only ever published together.
+SHEET_TABLES = (
+    "average_delivery_time",
+    "top_rated_categories",
+    "bottom_rated_categories",
+    "orders_per_day",
+    "city_distribution",
+    "category_orders_revenue",
+    "best_selling_categories",
+    "review_score_distribution",
+)
+
 CATEGORY = "product_category_name"
 LINE = ("order_id", "order_item_id")
 PLACE = ("customer_city", "customer_state")

@@ -3,11 +3,8 @@
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+from orderloom.sinks.tables import Snapshot
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -15,16 +12,43 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION '{literal}'")
 
 
-def expose_view(
-    spark: SparkSession, view: str, schema: StructType, parent: str, folders: Collection[str]
-) -> None:
-    """Point the view `database.name` at Parquet folders under `parent`, in one step."""
-    if folders:
-        columns = ", ".join(map(_quoted, schema.names))
-        listed = ",".join(folders)
-        pattern = f"{parent}/{listed}" if len(folders) == 1 else f"{parent}/{{{listed}}}"
-        query = f"SELECT {columns} FROM parquet.{_quoted(pattern)}"
-    else:
+def expose_table(stored: Snapshot, table: str, view: str) -> None:
+    """Point the view `database.name` at a table as it is stored, in one step."""
+    stored.spark.sql(f"CREATE OR REPLACE VIEW {_qualified(view)} AS {_select(stored, table)}")
+
+
+def expose_together(stored: Snapshot, tables: Collection[str], view: str) -> None:
+    """Point the views `<view>_<table>` at several tables, all in one step.
+
+    They read from `view`, which has a struct column for each table and is the only one to change.
+    """
+    kinds = {table: stored.schema(table).simpleString() for table in tables}
+
+    def branch(own: str) -> str:
+        columns = [f"CAST({'struct(*)' if t == own else 'NULL'} AS {kinds[t]}) {t}" for t in tables]
+        return f"SELECT {', '.join(columns)} FROM ({_select(stored, own)})"
+
+    spark, switch = stored.spark, _qualified(view)
+    spark.sql(f"CREATE OR REPLACE VIEW {switch} AS {' UNION ALL '.join(map(branch, tables))}")
+    for table in tables:
+        if not spark.catalog.tableExists(name := _qualified(f"{view}_{table}")):
+            query = f"SELECT {table}.* FROM {switch} WHERE {table} IS NOT NULL"
+            spark.sql(f"CREATE VIEW {name} AS {query}")
+
+
+def _select(stored: Snapshot, table: str) -> str:
+    schema, folders = stored.schema(table), stored.folders(table)
+    if not folders:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema]
-        query = f"SELECT {', '.join(nulls)} LIMIT 0"
-    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_quoted, view.split('.')))} AS {query}")
+        return f"SELECT {', '.join(nulls)} LIMIT 0"
+    listed = ",".join(folders)
+    pattern = f"{stored.root}/{table}/" + (listed if len(folders) == 1 else f"{{{listed}}}")
+    return f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{_quoted(pattern)}"
+
+
+def _qualified(view: str) -> str:
+    return ".".join(map(_quoted, view.split(".")))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

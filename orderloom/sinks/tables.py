@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import files
-from orderloom.sinks.catalog import expose_view
 
 # Once a table has this many small folders, the next append rewrites them as one.
 MAX_SMALL_FOLDERS = 30
@@ -43,7 +42,9 @@ class Writes:
     """What one commit does, by table name.
 
     `retire` names folders that the appended rows take the place of. With `split_by`, each value
-    of that expression gets a folder of its own.
+    of that expression gets a folder of its own. A table that is `looked_up_by` a column is sorted
+    and given Parquet Bloom filters, so that readers of a few keys skip the rest. The rows to
+    `append_last` are made only when all others are written.
     """
 
     replace: dict[str, DataFrame] = field(default_factory=dict)
@@ -51,6 +52,8 @@ class Writes:
     drop: set[str] = field(default_factory=set)
     retire: set[str] = field(default_factory=set)
     split_by: dict[str, Column] = field(default_factory=dict)
+    looked_up_by: dict[str, str] = field(default_factory=dict)
+    append_last: dict[str, Callable[[], DataFrame]] = field(default_factory=dict)
 
     def __or__(self, other: "Writes") -> "Writes":
         return Writes(**{kind: mine | vars(other)[kind] for kind, mine in vars(self).items()})
@@ -126,16 +129,18 @@ class Snapshot:
 class TableSet:
     """The tables of one job. It may have any number of readers, and one writer at a time.
 
-    `view_of` gives the name under which SQL users find a table in the catalog, if they should.
+    `catalog` is told of every commit and of the tables that it changed.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, view_of: Callable[[str], str | None] = lambda _: None
+        self,
+        spark: SparkSession,
+        root: str,
+        catalog: Callable[[Snapshot, Collection[str]], None] = lambda state, tables: None,
     ) -> None:
         self.spark = spark
         self.root = root
-        self._view_of = view_of
-        self._exposed: dict[str, int] = {}
+        self._catalog = catalog
         self._commits = files.Journal(spark, f"{root}/commits")
         self._written: dict[str, files.NewFolder] = {}
         self._superseded: deque[tuple[float, files.NewFolder]] = deque()
@@ -156,7 +161,7 @@ class TableSet:
         number = self.snapshot().number + 1
         tables = {name: _entry(schema, {}, number) for name, schema in schemas.items()}
         fresh = Snapshot(self.spark, self.root, number, files.unique_name(), tables=tables)
-        return self.refresh_views(self._publish(fresh))
+        return self._publish(fresh)
 
     def commit(
         self, writes: Writes, on: Snapshot | None = None, batch_id: int | None = None
@@ -172,45 +177,47 @@ class TableSet:
         for table, rows in writes.append.items():
             loads[table] = _plan_append(before, table, rows, writes.retire)
 
-        def load(table: str) -> dict:
-            rows, kept = loads[table]
-            written = self._write(table, rows, writes.split_by.get(table))
-            return _entry(rows.schema, kept | written, number)
+        def load(table: str, rows: DataFrame, kept: dict[str, int]) -> dict:
+            return _entry(rows.schema, kept | self._write(table, rows, writes), number)
 
         with ThreadPoolExecutor(max(len(loads), 1)) as pool:
-            jobs = {t: pool.submit(inheritable_thread_target(self.spark)(load), t) for t in loads}
+            jobs = {
+                table: pool.submit(inheritable_thread_target(self.spark)(load), table, *planned)
+                for table, planned in loads.items()
+            }
         tables = before.tables | {table: job.result() for table, job in jobs.items()}
-        after = replace(before, number=number, tables=tables)
-        if batch_id is None:
-            return self.refresh_views(self._publish(after))
-        return self._publish(replace(after, batch_id=batch_id))
-
-    def refresh_views(self, state: Snapshot) -> Snapshot:
-        """Bring the catalog up to `state`. That lists a table's files, so batches leave it out."""
-        for table in state.tables:
-            view = self._view_of(table)
-            if view and self._exposed.get(table) != state.changed_in(table):
-                parent = f"{self.root}/{table}"
-                expose_view(self.spark, view, state.schema(table), parent, state.folders(table))
-                self._exposed[table] = state.changed_in(table)
-        return state
-
-    def _write(self, table: str, rows: DataFrame, split_by: Column | None) -> dict[str, int]:
-        parent = f"{self.root}/{table}"
+        for table, make_rows in writes.append_last.items():
+            tables[table] = load(table, *_plan_append(before, table, make_rows(), writes.retire))
+        batch_id = before.batch_id if batch_id is None else batch_id
+        return self._publish(replace(before, number=number, tables=tables, batch_id=batch_id))
+
+    def expose(self, state: Snapshot, tables: Collection[str] | None = None) -> None:
+        """Show these tables in the catalog; by default, those that the state's commit changed."""
+        changed = [table for table in state.tables if state.changed_in(table) == state.number]
+        self._catalog(state, changed if tables is None else tables)
+
+    def _write(self, table: str, rows: DataFrame, writes: Writes) -> dict[str, int]:
+        parent, options = f"{self.root}/{table}", {}
         load = files.NewFolder(self.spark, parent)
-        if split_by is None:
-            rows.write.parquet(load.path)
-            folders = [load.name]
-        else:
-            rows.withColumn("part", split_by).write.partitionBy("part").parquet(load.path)
+        if key := writes.looked_up_by.get(table):
+            rows = rows.sortWithinPartitions(key)
+            options[f"parquet.bloom.filter.enabled#{key}"] = "true"
+            options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        if table in writes.split_by:
+            split = rows.withColumn("part", writes.split_by[table])
+            split.write.options(**options).partitionBy("part").parquet(load.path)
             names = files.matching_names(self.spark, f"{load.path}/part=*")
             folders = [f"{load.name}/{name}" for name in names]
+        else:
+            rows.write.options(**options).parquet(load.path)
+            folders = [load.name]
         self._written[load.name] = load
         return {name: files.stored_bytes(self.spark, f"{parent}/{name}") for name in folders}
 
     def _publish(self, state: Snapshot) -> Snapshot:
         note = {"stream": state.stream, "batch_id": state.batch_id, "tables": state.tables}
         self._commits.add(state.number, note)
+        self.expose(state)
         self._free_own_folders(state)
         return state
 

@@ -6,57 +6,40 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import is_small, join_null_safe
 from orderloom.operators.ranking import first_per_key
 from orderloom.sinks.tables import Snapshot, Writes
 
-# The table is rewritten once its pending changes have reached this share of its size.
-REWRITE_SHARE = 0.2
+# A table is split into twice as many buckets once they have grown beyond this size.
+BUCKET_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Of all rows with the same `keys`, the one that is greatest in `version` is current.
+    """Of all rows with the same `keys`, only the one that is greatest in `version` is stored.
 
-    Changed keys lie scattered over the whole table, so rewriting it for every small batch would
-    cost far more than the batch. Changes wait in a side table instead, which reads merge in,
-    until there are enough of them to pay for a rewrite. Null is a key like any other, and the
-    lowest version.
+    The table is partitioned by a hash of its keys, and an upsert rewrites the buckets that its
+    keys fall in. Null is a key like any other, and the lowest version.
     """
 
     name: str
     keys: Sequence[str]
     version: Sequence[str]
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.name}_changes"
-
     def newest(self, rows: DataFrame) -> DataFrame:
         return first_per_key(rows, self.keys, [F.desc_nulls_last(c) for c in self.version])
 
-    def read(self, stored: Snapshot) -> DataFrame:
-        settled = stored.read(self.name)
-        if not stored.folders(self._pending):
-            return settled
-        return self._merged(settled, stored.read(self._pending))
-
     def upsert(self, stored: Snapshot, changes: DataFrame) -> Writes:
         """What to commit in order to merge `changes`. Merging them again would change nothing."""
-        if self.name not in stored:
-            return Writes(replace={self.name: self.newest(changes)})
-        changes = changes.select(*stored.schema(self.name).names)
-        if stored.size(self._pending) < REWRITE_SHARE * stored.size(self.name):
-            return Writes(append={self._pending: self.newest(changes)})
-        pending = stored.read_or_empty(self._pending, changes.schema).unionByName(changes)
-        merged = self._merged(stored.read(self.name), pending)
-        return Writes(replace={self.name: merged}, drop={self._pending})
-
-    def _merged(self, settled: DataFrame, changes: DataFrame) -> DataFrame:
-        if is_small(settled) or not is_small(changes.select(*self.keys)):
-            return self.newest(settled.unionByName(changes))
-        # Few changes to a large table: rows that they do not touch pass through unshuffled.
-        changed = F.broadcast(changes.select(*self.keys))
-        touched = join_null_safe(settled, changed, self.keys, "left_semi")
-        untouched = join_null_safe(settled, changed, self.keys, "left_anti")
-        return untouched.unionByName(self.newest(touched.unionByName(changes)))
+        buckets = 1 << (stored.size(self.name) // BUCKET_BYTES).bit_length()
+        bucket = F.concat_ws("of", F.pmod(F.xxhash64(*self.keys), buckets), F.lit(buckets))
+        untouched = set()
+        if buckets > 1:
+            untouched = {f"part={number}of{buckets}" for number in range(buckets)}
+            untouched -= {f"part={name}" for (name,) in changes.select(bucket).distinct().collect()}
+        touched = {f for f in stored.folders(self.name) if f.partition("/")[2] not in untouched}
+        if touched:
+            changes = stored.read(self.name, touched).unionByName(changes)
+        merged = self.newest(changes)
+        if buckets > 1:
+            merged = merged.withColumn("_part", bucket).hint("rebalance", "_part").drop("_part")
+        return Writes(append={self.name: merged}, retire=touched, split_by={self.name: bucket})

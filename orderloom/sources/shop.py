@@ -91,6 +91,14 @@ class Shop:
         """The orders with so many items that a join must spread them over tasks."""
         return hot_keys(self.items, "order_id")
 
+    @cached_property
+    def much_reviewed_orders(self) -> HotKeys:
+        return hot_keys(self.scores, "order_id")
+
+    def later_deliveries(self, lookup: str, schema: StructType) -> DataFrame:
+        """Whole files that have replaced a lookup with this schema, each with its `landed_at`."""
+        return self._read(f"{lookup}_versions", schemas.with_landing_time(schema))
+
     def by_order(self, items: DataFrame) -> DataFrame:
         """Partition rows made from items, so that later steps within orders share one shuffle.
 

@@ -42,14 +42,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(
-    rows: DataFrame, value: Column, order_by: SortKeys, partitions: int
+    rows: DataFrame, value: Column, order_by: SortKeys, together: str, partitions: int
 ) -> DataFrame:
     """Keyless records, of which each task sends those of one Kafka partition, in order.
 
     Left to the producer, tasks would share partitions and their messages would interleave. Rows
-    are hashed rather than cut into ranges, so that all partitions move through time together.
+    are hashed rather than cut into ranges, so that all partitions move through time together. Those
+    with the same value of `together` share a partition, where their offsets tell which is newest.
     """
-    in_order = rows.repartition(partitions, *order_by).sortWithinPartitions(*order_by)
+    in_order = rows.repartition(partitions, together).sortWithinPartitions(*order_by)
     return in_order.select(value.alias("value"), F.spark_partition_id().alias("partition"))
 
 
@@ -88,9 +89,9 @@ class KafkaTopic:
 
         Kafka cannot take back what a lost task has sent, so its retry appears as resends.
         """
-        if not self._settings.kafka_partitions:
+        if not (partitions := self._settings.kafka_partitions):
             raise ValueError("publishing needs topic.kafka_partitions, the topic's partition count")
-        records = to_kafka_records(rows, value, order_by, self._settings.kafka_partitions)
+        records = to_kafka_records(rows, value, order_by, "order_id", partitions)
         started_ms = str(int(time.time() * 1000))
         records.write.format("kafka").options(**self._cluster, topic=self._settings.name).save()
         return self.read(startingTimestamp=started_ms, startingOffsetsByTimestampStrategy="latest")

@@ -44,6 +44,6 @@ def with_shared_relations(query: str) -> str:
 
 
 def _body(job: str) -> str:
-    """The text of a job's file, in which `{{other_job}}` stands for the text of another."""
-    text = stated_jobs()[job].read_text("utf-8")
+    """The text of a job's file, in which `{{name}}` stands for the text of another file."""
+    text = stated_jobs().get(job, _HERE / f"{job}.sql").read_text("utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda mention: _body(mention[1]), text)

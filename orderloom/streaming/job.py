@@ -1,27 +1,51 @@
 """Running a stream whose micro-batches are each stored exactly once."""
 
 import logging
-import math
 import threading
-import time
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
 from orderloom.functions.messages import decode_messages
 from orderloom.operators.enrich import Lookups
 from orderloom.operators.lineage import cached
+from orderloom.schemas import EVENT
 from orderloom.sinks.tables import Snapshot, Writes, empty_frame
+from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# How often a running stream's progress reports are fetched and its catalog views refreshed.
-POLL_SECONDS = 10
+
+class Caches(ExitStack):
+    """Rows that stay cached until this is closed."""
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        return rows if rows.is_cached else self.enter_context(cached(rows))
+
+
+class LoadedLookups:
+    """A stream's lookups. Each is read at its first use, and kept until one of them changes."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._workspace = workspace
+        self._caches = Caches()
+        self._version: tuple | None = None
+        self._shop: Shop | None = None
+
+    def current(self, batch: Callable[[], DataFrame]) -> Lookups:
+        if (version := self._workspace.lookups_version()) != self._version:
+            self.release()
+            self._version, self._shop = version, self._workspace.current_shop()
+        return Lookups(self._shop, batch, self._caches.hold)
+
+    def release(self) -> None:
+        self._caches.close()
+        self._version = None
 
 
 @dataclass(frozen=True)
@@ -32,84 +56,73 @@ class MicroBatch:
     rows: DataFrame
     stored: Snapshot
     workspace: Workspace
-    cleanup: ExitStack
-    when_stored: list[Callable[[], object]]
+    caches: Caches
+    loaded: LoadedLookups
+    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    when_stored: list[Callable[[], object]] = field(default_factory=list)
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache the rows until this batch is stored."""
-        return rows if rows.is_cached else self.cleanup.enter_context(cached(rows))
+        return self.caches.hold(rows)
 
     def lookups(self) -> Lookups:
         """The lookups as they are now. Large ones are cut down to the ids in this batch."""
-        return Lookups(self.workspace.current_shop(), batch=lambda: self.cache(self.rows))
+        return self.loaded.current(batch=lambda: self.cache(self.rows))
 
 
 Step = Callable[[MicroBatch], Writes]
-ProgressHandler = Callable[[StreamingQueryProgress], None]
 
 
 class StreamJob:
     """Connects the topic to one set of tables, beside which the stream keeps its checkpoint."""
 
-    def __init__(
-        self, workspace: Workspace, name: str, on_progress: ProgressHandler | None = None
-    ) -> None:
+    def __init__(self, workspace: Workspace, name: str) -> None:
         self.workspace = workspace
         self.tables = workspace.tables(name)
-        self._on_progress = on_progress
-        self._reported = -1
+        self._lookups = LoadedLookups(workspace)
         self._storing = threading.Lock()
 
     @property
     def position(self) -> str:
         return self.tables.snapshot().position
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.position}/checkpoint"
-
     def events(self, in_order: bool = False) -> DataFrame:
         """The decoded messages. With `in_order`, offsets rise from each batch to the next."""
         return decode_messages(self.workspace.topic.stream(self.position, in_order))
 
     def run(self, stream: DataFrame, step: Step, output_mode: str = "append") -> Snapshot:
         """Commit what `step` makes of each batch, for as long as the schedule says."""
+        self.tables.expose(self.tables.snapshot())
         schedule = self.workspace.config.schedule
         interval = f"{round(schedule.trigger_seconds * 1000)} milliseconds"
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(lambda rows, batch_id: self._deliver(rows, batch_id, step))
-            .option("checkpointLocation", self.checkpoint)
+            .option("checkpointLocation", f"{self.position}/checkpoint")
             .trigger(**({"availableNow": True} if schedule.drain else {"processingTime": interval}))
             .start()
         )
         log.info("stream into %s started: %s", self.tables.root, query.status)
         try:
-            self._watch(query, math.inf if schedule.drain else schedule.run_seconds)
+            query.awaitTermination(None if schedule.drain else max(schedule.run_seconds, 0.001))
         finally:
             query.stop()
             log.info("stream into %s stopped: %s", self.tables.root, query.status)
+            # A batch that was under way at the stop is stored whole or not at all; wait for it.
+            with self._storing:
+                self._lookups.release()
+
+        stored = self.tables.snapshot()
+        # If no message has come yet, an empty batch gives readers empty tables instead of none.
+        return stored if stored.batch_id >= 0 else self.store_without_batch(step, stream.schema)
 
-        # A batch that was under way at the stop is stored whole or not at all; wait to see which.
-        with self._storing:
-            stored = self.tables.snapshot()
-        if stored.batch_id < 0:
-            # No message has come yet. An empty batch gives readers empty tables instead of none.
-            nothing = empty_frame(self.workspace.spark, stream.schema)
-            stored = self._store(nothing, stored.batch_id, stored, step)
-        return self.tables.refresh_views(stored)
-
-    def _watch(self, query: StreamingQuery, seconds: float) -> None:
-        """Wait for the query to end or the time to run out; a failure of the query is raised."""
-        deadline = time.monotonic() + seconds
-        ended = False
-        while not ended and (left := deadline - time.monotonic()) > 0.001:
-            ended = query.awaitTermination(min(left, POLL_SECONDS))
-            self.tables.refresh_views(self.tables.snapshot())
-            for progress in query.recentProgress if self._on_progress else ():
-                if progress.batchId > self._reported and progress.numInputRows:
-                    self._reported = progress.batchId
-                    self._on_progress(progress)
+    def store_without_batch(self, step: Step, schema: StructType = EVENT) -> Snapshot:
+        """Commit what `step` makes of no rows, leaving the stream's position as it is."""
+        stored, nothing = self.tables.snapshot(), empty_frame(self.workspace.spark, schema)
+        try:
+            return self._store(nothing, stored.batch_id, stored, step)
+        finally:
+            self._lookups.release()
 
     def _deliver(self, rows: DataFrame, batch_id: int, step: Step) -> None:
         stored = self.tables.snapshot()
@@ -122,8 +135,8 @@ class StreamJob:
             log.info("batch %d was already stored in %s", batch_id, self.tables.root)
 
     def _store(self, rows: DataFrame, batch_id: int, stored: Snapshot, step: Step) -> Snapshot:
-        with self._storing, ExitStack() as cleanup:
-            batch = MicroBatch(batch_id, rows, stored, self.workspace, cleanup, when_stored=[])
+        with self._storing, Caches() as caches:
+            batch = MicroBatch(batch_id, rows, stored, self.workspace, caches, self._lookups)
             stored = self.tables.commit(step(batch), on=stored, batch_id=batch_id)
             for callback in batch.when_stored:
                 callback()

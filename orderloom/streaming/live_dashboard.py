@@ -1,5 +1,7 @@
 """The whole dashboard, kept in step with the ingest without rereading the serving table."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +9,22 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.functions import measures
+from orderloom.operators.places import EVERYWHERE, PRESETS, Places, Views
 from orderloom.operators.sales import sales_from_serving
 from orderloom.plans.dashboard import sheets
+from orderloom.plans.dashboard.filters import publish_controls
+from orderloom.plans.etl.serving import SERVING_SET
 from orderloom.schemas import CATEGORY, PLACE, SERVING_TABLE
-from orderloom.sinks.tables import Writes
-from orderloom.streaming.ingest import ingest
-from orderloom.streaming.job import MicroBatch
+from orderloom.sinks.tables import Snapshot, Writes
+from orderloom.sources.shop import Shop
+from orderloom.streaming.ingest import Arrival, ingest
+from orderloom.streaming.job import MicroBatch, StreamJob
 from orderloom.streaming.totals import COUNTED_IDS, TOTALS, add_to_totals, count_new_ids
 from orderloom.workspace import Workspace
 
+# The places picked on the map become part of the query plan, so more than this many are refused.
+MAX_PICKED_PLACES = 10_000
+
 # The groupings that the sheets need, and the columns that each groups by.
 GRAINS = {
     "day": ("order_date",),
@@ -25,42 +34,115 @@ GRAINS = {
     "any_score": (),
 }
 _DIMENSIONS = [column for columns in GRAINS.values() for column in columns]
-_KEYS = ["grain", *_DIMENSIONS]
 
 
-def live_dashboard_refresh(spark: SparkSession, source: Source, fresh: bool = False) -> DataFrame:
+def live_dashboard_refresh(
+    spark: SparkSession, source: Source, fresh: bool = False, places: Places = EVERYWHERE
+) -> DataFrame:
     """Run the ingest and update all eight sheets with each batch; return their final figures.
 
     The batch's rows, the running totals and the sheets are one commit, so no crash can set them
-    apart. If another job has changed the serving table, the next batch recounts it.
+    apart. If the filters are new, or another job has changed the serving table, the sheets are
+    first recounted from that table. Its rows are never filtered.
     """
-    stored = ingest(Workspace(spark, source), fresh=fresh, companion=_refresh)
-    return sheets.as_figures({name: stored.read(name) for name in sheets.SHEETS})
-
-
-def _refresh(batch: MicroBatch, rows: DataFrame) -> Writes:
-    rows, outdated = batch.cache(rows), set()
-    if batch.stored.changed_in(SERVING_TABLE) != batch.stored.changed_in(TOTALS):
-        outdated = {TOTALS, COUNTED_IDS}
-        rows = rows.unionByName(batch.stored.read(SERVING_TABLE))
-        batch = replace(batch, stored=batch.stored.without(outdated))
-
-    grouped = _once_per_grain(sales_from_serving(rows))
-    sums = grouped.groupBy(*_KEYS).agg(
-        measures.order_rows(),
-        measures.revenue(),
-        *measures.score_parts(),
-        *measures.delivery_parts(),
-    )
-    by_place = F.col("grain") == "place"
-    ids = {
-        "orders": F.when(~by_place, F.col("order_id")),
-        "customers": F.when(by_place, F.col("customer_id")),
-        "sellers": F.when(by_place, F.col("seller_id")),
-    }
-    counts, remember = count_new_ids(batch, grouped, _KEYS, ids)
-    totals = batch.cache(add_to_totals(batch, _KEYS, sums, counts).fillna(0, list(ids)))
-    return remember | Writes(replace={TOTALS: totals, **_sheets(totals)}, drop=outdated)
+    return _LiveSheets(Workspace(spark, source), Views.only(places)).follow_ingest(fresh)
+
+
+def live_dashboard_views(
+    spark: SparkSession, source: Source, settings: Mapping[str, Places] = PRESETS
+) -> DataFrame:
+    """Like `live_dashboard_refresh`, for each named `setting` and each selection on the map.
+
+    The tables `view_<sheet>` hold the rows of all views, labelled by `setting` and `selection_id`.
+    To open a view, start the job again with it: it then covers the rows stored so far as well.
+    """
+    workspace = Workspace(spark, source)
+    choices = {(name, None): places for name, places in settings.items()}
+    choices |= {("map", number): places for number, places in _selections(workspace.shop).items()}
+    views = Views(choices, {"setting": "string", "selection_id": "bigint"})
+    return _LiveSheets(workspace, views).follow_ingest()
+
+
+def serve_dashboard_controls(spark: SparkSession, source: Source) -> DataFrame:
+    """Run the ingest, then publish filter lists, tooltips and map figures from the serving table.
+
+    They cover all its rows, whichever job stored them. Each is a table of the set `controls`; the
+    result has the rows of all four, with the name of their `control`.
+    """
+    workspace = Workspace(spark, source)
+    return publish_controls(workspace, ingest(workspace).read(SERVING_TABLE))
+
+
+class _LiveSheets:
+    """The sheets of some views, and the totals and counted ids from which they are updated."""
+
+    def __init__(self, workspace: Workspace, views: Views) -> None:
+        self._workspace = workspace
+        self._views = views
+        self._keys = [*views.labels, "grain", *_DIMENSIONS]
+        self._totals, self._counted, self._filters = (
+            sheets.table_name(name, views) for name in (TOTALS, COUNTED_IDS, "filters")
+        )
+
+    def follow_ingest(self, fresh: bool = False) -> DataFrame:
+        job = StreamJob(self._workspace, SERVING_SET)
+        stored = job.tables.snapshot()
+        if SERVING_TABLE in stored and not fresh:
+            if self._is_behind(stored) or stored.read(self._filters).first()[0] != self._described:
+                job.store_without_batch(lambda b: self._recount(b, b.stored.read(SERVING_TABLE)))
+            else:
+                job.tables.expose(stored, sheets.table_names(self._views))
+        stored = ingest(self._workspace, fresh, companion=self._update)
+        return sheets.stored_figures(stored, self._views)
+
+    @property
+    def _described(self) -> str:
+        return self._views.describe()
+
+    def _is_behind(self, stored: Snapshot) -> bool:
+        return stored.changed_in(self._totals) < stored.changed_in(SERVING_TABLE)
+
+    def _update(self, batch: MicroBatch, arrival: Arrival) -> Writes:
+        rows = batch.cache(arrival.rows)
+        if arrival.replaces_rows or self._is_behind(batch.stored):
+            return self._recount(batch, arrival.whole_table(batch.stored))
+        return self._add(batch, rows)
+
+    def _recount(self, batch: MicroBatch, serving: DataFrame) -> Writes:
+        outdated = {self._totals, self._counted}
+        filters = batch.workspace.spark.range(1, numPartitions=1)
+        filters = filters.select(F.lit(self._described).alias("views"))
+        counted = self._add(replace(batch, stored=batch.stored.without(outdated)), serving)
+        return counted | Writes(replace={self._filters: filters}, drop=outdated)
+
+    def _add(self, batch: MicroBatch, rows: DataFrame) -> Writes:
+        grouped = _once_per_grain(sales_from_serving(self._views.keep(rows)))
+        sums = grouped.groupBy(*self._keys).agg(
+            measures.order_rows(),
+            measures.revenue(),
+            *measures.score_parts(),
+            *measures.delivery_parts(),
+        )
+        by_place = F.col("grain") == "place"
+        ids = {
+            "orders": F.when(~by_place, F.col("order_id")),
+            "customers": F.when(by_place, F.col("customer_id")),
+            "sellers": F.when(by_place, F.col("seller_id")),
+        }
+        counts, remember = count_new_ids(batch, grouped, self._keys, ids, self._counted)
+        totals = add_to_totals(batch, self._keys, sums, counts, table=self._totals)
+        totals = batch.cache(totals.fillna(0, list(ids)))
+        return remember | Writes(replace={self._totals: totals, **_sheets(totals, self._views)})
+
+
+def _selections(shop: Shop) -> dict[int, Places]:
+    picks = shop.map_selections.distinct().take(MAX_PICKED_PLACES + 1)
+    if len(picks) > MAX_PICKED_PLACES:
+        raise ValueError(f"live views can follow at most {MAX_PICKED_PLACES} picked places")
+    points = defaultdict(set)
+    for number, city, state in picks:
+        points[number].add((city, state))
+    return {number: Places(points=picked) for number, picked in points.items()}
 
 
 def _once_per_grain(sales: DataFrame) -> DataFrame:
@@ -76,10 +158,11 @@ def _once_per_grain(sales: DataFrame) -> DataFrame:
     return repeated.where(belongs).withColumns(dimensions)
 
 
-def _sheets(totals: DataFrame) -> dict[str, DataFrame]:
+def _sheets(totals: DataFrame, views: Views) -> dict[str, DataFrame]:
     rated = totals.withColumn("avg_review_score", F.try_divide("score_sum", "scored_rows"))
 
     def per(*grains: str) -> DataFrame:
         return rated.where(F.col("grain").isin(*grains))
 
-    return sheets.from_totals(per("day"), per("place"), per("category"), per("score", "any_score"))
+    scores = per("score", "any_score")
+    return sheets.from_totals(views, per("day"), per("place"), per("category"), scores)

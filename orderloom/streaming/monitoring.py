@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Source
 from orderloom.functions import measures
-from orderloom.operators.joins import mark_unknown, narrow_to
+from orderloom.operators.enrich import Lookups
+from orderloom.operators.joins import mark_unknown
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
-from orderloom.sources.shop import Shop
 from orderloom.streaming.job import MicroBatch, StreamJob
 from orderloom.workspace import Workspace
 
@@ -27,7 +27,7 @@ def stream_feed_health(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     def step(batch: MicroBatch) -> Writes:
-        hours = _hourly_health(batch.cache(batch.rows), job.workspace.current_shop())
+        hours = _hourly_health(batch.cache(batch.rows), batch.lookups())
         counts = hours.drop("arrival_hour", "newest_purchase").columns
         merged = (
             hours.union(batch.stored.read_or_empty("hours", hours.schema))
@@ -39,12 +39,13 @@ def stream_feed_health(spark: SparkSession, source: Source) -> DataFrame:
     return job.run(events, step).read("hours")
 
 
-def _hourly_health(events: DataFrame, shop: Shop) -> DataFrame:
+def _hourly_health(events: DataFrame, lookups: Lookups) -> DataFrame:
+    shop = lookups.shop
     known = {"customer": shop.customers, "product": shop.products, "seller": shop.sellers}
     marked, unknown_counts = events, []
     for kind, table in known.items():
         key = f"{kind}_id"
-        marked = mark_unknown(marked, narrow_to(table, events, key), key, origin=events)
+        marked = mark_unknown(marked, lookups.needed(table, key), key, origin=events)
         is_unknown = F.col(f"unknown_{key}") & F.col(key).isNotNull()
         unknown_counts.append(F.count_if(is_unknown).alias(f"unknown_{kind}s"))
     return marked.groupBy("arrival_hour").agg(

@@ -30,8 +30,8 @@ def stream_upsert_order_lines(spark: SparkSession, source: Source) -> DataFrame:
         exported = job.workspace.shop.order_lines().withColumn("event_offset", F.lit(None))
         job.tables.store(ORDER_LINES.name, _line_state(exported).distinct())
     lines = _line_state(job.events().dropna(subset="order_id"))
-    stored = job.run(lines, lambda batch: ORDER_LINES.upsert(batch.stored, batch.rows))
-    return ORDER_LINES.read(stored)
+    stored = job.run(lines, lambda batch: ORDER_LINES.upsert(batch.stored, batch.cache(batch.rows)))
+    return stored.read(ORDER_LINES.name)
 
 
 def _line_state(lines: DataFrame) -> DataFrame:
@@ -63,11 +63,15 @@ def stream_order_totals(spark: SparkSession, source: Source) -> DataFrame:
             earlier = narrow_to(batch.stored.read("line_summaries"), touched, "order_id")
             orders = touched.select("order_id").distinct()
             lines = _per_line(touched.unionByName(spread_join(orders, earlier, "order_id")))
-        totals = ORDER_TOTALS.upsert(batch.stored, _per_order(lines))
-        return totals | Writes(append={"line_summaries": touched})
+        totals = ORDER_TOTALS.upsert(batch.stored, batch.cache(_per_order(lines)))
+        return totals | _remembered_by_order("line_summaries", touched)
 
     messages = events.select(*LINE, newest.alias("newest"), F.lit(1).alias("messages"))
-    return ORDER_TOTALS.read(job.run(messages, step))
+    return job.run(messages, step).read(ORDER_TOTALS.name)
+
+
+def _remembered_by_order(table: str, rows: DataFrame) -> Writes:
+    return Writes(append={table: rows}, looked_up_by={table: "order_id"})
 
 
 def _per_line(summaries: DataFrame) -> DataFrame:
@@ -90,7 +94,8 @@ def stream_overdue_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that are still on their way after the promised day, for support to chase.
 
     An order's newest message says whether it is. Today is the day on which the newest message
-    arrived, so a replay of the topic gives the list that the live run gave.
+    arrived, so a replay of the topic gives the list that the live run gave. Every batch stores the
+    list as `overdue`; only the first of a day has to look at all orders for that.
     """
     job = StreamJob(Workspace(spark, source), "overdue_orders")
     is_awaited = F.col(DELIVERED).isNull() & ~has_status("delivered", *CLOSED_STATUSES)
@@ -98,16 +103,28 @@ def stream_overdue_orders(spark: SparkSession, source: Source) -> DataFrame:
     order = ["order_id", "customer_id", "order_status"]
 
     def step(batch: MicroBatch) -> Writes:
-        events = batch.cache(batch.rows)
+        events, stored = batch.cache(batch.rows), batch.stored
         days = events.select(F.to_date("event_time").alias("today"))
-        clock = days.union(batch.stored.read_or_empty("clock", days.schema))
-        promises = PROMISES.upsert(batch.stored, events.dropna(subset="order_id"))
-        return promises | Writes(replace={"clock": clock.agg(F.max("today").alias("today"))})
+        before = stored.read_or_empty("clock", days.schema)
+        clock = batch.cache(days.union(before).agg(F.max("today").alias("today")))
+        (today,) = now = clock.first()
+
+        def overdue(promises: DataFrame) -> DataFrame:
+            late = F.datediff(F.lit(today).cast("date"), "promised_date").alias("days_overdue")
+            return promises.select(*order, "promised_date", late).where("days_overdue > 0")
+
+        writes = PROMISES.upsert(stored, events.dropna(subset="order_id"))
+        rewritten = batch.cache(writes.append[PROMISES.name])
+        if before.first() == now:
+            others = stored.read("overdue").join(rewritten, "order_id", "left_anti")
+        else:
+            untouched = stored.folders(PROMISES.name).keys() - writes.retire
+            others = stored.read(PROMISES.name, untouched) if untouched else rewritten.limit(0)
+        listed = overdue(rewritten).union(overdue(others))
+        return writes | Writes(replace={"overdue": listed, "clock": clock})
 
-    stored = job.run(job.events().select("event_offset", "event_time", *order, promise), step)
-    overdue = F.datediff(stored.read("clock").scalar(), "promised_date").alias("days_overdue")
-    awaited = PROMISES.read(stored).select(*order, "promised_date", overdue)
-    return awaited.where(F.col("days_overdue") > 0)
+    events = job.events().select("event_offset", "event_time", *order, promise)
+    return job.run(events, step).read("overdue")
 
 
 def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,7 +150,7 @@ def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
                 F.max("change_no").alias("runs"),
             )
             ranges = ranges.unionByName(before, allowMissingColumns=True)
-        return Writes(append={"changes": _join_up(runs, ranges)})
+        return _remembered_by_order("changes", _join_up(runs, ranges))
 
     return job.run(job.events(in_order=True).select(columns).dropna(), step).read("changes")
 

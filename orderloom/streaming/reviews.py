@@ -15,6 +15,10 @@ from orderloom.workspace import Workspace
 
 ANSWER_WINDOW = "INTERVAL 720 HOURS"
 
+# Any order may turn hot later, so the messages and the reviews of every order are each dealt into
+# this many lanes. Its matches then spread over the square of it, at this many times the state.
+STANDING_LANES = 4
+
 _TALLIES = ("known_reviews", "scores", "score_sum")
 
 
@@ -28,18 +32,16 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     reviews = job.workspace.shop.review_stream(job.workspace.config.topic)
     reviews = reviews.dropna(subset=["order_id", "review_answer_timestamp"])
 
-    # Join state cannot move between lanes, so which orders are spread is decided only once.
-    layouts = Journal(spark, f"{job.position}/layout")
-    layout = layouts.decide_once(lambda: _hot_orders(job.workspace))
-    keys = ["order_id"]
-    if layout["busy_orders"]:
-        lanes = lanes_of("order_id", layout["busy_orders"])
-        events, reviews = deal_into_lanes(events, reviews, lanes, "event_lane", by=events.columns)
-        keys.append("event_lane")
-    if layout["much_reviewed"]:
-        lanes = lanes_of("order_id", layout["much_reviewed"])
-        reviews, events = deal_into_lanes(reviews, events, lanes, "review_lane", by=reviews.columns)
-        keys.append("review_lane")
+    # Join state cannot move between lanes, so orders get more only if hot at the first start.
+    layout = Journal(spark, f"{job.position}/layout").decide_once(lambda: _layout(job.workspace))
+
+    def lanes(hot: str) -> Column:
+        return F.greatest(lanes_of("order_id", layout[hot]), F.lit(layout["standing_lanes"]))
+
+    by_event, by_review = events.columns, reviews.columns
+    events, reviews = deal_into_lanes(events, reviews, lanes("busy"), "event_lane", by_event)
+    reviews, events = deal_into_lanes(reviews, events, lanes("reviewed"), "review_lane", by_review)
+    keys = ["order_id", "event_lane", "review_lane"]
 
     in_time = F.col("review_answer_timestamp").between(
         F.col(PURCHASED), F.col(PURCHASED) + F.expr(ANSWER_WINDOW)
@@ -52,12 +54,13 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
     return job.run(matches, lambda batch: Writes(append={"matches": batch.rows})).read("matches")
 
 
-def _hot_orders(workspace: Workspace) -> dict:
+def _layout(workspace: Workspace) -> dict:
     messages = workspace.topic.read()
     order_id = F.from_json(F.col("value").cast("string"), "order_id string")["order_id"]
     return {
-        "busy_orders": hot_keys(messages, "value", derive=order_id),
-        "much_reviewed": hot_keys(workspace.shop.raw_reviews, "order_id"),
+        "standing_lanes": STANDING_LANES,
+        "busy": hot_keys(messages, "value", derive=order_id),
+        "reviewed": hot_keys(workspace.shop.raw_reviews, "order_id"),
     }
 
 
@@ -85,7 +88,7 @@ def stream_reviews_as_of_arrival(spark: SparkSession, source: Source) -> DataFra
             "landed_reviews": new,
             "taken_files": new_files.select("file_id"),
         }
-        return Writes(append=outputs)
+        return Writes(append=outputs, looked_up_by={"landed_reviews": "order_id"})
 
     events = job.events().select("event_offset", "order_id", "event_time").dropna()
     return job.run(events, step).read("events")

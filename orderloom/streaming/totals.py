@@ -34,16 +34,22 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
-def add_to_totals(batch: MicroBatch, keys: Sequence[str], *increments: DataFrame) -> DataFrame:
+def add_to_totals(
+    batch: MicroBatch, keys: Sequence[str], *increments: DataFrame, table: str = TOTALS
+) -> DataFrame:
     """The stored totals plus the increments, whose columns other than `keys` are all summed."""
     new = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), increments)
-    old = batch.stored.read_or_empty(TOTALS, new.schema).select(*new.columns)
+    old = batch.stored.read_or_empty(table, new.schema).select(*new.columns)
     summed = [column for column in new.columns if column not in keys]
     return new.union(old).groupBy(*keys).agg(*measures.sums(*summed))
 
 
 def count_new_ids(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], ids: Mapping[str, Column]
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    ids: Mapping[str, Column],
+    table: str = COUNTED_IDS,
 ) -> tuple[DataFrame, Writes]:
     """By how much the batch raises exact distinct counts, and the write that remembers the ids.
 
@@ -51,12 +57,12 @@ def count_new_ids(
     """
     listed = rows.select(*keys, *(column.alias(name) for name, column in ids.items()))
     new = listed.unpivot(list(keys), list(ids), "counter", "id").dropna(subset="id").distinct()
-    new = batch.cache(new)
-    if COUNTED_IDS in batch.stored:
-        counted = narrow_to(batch.stored.read(COUNTED_IDS), new, "id")
+    new = batch.cache(new.withColumn("hash", F.xxhash64(*new.columns)))
+    if table in batch.stored:
+        counted = narrow_to(batch.stored.read(table), new, "hash")
         new = batch.cache(join_null_safe(new, counted, new.columns, "left_anti"))
     counts = new.groupBy(*keys).agg(*(F.count_if(F.col("counter") == n).alias(n) for n in ids))
-    return counts, Writes(append={COUNTED_IDS: new})
+    return counts, Writes(append={table: new}, looked_up_by={table: "hash"})
 
 
 def keep_totals(

@@ -1,22 +1,19 @@
 """Sales in windows of purchase time."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom import files
 from orderloom.config import Source
-from orderloom.functions.scalars import amount
+from orderloom.functions import measures
+from orderloom.functions.scalars import amount, purchase_date
 from orderloom.schemas import PURCHASED
 from orderloom.sinks.tables import Writes
 from orderloom.streaming.job import MicroBatch, StreamJob
 from orderloom.streaming.totals import keep_totals
 from orderloom.workspace import Workspace
 
-log = logging.getLogger(__name__)
-
-GRACE_PERIOD = "72 hours"
+# A day stays open until a purchase comes that was made this many whole days after its end.
+GRACE_DAYS = 3
 
 
 def stream_sliding_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,50 +35,36 @@ def stream_sliding_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def stream_daily_sales_late_cutoff(spark: SparkSession, source: Source) -> DataFrame:
     """Messages per purchase date, each date closed three days on, so that state stays bounded.
 
-    A closed day is appended to `closed_days` once and forgotten. Later messages for it are
-    dropped, and their number per run goes to `late_events`. The result includes the open days.
+    Every batch stores the `open_days`, appends the days that it closes to `closed_days` and forgets
+    them, and adds to `late_events` how many of its messages were dropped for coming after their day
+    had closed. Spark's watermark would not do here: it counts dropped partial aggregates rather
+    than messages, and drops all before 1970. The result includes the open days.
     """
-    reports = []
-    job = StreamJob(Workspace(spark, source), "daily_sales", on_progress=reports.append)
-    counted_before = _event_count(_all_days(job)) if "closed_days" in job.tables.snapshot() else 0
-    closing = _closing_days(job.events(in_order=True))
-    job.run(closing, lambda batch: Writes(append={"closed_days": batch.rows}))
-    days = job.tables.store("all_days", _all_days(job))
-
-    # Spark's own figure counts dropped partial aggregates, which may each hold many events.
-    arrived = sum(report.observedMetrics["arrived"]["events"] for report in reports)
-    dropped = arrived - (_event_count(days) - counted_before)
-    log.info("%d of %d events came too late and were dropped", dropped, arrived)
-    summary = spark.range(1, numPartitions=1).select(
-        F.now().alias("stopped_at"),
-        F.lit(arrived).cast("bigint").alias("arrived"),
-        F.lit(dropped).cast("bigint").alias("dropped"),
-    )
-    job.tables.commit(Writes(append={"late_events": summary}))
-    return days
-
-
-def _closing_days(events: DataFrame) -> DataFrame:
-    purchases = events.select(PURCHASED).dropna().observe("arrived", F.count("*").alias("events"))
-    days = purchases.withWatermark(PURCHASED, GRACE_PERIOD).groupBy(F.window(PURCHASED, "1 day"))
-    return _day_counts(days.count())
-
-
-def _all_days(job: StreamJob) -> DataFrame:
-    """The closed days, and the open ones as the stream's saved state has them."""
-    spark = job.workspace.spark
-    closed = job.tables.read("closed_days")
-    if not files.matching_names(spark, f"{job.checkpoint}/commits/[0-9]*"):
-        return closed
-    state = spark.read.format("statestore").load(job.checkpoint).select("key.*", "value.*")
-    # After a crash the saved state can be a batch behind, and still hold a day that is closed.
-    days = closed.union(_day_counts(state))
-    return days.groupBy("order_date").agg(F.max("events").alias("events"))
-
+    job = StreamJob(Workspace(spark, source), "daily_sales")
+
+    def step(batch: MicroBatch) -> Writes:
+        arrived = batch.cache(batch.rows.groupBy("order_date").agg(F.count("*").alias("events")))
+        was_open = batch.stored.read_or_empty("open_days", arrived.schema)
+        is_late = _is_closed(was_open)
+        in_time = arrived.where(~is_late).union(was_open)
+        days = batch.cache(in_time.groupBy("order_date").agg(*measures.sums("events")))
+        closes = _is_closed(days)
+        report = arrived.agg(
+            F.lit(batch.id).cast("bigint").alias("batch_id"),
+            F.sum("events").alias("arrived"),
+            F.sum(F.when(is_late, F.col("events")).otherwise(0)).alias("dropped"),
+        )
+        return Writes(
+            replace={"open_days": days.where(~closes)},
+            append={"closed_days": days.where(closes), "late_events": report.dropna()},
+        )
 
-def _day_counts(windows: DataFrame) -> DataFrame:
-    return windows.select(F.to_date("window.start"), "count").toDF("order_date", "events")
+    purchases = job.events(in_order=True).select(purchase_date().alias("order_date")).dropna()
+    stored = job.run(purchases, step)
+    return stored.read("closed_days").union(stored.read("open_days"))
 
 
-def _event_count(days: DataFrame) -> int:
-    return days.agg(F.sum("events")).first()[0] or 0
+def _is_closed(open_days: DataFrame) -> Column:
+    """Whether a day has had its grace period. The newest day is always among the open ones."""
+    newest = open_days.agg(F.max(F.unix_date("order_date"))).first()[0]
+    return F.lit(False) if newest is None else F.unix_date("order_date") < newest - GRACE_DAYS

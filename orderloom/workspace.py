@@ -1,5 +1,6 @@
 """What a job works with: the inputs, the topic and the tables of one configuration."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from functools import cached_property
 
@@ -7,10 +8,10 @@ from pyspark.sql import SparkSession
 
 from orderloom import files
 from orderloom.config import Config, Source
-from orderloom.schemas import SERVING_TABLE
+from orderloom.schemas import SERVING_TABLE, SHEET_TABLES
 from orderloom.session import configure, fit_shuffles
-from orderloom.sinks.catalog import create_database
-from orderloom.sinks.tables import TableSet
+from orderloom.sinks.catalog import create_database, expose_table, expose_together
+from orderloom.sinks.tables import Snapshot, TableSet
 from orderloom.sources.shop import Shop
 from orderloom.sources.topics import KafkaTopic, LogTopic
 
@@ -52,16 +53,29 @@ class Workspace:
     def tables(self, name: str) -> TableSet:
         """A set of tables in the warehouse.
 
-        In the SQL catalog they appear as `<name>_<table>`, and the serving table under its own
-        name. A trial run puts only the serving table there.
+        In the SQL catalog they appear as `<name>_<table>`. The serving table has its own name, and
+        the sheets are `dashboard_<sheet>`, whichever job published them last. A trial run puts
+        only the serving table there.
         """
 
-        def view_of(table: str) -> str | None:
-            if table == SERVING_TABLE:
-                return f"{self._catalog_database}.{table}"
-            return f"{self._catalog_database}.{name}_{table}" if self.config.warehouse else None
-
-        return TableSet(self.spark, f"{self.warehouse}/{name}", view_of)
+        def expose(stored: Snapshot, tables: Collection[str]) -> None:
+            if SERVING_TABLE in tables:
+                expose_table(stored, SERVING_TABLE, f"{self._catalog_database}.{SERVING_TABLE}")
+            others = set(tables) - {SERVING_TABLE} if self.config.warehouse else set()
+            if others.issuperset(SHEET_TABLES):
+                expose_together(stored, SHEET_TABLES, f"{self._catalog_database}.dashboard")
+                others -= set(SHEET_TABLES)
+            for table in others:
+                expose_table(stored, table, f"{self._catalog_database}.{name}_{table}")
+
+        return TableSet(self.spark, f"{self.warehouse}/{name}", expose)
+
+    def lookups_version(self) -> tuple:
+        """A value that changes whenever the lookups or reviews of `current_shop` do."""
+        loaded = self.tables(LOOKUPS_SET).snapshot()
+        direct = [LOOKUP_INPUTS[name] for name in LOOKUP_INPUTS if name not in loaded]
+        paths = map(self.config.inputs.path, [*direct, "order_reviews"])
+        return loaded.number, *(files.listing(self.spark, path) for path in paths)
 
     def current_shop(self) -> Shop:
         """The shop as of this moment, with the newest load of its lookups if there has been one."""

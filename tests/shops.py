@@ -27,6 +27,10 @@ TABLES = {
     "shop_products": StructType([*schemas.PRODUCTS, schemas.PRODUCT_WEIGHTS["product_weight_g"]]),
     "category_translation": schemas.TRANSLATION,
     "map_selections": schemas.MAP_SELECTIONS,
+    "customer_versions": schemas.with_landing_time(schemas.CUSTOMERS),
+    "seller_versions": schemas.with_landing_time(schemas.SELLERS),
+    "product_versions": schemas.with_landing_time(schemas.PRODUCTS),
+    "translation_versions": schemas.with_landing_time(schemas.TRANSLATION),
 }
 
 REVIEW_HEADER = ",".join(FIELDS)

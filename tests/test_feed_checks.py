@@ -4,8 +4,9 @@ from datetime import date
 
 from orderloom.plans.etl.message_log import feed_lateness_profile, resend_impact
 from orderloom.plans.etl.quality import price_outliers
+from orderloom.streaming.ingest import stream_ingest_order_data
 from orderloom.streaming.orders import stream_overdue_orders
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.shops import add_rows, message
 
 
@@ -26,6 +27,12 @@ def test_only_true_copies_count_as_resends(spark, deploy):
     assert_rows(resend_impact(spark, config), [("lamps", 2, 3, 30.0, 40.0, 4 / 3)])
 
 
+def test_resend_figures_add_up_to_what_the_ingest_stores(spark, awkward_shop):
+    reported = resend_impact(spark, awkward_shop).groupBy().sum("stored_rows", "stored_revenue")
+    table = stream_ingest_order_data(spark, awkward_shop)
+    assert_rows(reported, rows_of(table.selectExpr("count(*)", "sum(total_price)")))
+
+
 def test_a_price_is_judged_by_at_least_two_other_lines(spark, deploy):
     prices = {"lamp": [4.0, 16.0, 800.0, 0.0, None], "rug": [1.0, 900.0]}
     items = [(p, n, p, "s", price) for p in prices for n, price in enumerate(prices[p])]

@@ -90,6 +90,27 @@ def test_reloading_lookups_replaces_them(spark, deploy):
     assert_rows(lookups.load_lookup_files(spark, config), expected)
 
 
+def test_lookup_history_by_hand(spark, deploy):
+    first, second, third = (at(f"2025-06-0{day}") for day in (1, 2, 3))
+    stays = [("stays", None, "XA", landed) for landed in (first, first, second, third)]
+    returns = [("returns", "town", "XA", second), ("returns", "Town", "XA", third)]
+    config = deploy(
+        shop_customers=[("stays", None, "XA"), ("returns", "town", "XA")],
+        customer_versions=stays + returns,
+        category_translation=[(1, "luz", "lights"), (2, "luz", "lamps")],
+        translation_versions=[(3, "luz", "lamps", first), (4, None, "nothing", third)],
+    )
+    expected = [
+        ("customer", "stays", None, None, None, "XA"),
+        ("customer", "returns", None, first, "town", "XA"),
+        ("customer", "returns", second, third, "town", "XA"),
+        ("customer", "returns", third, None, "Town", "XA"),
+        ("translation", "luz", None, third, "lamps", None),
+    ]
+    for _ in range(2):
+        assert_rows(lookups.lookup_history(spark, config), expected)
+
+
 def test_feed_is_strict_json_in_purchase_order(spark, deploy, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     times = {"d": None, "c": at("2024-01-02 00:00:00"), "b": at("2024-01-02 00:00:00")}
@@ -116,7 +137,7 @@ def test_backfill_can_be_repeated_and_is_visible_to_sql(spark, awkward_shop, dep
     config = deploy(awkward_shop)
     first = rows_of(serving.backfill_order_data(spark, config))
     assert_rows(serving.backfill_order_data(spark, config), first)
-    assert_rows(spark.table("orderloom.order_data"), first)
+    assert_rows(spark.table("orderloom.order_data"), [(None, *row) for row in first])
 
 
 def test_broken_review_records_are_set_aside(spark, deploy):

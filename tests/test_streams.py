@@ -82,7 +82,7 @@ def test_a_timed_run_follows_the_topic_and_takes_up_new_lookups(spark, deploy, t
     moved = write_shop(tmp_path / "delivery", shop_customers=[("c", "new town", "XB")])
     load_lookup_files(spark, config)
 
-    def outside_world(batch, rows) -> Writes:
+    def outside_world(batch, arrival) -> Writes:
         if batch.id == 0:
             load_lookup_files(spark, replace(config, inputs=Inputs(moved)))
             later = message(2, order_id="after", customer_id="c")
@@ -104,13 +104,13 @@ def test_a_run_that_times_out_in_the_middle_of_a_batch_can_be_resumed(spark, dep
     config = deploy(order_events=[message(1, order_id="a")], order_reviews=[("r", "a", "5")] * 2)
     begun = []
 
-    def dawdle(batch, rows) -> Writes:
+    def dawdle(batch, arrival) -> Writes:
         begun.append(batch.id)
         time.sleep(5 if batch.id == 0 else 0)
         return Writes()
 
     timed = replace(config, schedule=Schedule(run_seconds=4))
-    at_stop = ingest.ingest(Workspace(spark, timed), keep=["event_offset"], companion=dawdle)
+    at_stop = ingest.ingest(Workspace(spark, timed), companion=dawdle)
     assert 0 in begun
     assert at_stop.number == Workspace(spark, config).tables("serving").snapshot().number
     assert_rows(ingest.stream_ingest_resume(spark, config), [(1, "a", 2)])
@@ -217,6 +217,40 @@ def test_a_closed_day_is_written_once_and_stays_closed(spark, deploy):
     assert_rows(tables.read("late_events").select("arrived", "dropped"), [(3, 0), (3, 2)])
 
 
+def test_ancient_purchases_count_and_late_ones_are_reported_despite_a_crash(
+    spark, deploy, monkeypatch
+):
+    times = ["1969-06-01 00:00:00", "2024-01-01 00:00:00", "1969-06-01 00:00:01"]
+    events = [message(n, order_purchase_timestamp=time) for n, time in enumerate(times)]
+    config = deploy(order_events=events[:2])
+    days = windows.stream_daily_sales_late_cutoff(spark, config)
+    assert_rows(days, [(date(1969, 6, 1), 1), (date(2024, 1, 1), 1)])
+    add_rows(config.inputs.folder, "order_events", events[2:])
+    crash_in_next_batch(spark, monkeypatch, windows.stream_daily_sales_late_cutoff, config, True)
+    assert_rows(spark.table("orderloom.daily_sales_late_events"), [(0, 2, 0), (1, 1, 1)])
+
+
+def test_a_batch_log_entry_is_stored_with_its_batch(spark, deploy, monkeypatch):
+    config = deploy(order_events=[message(1)])
+    ingest.stream_ingest_order_data(spark, config)
+    assert ingest.stream_batch_log(spark, config).count() == 0
+    add_rows(config.inputs.folder, "order_events", [message(2)])
+    crash_in_next_batch(spark, monkeypatch, ingest.stream_batch_log, config, stored=True)
+    assert_rows(ingest.stream_batch_log(spark, config).select("batch_id", "rows_read"), [(1, 1)])
+
+
+def test_an_order_that_turns_hot_later_is_matched_by_many_tasks(spark, deploy):
+    config = replace(deploy(), topic=Topic())
+    stream_review_matches(spark, config)
+    bought = {"order_id": "a", "order_purchase_timestamp": "2024-03-01 00:00:00"}
+    add_rows(config.inputs.folder, "order_events", [message(n, **bought) for n in range(100)])
+    answers = [(f"r{n}", "a", "5", at("2024-03-02")) for n in range(100)]
+    add_rows(config.inputs.folder, "order_reviews", answers)
+    per_task = stream_review_matches(spark, config).groupBy("_metadata.file_name").count()
+    sizes = [size for _, size in per_task.collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 4000
+
+
 def test_top_products_stay_within_bounds_when_the_sketch_overflows(spark, deploy, tmp_path):
     counts = {"hit": 20_000, "just in": 400, "just out": 199} | {f"p{n}": 1 for n in range(79_401)}
     products = [name for name, count in counts.items() for _ in range(count)]
@@ -244,10 +278,11 @@ def test_kafka_settings_and_records_are_mapped(spark):
 
 
 def test_each_kafka_partition_is_sent_by_one_task_in_order(spark):
-    rows = spark.range(999, -1, -1, numPartitions=5)
-    records = to_kafka_records(rows, F.col("id"), ["id"], partitions=3)
+    rows = spark.range(999, -1, -1, numPartitions=5).withColumn("order", F.col("id") % 100)
+    records = to_kafka_records(rows, F.col("id"), ["id"], "order", partitions=3)
     assert records.columns == ["value", "partition"]
     sent = [(row.partition, row.value) for row in records.collect()]
     assert sent == sorted(sent)
     assert sorted(value for _, value in sent) == list(range(1000))
     assert {partition for partition, value in sent if value < 30} == {0, 1, 2}
+    assert len({(partition, value % 100) for partition, value in sent}) == 100

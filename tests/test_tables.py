@@ -76,34 +76,38 @@ def test_a_replaced_load_is_listed_as_unused_and_left_in_place(spark, deploy):
     config = deploy(shop_orders=[("a",)])
     backfill_order_data(spark, config)
     assert list_unused_folders(spark, config).count() == 0
-    (first_load,) = Path(config.warehouse, "serving", "order_data").iterdir()
+    root = Path(config.warehouse, "serving")
+    first_loads = {*root.glob("order_data/*"), *root.glob("repeated_lines/*")}
     backfill_order_data(spark, config)
-    (unused,) = list_unused_folders(spark, config).collect()
-    assert Path(unused.path) == first_load and unused.bytes > 0 and first_load.exists()
+    unused = list_unused_folders(spark, config).collect()
+    assert len(unused) == 2 and {Path(folder.path) for folder in unused} == first_loads
+    assert all(folder.bytes > 0 and Path(folder.path).exists() for folder in unused)
 
 
-@pytest.mark.parametrize("rewrite_share", [0.0, 1.5, 100.0])
-def test_upserts_keep_the_newest_version_whenever_they_are_merged(
-    spark, tables, monkeypatch, rewrite_share
+@pytest.mark.parametrize("bucket_bytes", [300, 1 << 20])
+def test_upserts_store_the_newest_version_in_any_number_of_buckets(
+    spark, tables, monkeypatch, bucket_bytes
 ):
-    monkeypatch.setattr(upsert, "REWRITE_SHARE", rewrite_share)
+    monkeypatch.setattr(upsert, "BUCKET_BYTES", bucket_bytes)
     keyed = upsert.KeyedTable("t", keys=["key"], version=["version"])
     seed = [("a", None), ("b", 5), (None, 1)]
-    for rows in (seed, [("a", 1), ("b", 4)], [(None, 2)], [("c", 0)] * 2):
+    for rows in (seed, [("a", 1), ("b", 4)], [(None, 2)], [], [("c", 0)] * 2):
         changes = spark.createDataFrame(rows, "key string, version int")
-        stored = tables.commit(keyed.upsert(tables.snapshot(), changes))
-    assert_rows(keyed.read(stored), [("a", 1), ("b", 5), ("c", 0), (None, 2)])
+        tables.commit(keyed.upsert(tables.snapshot(), changes))
+    assert_rows(tables.read("t"), [("a", 1), ("b", 5), ("c", 0), (None, 2)])
 
 
-def test_a_few_changes_are_merged_into_a_large_table(spark, tables, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "5000"})
+def test_a_few_changes_rewrite_few_buckets_of_a_large_table(spark, tables, monkeypatch):
+    monkeypatch.setattr(upsert, "BUCKET_BYTES", 8000)
     keyed = upsert.KeyedTable("t", keys=["key"], version=["version"])
     key = F.nullif("id", F.lit(0)).alias("key")
-    tables.store("t", spark.range(20_000).select(key, F.lit(1).alias("version")))
+    seeded = tables.store("t", spark.range(20_000).select(key, F.lit(1).alias("version")))
+    before = tables.commit(keyed.upsert(tables.snapshot(), seeded))
     changes = spark.createDataFrame([(None, 3), (1, 0), (2, 2), (-1, 4)], "key long, version int")
-    merged = keyed.read(tables.commit(keyed.upsert(tables.snapshot(), changes)))
-    assert merged.count() == 20_001
-    assert_rows(merged.where("version != 1"), [(None, 3), (2, 2), (-1, 4)])
+    after = tables.commit(keyed.upsert(before, changes))
+    assert after.read("t").count() == 20_001
+    assert_rows(after.read("t").where("version != 1"), [(None, 3), (2, 2), (-1, 4)])
+    assert len(after.folders("t").keys() & before.folders("t").keys()) >= 12
 
 
 def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
