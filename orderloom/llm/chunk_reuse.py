@@ -31,19 +31,25 @@ _WINDOW = 16
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
 
 _OCCURRENCES = "key string, start int, length int, digest string, text string"
-_ENCODED = "doc_id bigint, ids binary, reused_bytes bigint"
+_ENCODED = "doc_id bigint, ids binary, reused_bytes bigint, decoded string"
 
 _Tokenizer = Callable[[], ByteBpe]
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = 256
+    documents: DataFrame,
+    tokenizer_path: str | None = None,
+    chunk_bytes: int = 256,
+    decode: bool = False,
 ) -> DataFrame:
     """Encode each row's `text` exactly as the tokenizers library does, adding no special tokens.
 
     Returns `doc_id`, `ids` (packed, see `tokenizer`), `n_tokens`, and `reused_bytes`: how much of
     the text came from shared chunks, which are `chunk_bytes` long on average. Null and empty
     texts have no ids. Null document ids pass through, and repeated rows are each returned.
+
+    With `decode`, the ids are also turned back into the text `decoded`. That gives what
+    `decoded_text` does, without a second Python worker in every task.
     """
     if chunk_bytes < 2:
         raise ValueError("chunk_bytes must be at least 2")
@@ -53,14 +59,16 @@ def encode_documents(
 
     sharing = broadcast_filter(reusable.select(F.xxhash64("key")))
     texts = texts.withColumn("probe", F.xxhash64("key"))
-    alone = texts.mapInArrow(partial(_encode_alone, tokenizer=tokenizer, sharing=sharing), _ENCODED)
+    alone = partial(_encode_alone, tokenizer=tokenizer, decode=decode, sharing=sharing)
     assembled = (
         texts.mapInArrow(partial(_only_sharing, sharing=sharing), texts.schema)
         .join(reusable, "key", "left")
-        .mapInArrow(partial(_assemble, tokenizer=tokenizer), _ENCODED)
+        .mapInArrow(partial(_assemble, tokenizer=tokenizer, decode=decode), _ENCODED)
     )
+    encoded = texts.mapInArrow(alone, _ENCODED).union(assembled)
     n_tokens = (F.length("ids") / TOKEN_ID.itemsize).cast("bigint").alias("n_tokens")
-    return alone.union(assembled).select("doc_id", "ids", n_tokens, "reused_bytes")
+    result = encoded.select("doc_id", "ids", n_tokens, "reused_bytes", "decoded")
+    return result if decode else result.drop("decoded")
 
 
 def decoded_text(spark: SparkSession, ids: Column, tokenizer_path: str | None = None) -> Column:
@@ -176,14 +184,16 @@ def _only_sharing(batches: Batches, sharing: Broadcast[BloomFilter]) -> Iterator
 
 
 def _encode_alone(
-    batches: Batches, tokenizer: _Tokenizer, sharing: Broadcast[BloomFilter]
+    batches: Batches, tokenizer: _Tokenizer, decode: bool, sharing: Broadcast[BloomFilter]
 ) -> Iterator[pa.RecordBatch]:
     alone = (batch.filter(~sharing.value.may_hold(batch["probe"].to_numpy())) for batch in batches)
     for batch in text_batches(alone):
-        yield _result(batch, tokenizer().encode(batch["text"]), np.zeros(len(batch)))
+        bpe = tokenizer()
+        ids = bpe.encode(batch["text"])
+        yield _result(batch, ids, np.zeros(len(batch)), bpe if decode else None)
 
 
-def _assemble(batches: Batches, tokenizer: _Tokenizer) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Batches, tokenizer: _Tokenizer, decode: bool) -> Iterator[pa.RecordBatch]:
     """Encode what lies between the shared chunks, put their ids in, and repair the joins."""
     for batch in text_batches(batches):
         bpe = tokenizer()
@@ -205,7 +215,8 @@ def _assemble(batches: Batches, tokenizer: _Tokenizer) -> Iterator[pa.RecordBatc
         word_ids = bpe.cut_at(draft.view(TOKEN_ID), words)
         packed, word_starts = flat_bytes(_repair(bpe, cut_bytes(data, words), word_ids, at_joins))
         ids = cut_bytes(packed, word_starts[np.searchsorted(words, bounds)])
-        yield _result(batch, ids, np.bincount(owner, length.to_numpy(), len(batch)))
+        reused = np.bincount(owner, length.to_numpy(), len(batch))
+        yield _result(batch, ids, reused, bpe if decode else None)
 
 
 def _repair(bpe: ByteBpe, words: pa.Array, word_ids: pa.Array, suspects: np.ndarray) -> pa.Array:
@@ -226,6 +237,14 @@ def _repair(bpe: ByteBpe, words: pa.Array, word_ids: pa.Array, suspects: np.ndar
     return word_ids
 
 
-def _result(documents: pa.RecordBatch, ids: pa.Array, reused: np.ndarray) -> pa.RecordBatch:
-    columns = [documents["doc_id"], ids.cast(pa.binary()), reused.astype(np.int64)]
-    return pa.record_batch(columns, ["doc_id", "ids", "reused_bytes"])
+def _result(
+    documents: pa.RecordBatch, ids: pa.Array, reused: np.ndarray, decoder: ByteBpe | None
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"],
+            "ids": ids.cast(pa.binary()),
+            "reused_bytes": reused.astype(np.int64),
+            "decoded": decoder.decode(ids) if decoder else pa.nulls(len(ids), pa.string()),
+        }
+    )

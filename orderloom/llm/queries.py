@@ -81,12 +81,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; report the digests of both results."""
-    encoded = chunk_reuse.encode_documents(read_documents(spark, folder))
+    encoded = chunk_reuse.encode_documents(read_documents(spark, folder), decode=True)
     return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(chunk_reuse.decoded_text(spark, F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )
 
