@@ -8,7 +8,6 @@ A text runs from a start mark to an end mark. A word that repeats the one before
 token of its own for each repetition, so stuffing a page with a common word does not make it likely.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -90,9 +89,7 @@ def perplexities(texts: DataFrame, model: Model) -> DataFrame:
     Rows of one unit are scored as one text. Units without words or without a model have no row.
     """
     spark = prepare(texts.sparkSession)
-    # No more than this many counts can each reach that share of their sum.
-    least = (model.weights.agg(F.sum("count")).first()[0] or 0) / MAX_HOT_NGRAMS
-    is_hot = F.col("count") >= max(2, math.ceil(least))
+    is_hot = F.col("count") >= _least_hot_count(model.weights)
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow().to_pandas()
     explode = partial(
         _look_up_ngrams,
@@ -110,6 +107,13 @@ def perplexities(texts: DataFrame, model: Model) -> DataFrame:
     return found.groupBy("unit").agg(F.exp(-mean).alias("perplexity"))
 
 
+def _least_hot_count(weights: DataFrame) -> int:
+    """The lowest power of two, above one, that few enough n-grams reach for a broadcast."""
+    powers = dict(weights.groupBy(F.length(F.bin("count")) - 1).count().collect())
+    reaching = (sum(n for power, n in powers.items() if power >= least) for least in range(1, 64))
+    return next(2**least for least, n in enumerate(reaching, start=1) if n <= MAX_HOT_NGRAMS)
+
+
 def _root() -> Column:
     """The hash of a language's empty n-gram, from which the hashes of all its others derive."""
     return F.xxhash64("lang").alias("root")
