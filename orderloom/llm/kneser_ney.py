@@ -204,8 +204,8 @@ def _look_up_ngrams(
             is_hot = at >= 0
             settled += np.bincount(owners[is_hot], hot.value.to_numpy()[at[is_hot]], len(batch))
             yield _lookups(batch["unit"].take(owners[~is_hot]), grams[~is_hot])
-        # These rows only pass through the join. Any well-spread key will do for them.
-        spread = chain(batch["unit"].fill_null(0).to_numpy(), np.arange(len(batch)))
+        # These rows only pass through the join. Any key will do that a retried task gives again.
+        spread = chain(batch["unit"].fill_null(0).to_numpy(), n_tokens)
         yield _lookups(batch["unit"], spread, settled, n_tokens).filter(has_words)
 
 

@@ -82,7 +82,10 @@ def group_near_duplicates(
     prepare(documents.sparkSession)
     prints = store(documents.select("doc_id", _fingerprint(shingle_words), document_key("text")))
     nodes = store(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")))
-    groups = store(with_component_id(nodes, _links(nodes, ring, tile_side)))
+    # A retried task may report other links for the same groups. Those of two attempts must not be
+    # mixed by a shuffle, so they are stored first.
+    links = store(_links(nodes, ring, tile_side))
+    groups = store(with_component_id(nodes, links))
     return look_up(prints, groups, "node").select(
         "doc_id", F.col("node").alias("fingerprint"), "component_id", "key"
     )
