@@ -69,7 +69,7 @@ def append_streamed(stored: Snapshot, rows: DataFrame) -> Writes:
         # No more names than the commit note lists.
         folders = {row.folder for row in outdated.select("folder").distinct().collect()}
     if not folders:
-        return Writes(append={SERVING_TABLE: rows})
+        return Writes(append={SERVING_TABLE: rows}, split_by=by_month())
     earlier = stored.read(SERVING_TABLE, folders)
     remaining = _superseding(rows, earlier.where(F.isnull("event_offset")))
     merged = gathered_by_month(remaining.union(earlier.dropna(subset="event_offset")))
@@ -77,7 +77,7 @@ def append_streamed(stored: Snapshot, rows: DataFrame) -> Writes:
 
 
 def by_month() -> dict[str, Column]:
-    """The layout of batch loads. Late reviews concern recent months, so repairs rewrite few."""
+    """The serving table's layout. Late reviews concern recent months, so repairs rewrite few."""
     return {SERVING_TABLE: _month()}
 
 

@@ -17,6 +17,18 @@ def expose_table(stored: Snapshot, table: str, view: str) -> None:
     stored.spark.sql(f"CREATE OR REPLACE VIEW {_qualified(view)} AS {_select(stored, table)}")
 
 
+def expose_partitioned(stored: Snapshot, table: str, view: str, column: str) -> None:
+    """Like `expose_table`, with the value that the table is split by as a `column` that prunes."""
+    query = f"SELECT *, CAST(NULL AS STRING) AS {column} FROM ({_select(stored, table)})"
+    if folders := stored.folders(table):
+        columns = ", ".join(map(_quoted, stored.schema(table).names))
+        query = (
+            f"SELECT {columns}, part AS {column} FROM parquet.{_quoted(f'{stored.root}/{table}')} "
+            f"WHERE concat('load=', load, '/part=', part) IN ({', '.join(map(repr, folders))})"
+        )
+    stored.spark.sql(f"CREATE OR REPLACE VIEW {_qualified(view)} AS {query}")
+
+
 def expose_together(stored: Snapshot, tables: Collection[str], view: str) -> None:
     """Point the views `<view>_<table>` at several tables, all in one step.
 

@@ -6,12 +6,12 @@ the folders that make up each table. The note also holds the last micro-batch st
 a retried batch is recognised.
 
     <root>/commits/000000000007.json
-    <root>/<table>/<load>/part-*.parquet
+    <root>/<table>/load=<name>/[part=<value>/]*.parquet
     <root>/streams/<stream>/...            position and state of the stream that feeds the tables
 """
 
 import time
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import files
 
-# Once a table has this many small folders, the next append rewrites them as one.
+# Once a partition has this many small folders, the next append rewrites them as one.
 MAX_SMALL_FOLDERS = 30
 SMALL_FOLDER_BYTES = 64 << 20
 
@@ -122,7 +122,7 @@ class Snapshot:
         """The rows with the `folder` that each is in, for rewriting only part of a table."""
         if not self.folders(table):
             return self.read(table).withColumn("folder", F.lit(None).cast("string"))
-        folder = F.regexp_extract("_metadata.file_path", r"/([^/=]+(?:/part=[^/]+)?)/[^/]+$", 1)
+        folder = F.regexp_extract("_metadata.file_path", r"/(load=\w+(?:/part=[^/]+)?)/[^/]+$", 1)
         return self.read(table).withColumn("folder", folder)
 
 
@@ -198,7 +198,7 @@ class TableSet:
 
     def _write(self, table: str, rows: DataFrame, writes: Writes) -> dict[str, int]:
         parent, options = f"{self.root}/{table}", {}
-        load = files.NewFolder(self.spark, parent)
+        load = files.NewFolder(self.spark, parent, prefix="load=w")
         if key := writes.looked_up_by.get(table):
             rows = rows.sortWithinPartitions(key)
             options[f"parquet.bloom.filter.enabled#{key}"] = "true"
@@ -242,8 +242,10 @@ def _plan_append(
     if table in before and before.schema(table).simpleString() != rows.schema.simpleString():
         raise ValueError(f"rows of {rows.schema.simpleString()} do not fit table {table}")
     kept = {name: size for name, size in before.folders(table).items() if name not in retire}
-    small = {name for name, size in kept.items() if size < SMALL_FOLDER_BYTES}
-    if len(small) < MAX_SMALL_FOLDERS:
+    parts = {name: name.partition("/")[2] for name in kept if kept[name] < SMALL_FOLDER_BYTES}
+    crowding = Counter(parts.values())
+    small = {name for name, part in parts.items() if crowding[part] >= MAX_SMALL_FOLDERS}
+    if not small:
         return rows, kept
     folded = rows.unionByName(before.read(table, small)).hint("rebalance")
     return folded, {name: size for name, size in kept.items() if name not in small}

@@ -1,18 +1,22 @@
 """Running a stream whose micro-batches are each stored exactly once."""
 
 import logging
+import math
 import threading
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.files import scratch_folder
 from orderloom.functions.messages import decode_messages
 from orderloom.operators.enrich import Lookups
-from orderloom.operators.lineage import cached
+from orderloom.operators.joins import estimated_bytes
+from orderloom.operators.lineage import cached, materialize
 from orderloom.schemas import EVENT
 from orderloom.sinks.tables import Snapshot, Writes, empty_frame
 from orderloom.sources.shop import Shop
@@ -20,6 +24,8 @@ from orderloom.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = StructType().add("batch_id", "long").add("done", "long")
+
 
 class Caches(ExitStack):
     """Rows that stay cached until this is closed."""
@@ -48,7 +54,7 @@ class LoadedLookups:
         self._version = None
 
 
-@dataclass(frozen=True)
+@dataclass
 class MicroBatch:
     """New rows of a stream, and the tables as they stand before these rows."""
 
@@ -116,6 +122,39 @@ class StreamJob:
         # If no message has come yet, an empty batch gives readers empty tables instead of none.
         return stored if stored.batch_id >= 0 else self.store_without_batch(step, stream.schema)
 
+    def run_in_order(self, stream: DataFrame, step: Step) -> Snapshot:
+        """Like `run`, for rows of `events(in_order=True)` that still have their `event_offset`.
+
+        Such a stream hands over a whole backlog at once. That is cut into ranges of offsets within
+        the topic's bound on messages, and each range is committed with a note of where it ended.
+        """
+        spark, topic = self.workspace.spark, self.workspace.config.topic
+        cores = spark.sparkContext.defaultParallelism
+
+        def in_ranges(batch: MicroBatch) -> Writes:
+            if estimated_bytes(batch.rows) <= topic.bytes_per_batch(cores):
+                return step(batch)
+            folder, stored, offset = scratch_folder(spark), batch.stored, F.col("event_offset")
+            batch.caches.callback(folder.remove)
+            rest = materialize(batch.rows, folder)
+            for note in stored.read_or_empty("progress", _PROGRESS).collect():
+                rest = rest.where(offset > note.done) if note.batch_id == batch.id else rest
+
+            ranges = math.ceil(rest.count() / topic.messages_per_batch(cores))
+            shares = [number / ranges for number in range(1, ranges)]
+            for end in rest.agg(F.percentile_approx(offset, shares)).first()[0] if shares else ():
+                with Caches() as caches:
+                    rows = rest.where(offset <= end)
+                    writes = step(replace(batch, rows=rows, stored=stored, caches=caches))
+                    note = spark.range(1, numPartitions=1).select(F.lit(batch.id), F.lit(end))
+                    writes |= Writes(replace={"progress": note.toDF(*_PROGRESS.names)})
+                    stored = self.tables.commit(writes, on=stored)
+                rest = rest.where(offset > end)
+            batch.stored = stored
+            return step(replace(batch, rows=rest))
+
+        return self.run(stream, in_ranges)
+
     def store_without_batch(self, step: Step, schema: StructType = EVENT) -> Snapshot:
         """Commit what `step` makes of no rows, leaving the stream's position as it is."""
         stored, nothing = self.tables.snapshot(), empty_frame(self.workspace.spark, schema)
@@ -137,7 +176,8 @@ class StreamJob:
     def _store(self, rows: DataFrame, batch_id: int, stored: Snapshot, step: Step) -> Snapshot:
         with self._storing, Caches() as caches:
             batch = MicroBatch(batch_id, rows, stored, self.workspace, caches, self._lookups)
-            stored = self.tables.commit(step(batch), on=stored, batch_id=batch_id)
+            writes = step(batch)
+            stored = self.tables.commit(writes, on=batch.stored, batch_id=batch_id)
             for callback in batch.when_stored:
                 callback()
         return stored

@@ -152,7 +152,8 @@ def stream_status_changes(spark: SparkSession, source: Source) -> DataFrame:
             ranges = ranges.unionByName(before, allowMissingColumns=True)
         return _remembered_by_order("changes", _join_up(runs, ranges))
 
-    return job.run(job.events(in_order=True).select(columns).dropna(), step).read("changes")
+    events = job.events(in_order=True).select(columns).dropna()
+    return job.run_in_order(events, step).read("changes")
 
 
 def _status_runs(events: DataFrame) -> DataFrame:

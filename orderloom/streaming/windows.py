@@ -59,8 +59,8 @@ def stream_daily_sales_late_cutoff(spark: SparkSession, source: Source) -> DataF
             append={"closed_days": days.where(closes), "late_events": report.dropna()},
         )
 
-    purchases = job.events(in_order=True).select(purchase_date().alias("order_date")).dropna()
-    stored = job.run(purchases, step)
+    dated = job.events(in_order=True).select("event_offset", purchase_date().alias("order_date"))
+    stored = job.run_in_order(dated.dropna(), step)
     return stored.read("closed_days").union(stored.read("open_days"))
 
 

@@ -10,7 +10,12 @@ from orderloom import files
 from orderloom.config import Config, Source
 from orderloom.schemas import SERVING_TABLE, SHEET_TABLES
 from orderloom.session import configure, fit_shuffles
-from orderloom.sinks.catalog import create_database, expose_table, expose_together
+from orderloom.sinks.catalog import (
+    create_database,
+    expose_partitioned,
+    expose_table,
+    expose_together,
+)
 from orderloom.sinks.tables import Snapshot, TableSet
 from orderloom.sources.shop import Shop
 from orderloom.sources.topics import KafkaTopic, LogTopic
@@ -54,13 +59,16 @@ class Workspace:
         """A set of tables in the warehouse.
 
         In the SQL catalog they appear as `<name>_<table>`. The serving table has its own name, and
-        the sheets are `dashboard_<sheet>`, whichever job published them last. A trial run puts
-        only the serving table there.
+        is also there as `order_data_by_month`, with its partition column. The sheets are
+        `dashboard_<sheet>`, whichever job published them last. A trial run shows only `order_data`.
         """
 
         def expose(stored: Snapshot, tables: Collection[str]) -> None:
             if SERVING_TABLE in tables:
-                expose_table(stored, SERVING_TABLE, f"{self._catalog_database}.{SERVING_TABLE}")
+                view = f"{self._catalog_database}.{SERVING_TABLE}"
+                expose_table(stored, SERVING_TABLE, view)
+                if self.config.warehouse:
+                    expose_partitioned(stored, SERVING_TABLE, f"{view}_by_month", "order_month")
             others = set(tables) - {SERVING_TABLE} if self.config.warehouse else set()
             if others.issuperset(SHEET_TABLES):
                 expose_together(stored, SHEET_TABLES, f"{self._catalog_database}.dashboard")

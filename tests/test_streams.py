@@ -230,6 +230,16 @@ def test_ancient_purchases_count_and_late_ones_are_reported_despite_a_crash(
     assert_rows(spark.table("orderloom.daily_sales_late_events"), [(0, 2, 0), (1, 1, 1)])
 
 
+def test_an_ordered_backlog_is_taken_in_bounded_parts_across_a_crash(
+    spark, awkward_shop, deploy, monkeypatch
+):
+    config = replace(deploy(awkward_shop), topic=Topic(batch_bytes=1, batch_messages=200))
+    job = JOBS["stream_status_changes"]
+    crash_in_next_batch(spark, monkeypatch, job, config, stored=False)
+    assert len(Workspace(spark, config).tables("status_changes").snapshot().folders("changes")) == 2
+    assert_matches_sql(job(spark, config), sql.statement("stream_status_changes"), awkward_shop)
+
+
 def test_a_batch_log_entry_is_stored_with_its_batch(spark, deploy, monkeypatch):
     config = deploy(order_events=[message(1)])
     ingest.stream_ingest_order_data(spark, config)

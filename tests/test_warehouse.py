@@ -20,6 +20,11 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.shops import add_rows, at, awkward_tables, message, review_file
 
 
+def rows_scanned(collected) -> int:
+    scan = collected._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @pytest.mark.parametrize(
     ("job", "table_set", "table", "arriving"),
     [
@@ -94,6 +99,19 @@ def test_live_sheets_catch_up_without_a_new_message(spark, awkward_shop, deploy)
             assert_rows(Workspace(spark, config).tables("dashboard").read(name), in_catalog[name])
 
 
+def test_a_month_of_backfilled_and_streamed_rows_is_read_alone(spark, deploy):
+    times = ["2024-05-05 00:00:00", "2024-06-05 00:00:00"]
+    config = deploy(
+        shop_orders=[(time, "c", "ok", at(time)) for time in times],
+        order_events=[message(n, order_purchase_timestamp=time) for n, time in enumerate(times)],
+    )
+    for job in ("backfill_order_data", "backfill_order_data", "stream_ingest_order_data"):
+        JOBS[job](spark, config)
+    june = spark.table("orderloom.order_data_by_month").where("order_month = '2024-06'")
+    assert Counter(row.event_offset for row in june.collect()) == {None: 1, 1: 1}
+    assert rows_scanned(june) == 2
+
+
 def test_controls_list_exported_and_streamed_places(spark, deploy):
     config = deploy(
         shop_orders=[("a", "old")],
@@ -123,16 +141,11 @@ def test_lookups_are_loaded_once_per_version(spark, deploy):
 def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, nothing_is_small):
     tables = TableSet(spark, str(tmp_path))
     key = F.md5(F.col("id").cast("string")).alias("key")
-
-    def rows_scanned() -> int:
-        found = narrow_to(tables.read("history"), spark.range(12).select(key), "key")
-        assert len(found.collect()) == 12
-        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numOutputRows").value()
-
     scanned = []
     for start in range(0, 50_000, 5000):
         rows = spark.range(start, start + 5000, numPartitions=1).select(key)
         tables.commit(Writes(append={"history": rows}, looked_up_by={"history": "key"}))
-        scanned.append(rows_scanned())
+        found = narrow_to(tables.read("history"), spark.range(12).select(key), "key")
+        assert len(found.collect()) == 12
+        scanned.append(rows_scanned(found))
     assert scanned[-1] <= 2 * scanned[0]
