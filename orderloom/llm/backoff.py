@@ -24,15 +24,16 @@ from orderloom.llm.words import Words, chain
 from orderloom.session import changed_settings, shuffle_partitions
 
 # A shard holds the n-grams of about this many blocks, so that it can be counted and joined in
-# memory. Once the shards are as many as a shuffle can bear they grow, and are sorted instead.
+# memory. If there are more shards than a shuffle can have partitions, the join sorts instead.
 BLOCKS_PER_SHARD = 2
-MAX_SHARDS = 200_000
+MAX_PARTITIONS = 200_000
 
 # Lets a join on shard and n-gram use the partitioning by shard as it is.
 _JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _BLOCKS = "doc_ids array<bigint>, texts array<string>, n_words bigint"
 _SENT = "block bigint, shard int, grams array<bigint>, occurrences array<int>"
+_COUNTS = "shard int, gram bigint, count bigint"
 _RETURNED = "block bigint, shard int, steps array<int>, counts array<bigint>"
 _SCORES = "doc_id bigint, n_words bigint, log10_score double, matches array<bigint>"
 
@@ -55,11 +56,11 @@ def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4)
     blocks = texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks = store(blocks, **SMALL_ROW_GROUPS)
     block_count, corpus_words = blocks.agg(F.count("*"), F.sum("n_words")).first()
-    shards = min(MAX_SHARDS, max(shuffle_partitions(spark), block_count // BLOCKS_PER_SHARD))
+    shards = max(shuffle_partitions(spark), block_count // BLOCKS_PER_SHARD)
 
     # One order at a time, so that only one order's n-grams are ever on the executors' disks.
     with changed_settings(spark, _JOIN_IN_PLACE):
-        counts = [store(_corpus_counts(blocks, n, shards)) for n in range(order, 0, -1)]
+        counts = [store(_counts_in_other_blocks(blocks, n, shards)) for n in range(order, 0, -1)]
 
     def score(block: pa.Table, returned: pa.Table) -> pa.Table:
         return _score_block(block, returned, order, backoff, corpus_words, shards)
@@ -70,20 +71,25 @@ def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4)
     return scores.select("doc_id", "n_words", "log10_score", mean, "matches")
 
 
-def _corpus_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
-    """For every block, the corpus counts of those of its n-grams that another block has too."""
+def _counts_in_other_blocks(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+    """For every block, how often the others have each of its n-grams, if they have it at all."""
+    partitions = min(shards, MAX_PARTITIONS)
     sent = blocks.select("block", "texts").mapInArrow(partial(_send, n=n, shards=shards), _SENT)
-    ngrams = sent.repartitionById(shards, "shard").select(
-        "block", "shard", "occurrences", F.posexplode("grams").alias("slot", "gram")
+    # Spark runs this shuffle once for both sides of the join, provided that they are alike: both
+    # read every column, and both have the null filter that the join would add to one.
+    sent = sent.where(F.col("shard").isNotNull()).repartitionById(partitions, "shard")
+    count_table = (
+        sent.groupBy("shard")
+        .applyInArrow(_count_shard, _COUNTS)
+        .repartitionById(partitions, "shard")
+        .hint("shuffle_hash" if partitions == shards else "merge")
     )
-    count_table = ngrams.groupBy("shard", "gram").agg(
-        F.sum(F.get("occurrences", F.col("slot"))).alias("count"),
-        (F.min("block") < F.max("block")).alias("is_shared"),
+    ngrams = sent.select("*", F.posexplode_outer("grams").alias("slot", "gram")).select(
+        "block", "shard", "slot", "gram", F.get("occurrences", F.col("slot")).alias("own")
     )
-    shared = count_table.where("is_shared").hint("shuffle_hash" if shards < MAX_SHARDS else "merge")
-    found = ngrams.drop("occurrences").join(shared, ["shard", "gram"])
-    returned = found.select("block", "shard", "slot", "count").mapInArrow(_bundle, _RETURNED)
-    return returned.withColumn("n", F.lit(n))
+    found = ngrams.join(count_table, ["shard", "gram"])
+    others = found.select("block", "shard", "slot", (F.col("count") - F.col("own")).alias("others"))
+    return others.mapInArrow(_bundle, _RETURNED).withColumn("n", F.lit(n))
 
 
 def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -98,10 +104,9 @@ def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shard_bounds(sorted_grams: np.ndarray, shards: int) -> np.ndarray:
-    """Each shard takes an equal range of hashes. An n-gram's slot is its place within that."""
-    shard = ((sorted_grams >> 32) + (1 << 31)) * shards >> 32
-    return bounds_of(np.bincount(shard, minlength=shards))
+def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
+    """Each shard takes an equal range of hashes. An n-gram's slot is its rank within that range."""
+    return (((grams >> 32) + (1 << 31)) * shards >> 32).astype(np.int32)
 
 
 def _send(batches: Batches, n: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -109,14 +114,24 @@ def _send(batches: Batches, n: int, shards: int) -> Iterator[pa.RecordBatch]:
         for block, texts in zip(batch["block"], batch["texts"]):
             *_, (grams, complete) = Words.of(texts.values).ngrams(n)
             distinct, occurrences = np.unique(grams[complete], return_counts=True)
-            bounds = _shard_bounds(distinct, shards)
-            rows = {
-                "block": pa.repeat(block, shards),
-                "shard": np.arange(shards, dtype=np.int32),
-                "grams": cut_lists(distinct, bounds),
-                "occurrences": cut_lists(occurrences.astype(np.int32), bounds),
-            }
-            yield pa.record_batch(rows).filter(np.diff(bounds) > 0)
+            shard, sizes = np.unique(_shard_of(distinct, shards), return_counts=True)
+            yield pa.record_batch(
+                {
+                    "block": pa.repeat(block, len(shard)),
+                    "shard": shard,
+                    "grams": cut_lists(distinct, bounds_of(sizes)),
+                    "occurrences": cut_lists(occurrences.astype(np.int32), bounds_of(sizes)),
+                }
+            )
+
+
+def _count_shard(sent: pa.Table) -> pa.Table:
+    """A shard of the count table. A block knows the counts of n-grams that it alone has."""
+    grams, occurrences = (pc.list_flatten(sent[c]).to_numpy() for c in ("grams", "occurrences"))
+    distinct, which, blocks = np.unique(grams, return_inverse=True, return_counts=True)
+    counts = np.bincount(which, occurrences).astype(np.int64)[blocks > 1]
+    shard = pa.repeat(sent["shard"][0], len(counts))
+    return pa.table({"shard": shard, "gram": distinct[blocks > 1], "count": counts})
 
 
 def _bundle(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -144,9 +159,9 @@ def _counts_elsewhere(
     distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
     lengths = pc.list_value_length(returned["steps"]).to_numpy()
     walked = bounds_of(pc.list_flatten(returned["steps"]).to_numpy())
-    origins = _shard_bounds(distinct, shards)[returned["shard"].to_numpy()]
+    origins = np.searchsorted(_shard_of(distinct, shards), returned["shard"].to_numpy())
     places = walked[1:] + np.repeat(origins - walked[bounds_of(lengths)[:-1]], lengths)
-    counts[places] = pc.list_flatten(returned["counts"]).to_numpy()
+    counts[places] += pc.list_flatten(returned["counts"]).to_numpy()
     _, own, own_counts = np.unique(chain(grams, owners), return_inverse=True, return_counts=True)
     return counts[which] - own_counts[own]
 
