@@ -30,10 +30,10 @@ def slabs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts, len(weights)]))
 
 
-def text_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Batches, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with a bounded amount of `text`, whatever size the session sends. None is empty."""
     for batch in batches:
-        for rows in slabs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+        for rows in slabs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
 
 
