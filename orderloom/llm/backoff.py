@@ -14,11 +14,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Batches, bounds_of, cut_lists, text_batches
 from orderloom.llm.corpus import whole_text
+from orderloom.llm.planes import from_planes, to_planes
 from orderloom.llm.runtime import SMALL_ROW_GROUPS, prepare, store
 from orderloom.llm.words import Words, chain
 from orderloom.session import changed_settings, shuffle_partitions
@@ -28,10 +29,17 @@ from orderloom.session import changed_settings, shuffle_partitions
 BLOCKS_PER_SHARD = 2
 MAX_PARTITIONS = 200_000
 
-# Lets a join on shard and n-gram use the partitioning by shard as it is.
-_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
-
-_BLOCKS = "doc_ids array<bigint>, texts array<string>, n_words bigint"
+# The join is to use the partitioning by shard as it is, and its matches are to be gathered by block
+# without a sort.
+_JOIN_IN_PLACE = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(MAX_PARTITIONS),
+}
+
+_BLOCKS = (
+    "doc_ids array<bigint>, n_words bigint, "
+    "words struct<vocabulary: array<bigint>, planes: array<binary>, lengths: array<bigint>>"
+)
 _SENT = "block bigint, shard int, grams array<bigint>, occurrences array<int>"
 _COUNTS = "shard int, gram bigint, count bigint"
 _RETURNED = "block bigint, shard int, steps array<int>, counts array<bigint>"
@@ -52,9 +60,7 @@ def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4)
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
     spark = prepare(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
-    blocks = texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
-    blocks = store(blocks, **SMALL_ROW_GROUPS)
+    blocks = _stored_blocks(documents)
     block_count, corpus_words = blocks.agg(F.count("*"), F.sum("n_words")).first()
     shards = max(shuffle_partitions(spark), block_count // BLOCKS_PER_SHARD)
 
@@ -71,10 +77,16 @@ def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4)
     return scores.select("doc_id", "n_words", "log10_score", mean, "matches")
 
 
+def _stored_blocks(documents: DataFrame) -> DataFrame:
+    texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
+    blocks = texts.mapInArrow(_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    return store(blocks, **SMALL_ROW_GROUPS)
+
+
 def _counts_in_other_blocks(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     """For every block, how often the others have each of its n-grams, if they have it at all."""
     partitions = min(shards, MAX_PARTITIONS)
-    sent = blocks.select("block", "texts").mapInArrow(partial(_send, n=n, shards=shards), _SENT)
+    sent = blocks.select("block", "words").mapInArrow(partial(_send, n=n, shards=shards), _SENT)
     # Spark runs this shuffle once for both sides of the join, provided that they are alike: both
     # read every column, and both have the null filter that the join would add to one.
     sent = sent.where(F.col("shard").isNotNull()).repartitionById(partitions, "shard")
@@ -87,21 +99,43 @@ def _counts_in_other_blocks(blocks: DataFrame, n: int, shards: int) -> DataFrame
     ngrams = sent.select("*", F.posexplode_outer("grams").alias("slot", "gram")).select(
         "block", "shard", "slot", "gram", F.get("occurrences", F.col("slot")).alias("own")
     )
-    found = ngrams.join(count_table, ["shard", "gram"])
-    others = found.select("block", "shard", "slot", (F.col("count") - F.col("own")).alias("others"))
-    return others.mapInArrow(_bundle, _RETURNED).withColumn("n", F.lit(n))
+    # Spark joins far faster on keys that fit into 64 bits, so the rest of the hash is a filter.
+    same_gram = [
+        ngrams.shard == count_table.shard,
+        _low_bits(ngrams.gram) == _low_bits(count_table.gram),
+        ngrams.gram.bitwiseXOR(count_table.gram) == 0,
+    ]
+    found = ngrams.join(count_table, same_gram).groupBy("block", ngrams.shard)
+    lists = found.agg(F.collect_list("slot"), F.collect_list(F.col("count") - F.col("own")))
+    return lists.mapInArrow(_as_steps, _RETURNED).withColumn("n", F.lit(n))
+
+
+def _low_bits(gram: Column) -> Column:
+    return gram.bitwiseAND(0x7FFFFFFF).cast("int")
 
 
 def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One row per batch, whose words are numbers in its own vocabulary of hashes."""
     for batch in text_batches(batches):
-        everything = np.array([0, len(batch)])
-        yield pa.record_batch(
-            {
-                "doc_ids": cut_lists(batch["doc_id"], everything),
-                "texts": cut_lists(batch["text"], everything),
-                "n_words": [len(Words.of(batch["text"]).hashes)],
-            }
-        )
+        words = Words.of(batch["text"])
+        coded = pa.array(words.hashes).dictionary_encode()
+        parts = {
+            "vocabulary": coded.dictionary,
+            "planes": pa.array(to_planes(coded.indices.to_numpy())),
+            "lengths": words.lengths,
+        }
+        packed = pa.StructArray.from_arrays(list(map(_one_list, parts.values())), list(parts))
+        doc_ids = _one_list(batch["doc_id"])
+        yield pa.record_batch({"doc_ids": doc_ids, "n_words": [len(coded)], "words": packed})
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return cut_lists(values, np.array([0, len(values)]))
+
+
+def _words_of(packed: pa.StructScalar) -> Words:
+    vocabulary, lengths = (packed[part].values.to_numpy() for part in ("vocabulary", "lengths"))
+    return Words(vocabulary[from_planes(packed["planes"].as_py(), lengths.sum())], lengths)
 
 
 def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
@@ -111,8 +145,8 @@ def _shard_of(grams: np.ndarray, shards: int) -> np.ndarray:
 
 def _send(batches: Batches, n: int, shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, texts in zip(batch["block"], batch["texts"]):
-            *_, (grams, complete) = Words.of(texts.values).ngrams(n)
+        for block, words in zip(batch["block"], batch["words"]):
+            *_, (grams, complete) = _words_of(words).ngrams(n)
             distinct, occurrences = np.unique(grams[complete], return_counts=True)
             shard, sizes = np.unique(_shard_of(distinct, shards), return_counts=True)
             yield pa.record_batch(
@@ -134,21 +168,15 @@ def _count_shard(sent: pa.Table) -> pa.Table:
     return pa.table({"shard": shard, "gram": distinct[blocks > 1], "count": counts})
 
 
-def _bundle(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Fold runs of rows for one block into arrays. Slots become small steps, which compress."""
+def _as_steps(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Turn each list of slots into the steps from one to the next, which compress far better."""
     for batch in filter(len, batches):
-        block, shard, slot, count = (column.to_numpy() for column in batch.columns)
-        starts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(shard, prepend=-1))
+        block, shard, slots, counts = batch.columns
+        slot, bounds = slots.flatten().to_numpy(), bounds_of(pc.list_value_length(slots).to_numpy())
         steps = np.diff(slot, prepend=np.int32(0))
-        steps[starts] = slot[starts]
-        bounds = np.append(starts, len(batch))
+        steps[bounds[:-1]] = slot[bounds[:-1]]
         yield pa.record_batch(
-            {
-                "block": block[starts],
-                "shard": shard[starts],
-                "steps": cut_lists(steps, bounds),
-                "counts": cut_lists(count, bounds),
-            }
+            {"block": block, "shard": shard, "steps": cut_lists(steps, bounds), "counts": counts}
         )
 
 
@@ -157,19 +185,24 @@ def _counts_elsewhere(
 ) -> np.ndarray:
     """How often each of a block's n-grams occurs outside the document that it is in."""
     distinct, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
+    # Only an n-gram that the block has twice can be in one document twice.
+    own, repeated = np.ones_like(grams), np.flatnonzero((counts > 1)[which])
+    in_document = chain(grams[repeated], owners[repeated])
+    _, same, times = np.unique(in_document, return_inverse=True, return_counts=True)
+    own[repeated] = times[same]
+
     lengths = pc.list_value_length(returned["steps"]).to_numpy()
     walked = bounds_of(pc.list_flatten(returned["steps"]).to_numpy())
     origins = np.searchsorted(_shard_of(distinct, shards), returned["shard"].to_numpy())
     places = walked[1:] + np.repeat(origins - walked[bounds_of(lengths)[:-1]], lengths)
     counts[places] += pc.list_flatten(returned["counts"]).to_numpy()
-    _, own, own_counts = np.unique(chain(grams, owners), return_inverse=True, return_counts=True)
-    return counts[which] - own_counts[own]
+    return counts[which] - own
 
 
 def _score_block(
     block: pa.Table, returned: pa.Table, order: int, backoff: float, corpus_words: int, shards: int
 ) -> pa.Table:
-    words = Words.of(block["texts"][0].values)
+    words = _words_of(block["words"][0])
     history_counts = corpus_words - np.repeat(words.lengths, words.lengths)
     scores = 1 / (history_counts + 1)
     matches = []

@@ -1,8 +1,5 @@
 """A corpus as one stream of token ids, stored in compressed bit or byte planes.
 
-Ids rarely use their high bits, and their low bits follow other statistics than their middle ones.
-So each block of ids is transposed into planes, and every plane is compressed on its own.
-
     <folder>/chunks   one Parquet row per block: its zstandard `planes`, and the documents in it
     <folder>/index    per chunk, its `start` in the stream and its place; written last
 
@@ -16,18 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from orderloom.llm.arrays import Batches, flat_bytes, text_batches
 from orderloom.llm.corpus import whole_text
+from orderloom.llm.planes import from_planes, to_planes
 from orderloom.llm.runtime import SMALL_ROW_GROUPS, prepare, store
 from orderloom.llm.tokenizer import TOKEN_ID, ByteBpe, share_tokenizer
 
-ID_BITS = 8 * TOKEN_ID.itemsize
-
 
 class _Span(NamedTuple):
     """A document's ids, from position `first` of its segment on."""
@@ -136,22 +131,6 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return chunks.join(wanted, ["segment", "first"]).select(low, ids).toDF("start", "ids")
 
 
-def to_planes(ids: np.ndarray, plane_bits: int) -> list[bytes]:
-    """A block's compressed and checksummed planes, least significant first."""
-    planes = ids.astype(TOKEN_ID).view(np.uint8).reshape(-1, TOKEN_ID.itemsize).T
-    if plane_bits == 1:
-        planes = np.packbits(np.unpackbits(planes, axis=0, bitorder="little"), axis=1)
-    compressor = zstandard.ZstdCompressor(write_checksum=True)
-    return [compressor.compress(plane.tobytes()) for plane in planes]
-
-
-def from_planes(compressed: list[bytes], n_ids: int) -> np.ndarray:
-    planes = np.array([np.frombuffer(zstandard.decompress(p), np.uint8) for p in compressed])
-    if len(planes) == ID_BITS:
-        planes = np.packbits(np.unpackbits(planes, axis=1, count=n_ids), axis=0, bitorder="little")
-    return np.column_stack(tuple(planes)).view(TOKEN_ID).ravel()
-
-
 def _pack_segment(
     batches: Batches, tokenizer: Callable[[], ByteBpe], end_id: int, block_ids: int, plane_bits: int
 ) -> Iterator[pa.RecordBatch]:

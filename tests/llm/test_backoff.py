@@ -4,8 +4,8 @@ from collections import Counter
 import pytest
 
 from orderloom.llm import queries, statements
-from orderloom.llm.backoff import _counts_in_other_blocks, score_documents
-from orderloom.llm.runtime import prepare, store
+from orderloom.llm.backoff import _counts_in_other_blocks, _stored_blocks, score_documents
+from orderloom.llm.runtime import prepare
 from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import frame, odd_rows
 
@@ -57,8 +57,8 @@ def test_sample_corpus_matches_its_sql(spark, sample_shop):
 
 def test_ngrams_are_shuffled_once_for_both_counting_and_joining(spark, settings):
     settings({"spark.sql.requireAllClusterKeysForCoPartition": "false"})
-    blocks = store(prepare(spark).sql("SELECT id AS block, array('a b c') AS texts FROM range(2)"))
-    counts = _counts_in_other_blocks(blocks, n=2, shards=3)
+    documents = prepare(spark).range(2, numPartitions=2).selectExpr("id doc_id", "'a b c' text")
+    counts = _counts_in_other_blocks(_stored_blocks(documents), n=2, shards=3)
     assert sum(len(row.counts) for row in counts.collect()) == 4
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan and "hashpartitioning" not in plan

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import queries, token_files, tokenizer
 from orderloom.llm.arrays import cut_bytes, flat_bytes
 from orderloom.llm.chunk_reuse import chunk_bounds, decoded_text, encode_documents
+from orderloom.llm.planes import from_planes, to_planes
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame, odd_rows, prose
 
@@ -90,17 +91,17 @@ def test_round_trip_digests_of_the_sample(spark, library, sample_shop, sample_do
 @pytest.mark.parametrize("count", [1, 8, 1001])
 def test_planes_hold_any_ids(plane_bits, count):
     ids = np.random.default_rng(count).integers(0, 2**32, count).astype("<u4")
-    planes = token_files.to_planes(ids, plane_bits)
+    planes = to_planes(ids, plane_bits)
     assert len(planes) == 32 // plane_bits
-    assert token_files.from_planes(planes, count).tolist() == ids.tolist()
+    assert from_planes(planes, count).tolist() == ids.tolist()
 
 
 def test_a_damaged_plane_is_noticed():
-    planes = token_files.to_planes(np.random.default_rng(0).integers(0, 50_000, 999), 8)
+    planes = to_planes(np.random.default_rng(0).integers(0, 50_000, 999), 8)
     # Damage made up for the test.
     planes[0] = planes[0][:500] + bytes([planes[0][500] ^ 1]) + planes[0][501:]
     with pytest.raises(zstandard.ZstdError):
-        token_files.from_planes(planes, 999)
+        from_planes(planes, 999)
 
 
 @pytest.mark.parametrize("plane_bits", [1, 8])
