@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Batches, text_batches
+from orderloom.llm.arrays import Batches, positions_within, text_batches
 from orderloom.llm.corpus import UNDETERMINED, whole_text
 from orderloom.llm.runtime import prepare
 from orderloom.operators.ranking import top_n
@@ -47,14 +47,15 @@ class Profiles:
         grams, counts = np.unique(_ngrams(text), return_counts=True)
         if not len(grams) or not self.languages:
             return UNDETERMINED, 0.0
-        text_rank = np.empty_like(counts)
-        text_rank[np.argsort(-counts, kind="stable")] = np.arange(len(grams))
-        at = np.searchsorted(grams, self.grams).clip(max=len(grams) - 1)
-        common = (grams[at] == self.grams) & (text_rank[at] < self.size)
-        saved = self.size - np.abs(text_rank[at[common]] - self.rank[common])
-        savings = np.bincount(self.owner[common], saved, len(self.languages))
+        profile = grams[np.argsort(-counts, kind="stable")[: self.size]]
+        first = np.searchsorted(self.grams, profile)
+        holders = np.searchsorted(self.grams, profile, "right") - first
+        text_rank = np.repeat(np.arange(len(profile)), holders)
+        entries = first[text_rank] + positions_within(holders)
+        saved = self.size - np.abs(text_rank - self.rank[entries])
+        savings = np.bincount(self.owner[entries], saved, len(self.languages))
         best = savings.argmax()
-        return self.languages[best], savings[best] / (self.size * min(self.size, len(grams)))
+        return self.languages[best], savings[best] / (self.size * len(profile))
 
 
 def learn_profiles(examples: DataFrame, size: int = 600) -> Profiles:
