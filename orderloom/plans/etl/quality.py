@@ -159,7 +159,7 @@ def compare_lines(exported: DataFrame, logged: DataFrame) -> DataFrame:
 
 def order_data_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Profile the serving rows that the exports would give, before they are loaded anywhere."""
-    return profile_columns(serving_rows(Workspace(spark, source).shop))
+    return profile_columns(serving_rows(Workspace(spark, source).shop).drop("event_offset"))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -47,13 +47,24 @@ def stream_review_matches(spark: SparkSession, source: Source) -> DataFrame:
         F.col(PURCHASED), F.col(PURCHASED) + F.expr(ANSWER_WINDOW)
     )
     matches = (
-        events.join(reviews, keys)
+        _never_null(events, *keys, "event_offset", PURCHASED)
+        .join(_never_null(reviews, *keys, "review_answer_timestamp"), keys)
         .where(in_time)
         .select("event_offset", "order_id", "review_id", "review_score", "review_answer_timestamp")
     )
     return job.run(matches, lambda batch: Writes(append={"matches": batch.rows})).read("matches")
 
 
+def _never_null(rows: DataFrame, *filled: str) -> DataFrame:
+    """Declare columns without nulls as such.
+
+    Spark infers that only for batches that have rows, and then refuses its own saved join state
+    when it is restarted on a batch that has none.
+    """
+    zeros = {name: F.lit(0).cast(rows.schema[name].dataType) for name in filled}
+    return rows.withColumns({name: F.coalesce(name, zero) for name, zero in zeros.items()})
+
+
 def _layout(workspace: Workspace) -> dict:
     messages = workspace.topic.read()
     order_id = F.from_json(F.col("value").cast("string"), "order_id string")["order_id"]
