@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lane_count
+from orderloom.operators.joins import lane_count, look_up
 from orderloom.operators.lineage import materialize
 from orderloom.session import shuffle_partitions
 
@@ -40,6 +40,14 @@ def running_totals(rows: DataFrame, order_by: Ordering, totals: Mapping[str, Col
     return summed.drop("_range")
 
 
+def number_within(rows: DataFrame, group: str, order_by: Ordering, number: str) -> DataFrame:
+    """Like `row_number` per non-null `group` in a strict order, for groups too large for a task."""
+    counted = materialize(running_totals(rows, [group, *order_by], {number: F.lit(1)}))
+    starts = materialize(counted.groupBy(group).agg((F.min(number) - 1).alias("_before")))
+    placed = look_up(counted, starts, group)
+    return placed.withColumn(number, F.col(number) - F.col("_before")).drop("_before")
+
+
 def running_totals_by_range(
     rows: DataFrame,
     per: Sequence[str],

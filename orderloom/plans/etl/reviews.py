@@ -10,8 +10,8 @@ from orderloom.operators.ranking import count_off
 from orderloom.plans.etl.serving import (
     REPEATED_LINES,
     SERVING_SET,
-    by_month,
     gathered_by_month,
+    in_serving_layout,
     serving_table,
     stored_serving,
 )
@@ -92,7 +92,7 @@ def restate(workspace: Workspace) -> Snapshot:
     scores = materialize(reviews.select("order_id", "review_score"))
     restated = gathered_by_month(spread_join(lines, scores, "order_id", "left"))
     repaired = of_affected(rows, invert=True).unionByName(restated)
-    writes = Writes(append={SERVING_TABLE: repaired}, retire=folders, split_by=by_month())
+    writes = in_serving_layout(Writes(append={SERVING_TABLE: repaired}, retire=folders))
     return workspace.tables(SERVING_SET).commit(writes, on=stored)
 
 

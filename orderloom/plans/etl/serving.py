@@ -69,16 +69,20 @@ def append_streamed(stored: Snapshot, rows: DataFrame) -> Writes:
         # No more names than the commit note lists.
         folders = {row.folder for row in outdated.select("folder").distinct().collect()}
     if not folders:
-        return Writes(append={SERVING_TABLE: rows}, split_by=by_month())
+        return Writes(append={SERVING_TABLE: rows}, split_by={SERVING_TABLE: _month()})
     earlier = stored.read(SERVING_TABLE, folders)
     remaining = _superseding(rows, earlier.where(F.isnull("event_offset")))
     merged = gathered_by_month(remaining.union(earlier.dropna(subset="event_offset")))
-    return Writes(append={SERVING_TABLE: merged}, retire=folders, split_by=by_month())
+    return in_serving_layout(Writes(append={SERVING_TABLE: merged}, retire=folders))
 
 
-def by_month() -> dict[str, Column]:
-    """The serving table's layout. Late reviews concern recent months, so repairs rewrite few."""
-    return {SERVING_TABLE: _month()}
+def in_serving_layout(writes: Writes) -> Writes:
+    """Rows loaded in bulk are split by month and found by order.
+
+    Late reviews and messages concern recent months, so few of them are ever rewritten.
+    """
+    by_order = {SERVING_TABLE: "order_id"}
+    return writes | Writes(split_by={SERVING_TABLE: _month()}, looked_up_by=by_order)
 
 
 def gathered_by_month(rows: DataFrame) -> DataFrame:
@@ -123,7 +127,7 @@ def backfill(workspace: Workspace) -> Snapshot:
         rows = _superseding(stored.read(SERVING_TABLE).dropna(subset="event_offset"), rows)
     lines = shop.items.groupBy("order_id", F.col("order_item_id").cast("string")).count()
     loads = {SERVING_TABLE: gathered_by_month(rows), REPEATED_LINES: lines.where("count > 1")}
-    return tables.commit(Writes(replace=loads, split_by=by_month()), on=stored)
+    return tables.commit(in_serving_layout(Writes(replace=loads)), on=stored)
 
 
 def _superseding(streamed: DataFrame, backfilled: DataFrame) -> DataFrame:

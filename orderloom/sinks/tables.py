@@ -197,20 +197,15 @@ class TableSet:
         self._catalog(state, changed if tables is None else tables)
 
     def _write(self, table: str, rows: DataFrame, writes: Writes) -> dict[str, int]:
-        parent, options = f"{self.root}/{table}", {}
+        parent, parts, options = f"{self.root}/{table}", [], {}
         load = files.NewFolder(self.spark, parent, prefix="load=w")
-        if key := writes.looked_up_by.get(table):
-            rows = rows.sortWithinPartitions(key)
-            options[f"parquet.bloom.filter.enabled#{key}"] = "true"
-            options["parquet.bloom.filter.adaptive.enabled"] = "true"
         if table in writes.split_by:
-            split = rows.withColumn("part", writes.split_by[table])
-            split.write.options(**options).partitionBy("part").parquet(load.path)
-            names = files.matching_names(self.spark, f"{load.path}/part=*")
-            folders = [f"{load.name}/{name}" for name in names]
-        else:
-            rows.write.options(**options).parquet(load.path)
-            folders = [load.name]
+            rows, parts = rows.withColumn("part", writes.split_by[table]), ["part"]
+        if key := writes.looked_up_by.get(table):
+            rows, options = rows.sortWithinPartitions(*parts, key), _lookup_options(key)
+        rows.write.options(**options).parquet(load.path, partitionBy=parts)
+        names = files.matching_names(self.spark, f"{load.path}/part=*") if parts else None
+        folders = [f"{load.name}/{name}" for name in names] if parts else [load.name]
         self._written[load.name] = load
         return {name: files.stored_bytes(self.spark, f"{parent}/{name}") for name in folders}
 
@@ -231,6 +226,18 @@ class TableSet:
             self._superseded.popleft()[1].remove()
 
 
+def _lookup_options(column: str) -> dict[str, str]:
+    """Small pages, and Bloom filters that are exact enough to be asked for thousands of keys."""
+    return {
+        "parquet.page.row.count.limit": "2000",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": "0.00001",
+        "parquet.bloom.filter.max.bytes": str(8 << 20),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": "12",
+    }
+
+
 def _entry(schema: StructType, folders: dict[str, int], commit: int) -> dict:
     return {"schema": schema.jsonValue(), "folders": folders, "commit": commit}
 

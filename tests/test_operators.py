@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins
 from orderloom.operators.graph import connected_components
 from orderloom.operators.places import Places
-from orderloom.operators.ranking import count_off, running_maximum, running_totals
+from orderloom.operators.ranking import count_off, number_within, running_maximum, running_totals
 from tests.compare import assert_rows, rows_of
 
 
@@ -106,6 +106,14 @@ def test_narrowing_broadcasts_keys_only_within_the_bound(
     assert joins.narrow_to(children, batch, "key") is children
 
 
+def test_numbers_within_groups_carry_across_ranges(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).withColumn("group", F.least(F.col("id") % 9, F.lit(2)))
+    plain = F.expr("row_number() OVER (PARTITION BY group ORDER BY id DESC)")
+    numbered = number_within(rows, "group", [F.desc("id")], "number")
+    assert_rows(numbered, rows_of(rows.withColumn("number", plain)))
+
+
 def test_running_totals_carry_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = random.Random(1).sample(range(-500, 500), 300)
