@@ -14,7 +14,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Batches, bounds_of, cut_lists, text_batches
@@ -33,7 +33,7 @@ MAX_PARTITIONS = 200_000
 # without a sort.
 _JOIN_IN_PLACE = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(MAX_PARTITIONS),
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
 }
 
 _BLOCKS = (
@@ -68,11 +68,14 @@ def score_documents(documents: DataFrame, order: int = 3, backoff: float = 0.4)
     with changed_settings(spark, _JOIN_IN_PLACE):
         counts = [store(_counts_in_other_blocks(blocks, n, shards)) for n in range(order, 0, -1)]
 
-    def score(block: pa.Table, returned: pa.Table) -> pa.Table:
-        return _score_block(block, returned, order, backoff, corpus_words, shards)
+    def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
+        return _score_block(block, its_counts, order, backoff, corpus_words, shards)
 
-    by_block = reduce(DataFrame.union, counts).groupBy("block")
-    scores = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, _SCORES)
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(min(shards, MAX_PARTITIONS), "block").groupBy("block")
+
+    returned = by_block(reduce(DataFrame.union, counts))
+    scores = by_block(blocks).cogroup(returned).applyInArrow(score, _SCORES)
     mean = F.try_divide("log10_score", "n_words").alias("mean_log10_score")
     return scores.select("doc_id", "n_words", "log10_score", mean, "matches")
 
