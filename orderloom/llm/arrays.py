@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 from orderloom.llm.runtime import BATCH_BYTES
 
+# Steps that need some forty times their text in working memory take it in smaller batches.
+SMALL_BATCH_BYTES = 1 << 20
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -35,6 +38,8 @@ def text_batches(batches: Batches, limit: int = BATCH_BYTES) -> Iterator[pa.Reco
     for batch in batches:
         for rows in slabs(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch[rows]
+    # The worker outlives its task, and Arrow would keep all that it has used for the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

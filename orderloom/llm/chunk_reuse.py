@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
-from orderloom.llm.arrays import Batches, cut_bytes, flat_bytes, text_batches
+from orderloom.llm.arrays import SMALL_BATCH_BYTES, Batches, cut_bytes, flat_bytes, text_batches
 from orderloom.llm.bloom import BloomFilter, broadcast_filter
 from orderloom.llm.corpus import document_key, whole_text
 from orderloom.llm.runtime import passing_store, prepare, store
@@ -30,9 +30,6 @@ from orderloom.operators.joins import look_up
 _WINDOW = 16
 _GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
 
-# Encoding needs some forty times its text in working memory, so it takes the text in small bites.
-_ENCODED_AT_ONCE = 1 << 20
-
 _OCCURRENCES = "key string, start int, length int, digest string, text string"
 _ENCODED = "doc_id bigint, ids binary, reused_bytes bigint, decoded string"
 
@@ -176,7 +173,7 @@ def _find_chunks(
 
 
 def _encode_chunks(batches: Batches, tokenizer: _Tokenizer) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, _ENCODED_AT_ONCE):
+    for batch in text_batches(batches, SMALL_BATCH_BYTES):
         ids = tokenizer().encode(batch["text"])
         yield pa.record_batch({"digest": batch["digest"], "ids": ids.cast(pa.binary())})
 
@@ -190,7 +187,7 @@ def _encode_alone(
     batches: Batches, tokenizer: _Tokenizer, decode: bool, sharing: Broadcast[BloomFilter]
 ) -> Iterator[pa.RecordBatch]:
     alone = (batch.filter(~sharing.value.may_hold(batch["probe"].to_numpy())) for batch in batches)
-    for batch in text_batches(alone, _ENCODED_AT_ONCE):
+    for batch in text_batches(alone, SMALL_BATCH_BYTES):
         bpe = tokenizer()
         ids = bpe.encode(batch["text"])
         yield _result(batch, ids, np.zeros(len(batch)), bpe if decode else None)
@@ -198,7 +195,7 @@ def _encode_alone(
 
 def _assemble(batches: Batches, tokenizer: _Tokenizer, decode: bool) -> Iterator[pa.RecordBatch]:
     """Encode what lies between the shared chunks, put their ids in, and repair the joins."""
-    for batch in text_batches(batches, _ENCODED_AT_ONCE):
+    for batch in text_batches(batches, SMALL_BATCH_BYTES):
         bpe = tokenizer()
         data, bounds = flat_bytes(batch["text"])
         chunks_each = pc.list_value_length(batch["chunks"]).fill_null(0).to_numpy()

@@ -19,7 +19,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Batches, bounds_of, positions_within, text_batches
+from orderloom.llm.arrays import (
+    SMALL_BATCH_BYTES,
+    Batches,
+    bounds_of,
+    positions_within,
+    text_batches,
+)
 from orderloom.llm.bloom import BloomFilter, broadcast_filter
 from orderloom.llm.corpus import whole_text
 from orderloom.llm.runtime import passing_store, prepare, store
@@ -192,7 +198,7 @@ def _look_up_ngrams(
     batches: Batches, order: int, known: Broadcast[BloomFilter], hot: Broadcast[pd.Series]
 ) -> Iterator[pa.RecordBatch]:
     """A row for each n-gram that needs the join, and one per text with all that is `settled`."""
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, SMALL_BATCH_BYTES):
         tokens = _tokens(batch["text"])
         n_tokens = tokens.lengths - 1
         has_words = n_tokens > 1

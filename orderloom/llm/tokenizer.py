@@ -26,8 +26,8 @@ from orderloom.llm.arrays import bounds_of, cut_bytes, flat_bytes
 TOKEN_ID = np.dtype("<u4")
 
 # A worker remembers the ids of so many words, and so many bytes of them, at most.
-REMEMBERED_WORDS = 1 << 19
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_WORDS = 1 << 18
+REMEMBERED_BYTES = 16 << 20
 
 _WORDS_PER_CALL = 512
 _IS_ASCII_BLANK = np.array([bytes([byte]).isspace() for byte in range(256)])
