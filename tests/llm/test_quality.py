@@ -104,6 +104,16 @@ def test_odd_rows_get_their_verdicts(spark, as_if_large):
     assert (by_id[3001].kept, by_id[-5].kept, by_id[2**62].lang) == (False, False, "und")
 
 
+def test_partitioning_does_not_change_a_verdict(spark):
+    rows = [(n, prose(n % 70, 40 + n % 70), "aa") for n in range(90)]
+    documents, trusted = frame(spark, rows), frame(spark, rows[:50])
+    one, many = (
+        sorted(classify_quality(documents.repartition(parts), trusted).collect())
+        for parts in (1, 7)
+    )
+    assert one == many and {row.tier for row in one} == {"head", "middle", "tail"}
+
+
 def test_without_labels_or_documents(spark):
     verdicts = classify_quality(frame(spark, [(1, "words"), (2, None)]), frame(spark, []))
     assert_rows(verdicts.select("doc_id", "kept"), [(1, True), (2, False)])
