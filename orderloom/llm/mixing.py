@@ -102,7 +102,8 @@ def _with_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, level in enumerate(recipe.levels):
         tree = tree.where(level.weight_of(F.col("path")[depth]) > 0)
 
-    above = None
+    root = F.array().cast("array<string>")
+    above = leaves.sparkSession.range(1, numPartitions=1).select(root, F.lit(budget))
     for depth, level in enumerate(recipe.levels):
         nodes = tree.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(
             (F.sum("supply") * recipe.max_epochs).alias("capacity")
@@ -110,49 +111,68 @@ def _with_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = nodes.withColumns(
             {"parent": F.slice("path", 1, depth), "weight": level.weight_of(F.col("path")[depth])}
         )
-        if above is None:
-            above = _share_out(nodes.withColumn("available", F.lit(budget)))
-        else:
-            above = _share_out(nodes.join(above.toDF("parent", "available"), "parent"))
+        above = _share_out(nodes, above.toDF("parent", "available"))
     budgeted = tree.join(above.toDF("path", "leaf_budget"), "path").drop("path")
     return budgeted.withColumn("full_epochs", F.expr("leaf_budget DIV supply"))
 
 
-def _share_out(nodes: DataFrame) -> DataFrame:
-    """Divide what is `available` to each `parent` among its children, in whole tokens.
+def _share_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Each node's `path` and its whole tokens out of what is `available` to its `parent`.
+
+    A parent may have millions of children, so those of equal `weight` and `capacity` are budgeted
+    as one kind. Different capacities add up fast: n tokens allow at most sqrt(2n) kinds per weight.
+    A kind's tokens are then dealt evenly to its members, which are numbered range by range.
+    """
+    alike = ["parent", "weight", "capacity"]
+    nodes = nodes.withColumn("kind", F.to_json(F.struct(*alike)))
+    kinds = nodes.groupBy("kind", *alike).agg(F.count("*").alias("members"))
+    members = look_up(nodes.drop(*alike), store(_fill(kinds.join(parents, "parent"))), "kind")
+    draw = F.xxhash64("path")
+    ranged = members.withColumn("range", _range_of(draw, "members"))
+    numbered = running_totals_by_range(ranged, ["kind"], "range", [draw, "path"], {"nth": F.lit(1)})
+    return numbered.select("path", F.expr("(tokens + members - nth) DIV members"))
+
+
+def _fill(kinds: DataFrame) -> DataFrame:
+    """The `tokens` that all `members` of each `kind` get together.
 
     Every child gets the same rate per `weight`, or its `capacity` if that is less. Children run
     dry in the order of capacity per weight. Supposing the first few dry gives a rate for the rest,
     which is never too high; so the highest of these rates is the true one.
     """
     siblings = Window.partitionBy("parent")
-    in_turn = siblings.orderBy(F.col("capacity") / F.col("weight"), "path")
+    in_turn = siblings.orderBy("dry_at", "kind")
     so_far = in_turn.rowsBetween(Window.unboundedPreceding, 0)
-    backwards = siblings.orderBy(F.desc(F.col("capacity") / F.col("weight")), F.desc("path"))
+    backwards = siblings.orderBy(F.desc("dry_at"), F.desc("kind"))
     left_over = F.col("available") - F.sum("capacity").over(so_far) + F.col("capacity")
     exact = F.least("capacity", F.col("weight") * F.max("rate").over(siblings))
     # Rounding the running sum, not each share, hands out every token.
+    tokens = F.col("handed_out") - F.lag("handed_out", default=0).over(in_turn)
     return (
-        nodes.withColumn("rate", left_over / F.sum("weight").over(backwards))
+        kinds.withColumn("dry_at", F.col("capacity") / F.col("weight"))
+        .withColumns({name: F.col(name) * F.col("members") for name in ("capacity", "weight")})
+        .withColumn("rate", left_over / F.sum("weight").over(backwards))
         .withColumn("exact", exact)
         .withColumn("handed_out", F.round(F.sum("exact").over(so_far)).cast("bigint"))
-        .select("path", F.col("handed_out") - F.lag("handed_out", default=0).over(in_turn))
+        .select("kind", "members", tokens.alias("tokens"))
     )
 
 
+def _range_of(draw: Column, count: str) -> Column:
+    """Cuts a group of `count` hashes into about sqrt(count) ranges, so that none fills a task."""
+    return F.floor(draw / 2.0**64 * F.sqrt(count))
+
+
 def _draw(seed: int) -> Column:
     """A row's place in the shuffle of the epoch that its leaf's budget ends in."""
     return F.xxhash64(F.lit(seed), "full_epochs", "identity")
 
 
 def _last_draws(lengths: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """The draw at which each leaf's last, partial epoch reaches the budget.
-
-    A leaf of n documents is summed in about sqrt(n) ranges, so even a huge one fills no task.
-    """
+    """The draw at which each leaf's last, partial epoch reaches the budget."""
     rest = F.col("leaf_budget") % F.col("supply")
     drawn = look_up(lengths, budgets, "leaf").where(rest > 0).withColumn("draw", _draw(seed))
-    ranges = F.floor(F.col("draw") / 2.0**64 * F.sqrt("documents"))
+    ranges = _range_of(F.col("draw"), "documents")
     ranged = drawn.select("leaf", "draw", "n_tokens", rest.alias("rest"), ranges.alias("range"))
     totals = {"reached": F.col("n_tokens")}
     summed = running_totals_by_range(ranged, ["leaf"], "range", ["draw"], totals)

@@ -73,6 +73,15 @@ def test_a_shortage_goes_to_siblings_before_other_branches(spark):
         assert Counter((r.lang, r.source) for r in mixed.collect()) == dict(zip(leaves, expected))
 
 
+def test_thousands_of_alike_siblings_share_every_token_evenly(spark, nothing_is_small):
+    sizes = {f"host{n}": (2, 9, 9, 40)[n % 4] for n in range(4000)}
+    rows = [(n, "word " * sizes[host], "aa", host) for n, host in enumerate(sizes)]
+    mixed = mix_sources(frame(spark, rows), Recipe(LEVELS, tokens=18_001))
+    budgets = dict(mixed.select("source", "leaf_budget").collect())
+    assert sum(budgets.values()) == 18_001
+    assert all(budgets[host] in ((2,) if size == 2 else (5, 6)) for host, size in sizes.items())
+
+
 def test_the_seed_alone_decides_and_a_larger_budget_extends_the_prefix(spark):
     documents = frame(spark, [(n, "word", "aa", "s1") for n in range(400)])
     recipe = Recipe(LEVELS, tokens=100)
