@@ -85,6 +85,27 @@ def running_maximum(rows: DataFrame, position: str, value: str, result: str) ->
     return ranged.join(carried, "_range").select(*rows.columns, maximum)
 
 
+def number_runs(rows: DataFrame, position: str, key: Column, number: str) -> DataFrame:
+    """Number from 1 the runs of equal `key` along a unique numeric `position`, range by range."""
+    # Within a struct, a null key differs from the null that stands before the first row.
+    boxed = F.struct(key.alias("key"))
+    ranged = rows.withColumns({"_range": range_number(rows, F.col(position)), "_key": boxed})
+    in_range, in_order = Window.partitionBy("_range").orderBy(position), Window.orderBy("_range")
+    marked = ranged.withColumn("_starts", ~F.lag("_key").over(in_range).eqNullSafe(F.col("_key")))
+    ends = marked.groupBy("_range").agg(
+        F.count_if("_starts").alias("runs"),
+        F.min_by("_key", position).alias("first"),
+        F.max_by("_key", position).alias("last"),
+    )
+    continues = F.lag("last").over(in_order).eqNullSafe(F.col("first")).cast("int")
+    carried = ends.withColumn("new", F.col("runs") - continues).select(
+        "_range", (F.sum("new").over(in_order) - F.col("runs")).alias("_before")
+    )
+    numbered = marked.withColumn(number, F.count_if("_starts").over(in_range))
+    total = (F.col("_before") + F.col(number)).alias(number)
+    return numbered.join(carried, "_range").select(*rows.columns, total)
+
+
 def range_number(rows: DataFrame, position: Column) -> Column:
     """Cuts the span that a numeric `position` has in `rows` into equal ranges, numbered from 1."""
     low, high = rows.agg(F.min(position), F.max(position)).first()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.config import Config, Source
 from orderloom.functions.messages import decode_as_sent, decode_messages, encode_message
-from orderloom.operators.ranking import running_totals
+from orderloom.operators.ranking import number_runs, running_totals
 from orderloom.schemas import EVENT, LINE, PURCHASED
+from orderloom.sources.shop import Shop
 from orderloom.workspace import Workspace
 
 # Orders without a purchase time go last.
@@ -19,17 +20,17 @@ def publish_order_feed(spark: SparkSession, source: Source) -> DataFrame:
     """Publish one message per order item, oldest purchase first, and return what was sent.
 
     An order without items gets one message without item fields. `order_seq` is the order's
-    position in the feed; it is not part of the message.
+    position in the feed. It is not part of the message, but counted along the published offsets.
+    Kafka has no order across partitions, so there it is the order's place by purchase time.
     """
     workspace = Workspace(spark, with_feed_topic(Workspace(spark, source)))
-    shop = workspace.shop
-    sent = publish_feed(workspace).select(F.inline(F.array(decode_as_sent(F.col("value")))))
-    positions = running_totals(
-        shop.orders.select("order_id", PURCHASED),
-        [F.asc_nulls_last(PURCHASED), "order_id"],
-        {"order_seq": F.lit(1)},
-    )
-    return shop.join_items(positions.drop(PURCHASED), sent).select("order_seq", *EVENT.names)
+    messages = publish_feed(workspace).select("event_offset", "value")
+    order_id = F.get_json_object(F.col("value").cast("string"), "$.order_id")
+    if workspace.config.topic.kafka_servers:
+        placed = _by_purchase_time(workspace.shop, messages.withColumn("order_id", order_id))
+    else:
+        placed = number_runs(messages, "event_offset", order_id, "order_seq")
+    return placed.select("order_seq", F.inline(F.array(decode_as_sent(F.col("value")))))
 
 
 def publish_feed(workspace: Workspace) -> DataFrame:
@@ -52,3 +53,12 @@ def parse_order_events(spark: SparkSession, source: Source) -> DataFrame:
     """Every message in the topic as a typed row, for inspection and ad hoc queries."""
     events = decode_messages(Workspace(spark, source).topic.read())
     return events.select("event_offset", "readable", *EVENT.names)
+
+
+def _by_purchase_time(shop: Shop, messages: DataFrame) -> DataFrame:
+    positions = running_totals(
+        shop.orders.select("order_id", PURCHASED),
+        [F.asc_nulls_last(PURCHASED), "order_id"],
+        {"order_seq": F.lit(1)},
+    )
+    return shop.join_items(positions.drop(PURCHASED), messages)

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from orderloom.operators import joins
 from orderloom.operators.graph import connected_components
 from orderloom.operators.places import Places
-from orderloom.operators.ranking import count_off, number_within, running_maximum, running_totals
+from orderloom.operators.ranking import (
+    count_off,
+    number_runs,
+    number_within,
+    running_maximum,
+    running_totals,
+)
 from tests.compare import assert_rows, rows_of
 
 
@@ -132,6 +138,17 @@ def test_running_maximum_carries_across_ranges(spark):
     assert_rows(running_maximum(rows, "position", "value", "peak"), expected)
 
 
+def test_runs_are_numbered_across_ranges(spark):
+    dice = random.Random(3)
+    keys = [key for _ in range(90) for key in [dice.choice(["a", "b", None])] * dice.randint(1, 30)]
+    positions = sorted(dice.sample(range(-9000, 9000), len(keys)))
+    numbers = [n for n, (_, run) in enumerate(itertools.groupby(keys), start=1) for _ in run]
+    rows = spark.createDataFrame(list(zip(positions, keys)), "position long, key string")
+    numbered = number_runs(rows, "position", F.col("key"), "run")
+    assert_rows(numbered, list(zip(positions, keys, numbers)))
+    assert_rows(number_runs(rows.limit(0), "position", F.col("key"), "run"), [])
+
+
 def test_counting_off_is_exact_at_the_borders_of_blocks(spark):
     counts = [1, 1023, 1024, 1025, 2049]
     rows = spark.createDataFrame([(count,) for count in counts], "count long")
