@@ -102,8 +102,7 @@ def _with_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     for depth, level in enumerate(recipe.levels):
         tree = tree.where(level.weight_of(F.col("path")[depth]) > 0)
 
-    root = F.array().cast("array<string>")
-    above = leaves.sparkSession.range(1, numPartitions=1).select(root, F.lit(budget))
+    above = budget
     for depth, level in enumerate(recipe.levels):
         nodes = tree.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(
             (F.sum("supply") * recipe.max_epochs).alias("capacity")
@@ -111,13 +110,13 @@ def _with_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = nodes.withColumns(
             {"parent": F.slice("path", 1, depth), "weight": level.weight_of(F.col("path")[depth])}
         )
-        above = _share_out(nodes, above.toDF("parent", "available"))
+        above = _share_out(nodes, above)
     budgeted = tree.join(above.toDF("path", "leaf_budget"), "path").drop("path")
     return budgeted.withColumn("full_epochs", F.expr("leaf_budget DIV supply"))
 
 
-def _share_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each node's `path` and its whole tokens out of what is `available` to its `parent`.
+def _share_out(nodes: DataFrame, above: DataFrame | int) -> DataFrame:
+    """Each node's `path` and tokens, out of its parent's in `above` or else out of that budget.
 
     A parent may have millions of children, so those of equal `weight` and `capacity` are budgeted
     as one kind. Different capacities add up fast: n tokens allow at most sqrt(2n) kinds per weight.
@@ -126,7 +125,11 @@ def _share_out(nodes: DataFrame, parents: DataFrame) -> DataFrame:
     alike = ["parent", "weight", "capacity"]
     nodes = nodes.withColumn("kind", F.to_json(F.struct(*alike)))
     kinds = nodes.groupBy("kind", *alike).agg(F.count("*").alias("members"))
-    members = look_up(nodes.drop(*alike), store(_fill(kinds.join(parents, "parent"))), "kind")
+    if isinstance(above, DataFrame):
+        kinds = kinds.join(above.toDF("parent", "available"), "parent")
+    else:
+        kinds = kinds.withColumn("available", F.lit(above))
+    members = look_up(nodes.drop(*alike), store(_fill(kinds)), "kind")
     draw = F.xxhash64("path")
     ranged = members.withColumn("range", _range_of(draw, "members"))
     numbered = running_totals_by_range(ranged, ["kind"], "range", [draw, "path"], {"nth": F.lit(1)})

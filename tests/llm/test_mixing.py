@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from orderloom.llm import queries, settings
+from orderloom.llm import mixing, queries, runtime, settings
 from orderloom.llm.mixing import Level, Recipe, mix_sources
 from tests.llm.corpora import frame, odd_rows
 
@@ -101,10 +101,18 @@ def test_nothing_to_mix(spark):
         Level("lang", {"aa": -1})
 
 
-def test_the_sample_reaches_its_domain_weights_without_python(spark, large_shop):
+def test_the_sample_reaches_its_domain_weights_without_python(spark, large_shop, monkeypatch):
+    steps = []
+
+    def store(rows):
+        steps.append(rows)
+        return runtime.store(rows)
+
+    monkeypatch.setattr(mixing, "store", store)
     mixed = queries.source_mixture(spark, large_shop)
     tokens = dict(mixed.groupBy("domain").sum("n_tokens").collect())
     shares = {domain: count / sum(tokens.values()) for domain, count in tokens.items()}
     assert shares == pytest.approx(settings.MIXTURE.levels[0].weights, abs=0.01)
-    plan = mixed._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+    for step in (*steps, mixed):
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert not any(node in plan for node in ("Python", "Arrow", "NestedLoop", "Cartesian"))
