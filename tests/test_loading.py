@@ -17,6 +17,7 @@ from orderloom.plans.etl import feed, lookups, quality, reviews, serving
 from orderloom.schemas import CUSTOMERS
 from orderloom.sources.csv_files import DIALECT, read_csv
 from orderloom.sources.shop import Shop
+from orderloom.sources.topics import KafkaTopic, LogTopic
 from orderloom.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.shops import TABLES, add_rows, at, review_file
@@ -133,6 +134,24 @@ def test_feed_is_strict_json_in_purchase_order(spark, deploy, settings):
     }
 
 
+@pytest.mark.parametrize(
+    "kind, topic, expected",
+    [
+        (LogTopic, Topic(), [(1, "a"), (1, "a"), (2, "b")]),
+        (KafkaTopic, Topic(kafka_servers="unused"), [(2, "a"), (2, "a"), (1, "b")]),
+    ],
+)
+def test_feed_positions_follow_offsets_only_where_those_are_one_sequence(
+    spark, deploy, monkeypatch, kind, topic, expected
+):
+    orders = [("a", None, "ok", at("2024-02-01 00:00:00")), ("b", None, "ok", at("2024-01-01"))]
+    misordered = [(n, json.dumps({"order_id": name}).encode()) for n, name in enumerate("aab")]
+    published = spark.createDataFrame(misordered, "event_offset long, value binary")
+    monkeypatch.setattr(kind, "publish", lambda *arguments, order_by: published)
+    sent = feed.publish_order_feed(spark, replace(deploy(shop_orders=orders), topic=topic))
+    assert_rows(sent.select("order_seq", "order_id"), expected)
+
+
 def test_backfill_can_be_repeated_and_is_visible_to_sql(spark, awkward_shop, deploy):
     config = deploy(awkward_shop)
     first = rows_of(serving.backfill_order_data(spark, config))
