@@ -38,7 +38,8 @@ PURCHASE_FEATURES = (
 
 def order_features(shop: Shop) -> DataFrame:
     """Every dated order with the `PURCHASE_FEATURES`, which are never null or infinite."""
-    items = shop.lookups.with_seller(look_up(shop.items, shop.product_weights, "product_id"))
+    weighed = look_up(shop.items, shop.product_weights, "product_id", shop.item_keys)
+    items = shop.lookups.with_seller(weighed)
     contents = (
         shop.by_order(items.drop("product_id", "seller_id", "seller_city"))
         .distinct()

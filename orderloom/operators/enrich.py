@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import purchase_date, total_price
-from orderloom.operators.joins import HotKeys, is_small, look_up, narrow_to, spread_join
+from orderloom.operators.joins import HotKeys, KeyProfile, is_small, look_up, spread_join
 from orderloom.schemas import CATEGORY, PURCHASED, STORED_SERVING
 
 if TYPE_CHECKING:
@@ -16,6 +17,8 @@ if TYPE_CHECKING:
 
 ENGLISH = "product_category_name_english"
 
+_LOOKUP_KEYS = ("order_id", "customer_id", "product_id", "seller_id")
+
 
 def category_dictionary(translation: DataFrame) -> DataFrame:
     """One English name per source name. The last line wins, even if its English name is null."""
@@ -79,7 +82,13 @@ class Lookups:
     def needed(self, table: DataFrame, key: str) -> DataFrame:
         """One of the shop's tables, or as much of it as the batch can match."""
         table = self.hold(table)
-        return narrow_to(table, self.batch(), key) if self.batch and not is_small(table) else table
+        return self.batch_keys.narrow(table, key) if self.batch and not is_small(table) else table
+
+    @cached_property
+    def batch_keys(self) -> KeyProfile:
+        """All the ids of the batch, so that it is measured once however many tables it joins."""
+        rows = self.batch()
+        return KeyProfile(rows, *(key for key in _LOOKUP_KEYS if key in rows.columns))
 
     def _joined(
         self, rows: DataFrame, table: DataFrame, key: str, hot: HotKeys | None = None
@@ -89,13 +98,13 @@ class Lookups:
             return spread_join(rows, table, key, "left", hot or {})
         return look_up(rows, table, key, origin, unique=hot is None, hot=hot)
 
-    def _origin(self, key: str) -> DataFrame | None:
+    def _origin(self, key: str) -> KeyProfile | None:
         """Where the hot values of an id are cheap to find. Exported orders have none."""
         if self.batch:
-            return self.batch()
+            return self.batch_keys
         if key == "order_id":
             return None
-        return self.shop.orders if key == "customer_id" else self.shop.items
+        return self.shop.order_keys if key == "customer_id" else self.shop.item_keys
 
 
 def serving_columns(enriched: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ sample, and salt those keys alone: their rows are dealt into lanes, which are jo
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +62,60 @@ def lane_count(rows: DataFrame) -> int:
     return LANES_PER_PARTITION * _partitions(rows)
 
 
+class KeyProfile:
+    """What joins need to know about the `keys` columns of some stored or cached rows.
+
+    Each kind of question takes one pass, when it is first asked, and that answers it for all keys.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._rows = rows
+        self._keys = keys
+
+    def hot(self, key: str, with_null: bool = False) -> HotKeys:
+        """The `hot_keys` of one of the columns."""
+        return self._hot[key] if with_null else _without_null(self._hot[key])
+
+    def fits_broadcast(self, key: str) -> bool:
+        return key in self._broadcastable
+
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """Shrink a large table ahead of its join with these rows, so that it is not shuffled.
+
+        A few values are pushed into the table's scan, and more are broadcast to filter it. If they
+        are too many for that, the table comes back whole, so the caller must still join on `key`.
+        """
+        if is_small(table, times=NARROW_FROM_THRESHOLDS) or not self.fits_broadcast(key):
+            return table
+        if self._broadcastable[key] <= MAX_PUSHED_KEYS:
+            return table.where(F.col(key).isin(self._few_values[key]))
+        values = self._rows.select(key).dropna().distinct()
+        return table.join(F.broadcast(values), key, "left_semi").select(*table.columns)
+
+    @cached_property
+    def _hot(self) -> dict[str, HotKeys]:
+        return _sample_hot_keys(self._rows, {key: F.col(key) for key in self._keys})
+
+    @cached_property
+    def _broadcastable(self) -> dict[str, int]:
+        """About how many values each key has that fits a broadcast.
+
+        Counting repeats into a key's size gives an upper bound without a shuffle.
+        """
+
+        def values_if_fitting(key: str) -> Column:
+            size = F.coalesce(F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES), F.lit(0))
+            return F.when(size <= KEYS_BROADCAST_BYTES, F.approx_count_distinct(key))
+
+        counts = self._rows.agg(*map(values_if_fitting, self._keys)).first()
+        return {key: count for key, count in zip(self._keys, counts) if count is not None}
+
+    @cached_property
+    def _few_values(self) -> dict[str, list]:
+        keys = [key for key, count in self._broadcastable.items() if count <= MAX_PUSHED_KEYS]
+        return dict(zip(keys, self._rows.agg(*map(F.collect_set, keys)).first()))
+
+
 def hot_keys(
     rows: DataFrame, key: str, derive: Column | None = None, with_null: bool = False
 ) -> HotKeys:
@@ -70,21 +125,35 @@ def hot_keys(
     at most twice `lane_count`. The answer only steers where rows go, never what a join returns, so
     a sample will do. A key that is costly to `derive` is worked out for the sample alone.
     """
+    hot = _sample_hot_keys(rows, {key: F.col(key) if derive is None else derive})[key]
+    return hot if with_null else _without_null(hot)
+
+
+def _sample_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str, HotKeys]:
+    """For each column that `keys` names, the hot values of the key that is derived from it."""
+    hot = {key: {} for key in keys}
     if is_small(rows):
-        return {}
-    column = rows.select(key)
-    wanted = SAMPLE_BYTES_PER_PARTITION * _partitions(rows)
-    fraction = min(1.0, max(MIN_SAMPLE, wanted / max(estimated_bytes(column), 1)))
-    sample = column.sample(fraction, seed=0).select(key if derive is None else derive).toDF("key")
-    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("all"))
+        return hot
+    columns = rows.select(*keys)
+    wanted = SAMPLE_BYTES_PER_PARTITION * _partitions(rows) * len(keys)
+    fraction = min(1.0, max(MIN_SAMPLE, wanted / max(estimated_bytes(columns), 1)))
+    sample = columns.sample(fraction, seed=0).withColumns(dict(keys))
+    counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, F.lit(key)) for key in keys))
+    counts = sample.groupingSets([[], *([key] for key in keys)], *keys).agg(
+        F.count("*").alias("_rows"), counted_key.alias("_counted")
+    )
     most = round(_partitions(rows) / HOT_PARTITION_SHARE)
-    heaviest = counts.orderBy(F.desc("all"), F.desc("rows")).take(most + 1)
-    total, lanes = heaviest[0].rows if heaviest else 0, lane_count(rows)
-    return {
-        value: 2 ** math.ceil(math.log2(lanes * count / total))
-        for value, count, _ in heaviest[1:]
-        if count > max(total / most, MIN_HOT_ROWS) and (with_null or value is not None)
-    }
+    heaviest = counts.orderBy(F.desc("_rows")).take(most * len(keys) + 1)
+    total, lanes = heaviest[0]["_rows"] if heaviest else 0, lane_count(rows)
+    for group in heaviest:
+        key, count = group["_counted"], group["_rows"]
+        if key and count > max(total / most, MIN_HOT_ROWS):
+            hot[key][group[key]] = 2 ** math.ceil(math.log2(lanes * count / total))
+    return hot
+
+
+def _without_null(hot: HotKeys) -> HotKeys:
+    return {value: lanes for value, lanes in hot.items() if value is not None}
 
 
 def lanes_of(key: str, hot: HotKeys) -> Column:
@@ -159,58 +228,34 @@ def look_up(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    origin: DataFrame | None = None,
+    origin: DataFrame | KeyProfile | None = None,
     unique: bool = True,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Left-join `rows` to `table`, keeping their column order. Any key may be hot, even null.
 
     Spark broadcasts a table that it has measured as small. For a larger one, hot keys are looked
-    for in `rows`, or in the stored `origin` that they are computed from. If the key is not
-    `unique` in the table, they are looked for there as well, unless they are given as `hot`.
+    for in `rows`, or in the stored `origin` that they are computed from; several joins can share
+    its profile. If the key is not `unique` in the table, they are looked for there as well, unless
+    they are given as `hot`.
     """
     if is_small(table):
         joined = rows.join(table, key, "left")
     else:
-        busy = hot_keys(rows if origin is None else origin, key, with_null=True)
+        if not isinstance(origin, KeyProfile):
+            origin = KeyProfile(rows if origin is None else origin, key)
+        busy = origin.hot(key, with_null=True)
         joined = spread_join(rows, table, key, "left", hot={} if unique else hot, hot_left=busy)
     return joined.select(*rows.columns, *(name for name in table.columns if name != key))
 
 
-def _measure_keys(rows: DataFrame, key: str) -> tuple[bool, int]:
-    """Whether the `key` column fits a broadcast, and about how many values it has.
-
-    Counting repeats into its size gives an upper bound without a shuffle.
-    """
-    size = F.sum(F.octet_length(key) + _HASH_ENTRY_BYTES)
-    total, values = rows.agg(size, F.approx_count_distinct(key)).first()
-    return (total or 0) <= KEYS_BROADCAST_BYTES, values
-
-
-def keys_fit_broadcast(rows: DataFrame, key: str) -> bool:
-    return _measure_keys(rows, key)[0]
-
-
 def narrow_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Shrink a large table ahead of its join with a micro-batch, so that it is not shuffled.
-
-    The batch's keys are measured. A few are pushed into the table's scan, and more are broadcast
-    to filter it. If they are too many for that, the table comes back whole, so the caller must
-    still join on `key`.
-    """
-    if is_small(table, times=NARROW_FROM_THRESHOLDS):
-        return table
-    fits, values = _measure_keys(batch, key)
-    if not fits:
-        return table
-    keys = batch.select(key).dropna().distinct()
-    if values <= MAX_PUSHED_KEYS:
-        return table.where(F.col(key).isin([value for (value,) in keys.collect()]))
-    return table.join(F.broadcast(keys), key, "left_semi").select(*table.columns)
+    """`KeyProfile.narrow`, for a micro-batch that is joined on this one key."""
+    return KeyProfile(batch, key).narrow(table, key)
 
 
 def mark_unknown(
-    rows: DataFrame, table: DataFrame, key: str, origin: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, origin: KeyProfile | None = None
 ) -> DataFrame:
     """Add `unknown_<key>`: whether the key is null or missing from `table`, where it is unique."""
     flag = f"unknown_{key}"

@@ -52,7 +52,7 @@ def validate_exports(spark: SparkSession, source: Source) -> DataFrame:
 
 def _order_checks(orders: DataFrame, shop: Shop) -> Checks:
     rows = orders.join(shop.items.groupBy("order_id").count(), "order_id", "left")
-    rows = mark_unknown(rows, shop.customers, "customer_id", origin=orders)
+    rows = mark_unknown(rows, shop.customers, "customer_id", origin=shop.order_keys)
     return rows, {
         "order_without_items": F.when(F.col("count").isNull(), 1),
         "order_unknown_customer": F.when(F.col("unknown_customer_id"), 1),
@@ -63,9 +63,9 @@ def _order_checks(orders: DataFrame, shop: Shop) -> Checks:
 
 def _item_checks(items: DataFrame, shop: Shop) -> Checks:
     rows = shop.by_order(items).groupBy(*items.columns).count()
-    rows = mark_unknown(rows, shop.orders, "order_id", origin=items)
-    rows = mark_unknown(rows, shop.products, "product_id", origin=items)
-    rows = mark_unknown(rows, shop.sellers, "seller_id", origin=items)
+    rows = mark_unknown(rows, shop.orders, "order_id", origin=shop.item_keys)
+    rows = mark_unknown(rows, shop.products, "product_id", origin=shop.item_keys)
+    rows = mark_unknown(rows, shop.sellers, "seller_id", origin=shop.item_keys)
     good_amounts = (nan_to_null(F.col("price")) >= 0) & (nan_to_null(F.col("freight_value")) >= 0)
     copies = F.col("count")
     return rows, {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.config import Source
-from orderloom.operators.joins import keys_fit_broadcast, mark_unknown, spread_join
+from orderloom.operators.joins import KeyProfile, mark_unknown, spread_join
 from orderloom.operators.lineage import cached, materialize
 from orderloom.operators.ranking import count_off
 from orderloom.plans.etl.serving import (
@@ -73,7 +73,7 @@ def restate(workspace: Workspace) -> Snapshot:
     landed = accepted_records(parse_review_files(shop.review_files))
     landed = materialize(landed.select(*REVIEWS.names))
     affected = materialize(landed.select("order_id").distinct())
-    if keys_fit_broadcast(affected, "order_id"):
+    if KeyProfile(affected, "order_id").fits_broadcast("order_id"):
         affected = F.broadcast(affected)
 
     def of_affected(rows: DataFrame, invert: bool = False) -> DataFrame:

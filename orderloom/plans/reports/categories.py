@@ -23,7 +23,7 @@ def untranslated_categories(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("null_translation")
     )
     return (
-        look_up(shop.items, products, "product_id")
+        look_up(shop.items, products, "product_id", shop.item_keys)
         .join(dictionary, CATEGORY, "left")
         .where(F.col(ENGLISH).isNull())
         .groupBy(reason.alias("reason"), F.col(CATEGORY).alias("source_category"))

@@ -10,7 +10,7 @@ from orderloom import schemas
 from orderloom.config import Inputs, Topic
 from orderloom.functions.scalars import parse_score
 from orderloom.operators.enrich import Lookups
-from orderloom.operators.joins import HotKeys, hot_keys, spread_join
+from orderloom.operators.joins import HotKeys, KeyProfile, hot_keys, spread_join
 from orderloom.sources.csv_files import csv_stream_reader, read_csv, read_numbered_csv
 from orderloom.sources.review_files import read_landing_folder
 from orderloom.sources.topics import EVERY_FILE, stream_path
@@ -87,9 +87,17 @@ class Shop:
         return Lookups(self)
 
     @cached_property
+    def order_keys(self) -> KeyProfile:
+        return KeyProfile(self.orders, "customer_id")
+
+    @cached_property
+    def item_keys(self) -> KeyProfile:
+        return KeyProfile(self.items, "order_id", "product_id", "seller_id")
+
+    @property
     def bulk_orders(self) -> HotKeys:
         """The orders with so many items that a join must spread them over tasks."""
-        return hot_keys(self.items, "order_id")
+        return self.item_keys.hot("order_id")
 
     @cached_property
     def much_reviewed_orders(self) -> HotKeys:

@@ -45,7 +45,7 @@ def _hourly_health(events: DataFrame, lookups: Lookups) -> DataFrame:
     marked, unknown_counts = events, []
     for kind, table in known.items():
         key = f"{kind}_id"
-        marked = mark_unknown(marked, lookups.needed(table, key), key, origin=events)
+        marked = mark_unknown(marked, lookups.needed(table, key), key, lookups.batch_keys)
         is_unknown = F.col(f"unknown_{key}") & F.col(key).isNotNull()
         unknown_counts.append(F.count_if(is_unknown).alias(f"unknown_{kind}s"))
     return marked.groupBy("arrival_hour").agg(

@@ -112,6 +112,42 @@ def test_narrowing_broadcasts_keys_only_within_the_bound(
     assert joins.narrow_to(children, batch, "key") is children
 
 
+def test_a_profile_finds_the_hot_values_of_each_of_its_keys(facts, nothing_is_small):
+    rows = facts.withColumns({"half": F.col("id") % 2, "same": F.lit("1")})
+    profile = joins.KeyProfile(rows, *rows.columns)
+    assert profile.hot("id") == {}
+    assert profile.hot("key") == {"1": 64, "2": 32}
+    assert profile.hot("key", with_null=True) == {"1": 64, "2": 32, None: 32}
+    assert profile.hot("half", with_null=True) == {0: 64, 1: 64}
+    assert profile.hot("same", with_null=True) == {"1": 128}
+    assert joins.KeyProfile(rows.where("id < 0"), "id", "key").hot("key", with_null=True) == {}
+
+
+def test_a_profile_reads_nothing_more_for_its_further_keys(spark, facts, nothing_is_small):
+    def last_job() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup())
+
+    profile = joins.KeyProfile(facts.where("id < 300"), "key", "id")
+    profile.hot("key")
+    profile.narrow(facts, "key")
+    before = last_job()
+    hot, narrowed = profile.hot("id"), profile.narrow(facts, "id")
+    assert last_job() == before
+    assert hot == {} and narrowed.count() == 300 and last_job() > before
+
+
+def test_each_key_of_a_profile_narrows_by_its_own_size(facts, nothing_is_small, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_PUSHED_KEYS", 50)
+    monkeypatch.setattr(joins, "KEYS_BROADCAST_BYTES", 20_000)
+    table = facts.withColumn("wide", F.lpad("id", 500, "0"))
+    profile = joins.KeyProfile(table.where("id < 300 AND key = '1'"), *table.columns)
+    assert profile.narrow(table, "key").count() == 400
+    assert profile.narrow(table, "id").count() == 100
+    assert profile.narrow(table, "wide") is table
+    assert joins.narrow_to(table, table.where("key IS NULL"), "key").isEmpty()
+
+
 def test_numbers_within_groups_carry_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(900).withColumn("group", F.least(F.col("id") % 9, F.lit(2)))
