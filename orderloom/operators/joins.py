@@ -8,13 +8,14 @@ sample, and salt those keys alone: their rows are dealt into lanes, which are jo
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.scalars import is_member
-from orderloom.session import shuffle_partitions
+from orderloom.session import PUSHED_LIST_VALUES, shuffle_partitions
 
 # A key is hot if it has this share of an average partition's rows, and this many in the sample.
 HOT_PARTITION_SHARE = 0.25
@@ -88,7 +89,7 @@ class KeyProfile:
         if is_small(table, times=NARROW_FROM_THRESHOLDS) or not self.fits_broadcast(key):
             return table
         if self._broadcastable[key] <= MAX_PUSHED_KEYS:
-            return table.where(F.col(key).isin(self._few_values[key]))
+            return table.where(_in_short_lists(key, self._few_values[key]))
         values = self._rows.select(key).dropna().distinct()
         return table.join(F.broadcast(values), key, "left_semi").select(*table.columns)
 
@@ -152,6 +153,12 @@ def _sample_hot_keys(rows: DataFrame, keys: Mapping[str, Column]) -> dict[str, H
     return hot
 
 
+def _in_short_lists(key: str, values: list) -> Column:
+    """`isin`, in the form that lets a Parquet scan skip the pages between the values."""
+    lists = len(values) // PUSHED_LIST_VALUES + 1
+    return reduce(or_, (F.col(key).isin(values[first::lists]) for first in range(lists)))
+
+
 def _without_null(hot: HotKeys) -> HotKeys:
     return {value: lanes for value, lanes in hot.items() if value is not None}
 

@@ -17,6 +17,10 @@ STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# Parquet skips pages for each value of an IN list up to this length, and for a longer list only by
+# its least and greatest. It recurses once per value, so thousands would overflow the stack.
+PUSHED_LIST_VALUES = 500
+
 # Applied only where the session has no value of its own.
 DEFAULTS = {
     # Split a skewed join partition even when that costs the next operator another shuffle.
@@ -33,6 +37,7 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(PUSHED_LIST_VALUES),
 }
 
 # How much stored input goes into one shuffle partition.

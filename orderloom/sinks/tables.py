@@ -30,6 +30,9 @@ SMALL_FOLDER_BYTES = 64 << 20
 # How long readers get to finish with a folder that this run wrote and has since superseded.
 GRACE_SECONDS = 1800
 
+# Looking up a key in a stored table reads a page of this many rows.
+LOOKUP_PAGE_ROWS = 200
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer recognises and prunes from joins and unions."""
@@ -229,7 +232,7 @@ class TableSet:
 def _lookup_options(column: str) -> dict[str, str]:
     """Small pages, and Bloom filters that are exact enough to be asked for thousands of keys."""
     return {
-        "parquet.page.row.count.limit": "2000",
+        "parquet.page.row.count.limit": str(LOOKUP_PAGE_ROWS),
         f"parquet.bloom.filter.enabled#{column}": "true",
         f"parquet.bloom.filter.fpp#{column}": "0.00001",
         "parquet.bloom.filter.max.bytes": str(8 << 20),

@@ -13,7 +13,7 @@ from orderloom.operators.joins import narrow_to
 from orderloom.operators.places import Places
 from orderloom.plans.dashboard.sheets import SHEETS
 from orderloom.schemas import SHEET_TABLES
-from orderloom.sinks.tables import TableSet, Writes
+from orderloom.sinks.tables import LOOKUP_PAGE_ROWS, TableSet, Writes
 from orderloom.streaming.job import LoadedLookups
 from orderloom.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -149,3 +149,14 @@ def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, nothin
         assert len(found.collect()) == 12
         scanned.append(rows_scanned(found))
     assert scanned[-1] <= 2 * scanned[0]
+
+
+@pytest.mark.parametrize("keys", [0, 20, 1200])
+def test_a_key_costs_one_page_of_a_large_file(spark, tmp_path, nothing_is_small, keys):
+    key = F.xxhash64("id").alias("key")
+    rows = spark.range(600_000, numPartitions=1).select(key)
+    writes = Writes(append={"history": rows}, looked_up_by={"history": "key"})
+    history = TableSet(spark, str(tmp_path)).commit(writes).read("history")
+    found = narrow_to(history, spark.range(keys).select(key), "key")
+    assert len(found.collect()) == keys
+    assert rows_scanned(found) <= keys * LOOKUP_PAGE_ROWS
