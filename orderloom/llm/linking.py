@@ -9,30 +9,41 @@ from orderloom.operators.graph import connected_components
 from orderloom.operators.joins import look_up
 
 
-def deal_into_tiles(members: DataFrame, is_resident: Column, side: int) -> DataFrame:
-    """Cut the comparisons of each `cell`, its residents against all its members, into tiles.
+def deal_into_tiles(
+    members: DataFrame, is_resident: Column, side: int, is_partner: Column | None = None
+) -> DataFrame:
+    """Cut the comparisons of each `cell`, its residents against their partners, into tiles.
 
-    A tile has about `side` rows and columns at most, so a hot cell is shared among many tasks and
-    no pair is lost. Members are told apart by `node`. Each gets one row for every `tile` that it
-    is in, with the flags `in_rows` (residents only) and `in_columns`.
+    By default all members are partners. A tile has about `side` rows and columns at most, so a hot
+    cell is shared among many tasks and no pair is lost. Members are told apart by `node`. Each gets
+    one row for every `tile` that it is in, with the flags `in_rows` (residents only) and
+    `in_columns` (partners only).
     """
+    is_partner = F.lit(True) if is_partner is None else is_partner
+
+    def strips(condition: Column) -> Column:
+        return F.greatest(F.ceil(F.count_if(condition) / side), F.lit(1))
+
+    down, across = F.col("down"), F.col("across")
     sizes = members.groupBy("cell").agg(
-        F.greatest(F.ceil(F.count_if(is_resident) / side), F.lit(1)).alias("down"),
-        F.ceil(F.count("*") / side).alias("across"),
+        strips(is_resident).alias("down"), strips(is_partner).alias("across")
     )
-    large = store(sizes.where(F.col("across") > 1))
+    large = store(sizes.where(down * across > 1))
     sized = look_up(members, large, "cell").fillna(1, ["down", "across"])
 
-    down, across = F.col("down"), F.col("across")
     row, column = F.pmod(F.xxhash64("node"), down), F.pmod(F.xxhash64("node"), across)
     own_column = F.sequence(column, down * across - 1, across)
     own_row = F.sequence(row * across, (row + 1) * across - 1)
-    tiles = F.when(is_resident & (across > 1), F.array_union(own_column, own_row))
-    return sized.withColumn("tile", F.explode(tiles.otherwise(own_column))).select(
+    tiles = (
+        F.when(~is_partner, own_row)
+        .when(is_resident & (across > 1), F.array_union(own_column, own_row))
+        .otherwise(own_column)
+    )
+    return sized.withColumn("tile", F.explode(tiles)).select(
         *members.columns,
         "tile",
         (is_resident & (F.floor(F.col("tile") / across) == row)).alias("in_rows"),
-        (F.col("tile") % across == column).alias("in_columns"),
+        (is_partner & (F.col("tile") % across == column)).alias("in_columns"),
     )
 
 

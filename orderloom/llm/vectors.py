@@ -5,10 +5,15 @@ the cell of its nearest pivot. The way between two vectors in different cells cr
 midway between their pivots, so by the triangle inequality their distances from that plane add up
 to no more than their distance from each other. If they are linked, one of them is thus within r/2
 of the plane, and is replicated into the other's cell as a visitor. Cells then join independently.
+
+No plane separates a crowd of near copies, so a crowd gets a cell of another shape: the ball of
+radius r/2 around its centre. By the same inequality all in the ball are linked, and are counted
+without being compared. They are compared only with the ball's visitors, all others within 3r/2.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -27,11 +32,65 @@ from orderloom.operators.joins import look_up
 MAX_PIVOTS = 8192
 MAX_PIVOT_COMPONENTS = 1024
 
-# Rounding must never keep a vector from a cell that it should visit.
+# So many sampled vectors that lie close together stand for a crowd.
+MIN_CROWD_SAMPLES = 3
+
+# Rounding must never keep a vector from a cell that it should visit, nor let it into a ball.
 _MARGIN = 1e-6
 _VECTORS_AT_ONCE = 256
 
-_PLACED = "node string, space string, copies long, unit array<double>, home int, visits array<int>"
+_PLACED = (
+    "node string, space string, copies long, unit array<double>, "
+    "home int, in_ball boolean, visits array<int>"
+)
+_FOUND = "node string, neighbour string, partners long"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The cells for links up to `radius`: first the balls around `centres`, then the pivots'."""
+
+    centres: np.ndarray
+    pivots: np.ndarray
+    radius: float
+
+    @classmethod
+    def around(cls, sample: np.ndarray, radius: float) -> "_Layout":
+        """Sampled unit vectors become the pivots, except that a crowd gets a ball and one pivot."""
+        centres, is_pivot = [], np.ones(len(sample), bool)
+        for number, vector in enumerate(sample):
+            if is_pivot[number]:
+                is_near = is_pivot[number:] & (sample[number:] @ vector >= 1 - radius**2 / 2)
+                if len(crowd := number + np.flatnonzero(is_near)) >= MIN_CROWD_SAMPLES:
+                    centres.append(sample[crowd].mean(axis=0))
+                    is_pivot[crowd[1:]] = False
+        return cls(np.reshape(centres, (len(centres), sample.shape[1])), sample[is_pivot], radius)
+
+    def cells_of(self, units: np.ndarray, pivots_used: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own cell, and for every other cell whether the vector visits it."""
+        width = min(units.shape[1], self.pivots.shape[1])
+        units, centres = units[:, :width], self.centres[:, :width]
+        away = np.sqrt((1 + np.square(centres).sum(axis=1) - 2 * units @ centres.T).clip(min=0))
+        in_balls = away <= self.radius / 2 - _MARGIN
+        nearest, bordering = self._nearest_and_bordering(units, self.pivots[:pivots_used, :width])
+        bordering[in_balls.any(axis=1)] = False
+
+        home = np.hstack([in_balls, nearest]).argmax(axis=1)
+        visits = np.hstack([away <= 3 * self.radius / 2 + _MARGIN, bordering])
+        visits[np.arange(len(units)), home] = False
+        return home, visits
+
+    def _nearest_and_bordering(
+        self, units: np.ndarray, pivots: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each pivot is a vector's nearest, and whether its cell is within r/2 of it."""
+        closeness = units @ pivots.T
+        best = closeness.argmax(axis=1)
+        squares = np.square(pivots).sum(axis=1)
+        apart = np.sqrt((squares[best, None] + squares - 2 * pivots[best] @ pivots.T).clip(min=0))
+        # The distance from the plane between two pivots is the lead in closeness over `apart`.
+        lead = closeness.max(axis=1, keepdims=True) - closeness
+        return np.arange(len(pivots)) == best[:, None], lead <= self.radius / 2 * apart + _MARGIN
 
 
 def group_similar_vectors(
@@ -60,7 +119,7 @@ def group_similar_vectors(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     )
     placed = store(_place(classes, math.sqrt(2 - 2 * min_cosine), cell_size))
-    found = store(_join_cells(placed, min_cosine, tile_side))
+    found = store(_join_cells(placed, min_cosine, tile_side).union(_count_balls(placed)))
 
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     groups = with_component_id(classes.select("node", "first_id", "copies"), found)
@@ -94,11 +153,11 @@ def _place(classes: DataFrame, radius: float, cell_size: int) -> DataFrame:
     spaces = store(classes.groupBy("space").agg(cells))
     drawn = classes.orderBy(F.hash("node")).limit(spaces.agg(F.max("cells")).first()[0] or 0)
     drawn = drawn.select(F.slice("vector", 1, MAX_PIVOT_COMPONENTS)).toArrow()[0].to_numpy()
-    pivots = np.zeros((len(drawn), max(map(len, drawn), default=0)))
-    for pivot, vector in zip(pivots, drawn):
-        pivot[: len(vector)] = _unit(vector)
-    shared = classes.sparkSession.sparkContext.broadcast(pivots)
-    assign = partial(_assign_cells, pivots=shared, radius=radius)
+    sample = np.zeros((len(drawn), max(map(len, drawn), default=0)))
+    for padded, vector in zip(sample, drawn):
+        padded[: len(vector)] = _unit(vector)
+    layout = classes.sparkSession.sparkContext.broadcast(_Layout.around(sample, radius))
+    assign = partial(_assign_cells, layout=layout)
     return look_up(classes, spaces, "space").mapInArrow(assign, _PLACED)
 
 
@@ -113,9 +172,7 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _assign_cells(
-    batches: Batches, pivots: Broadcast[np.ndarray], radius: float
-) -> Iterator[pa.RecordBatch]:
+def _assign_cells(batches: Batches, layout: Broadcast[_Layout]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shapes = np.column_stack([pc.list_value_length(batch["vector"]), batch["cells"]])
         for length, cells in np.unique(shapes, axis=0):
@@ -123,12 +180,13 @@ def _assign_cells(
             for start in range(0, len(alike), _VECTORS_AT_ONCE):
                 rows = alike.slice(start, _VECTORS_AT_ONCE)
                 units = _unit(_matrix(rows["vector"]))
-                home, visits = _cells_of(units, pivots.value[:cells, :length], radius)
+                home, visits = layout.value.cells_of(units, cells)
                 yield pa.record_batch(
                     {
                         **{name: rows[name] for name in ("node", "space", "copies")},
                         "unit": cut_lists(units.ravel(), np.arange(len(rows) + 1) * length),
                         "home": home.astype(np.int32),
+                        "in_ball": home < len(layout.value.centres),
                         "visits": cut_lists(
                             visits.nonzero()[1].astype(np.int32), bounds_of(visits.sum(axis=1))
                         ),
@@ -136,32 +194,33 @@ def _assign_cells(
                 )
 
 
-def _cells_of(
-    units: np.ndarray, pivots: np.ndarray, radius: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's own cell, and for every other cell whether the vector visits it."""
-    closeness = units[:, : pivots.shape[1]] @ pivots.T
-    home = closeness.argmax(axis=1)
-    squares = np.square(pivots).sum(axis=1)
-    apart = np.sqrt((squares[home, None] + squares - 2 * pivots[home] @ pivots.T).clip(min=0))
-    # The distance from the plane between two pivots is the lead in closeness over their distance.
-    visits = closeness.max(axis=1, keepdims=True) - closeness <= radius / 2 * apart + _MARGIN
-    visits[np.arange(len(units)), home] = False
-    return home, visits
+def _count_balls(placed: DataFrame) -> DataFrame:
+    """What `_join_tile` would report of the links within each ball."""
+    inside = placed.where("in_ball").select("node", "copies", _cell("home").alias("cell"))
+    balls = inside.groupBy("cell").agg(
+        F.min("node").alias("neighbour"), F.sum("copies").alias("rows")
+    )
+    partners = (F.col("rows") - F.col("copies")).alias("partners")
+    return look_up(inside, store(balls), "cell").select("node", "neighbour", partners)
+
+
+def _cell(number: str) -> Column:
+    return F.concat_ws(":", number, "space")
 
 
 def _join_cells(placed: DataFrame, min_cosine: float, tile_side: int) -> DataFrame:
     members = placed.withColumn("pivot", F.explode(F.array_prepend("visits", F.col("home"))))
     is_resident = F.col("pivot") == F.col("home")
     members = members.withColumns(
-        {"cell": F.concat_ws(":", "pivot", "space"), "visits": F.when(is_resident, F.col("visits"))}
+        {"cell": _cell("pivot"), "visits": F.when(is_resident, F.col("visits"))}
     )
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, min_cosine)
 
-    tiles = deal_into_tiles(members.drop("space"), is_resident, tile_side).groupBy("cell", "tile")
-    return tiles.applyInArrow(join_tile, "node string, neighbour string, partners long")
+    is_partner = ~(is_resident & F.col("in_ball"))
+    tiles = deal_into_tiles(members.drop("space"), is_resident, tile_side, is_partner)
+    return tiles.groupBy("cell", "tile").applyInArrow(join_tile, _FOUND)
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:

@@ -121,6 +121,39 @@ def test_vector_links_are_those_of_brute_force(spark, as_if_large, min_cosine, c
     assert_rows(found, vector_groups(odd_vectors(), min_cosine))
 
 
+@pytest.mark.parametrize("min_cosine", [0.98, 0.5, -1.0])
+def test_crowds_that_touch_are_linked_as_by_brute_force(spark, as_if_large, min_cosine):
+    draw = np.random.default_rng(1)
+    centres = [[np.cos(angle), np.sin(angle), 0, 0] for angle in (0, 0.21, 0.45, 2)]
+    crowds = np.repeat(centres, 100, axis=0)
+    points = crowds + draw.normal(size=crowds.shape) * draw.choice([0.01, 0.04, 0.15], (400, 1))
+    rows = [(n, vector, int(n % 5 == 0)) for n, vector in enumerate(points.tolist())]
+    rows += [(1000 + n, *rows[7 * n][1:]) for n in range(50)]
+    rows += [(2000 + n, rows[n][1][:2] + [0.05] * (n % 2 * 4), 0) for n in range(0, 300, 7)]
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = group_similar_vectors(vectors, min_cosine, cell_size=6, tile_side=40)
+    assert_rows(found, vector_groups(rows, min_cosine))
+
+
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compared = []
+
+    def counting_tiles(*arguments):
+        tiles = deal_into_tiles(*arguments)
+        sizes = tiles.groupBy("cell", "tile").agg(F.count_if("in_rows") * F.count_if("in_columns"))
+        compared.extend(pairs for *_, pairs in sizes.collect())
+        return tiles
+
+    monkeypatch.setattr("orderloom.llm.vectors.deal_into_tiles", counting_tiles)
+    in_crowd = F.col("id") < 20_000
+    parts = [F.when(in_crowd, 1 + F.randn(n) / 50).otherwise(F.randn(n)) for n in range(0, 320, 10)]
+    vectors = spark.range(20_300).select("id", F.array(*parts)).toDF("vec_id", "embedding")
+    found = group_similar_vectors(vectors, within=None)
+    groups = found.groupBy("n_links").agg(F.count("*"), F.count_if("kept"))
+    assert_rows(groups, [(19_999, 20_000, 1), (0, 300, 300)])
+    assert sum(compared) <= 300**2
+
+
 def test_sample_embeddings_match_their_sql(spark, large_shop):
     found = queries.embedding_groups(spark, large_shop)
     assert_matches_sql(found, statements.EMBEDDING_GROUPS_SQL, large_shop)
