@@ -29,6 +29,7 @@ _PROFILE = pa.schema(
     {
         "key": pa.string(),
         "host": pa.int64(),
+        "content": pa.int64(),
         **dict.fromkeys(MEASURES, pa.int64()),
         "lines": pa.list_(_LINE),
     }
@@ -39,15 +40,13 @@ _PROFILE = pa.schema(
 class Limits:
     """When a document fails, and when a line is boilerplate.
 
-    A line may stand in `host_share` of its host's documents; but always in `few_documents`, so
-    that a small host keeps its lines, and never in more than `many_documents`.
+    A line may stand in `few_documents` of its host's documents, however many the host has.
+    Documents with equal texts count as one, so that a group of copies is not emptied.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    host_share: float = 0.005
     few_documents: int = 3
-    many_documents: int = 1000
     min_remaining_percent: int = 20
 
 
@@ -57,7 +56,7 @@ def apply_line_rules(
     """Measure each row's `text`, remove its host's boilerplate, and say whether the row is `kept`.
 
     Lines compare in lower case, with all digits alike and white space collapsed. Lines without a
-    word always stay. A null host is a host; repeated rows count as one document and are each
+    word always stay. A null host is a host; its equal texts count as one document and are each
     returned. A null text has no words and fails. Besides `doc_id`, the result has:
 
     - `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines` (lines with a word
@@ -71,10 +70,11 @@ def apply_line_rules(
         "doc_id", whole_text(), document_key(host, "text"), F.xxhash64(host).alias("host")
     )
     with passing_store() as keep:
-        measured = texts.drop("doc_id").mapInArrow(_profiles, from_arrow_schema(_PROFILE))
+        hashed = texts.drop("doc_id").withColumn("content", F.xxhash64("text"))
+        measured = hashed.mapInArrow(_profiles, from_arrow_schema(_PROFILE))
         profiles = keep(measured.distinct())
         removals = _removals(profiles, keep(_boilerplate(profiles, limits)))
-        findings = store(profiles.drop("host", "lines").join(removals, "key", "left"))
+        findings = store(profiles.drop("host", "content", "lines").join(removals, "key", "left"))
 
     words = F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * words
@@ -95,13 +95,10 @@ def apply_line_rules(
 
 
 def _boilerplate(profiles: DataFrame, limits: Limits) -> DataFrame:
-    """The `line` keys, made of host and hash, that too many of the host's documents have."""
-    once_each = profiles.select("host", F.explode(F.array_distinct("lines.hash")).alias("hash"))
-    counts = once_each.groupBy("hash", "host").count()
-    common = store(counts.where(F.col("count") > limits.few_documents))
-    allowed = F.least(F.count("*") * limits.host_share, F.lit(limits.many_documents))
-    hosts = store(profiles.groupBy("host").agg(allowed.alias("allowed")))
-    above = look_up(common, hosts, "host").where(F.col("count") > F.col("allowed"))
+    """The `line` keys, made of host and hash, that too many of the host's distinct texts have."""
+    texts = profiles.select("host", "content", F.array_distinct("lines.hash").alias("hashes"))
+    once_each = texts.distinct().select("host", F.explode("hashes").alias("hash"))
+    above = once_each.groupBy("hash", "host").count().where(F.col("count") > limits.few_documents)
     return above.select(F.xxhash64("host", "hash").alias("line"), F.lit(True).alias("is_removed"))
 
 
@@ -127,7 +124,8 @@ def _profiles(batches: Batches) -> Iterator[pa.RecordBatch]:
         words, texts = Words.of(batch["text"]), batch["text"].to_pylist()
         measures = [words.lengths, *zip(*map(_tally, texts)), _repeated_words(words)]
         lines = [list(_hashed_lines(text)) for text in texts]
-        yield pa.record_batch([batch["key"], batch["host"], *measures, lines], schema=_PROFILE)
+        identity = [batch["key"], batch["host"], batch["content"]]
+        yield pa.record_batch([*identity, *measures, lines], schema=_PROFILE)
 
 
 def _tally(text: str) -> tuple[int, int, int]:

@@ -1,6 +1,9 @@
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from orderloom.llm import queries
 from orderloom.llm.line_rules import Limits, apply_line_rules
 from tests.compare import assert_rows
@@ -14,11 +17,10 @@ def normal(line):
 
 
 def brute_force(rows, limits):
-    distinct = {(doc, text, host) for doc, text, _, host in rows}
-    hosts = Counter(host for *_, host in distinct)
+    distinct = {(text, host) for _, text, _, host in rows}
     seen = Counter(
         (host, line)
-        for _, text, host in distinct
+        for text, host in distinct
         for line in set(map(normal, (text or "").split("\n"))) - {""}
     )
     for doc, text, _, host in rows:
@@ -29,8 +31,7 @@ def brute_force(rows, limits):
         repeated = {at + k for at, w in enumerate(windows) if times[w] > 1 for k in range(8)}
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
 
-        allowed = min(limits.many_documents, limits.host_share * hosts[host])
-        allowed = max(limits.few_documents, allowed)
+        allowed = limits.few_documents
         removed = [n for n, line in enumerate(lines) if seen[host, normal(line)] > allowed]
         clean = "\n".join(line for n, line in enumerate(lines) if n not in removed)
         left = len(words_of(clean))
@@ -42,7 +43,7 @@ def brute_force(rows, limits):
 
 
 def test_odd_rows_as_by_brute_force(spark, as_if_large):
-    limits = Limits(host_share=0.4, few_documents=2, many_documents=20)
+    limits = Limits(few_documents=2)
     result = apply_line_rules(frame(spark, odd_rows()), limits=limits)
     assert_rows(result, list(brute_force(odd_rows(), limits)))
 
@@ -58,6 +59,26 @@ def test_a_footer_goes_only_on_the_host_that_repeats_it(spark):
     assert result[7].kept and result[7].clean_text == rows[7][1]
 
 
+@pytest.mark.parametrize("host_size", [100, 100_000])
+def test_the_same_lines_go_on_a_host_of_any_size(spark, host_size):
+    passage, quote = (prose(seed, 50).replace("\n", " ") for seed in (1000, 1001))
+    endings = [passage] * 20 + ["All rights reserved."] * 4 + [quote] * 3
+    rows = [(n, f"{prose(n, 30)}\n{ending}", None, "a") for n, ending in enumerate(endings)]
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    others = spark.range(len(rows), host_size).select("id", own_word, F.lit("a"))
+    documents = frame(spark, rows).select("doc_id", "text", "source").union(others)
+    result = apply_line_rules(documents).where(F.col("doc_id") < len(rows))
+    expected = [(n, text if quote in text else prose(n, 30), True) for n, text, *_ in rows]
+    assert_rows(result.select("doc_id", "clean_text", "kept"), expected)
+
+
+def test_copies_count_once_and_lose_only_what_other_texts_repeat(spark):
+    bodies = [prose(0, 40)] * 10 + [prose(n, 40) for n in (1, 2, 3)]
+    rows = [(n, f"{body}\nAll rights reserved.", None, "a") for n, body in enumerate(bodies)]
+    result = apply_line_rules(frame(spark, rows)).select("doc_id", "clean_text", "kept")
+    assert_rows(result, [(n, body, True) for n, body in enumerate(bodies)])
+
+
 def test_the_sample_as_by_brute_force(spark, sample_shop, sample_documents):
     rows = [(row["doc_id"], row["text"], row["lang"], row["source"]) for row in sample_documents]
     assert_rows(queries.line_rule_verdicts(spark, sample_shop), list(brute_force(rows, Limits())))
