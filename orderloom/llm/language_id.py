@@ -24,6 +24,15 @@ from orderloom.operators.ranking import top_n
 # All profiles go to every executor, so labels with more values than this are refused.
 MAX_LANGUAGES = 2000
 
+# A text that mixes known languages fits no one profile, but most of its passages do.
+PASSAGE_WORDS = 20
+MIN_PASSAGE_SCORE = 0.5
+
+# A profile with more letters than this, as for Chinese, has room for few of its language's n-grams,
+# so even clean text scores low.
+LARGE_SCRIPT_LETTERS = 128
+MIN_LARGE_SCRIPT_SCORE = 0.1
+
 _BLANK = ord(" ")
 _BITS_PER_CHARACTER = sys.maxunicode.bit_length()
 
@@ -57,6 +66,21 @@ class Profiles:
         best = savings.argmax()
         return self.languages[best], savings[best] / (self.size * len(profile))
 
+    def recognise(self, text: str, min_score: float) -> str | None:
+        """The closest language, if the whole text or most of its passages resemble a known one."""
+        language, score = self.closest(text)
+        if score >= min_score or (score >= MIN_LARGE_SCRIPT_SCORE and self._is_large(language)):
+            return language
+        words = text.split()
+        starts = range(0, len(words), PASSAGE_WORDS)
+        passages = [" ".join(words[start : start + PASSAGE_WORDS]) for start in starts]
+        known = [passage for passage in passages if self.closest(passage)[1] >= MIN_PASSAGE_SCORE]
+        return language if 2 * sum(map(len, known)) > sum(map(len, passages)) else None
+
+    def _is_large(self, language: str) -> bool:
+        grams = self.grams[self.owner == self.languages.index(language)]
+        return np.count_nonzero(grams <= sys.maxunicode) > LARGE_SCRIPT_LETTERS
+
 
 def learn_profiles(examples: DataFrame, size: int = 600) -> Profiles:
     """Count the n-grams of every `text` whose `lang` is not null, and keep `size` per language.
@@ -93,6 +117,19 @@ def predicted_language(spark: SparkSession, profiles: Profiles) -> Column:
     return predict.asNondeterministic()(whole_text())
 
 
+def recognised_language(spark: SparkSession, profiles: Profiles, min_score: float) -> Column:
+    """The language that `Profiles.recognise` finds in the column `text`, or null."""
+    shared = prepare(spark).sparkContext.broadcast(profiles)
+
+    @F.arrow_udf("string")
+    def recognise(texts: pa.Array) -> pa.Array:
+        answers = [shared.value.recognise(text.as_py(), min_score) for text in texts]
+        return pa.array(answers, pa.string())
+
+    # As in `predicted_language`, this keeps Spark from computing it twice.
+    return recognise.asNondeterministic()(whole_text())
+
+
 def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         for language in batch["lang"].unique():

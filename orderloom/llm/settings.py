@@ -12,8 +12,9 @@ MIN_COSINE = 0.98
 SHINGLE_WORDS = 3
 SIMHASH_RING = Ring(max_distance=3)
 
-# Text in a known language scores far above this, and text in an unknown script scores 0.
-MIN_LANGUAGE_SCORE = 0.1
+# Gibberish and unrelated languages score under this even in a known script. Clean text in one known
+# language scores over it, nearly always from its first word on.
+MIN_LANGUAGE_SCORE = 0.4
 
 # The curated sources of each domain. Every other source is part of the open web.
 OPEN_DOMAIN = "web"
