@@ -1,6 +1,6 @@
 """A quality classifier that rejects documents which surprise a model of trusted text too much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import kneser_ney
@@ -8,7 +8,7 @@ from orderloom.llm.corpus import UNDETERMINED, document_key
 from orderloom.llm.quantiles import Quantile, exact_quantiles
 from orderloom.llm.runtime import prepare, store
 from orderloom.llm.words import WORD_PATTERN
-from orderloom.operators.joins import look_up, narrow_to
+from orderloom.operators.joins import look_up
 from orderloom.operators.ranking import top_n
 
 
@@ -16,17 +16,20 @@ def classify_quality(
     documents: DataFrame,
     trusted_ids: DataFrame,
     order: int = 3,
-    training_documents: int = 500,
+    training_documents: int | None = None,
     quantile: float = 0.95,
     tolerance: float = 5.0,
 ) -> DataFrame:
     """Judge each row's `text` by its Kneser-Ney perplexity in its `lang`.
 
-    A language's model learns from at most `training_documents` distinct texts, drawn from half of
-    those whose `doc_id` is in `trusted_ids`. All its other trusted documents set its `threshold`:
-    `tolerance` times the `quantile` of their perplexities. So a clean corpus loses next to nothing,
-    whereas a quantile of the corpus itself would always reject its share. Quantiles are exact, and
-    perplexities are rounded to single precision, which hides the order in which they were summed.
+    A language's model learns from every distinct text whose `doc_id` is in `trusted_ids`, unless
+    the caller limits them to `training_documents`. It would flatter those texts, so they are split
+    into two folds, and each is scored by a model of the other. All of a language's trusted
+    documents set its `threshold`: `tolerance` times the `quantile` of their perplexities. So a
+    clean corpus loses next to nothing, whereas a quantile of the corpus itself would always reject
+    its share. Texts too few to fill both folds are scored by the whole model and set no threshold.
+    Quantiles are exact, and perplexities are rounded to single precision, which hides the order in
+    which they were summed.
 
     Returns `doc_id`, `lang`, `perplexity`, `threshold`, `kept`, a join `key`, and `tier`: the
     `head`, `middle` or `tail` third of all the language's documents, from low to high perplexity.
@@ -47,16 +50,18 @@ def classify_quality(
     facts = store(texts.withColumn("has_words", has_words).drop("text"))
     facts = store(look_up(facts, trusted, "doc_id"))
 
-    eligible = facts.where(F.col("is_trusted") & F.col("has_words") & (F.col("draw") % 2 == 0))
-    sample = _sample(store(eligible.select("lang", "draw").distinct()), training_documents)
-    learned = narrow_to(texts, sample, "draw").join(sample, "draw", "left_semi")
-    model = kneser_ney.train(learned.select("lang", "text").distinct(), order)
+    eligible = facts.where(F.col("is_trusted") & F.col("has_words"))
+    learned = store(eligible.select("lang", "draw").distinct())
+    if training_documents is not None:
+        learned = _sample(learned, training_documents)
+    folds = _folds(learned)
 
-    scores = store(kneser_ney.perplexities(texts, model))
-    scored = store(look_up(look_up(facts, scores, "unit"), sample, "draw", origin=facts))
+    scores = store(_perplexities(look_up(texts, folds, "draw", origin=facts), order))
+    scored = store(look_up(look_up(facts, scores, "unit"), folds, "draw", origin=facts))
+    is_held_out = F.col("is_learned").isNull() | F.col("fold").isNotNull()
     perplexity = F.when(F.col("has_words"), F.col("perplexity")).cast("float").cast("double")
     wanted = {
-        "usual": Quantile(quantile, F.col("is_trusted") & F.col("is_learned").isNull()),
+        "usual": Quantile(quantile, F.col("is_trusted") & is_held_out),
         "head_end": Quantile(1 / 3, F.col("has_words")),
         "middle_end": Quantile(2 / 3, F.col("has_words")),
     }
@@ -78,9 +83,31 @@ def classify_quality(
     )
 
 
+def _folds(learned: DataFrame) -> DataFrame:
+    """The `fold` of each `draw`: 0 or 1, or null if one of its language's folds would be empty."""
+    fold = F.pmod("draw", F.lit(2))
+    languages = store(learned.groupBy("lang").agg((F.min(fold) < F.max(fold)).alias("has_both")))
+    return store(
+        look_up(learned, languages, "lang").select(
+            "draw", F.when(F.col("has_both"), fold).alias("fold"), F.lit(True).alias("is_learned")
+        )
+    )
+
+
+def _perplexities(texts: DataFrame, order: int) -> DataFrame:
+    """Train each language's model and those of its folds in one pass, and score all texts."""
+
+    def model_name(fold: Column) -> Column:
+        return F.concat_ws(":", F.coalesce(fold.cast("string"), F.lit("whole")), "lang")
+
+    taught = F.array_distinct(F.array(model_name(F.lit(None)), model_name(F.col("fold"))))
+    learned = texts.where("is_learned").select("lang", "fold", "text").distinct()
+    model = kneser_ney.train(learned.select(F.explode(taught).alias("lang"), "text"), order)
+    return kneser_ney.perplexities(texts.withColumn("lang", model_name(1 - F.col("fold"))), model)
+
+
 def _sample(texts: DataFrame, most: int) -> DataFrame:
     """The `draw` of up to `most` texts per language, which are thinned before they are ranked."""
     shares = store(texts.groupBy("lang").agg((most / F.count("*")).alias("share")))
     thinned = look_up(texts, shares, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
-    chosen = top_n(thinned, most, ["draw"], per=["lang"])
-    return store(chosen.select("draw", F.lit(True).alias("is_learned")))
+    return store(top_n(thinned, most, ["draw"], per=["lang"]).select("lang", "draw"))

@@ -104,6 +104,31 @@ def test_odd_rows_get_their_verdicts(spark, as_if_large):
     assert (by_id[3001].kept, by_id[-5].kept, by_id[2**62].lang) == (False, False, "und")
 
 
+def test_model_and_threshold_come_from_every_trusted_text(spark):
+    rows = [(n, prose(n, 8), "aa") for n in range(1110)]
+    documents = frame(spark, rows, clashing=False)
+    trusted = documents.where("doc_id < 1100")
+    folds = dict(trusted.selectExpr("text", "pmod(xxhash64(lang, text), 2)").collect())
+    without = {
+        fold: TextbookModel([text for text in folds if folds[text] != fold], 3)
+        for fold in (0, 1, None)
+    }
+    expected = [without[folds.get(text)].perplexity(text) for _, text, _ in rows]
+    threshold = 5 * sorted(expected[:1100])[1044]
+
+    verdicts = sorted(classify_quality(documents, trusted).collect())
+    assert [row.perplexity for row in verdicts] == pytest.approx(expected)
+    assert [row.threshold for row in verdicts] == pytest.approx([threshold] * len(rows))
+
+
+def test_a_lone_trusted_text_is_learned_but_sets_no_threshold(spark):
+    rows = [(n, prose(n, 30), "aa") for n in range(2)]
+    verdicts = sorted(classify_quality(frame(spark, rows), frame(spark, rows[:1])).collect())
+    expected = [TextbookModel([rows[0][1]], 3).perplexity(text) for _, text, _ in rows]
+    assert [row.perplexity for row in verdicts] == pytest.approx(expected)
+    assert [(row.threshold, row.kept) for row in verdicts] == [(None, True)] * 2
+
+
 def test_partitioning_does_not_change_a_verdict(spark):
     rows = [(n, prose(n % 70, 40 + n % 70), "aa") for n in range(90)]
     documents, trusted = frame(spark, rows), frame(spark, rows[:50])
