@@ -1,5 +1,6 @@
 """What readers find in the warehouse when jobs run one after another."""
 
+import random
 from collections import Counter
 from dataclasses import replace
 
@@ -17,6 +18,7 @@ from orderloom.sinks.tables import LOOKUP_PAGE_ROWS, TableSet, Writes
 from orderloom.streaming.job import LoadedLookups
 from orderloom.workspace import Workspace
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.metrics import shuffled_bytes
 from tests.shops import add_rows, at, awkward_tables, message, review_file
 
 
@@ -84,6 +86,23 @@ def test_ingest_restatement_and_backfill_keep_each_others_rows(spark, deploy):
     assert after("restate_reviewed_orders") == after("restate_reviewed_orders") == rows
 
 
+def test_leaving_out_streamed_lines_takes_no_shuffle_of_the_table(spark, deploy, nothing_is_small):
+    draw = random.Random(0)
+    names = [draw.randbytes(100).hex() for _ in range(2000)]
+    config = deploy(
+        shop_orders=[(name, "c", "ok", at("2024-06-05")) for name in [*names, None]],
+        order_items=[(name, 1, name[::-1], name.upper()) for name in names],
+        order_events=[message(1, order_id=names[0], order_item_id=1), message(2)],
+    )
+    alone = shuffled_bytes(spark, lambda: JOBS["backfill_order_data"](spark, config))
+    JOBS["stream_ingest_order_data"](spark, config)
+    again = shuffled_bytes(spark, lambda: JOBS["backfill_order_data"](spark, config))
+
+    expected = [(1, names[0]), (2, None), *((None, name) for name in names[1:])]
+    assert_rows(spark.table("orderloom.order_data").select("event_offset", "order_id"), expected)
+    assert again < 1.05 * alone
+
+
 def test_live_sheets_catch_up_without_a_new_message(spark, awkward_shop, deploy):
     config = replace(deploy(awkward_shop), topic=Topic())
     for job, places in (
