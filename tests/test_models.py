@@ -1,6 +1,7 @@
 """The models beat their baselines on held-out orders, and never see those orders' outcomes."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,6 +16,7 @@ from orderloom.models.low_review import predict_low_review
 from orderloom.models.segments import segment_customers
 from orderloom.workspace import Workspace
 from tests.compare import assert_rows, rows_of, sql_rows
+from tests.metrics import shuffled_bytes
 from tests.shops import at, awkward_tables, write_shop
 
 HOLDOUT = at("2024-07-01")
@@ -195,3 +197,33 @@ def test_a_customer_who_has_nearly_everything_gets_the_rest(spark, deploy, nothi
     history, _ = purchases(config.inputs.folder)
     lists = checked_lists(recommendations.recommend_products(spark, config), history)
     assert lists["hoarder"] == {"p0": 1}
+
+
+def test_lists_are_exact_and_their_candidates_travel_without_ids(
+    spark, deploy, nothing_is_small, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "COMMON_PRODUCTS", 150, raising=False)
+    draw, id_bytes = random.Random(0), 1000
+    customers, products = ([draw.randbytes(500).hex() for _ in range(n)] for n in (40, 400))
+    buyers = customers * 4 + customers[:1] * 30
+    baskets = [(buyer, draw.sample(products, 8)) for buyer in buyers]
+    items = [(f"o{n}", *line) for n, (_, has) in enumerate(baskets) for line in enumerate(has)]
+    orders = [(f"o{n}", buyer, "ok", at("2024-01-01")) for n, buyer in enumerate(buyers)]
+    config = deploy(shop_orders=orders, order_items=items)
+    shuffled = shuffled_bytes(spark, lambda: recommendations.recommend_products(spark, config))
+
+    history, _ = purchases(config.inputs.folder)
+    owners = Counter(product for bought in history.values() for product in bought)
+    together = Counter((one, other) for _, has in baskets for one in has for other in has)
+
+    def score(product: str, bought: set[str]) -> float:
+        confidence = max(together[own, product] / 7 / (together[own, own] + 2) for own in bought)
+        return round(confidence + owners[product] / len(history), 12)
+
+    expected = []
+    for customer, bought in history.items():
+        best = sorted((-score(product, bought), product) for product in owners.keys() - bought)
+        expected += [(customer, rank, product) for rank, (_, product) in enumerate(best[:10], 1)]
+    lists = Workspace(spark, config).tables("recommendations").read("recommendations")
+    assert_rows(lists, expected)
+    assert 0 < shuffled < 8 * id_bytes * len(items)
