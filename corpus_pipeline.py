@@ -35,7 +35,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, or far more surprising than the trusted ones in `labels`.
 
-    Repeated rows stay or go together.
+    The model learns from every trusted document. Repeated rows stay or go together.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     rejected = classify_quality(docs, read_trusted_ids(spark, sf_dir)).where(~F.col("kept"))

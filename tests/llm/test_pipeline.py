@@ -86,3 +86,17 @@ def test_mixed_languages_and_large_scripts_stay_despite_low_scores(spark):
     profiles = learn_profiles(documents)
     assert all(profiles.closest(text)[1] < 0.4 for text, _ in labelled[:2])
     assert corpus_pipeline.identify_languages(spark, documents, "").count() == len(labelled)
+
+
+def test_the_quality_stage_knows_the_words_of_every_trusted_document(spark, tmp_path):
+    # Made-up jargon, of which each kind stands in a single trusted document.
+    jargon = [" ".join(f"term{kind}x{n}" for n in range(30)) for kind in range(20)]
+    trusted = [*(prose(n, 20) for n in range(1100)), *(f"{words} {words}" for words in jargon)]
+    texts = [*trusted, *jargon, jargon[0].upper()]
+    labels = spark.range(len(trusted)).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    rows = [(n, text, "aa", "web", len(text)) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCUMENT_COLUMNS)
+
+    kept = STAGES["quality_classifier"](spark, docs, str(tmp_path)).collect()
+    assert sorted(row.text for row in kept if row.doc_id >= len(trusted)) == sorted(jargon)
