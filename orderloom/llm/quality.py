@@ -1,6 +1,6 @@
 """A quality classifier that rejects documents which surprise a model of trusted text too much."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import kneser_ney
@@ -96,14 +96,8 @@ def _folds(learned: DataFrame) -> DataFrame:
 
 def _perplexities(texts: DataFrame, order: int) -> DataFrame:
     """Train each language's model and those of its folds in one pass, and score all texts."""
-
-    def model_name(fold: Column) -> Column:
-        return F.concat_ws(":", F.coalesce(fold.cast("string"), F.lit("whole")), "lang")
-
-    taught = F.array_distinct(F.array(model_name(F.lit(None)), model_name(F.col("fold"))))
     learned = texts.where("is_learned").select("lang", "fold", "text").distinct()
-    model = kneser_ney.train(learned.select(F.explode(taught).alias("lang"), "text"), order)
-    return kneser_ney.perplexities(texts.withColumn("lang", model_name(1 - F.col("fold"))), model)
+    return kneser_ney.perplexities(texts, kneser_ney.train(learned, order, folds=2))
 
 
 def _sample(texts: DataFrame, most: int) -> DataFrame:

@@ -9,6 +9,7 @@ from orderloom.llm import kneser_ney, queries
 from orderloom.llm.quality import classify_quality
 from tests.compare import assert_rows
 from tests.llm.corpora import ODD_TEXTS, frame, odd_rows, prose
+from tests.metrics import shuffled_bytes
 
 
 def tokens_of(text):
@@ -88,6 +89,27 @@ def test_perplexities_are_the_textbooks(spark, as_if_large, monkeypatch, order,
     assert_rows(kneser_ney.perplexities(units, model), expected)
 
 
+def test_folds_scored_in_passes_with_a_hot_pair_are_the_textbooks(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_PASS", 100)
+    monkeypatch.setattr(kneser_ney, "_HOT_KEY_SAMPLE", 1.0)
+    rows = [(n, prose(n, 60) + " ka lo" * 30, "aa", (0, 1, None)[n % 3]) for n in range(30)]
+    texts = spark.createDataFrame(rows, "unit long, text string, lang string, fold int")
+    without = {
+        left_out: TextbookModel([row[1] for row in rows[:20] if row[3] != left_out], 3)
+        for left_out in (0, 1, "none")
+    }
+    expected = [
+        (unit, without.get(fold, without["none"]).perplexity(text)) for unit, text, _, fold in rows
+    ]
+    model = kneser_ney.train(texts.where("unit < 20"), folds=2)
+    assert_rows(kneser_ney.perplexities(texts, model), expected)
+
+
+def test_training_shuffles_few_bytes_for_each_word(spark):
+    texts = frame(spark, [(n, prose(n, 1000), "aa") for n in range(200)], clashing=False)
+    assert shuffled_bytes(spark, lambda: kneser_ney.train(texts)) < 40 * 200_000
+
+
 def test_odd_rows_get_their_verdicts(spark, as_if_large):
     clean = [(1000 + n, prose(1000 + n, 120), "aa") for n in range(80)]
     junk = [(2000, prose(1, 90).upper(), "aa"), (2001, "ka " * 50 + "lo " * 50, "aa")]
