@@ -10,6 +10,7 @@ from orderloom.llm.corpus import DOCUMENT_COLUMNS
 from orderloom.llm.language_id import learn_profiles
 from tests.llm.corpora import frame, odd_rows, prose
 from tests.llm.test_near_duplicates import simhash_groups
+from tests.metrics import shuffled_bytes
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -100,3 +101,14 @@ def test_the_quality_stage_knows_the_words_of_every_trusted_document(spark, tmp_
 
     kept = STAGES["quality_classifier"](spark, docs, str(tmp_path)).collect()
     assert sorted(row.text for row in kept if row.doc_id >= len(trusted)) == sorted(jargon)
+
+
+def test_the_quality_stage_shuffles_few_bytes_for_each_trusted_word(spark, tmp_path):
+    labels = spark.range(200).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = frame(spark, [(n, prose(n, 1000), "aa") for n in range(200)])
+
+    def classify():
+        assert STAGES["quality_classifier"](spark, docs, str(tmp_path)).count() == 200
+
+    assert shuffled_bytes(spark, classify) < 100 * 200_000
