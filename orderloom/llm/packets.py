@@ -8,13 +8,19 @@ import zstandard
 
 _NUMBER = np.dtype("<i8")
 
+# Small numbers are below this one, which stands in for all others in the byte planes.
+_LARGE = (1 << 24) - 1
+
+# Short repeats within a plane come by chance, and cost more to refer to than to spell out.
+_COMPRESSION = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
+
 Packet = list[bytes]
 
 
 def pack(*arrays: np.ndarray) -> Packet:
     """Arrays of integers, of any shape. Small numbers and ascending ones take the least room."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(_encoded(values)) for values in arrays]
+    compressor = zstandard.ZstdCompressor(compression_params=_COMPRESSION)
+    return [_compressed(compressor, _encoded(values)) for values in arrays]
 
 
 def unpack(packets: Iterable[Packet]) -> list[np.ndarray]:
@@ -25,37 +31,45 @@ def unpack(packets: Iterable[Packet]) -> list[np.ndarray]:
 
 def deal(addresses: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, Packet]]:
     """A packet for each address, with its records in the order in which they were given."""
-    order = np.argsort(addresses, kind="stable")
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
     starts = np.flatnonzero(np.diff(addresses[order], prepend=-1)).tolist()
     for start, stop in pairwise([*starts, len(order)]):
         chosen = order[start:stop]
         yield int(addresses[chosen[0]]), pack(*(values.take(chosen, 0) for values in arrays))
 
 
-def _encoded(values: np.ndarray) -> bytes:
+def _compressed(compressor: zstandard.ZstdCompressor, pieces: list[bytes]) -> bytes:
+    """One frame with a block for each piece, so that each gets a code for its own bytes."""
+    stream, blocks = compressor.compressobj(sum(map(len, pieces))), []
+    for piece in pieces[:-1]:
+        blocks += stream.compress(piece), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*blocks, stream.compress(pieces[-1]), stream.flush()])
+
+
+def _encoded(values: np.ndarray) -> list[bytes]:
     """Small numbers go by byte planes. Hashes stay whole, since only their repeats compress."""
     flat = np.ascontiguousarray(values, _NUMBER).ravel()
     ascends = values.ndim == 1 and bool((flat[1:] >= flat[:-1]).all())
     if ascends:
         flat = np.concatenate([flat[:1], flat[1:] - flat[:-1]])
-    planes = (int(flat.view("<u8").max(initial=1)).bit_length() + 7) // 8
-    if planes == _NUMBER.itemsize and not ascends:
-        planes = 0
-    body = _bytes_of(flat)[:, :planes].T if planes else flat
-    shape = np.array(values.shape, _NUMBER)
-    return bytes([values.ndim, planes, ascends]) + shape.tobytes() + body.tobytes()
+    small = np.minimum(flat.view("<u8"), _LARGE)
+    planes = (int(small.max(initial=1)).bit_length() + 7) // 8
+    header = bytes([values.ndim, planes, ascends]) + np.array(values.shape, "<u4").tobytes()
+    body = [*_bytes_of(small)[:, :planes].T.copy(), flat[small == _LARGE]]
+    return [header, *(piece.tobytes() for piece in body if len(piece))]
 
 
 def _decoded(data: bytes) -> np.ndarray:
     dimensions, planes, ascends = data[:3]
-    shape = np.frombuffer(data, _NUMBER, dimensions, 3)
+    shape = np.frombuffer(data, "<u4", dimensions, 3)
     body = np.frombuffer(data, np.uint8, offset=3 + shape.nbytes)
-    if planes:
-        flat = np.zeros(len(body) // planes, _NUMBER)
-        for place, plane in enumerate(body.reshape(planes, len(flat))):
-            _bytes_of(flat)[:, place] = plane
-    else:
-        flat = body.view(_NUMBER)
+    flat = np.zeros(shape, _NUMBER).ravel()
+    small, large = body[: planes * len(flat)], body[planes * len(flat) :]
+    for place, plane in enumerate(small.reshape(planes, len(flat))):
+        _bytes_of(flat)[:, place] = plane
+    if len(large):
+        flat[flat == _LARGE] = large.view(_NUMBER)
     return (flat.cumsum() if ascends else flat).reshape(shape)
 
 

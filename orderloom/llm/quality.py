@@ -1,12 +1,17 @@
 """A quality classifier that rejects documents which surprise a model of trusted text too much."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import kneser_ney
+from orderloom.llm.arrays import Batches
+from orderloom.llm.bloom import broadcast_filter
 from orderloom.llm.corpus import UNDETERMINED, document_key
 from orderloom.llm.quantiles import Quantile, exact_quantiles
-from orderloom.llm.runtime import prepare, store
+from orderloom.llm.runtime import passing_store, prepare, store
 from orderloom.llm.words import WORD_PATTERN
 from orderloom.operators.joins import look_up
 from orderloom.operators.ranking import top_n
@@ -56,7 +61,7 @@ def classify_quality(
         learned = _sample(learned, training_documents)
     folds = _folds(learned)
 
-    scores = store(_perplexities(look_up(texts, folds, "draw", origin=facts), order))
+    scores = store(_perplexities(texts, facts, folds, order))
     scored = store(look_up(look_up(facts, scores, "unit"), folds, "draw", origin=facts))
     is_held_out = F.col("is_learned").isNull() | F.col("fold").isNotNull()
     perplexity = F.when(F.col("has_words"), F.col("perplexity")).cast("float").cast("double")
@@ -94,10 +99,25 @@ def _folds(learned: DataFrame) -> DataFrame:
     )
 
 
-def _perplexities(texts: DataFrame, order: int) -> DataFrame:
+def _perplexities(texts: DataFrame, facts: DataFrame, folds: DataFrame, order: int) -> DataFrame:
     """Train each language's model and those of its folds in one pass, and score all texts."""
-    learned = texts.where("is_learned").select("lang", "fold", "text").distinct()
-    return kneser_ney.perplexities(texts, kneser_ney.train(learned, order, folds=2))
+    with passing_store() as keep:
+        model = kneser_ney.train(keep(_learned_texts(texts, facts, folds)), order, folds=2)
+    return kneser_ney.perplexities(texts, model, folds)
+
+
+def _learned_texts(texts: DataFrame, facts: DataFrame, folds: DataFrame) -> DataFrame:
+    """The distinct texts that `folds` lists. Few of the others get as far as the join's shuffle."""
+    listed = broadcast_filter(folds.select("draw"))
+
+    def sift(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(listed.value.may_hold(batch["draw"].to_numpy()))
+
+    texts = texts.select("unit", "draw", "lang", "text")
+    likely = texts.mapInArrow(sift, texts.schema)
+    learned = look_up(likely, folds, "draw", origin=facts).where("is_learned")
+    return learned.select("lang", "fold", "text").distinct()
 
 
 def _sample(texts: DataFrame, most: int) -> DataFrame:

@@ -6,16 +6,19 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from orderloom.llm.arrays import positions_within
+from orderloom.llm.arrays import flat_bytes, positions_within
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Odd multipliers with well-spread bits, as published for the SplitMix64 generator.
 _STEP, _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
+# Words are hashed side by side, a piece at a time. Those of more pieces are hashed one by one.
+_PIECE_BYTES, _MAX_PIECES = 7, 8
+_PIECE_MASKS = (1 << 8 * np.arange(_PIECE_BYTES + 2).clip(max=_PIECE_BYTES)) - 1
+
 
 def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The hash of each ordered pair of 64-bit integers."""
@@ -35,17 +38,14 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
-        split = pc.ascii_split_whitespace(texts)
-        pieces = split.flatten()
-        is_word = pc.binary_length(pieces).to_numpy() > 0
-        coded = pieces.cast(pa.large_binary()).dictionary_encode()
-        spellings = coded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        owners = pc.list_parent_indices(split).to_numpy()[is_word]
-        return cls(
-            hashes.view(np.int64)[coded.indices.to_numpy()[is_word]],
-            np.bincount(owners, minlength=len(texts)),
-        )
+        data, bounds = flat_bytes(texts.fill_null(""))
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        may_cut = np.ones(len(data) + 1, bool)
+        may_cut[1:-1] = in_word[1:] != in_word[:-1]
+        may_cut[bounds] = True
+        starts = np.flatnonzero(in_word & may_cut[:-1])
+        sizes = np.flatnonzero(in_word & may_cut[1:]) + 1 - starts
+        return cls(_hashes(data, starts, sizes), np.diff(np.searchsorted(starts, bounds)))
 
     @cached_property
     def owners(self) -> np.ndarray:
@@ -71,3 +71,23 @@ class Words:
     def total(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum of one value per word."""
         return np.bincount(self.owners, values, len(self.lengths)).astype(np.float64)
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes. A piece's spare byte has its size, or 8 if more come."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    from_each_byte = np.ndarray(len(data), "<i8", padded, strides=1)
+
+    def pieces(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = np.minimum(left, _PIECE_BYTES + 1)
+        return from_each_byte[places] & _PIECE_MASKS[left] | left << 8 * _PIECE_BYTES
+
+    hashes = chain(np.ones(1, np.int64), pieces(starts, sizes))
+    at = np.flatnonzero(sizes > _PIECE_BYTES)
+    for done in range(_PIECE_BYTES, _MAX_PIECES * _PIECE_BYTES, _PIECE_BYTES):
+        left = sizes[at] - done
+        hashes[at] = chain(hashes[at], pieces(starts[at] + done, left))
+        at = at[left > _PIECE_BYTES]
+    longest = (padded.data[start : start + size] for start, size in zip(starts[at], sizes[at]))
+    hashes[at] = np.fromiter(map(xxh3_64_intdigest, longest), np.uint64, len(at)).view(np.int64)
+    return hashes

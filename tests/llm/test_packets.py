@@ -27,3 +27,10 @@ def test_records_reach_their_addresses_in_order():
     arrived = {address: unpack([packet])[0].tolist() for address, packet in packets}
     assert arrived == {0: [8, 6], 3: [5], 7: [9, 7]}
     assert not list(deal(np.arange(0), np.arange(0)))
+
+
+def test_a_few_hashes_among_small_numbers_take_little_room():
+    values = np.random.default_rng(0).integers(0, 1 << 16, 10_000)
+    values[:9] = [*EXTREMES, 2**24 - 2, 2**24 - 1, 2**24]
+    packet = pack(values)
+    assert np.array_equal(*unpack([packet]), values) and len(*packet) < 2.05 * len(values)

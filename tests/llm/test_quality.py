@@ -110,6 +110,24 @@ def test_training_shuffles_few_bytes_for_each_word(spark):
     assert shuffled_bytes(spark, lambda: kneser_ney.train(texts)) < 40 * 200_000
 
 
+def test_classifying_shuffles_few_bytes_for_each_word(spark, nothing_is_small):
+    documents = frame(spark, [(n, prose(n, 2000), "aa") for n in range(300)], clashing=False)
+
+    def classify():
+        verdicts = classify_quality(documents, documents.where("doc_id < 100"))
+        assert verdicts.where("kept AND perplexity > 1").count() == 300
+
+    assert shuffled_bytes(spark, classify) < 16 * 600_000
+
+
+def test_a_fold_with_all_texts_of_a_language_has_no_model_for_it(spark):
+    rows = [(0, prose(0, 30), "aa", 0), (0, prose(1, 30), "aa", 1), (1, prose(2, 30), "aa", 0)]
+    texts = spark.createDataFrame(rows, "unit long, text string, lang string, fold int")
+    model = kneser_ney.train(texts.where("unit = 1"), order=2, folds=2)
+    expected = TextbookModel([rows[2][1]], 2).perplexity(rows[1][1])
+    assert_rows(kneser_ney.perplexities(texts, model), [(0, expected)])
+
+
 def test_odd_rows_get_their_verdicts(spark, as_if_large):
     clean = [(1000 + n, prose(1000 + n, 120), "aa") for n in range(80)]
     junk = [(2000, prose(1, 90).upper(), "aa"), (2001, "ka " * 50 + "lo " * 50, "aa")]
