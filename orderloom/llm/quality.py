@@ -61,7 +61,7 @@ def classify_quality(
         learned = _sample(learned, training_documents)
     folds = _folds(learned)
 
-    scores = store(_perplexities(texts, facts, folds, order))
+    scores = _perplexities(texts, facts, folds, order)
     scored = store(look_up(look_up(facts, scores, "unit"), folds, "draw", origin=facts))
     is_held_out = F.col("is_learned").isNull() | F.col("fold").isNotNull()
     perplexity = F.when(F.col("has_words"), F.col("perplexity")).cast("float").cast("double")
@@ -101,9 +101,11 @@ def _folds(learned: DataFrame) -> DataFrame:
 
 def _perplexities(texts: DataFrame, facts: DataFrame, folds: DataFrame, order: int) -> DataFrame:
     """Train each language's model and those of its folds in one pass, and score all texts."""
-    with passing_store() as keep:
-        model = kneser_ney.train(keep(_learned_texts(texts, facts, folds)), order, folds=2)
-    return kneser_ney.perplexities(texts, model, folds)
+    with passing_store() as keep_model:
+        with passing_store() as keep_texts:
+            learned = keep_texts(_learned_texts(texts, facts, folds))
+            model = kneser_ney.train(learned, order, folds=2, keep=keep_model)
+        return store(kneser_ney.perplexities(texts, model, folds))
 
 
 def _learned_texts(texts: DataFrame, facts: DataFrame, folds: DataFrame) -> DataFrame:

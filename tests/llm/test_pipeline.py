@@ -1,11 +1,13 @@
 import random
 import string
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from orderloom.llm import kneser_ney
 from orderloom.llm.corpus import DOCUMENT_COLUMNS
 from orderloom.llm.language_id import learn_profiles
 from tests.llm.corpora import frame, odd_rows, prose
@@ -112,3 +114,48 @@ def test_the_quality_stage_shuffles_few_bytes_for_each_trusted_word(spark, tmp_p
         assert STAGES["quality_classifier"](spark, docs, str(tmp_path)).count() == 200
 
     assert shuffled_bytes(spark, classify) < 100 * 200_000
+
+
+@pytest.fixture
+def sixty_trusted(spark, tmp_path) -> str:
+    labels = spark.range(60).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    return str(tmp_path)
+
+
+def test_the_quality_stage_does_not_shuffle_texts_to_score_them(
+    spark, nothing_is_small, sixty_trusted
+):
+    # Made-up junk, of fifty very long words each.
+    junk = [random.Random(n).randbytes(50_000).hex(" ", 1000) for n in range(100)]
+    texts = [*(prose(n, 30) for n in range(60)), *junk]
+    docs = frame(spark, [(n, text, "aa") for n, text in enumerate(texts)])
+
+    def classify():
+        assert STAGES["quality_classifier"](spark, docs, sixty_trusted).count() == 60
+
+    assert shuffled_bytes(spark, classify) < sum(map(len, junk)) / 2
+
+
+def test_the_quality_stage_sums_a_text_once_per_task_and_frees_its_model(
+    spark, sixty_trusted, monkeypatch
+):
+    sums, score = spark.sparkContext.accumulator(0), kneser_ney._score_lookups
+    model_files, train = [], kneser_ney.train
+
+    def counting(*arguments, **options):
+        for batch in score(*arguments, **options):
+            sums.add(len(batch))
+            yield batch
+
+    def noting_its_files(*arguments, **options):
+        model = train(*arguments, **options)
+        model_files.extend(Path(name.removeprefix("file:")) for name in model.counts.inputFiles())
+        return model
+
+    monkeypatch.setattr(kneser_ney, "_score_lookups", counting)
+    monkeypatch.setattr(kneser_ney, "train", noting_its_files)
+    docs = frame(spark, [(n, prose(n, 500), "aa") for n in range(100)])
+    assert STAGES["quality_classifier"](spark, docs, sixty_trusted).count() == 100
+    assert 100 < sums.value <= 100 * (spark.sparkContext.defaultParallelism + 1)
+    assert model_files and not any(map(Path.exists, model_files))

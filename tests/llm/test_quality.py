@@ -128,6 +128,15 @@ def test_a_fold_with_all_texts_of_a_language_has_no_model_for_it(spark):
     assert_rows(kneser_ney.perplexities(texts, model), [(0, expected)])
 
 
+def test_texts_whose_sums_a_task_cannot_hold_are_scored_alike(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_HELD_TEXTS", 12)
+    rows = [(n, prose(n, 80), "aa") for n in range(30)]
+    texts = frame(spark, rows, clashing=False).withColumnRenamed("doc_id", "unit")
+    textbook = TextbookModel([text for _, text, _ in rows[:20]], 3)
+    scores = kneser_ney.perplexities(texts, kneser_ney.train(texts.where("unit < 20")))
+    assert_rows(scores, [(unit, textbook.perplexity(text)) for unit, text, _ in rows])
+
+
 def test_odd_rows_get_their_verdicts(spark, as_if_large):
     clean = [(1000 + n, prose(1000 + n, 120), "aa") for n in range(80)]
     junk = [(2000, prose(1, 90).upper(), "aa"), (2001, "ka " * 50 + "lo " * 50, "aa")]
